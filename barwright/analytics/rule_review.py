@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED
-from barwright.functions.market_time import instant_of, market_day
 from barwright.functions.symbol_rules import (
     SymbolRule,
     is_test_at,
@@ -18,7 +17,7 @@ from barwright.functions.symbol_rules import (
     whole_symbol_rules,
 )
 from barwright.operators.snapshots import dated
-from barwright.operators.trades import with_defaults
+from barwright.operators.trades import report_day, with_defaults
 from barwright.session import local_frame
 
 
@@ -28,7 +27,7 @@ def rows_caught(reports: DataFrame, snapshots: DataFrame, rules: Sequence[Symbol
     trades = with_defaults(reports).select(
         F.lit(TRADE_FEED.name).alias("feed"),
         "ticker",
-        market_day(instant_of(F.col("sip_timestamp"))).alias("day"),
+        report_day().alias("day"),
         F.expr("is_test_ticker(ticker, sip_timestamp) AS is_test"),
     )
     listings = _symbol_dates(snapshots).selectExpr(

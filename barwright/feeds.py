@@ -129,6 +129,9 @@ OFF_EXCHANGE_VENUE = 4
 EXCLUDED_CONDITIONS = (4, 5, 13, 15, 16, 22, 29, 30, 32, 33, 38)
 OFFICIAL_CLOSE_CONDITION = 15
 
+# The reason given for a valid row that is dropped. Rows with any other reason are quarantined.
+TEST_SYMBOL = "test_symbol"
+
 # Patterns of the symbols that US exchanges use to test their systems.
 TEST_SYMBOL_RULES = (
     SymbolRule("CBO", valid_from=date(2010, 1, 1)),

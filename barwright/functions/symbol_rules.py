@@ -6,9 +6,11 @@ written as SQL text because DataFrame filters and the registered SQL functions s
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -84,17 +86,35 @@ def _date_predicate(rules: Iterable[SymbolRule], ticker: str, day: str) -> str:
 def _predicate(
     rules: Iterable[SymbolRule], ticker: str, time: str, bound_literal: Callable[[date], str]
 ) -> str:
+    patterns_by_period = defaultdict(list)
+    for rule in rules:
+        patterns_by_period[rule.valid_from, rule.valid_to].append(rule.regex)
     alternatives = []
-    for rule in dict.fromkeys(rules):
-        # Most patterns are plain letters, and a substring search is far cheaper than a regex.
-        search = "contains" if rule.regex.isalnum() else "rlike"
-        terms = [f"{search}(coalesce({ticker}, ''), {_string_literal(rule.regex)})"]
-        if rule.valid_from:
-            terms.append(f"{time} > {bound_literal(rule.valid_from)}")
-        if rule.valid_to:
-            terms.append(f"{time} < {bound_literal(rule.valid_to)}")
+    for (valid_from, valid_to), patterns in patterns_by_period.items():
+        terms = [_search(ticker, patterns)]
+        if valid_from:
+            terms.append(f"{time} > {bound_literal(valid_from)}")
+        if valid_to:
+            terms.append(f"{time} < {bound_literal(valid_to)}")
         alternatives.append(" AND ".join(terms))
-    return " OR ".join(alternatives) or "false"
+    in_force = " OR ".join(alternatives) or "false"
+    if len(alternatives) < 2:
+        return in_force
+    # Nearly all symbols match no pattern at any time, and one search is enough to tell.
+    return f"{_search(ticker, chain(*patterns_by_period.values()))} AND ({in_force})"
+
+
+def _search(ticker: str, patterns: Iterable[str]) -> str:
+    """Whether any pattern occurs in the symbol, in as few searches as possible.
+
+    Patterns with groups or escapes stay apart, as their flags and back-references would interfere.
+    """
+    distinct = sorted(set(patterns))
+    apart = [pattern for pattern in distinct if "(" in pattern or "\\" in pattern]
+    plain = [pattern for pattern in distinct if pattern not in apart]
+    regexes = map(_string_literal, ["|".join(plain), *apart] if plain else apart)
+    searches = " OR ".join(f"coalesce({ticker}, '') RLIKE {regex}" for regex in regexes)
+    return f"({searches})"
 
 
 def _string_literal(text: str) -> str:

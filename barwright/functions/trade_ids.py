@@ -21,14 +21,15 @@ def numeric_id(raw_id: Column) -> Column:
     """The value of an id that is all ASCII digits and below 2^64, otherwise null."""
     digits = F.regexp_extract(raw_id, r"\A0*([0-9]{1,20})\z", 1)
     value = F.when(digits != "", digits.cast(ID_TYPE))
-    return F.when(value < _two_to_the_64(), value)
+    # Most ids fit a bigint, which is parsed many times faster than a decimal.
+    short = F.when(_is_short_number(raw_id), raw_id.try_cast("bigint").cast(ID_TYPE))
+    return short.when(value < _two_to_the_64(), value)
 
 
 def trade_id(raw_id: Column) -> Column:
-    """The number under which a trade is stored. Only ids that need hashing are sent to Python."""
-    numeric = numeric_id(raw_id)
-    signed_hash = F.arrow_udf(siphash, LongType())(F.when(numeric.isNull(), raw_id))
-    return F.coalesce(numeric, F.pmod(signed_hash.cast(ID_TYPE), _two_to_the_64()))
+    """The number under which a trade is stored. The usual short numbers are not sent to Python."""
+    signed_hash = F.arrow_udf(siphash, LongType())(F.when(~_is_short_number(raw_id), raw_id))
+    return F.coalesce(numeric_id(raw_id), F.pmod(signed_hash.cast(ID_TYPE), _two_to_the_64()))
 
 
 def siphash(texts: pa.Array) -> pa.Array:
@@ -44,6 +45,10 @@ def siphash(texts: pa.Array) -> pa.Array:
     return pa.array(hashes.view(np.int64)).take(encoded.indices)
 
 
+def _is_short_number(raw_id: Column) -> Column:
+    return raw_id.rlike(r"\A[0-9]{1,18}\z")
+
+
 def _two_to_the_64() -> Column:
     return F.lit(str(2**64)).cast(ID_TYPE)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.feeds import TICKER_FEED, Conventions
+from barwright.feeds import TEST_SYMBOL, TICKER_FEED, Conventions
 from barwright.functions.parsing import file_date, zero_of
 from barwright.functions.symbol_rules import is_test_on
 
@@ -19,36 +19,29 @@ def dated(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("ts", file_date(F.col("file_name")))
 
 
-def invalid_reason() -> Column:
-    """Why a dated snapshot does not fit the tickers table, or null if it does."""
-    return (
+def screened_snapshots(snapshots: DataFrame, conventions: Conventions) -> DataFrame:
+    """Date the snapshots and add the `reason` for which one is not going to be stored, or null."""
+    reason = (
         F.when(F.col("ts").isNull(), "date")
         .when(~F.col("sic_code").between(0, 2**16 - 1), "sic_code")
         .when(~F.col("total_employees").between(0, 2**32 - 1), "total_employees")
+        .when(is_test_on(conventions.rules, "ticker", "ts"), TEST_SYMBOL)
     )
+    return dated(snapshots).withColumn("reason", reason)
 
 
-def is_test_snapshot(conventions: Conventions) -> Column:
-    """Whether a dated snapshot's symbol was a test symbol on that date."""
-    return is_test_on(conventions.rules, "ticker", "ts")
-
-
-def invalid_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that cannot be stored, whole and as delivered, each with its `reason`."""
-    return dated(snapshots).withColumn("reason", invalid_reason()).where("reason IS NOT NULL")
-
-
-def stored_snapshots(snapshots: DataFrame, conventions: Conventions) -> DataFrame:
-    """The snapshots that the warehouse keeps: dated, valid and of real symbols, with repeats."""
+def accepted_snapshots(screened: DataFrame) -> DataFrame:
+    """The screened snapshots that passed, in the columns of the tickers table."""
     values = [
         name if name in TICKER_FEED.optional else F.coalesce(name, zero_of(sql_type)).alias(name)
         for name, sql_type in TICKER_FEED.columns.items()
     ]
-    return (
-        dated(snapshots)
-        .where(invalid_reason().isNull() & ~is_test_snapshot(conventions))
-        .select("ts", *values)
-    )
+    return screened.where("reason IS NULL").select("ts", *values)
+
+
+def stored_snapshots(snapshots: DataFrame, conventions: Conventions) -> DataFrame:
+    """The snapshots that the warehouse keeps: dated, valid and of real symbols, with repeats."""
+    return accepted_snapshots(screened_snapshots(snapshots, conventions))
 
 
 def sector_of(sic_code: Column) -> Column:

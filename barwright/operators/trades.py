@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.feeds import TAPES, TRADE_FEED, Conventions
+from barwright.feeds import TAPES, TEST_SYMBOL, TRADE_FEED, Conventions
 from barwright.functions.market_time import instant_of, market_day
 from barwright.functions.parsing import code_list_text, zero_of
 from barwright.functions.symbol_rules import is_test_at
@@ -67,11 +67,22 @@ def is_test_report(conventions: Conventions) -> Column:
     return is_test_at(conventions.rules, "ticker", "sip_timestamp")
 
 
+def report_day() -> Column:
+    """The New York day of a report, valid or not. A missing clock gives the last day of 1969."""
+    return market_day(instant_of(F.zeroifnull("sip_timestamp")))
+
+
 def invalid_reports(reports: DataFrame, conventions: Conventions) -> DataFrame:
     """The reports that cannot be stored, whole and as delivered, each with its `reason`."""
     return reports.where(~is_valid(conventions)).withColumn("reason", invalid_reason(conventions))
 
 
+def screened_reports(reports: DataFrame, conventions: Conventions) -> DataFrame:
+    """Add the `reason` for which a report is not going to be stored, null if it is."""
+    is_test = F.when(is_test_report(conventions), TEST_SYMBOL)
+    return reports.withColumn("reason", F.coalesce(invalid_reason(conventions), is_test))
+
+
 def with_defaults(reports: DataFrame) -> DataFrame:
     """Read every empty field of the feed as 0, '' or the empty list."""
     return reports.withColumns(
@@ -79,16 +90,21 @@ def with_defaults(reports: DataFrame) -> DataFrame:
     )
 
 
-def valid_trades(reports: DataFrame, conventions: Conventions) -> DataFrame:
-    """Every valid report as a trade, test symbols included."""
+def as_trades(valid_reports: DataFrame) -> DataFrame:
+    """Reports that are known to be valid, as trades."""
     return (
-        with_defaults(reports.where(is_valid(conventions)))
+        with_defaults(valid_reports)
         .withColumnsRenamed(_TRADE_NAMES)
         .withColumns({"size": F.floor("size"), "ts": instant_of(F.col("ts_ns"))})
         .withColumn("day", market_day(F.col("ts")))
     )
 
 
+def valid_trades(reports: DataFrame, conventions: Conventions) -> DataFrame:
+    """Every valid report as a trade, test symbols included."""
+    return as_trades(reports.where(is_valid(conventions)))
+
+
 def stored_trades(reports: DataFrame, conventions: Conventions) -> DataFrame:
     """The trades that the warehouse keeps: valid and of real symbols, repeats included."""
     return valid_trades(reports.where(~is_test_report(conventions)), conventions)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import quality, rule_review
-from barwright.feeds import Conventions
+from barwright.feeds import TRADE_FEED, Conventions
 from barwright.operators import trades
 from barwright.session import work_folder
 from barwright.sources import manifest
 from barwright.sources.raw_tables import RawTables
 from barwright.warehouse.store import Store
-from barwright.warehouse.tables import INVALID_TRADES
+from barwright.warehouse.tables import quarantine_table
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the reports that do not fit the trades table, and list them with the reason."""
     reports = RawTables(spark, data_dir).read("raw_trades")
     store = Store(spark, work_folder(spark, "quarantine"))
-    store.append(INVALID_TRADES, trades.invalid_reports(reports, Conventions()))
-    return trades.with_defaults(store.read(INVALID_TRADES)).select(
+    store.append(quarantine_table(TRADE_FEED), trades.invalid_reports(reports, Conventions()))
+    return trades.with_defaults(store.read(quarantine_table(TRADE_FEED))).select(
         "file_name", "ticker", "sip_timestamp", "sequence_number", "reason"
     )
 

@@ -126,7 +126,7 @@ def _text_fields(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
         spark.read.schema(", ".join(f"{name} string" for name in names))
         .options(**_CSV_OPTIONS)
         .csv([literal_path(file.path) for file in files])
-        .withColumn("file_path", _unescaped(F.col("_metadata.file_path")))
+        .select("*", "_metadata.file_path", "_metadata.file_name")
     )
     sizes = [file.size_bytes for file in files]
     if max(sizes) <= PACKED_BYTES_PER_TASK:
@@ -168,8 +168,7 @@ def _parsed(fields: DataFrame, feed: Feed, header: Sequence[str]) -> DataFrame:
         fields.withColumns({name: parse_as(texts[name], feed.columns[name]) for name in texts})
         .withColumn("problem", problem)
         .select(
-            "file_path",
-            F.substring_index("file_path", "/", -1).alias("file_name"),
+            *(_unescaped(F.col(name)).alias(name) for name in ("file_path", "file_name")),
             *values,
             "problem",
             F.when(F.isnotnull("problem"), F.coalesce("unsplit_record", rejoined)).alias("record"),

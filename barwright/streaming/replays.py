@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.functions.market_time import instant_of, market_day
+from barwright.operators.trades import report_day
 from barwright.sources.raw_tables import LIVE_MESSAGE_SCHEMA
 from barwright.streaming.runner import ARRIVAL_ORDER, start_updates
 from barwright.warehouse.store import Store, Table, Update
@@ -39,11 +39,10 @@ def drop_replays(update: Update, batch: DataFrame) -> DataFrame:
     The output doubles as the memory, so nothing is ever forgotten. A replay carries the clock of
     its original, so only the stretches of time that the batch covers have to be read back.
     """
-    day = market_day(instant_of(F.zeroifnull("sip_timestamp"))).alias("day")
     firsts = update.cache(
         batch.groupBy(*TRADE_IDENTITY)
         .agg(F.min_by(F.struct(*batch.columns), F.struct(*ARRIVAL_ORDER)).alias("message"))
-        .select("message.*", day)
+        .select("message.*", report_day().alias("day"))
     )
     clock = F.zeroifnull("sip_timestamp")
     spans = firsts.groupBy("day").agg(F.min(clock), F.max(clock)).collect()

@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 from barwright.feeds import Conventions
-from barwright.operators.bars import roll_up, trade_states
+from barwright.operators.bars import TRADE_ORDER, roll_up, trade_states
 from barwright.operators.levels import STANDARD_LEVELS, Level, roll_up_sources
-from barwright.operators.trades import decoded, invalid_reports, is_eligible, stored_trades
+from barwright.operators.trades import decoded, is_eligible
 from barwright.warehouse.store import PeriodFilter, Update, Version
-from barwright.warehouse.tables import INVALID_TRADES, TRADES, bar_table
+from barwright.warehouse.tables import TRADES, bar_table
 
 _LEVELS_NOTE = "levels"
 
@@ -62,22 +62,24 @@ def change_trades(
     remove: Column | None = None,
     remove_from: PeriodFilter | None = None,
 ) -> None:
-    """Store the reports `add` and delete the stored trades that match `remove`, bars included.
+    """Store the trades `add` and delete the stored ones that match `remove`, bars included.
 
-    Invalid reports go to the quarantine and test symbols are dropped. Trades to remove are sought
-    on the days `remove_from`, by default all, and only the days that have any are rewritten.
+    Trades to remove are sought on the days `remove_from`, by default all, and only the days that
+    have any are rewritten.
     """
     parts = []
-    if add is not None:
-        update.append(INVALID_TRADES, invalid_reports(add, conventions))
-        parts.append(decoded(stored_trades(add, conventions), conventions))
     days = set() if remove is None else days_of(update.read(TRADES, remove_from).where(remove))
     if days:
-        parts.append(update.read(TRADES, TRADES.holding(days)).where(~remove.eqNullSafe(True)))
+        kept = update.read(TRADES, TRADES.holding(days)).where(~remove.eqNullSafe(True))
+        update.replace(TRADES, kept, TRADES.holding(days))
+        parts.append(kept)
+    if add is not None:
+        update.append(TRADES, add, complete=lambda trades: decoded(trades, conventions))
+        parts.append(add)
     if parts:
-        trades = reduce(DataFrame.union, (part.select(TRADES.columns) for part in parts))
-        update.replace(TRADES, trades, TRADES.holding(days))
-        update_levels(update, trades.where(is_eligible(conventions)), days)
+        columns = ("ticker", "ts", *TRADE_ORDER, "size")
+        eligible = (part.where(is_eligible(conventions)).select(*columns) for part in parts)
+        update_levels(update, reduce(DataFrame.union, eligible), days)
 
 
 def days_of(rows: DataFrame) -> set[date]:

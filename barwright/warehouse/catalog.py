@@ -37,6 +37,13 @@ class Warehouse:
     def levels(self) -> tuple[Level, ...]:
         return levels_of(self.store.current())
 
+    def level(self, name: str) -> Level:
+        """The level that is kept under a name."""
+        for level in self.levels:
+            if level.name == name:
+                return level
+        raise ValueError(f"the warehouse does not keep {name} bars")
+
     def set_up(self, levels: Sequence[Level] = STANDARD_LEVELS) -> None:
         """Build `levels` over the stored trades, in place of all earlier bars."""
         with self.store.update() as update:

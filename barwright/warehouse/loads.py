@@ -13,21 +13,21 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.feeds import TRADE_FEED, Conventions, Feed
-from barwright.functions.market_time import instant_of, market_day
+from barwright.feeds import TEST_SYMBOL, TRADE_FEED, Conventions, Feed
 from barwright.functions.parsing import date_of_name
-from barwright.operators import snapshots, trades
+from barwright.operators.snapshots import accepted_snapshots, screened_snapshots
+from barwright.operators.trades import as_trades, report_day, screened_reports
 from barwright.session import local_frame
-from barwright.sources.csv_scan import malformed, well_formed
+from barwright.sources.csv_scan import malformed
 from barwright.warehouse.cascade import change_trades, days_of
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.store import Update
 from barwright.warehouse.tables import (
-    INVALID_TICKERS,
     LOAD_LOG,
     MALFORMED_RECORDS,
     TICKERS,
     TRADES,
+    quarantine_table,
 )
 
 
@@ -72,22 +72,25 @@ def load_records(
     if reload and feed is not TRADE_FEED:
         raise ValueError("only trade files can be reloaded")
     conventions = warehouse.conventions
+    screened = screened_reports if feed is TRADE_FEED else screened_snapshots
     with warehouse.store.update() as update:
-        records = update.cache(records)
+        # Only a malformed record needs its long path, so the others do not carry it into the cache.
+        records = records.withColumn("file_path", F.when(F.isnotnull("problem"), F.col("file_path")))
+        records = update.cache(screened(records, conventions))
         by_name = {name: FileLoad(name, problem) for name, problem in files.items()}
-        by_name.update((load.file_name, load) for load in _tally(records, feed, conventions))
+        by_name.update((load.file_name, load) for load in _tally(records, feed))
         loads = [by_name[name] for name in sorted(by_name)]
         accepted = [load.file_name for load in loads if not load.problem]
 
-        rows = well_formed(records)
         if len(accepted) < len(loads):
             update.append(MALFORMED_RECORDS, malformed(records))
-            rows = rows.where(F.col("file_name").isin(accepted))
+            records = records.where(F.col("file_name").isin(accepted))
+        if any(load.invalid_rows for load in loads):
+            update.append(quarantine_table(feed), _invalid(records))
         if accepted and feed is TRADE_FEED:
-            _store_trades(update, conventions, rows, accepted, reload)
+            _store_trades(update, conventions, records, accepted, reload)
         elif accepted:
-            update.append(INVALID_TICKERS, snapshots.invalid_snapshots(rows))
-            update.append(TICKERS, snapshots.stored_snapshots(rows, conventions))
+            update.append(TICKERS, accepted_snapshots(records))
         if loads:
             update.append(LOAD_LOG, log_entries(warehouse.spark, feed, loads))
     return loads
@@ -95,8 +98,10 @@ def load_records(
 
 def load_live(update: Update, conventions: Conventions, messages: DataFrame) -> None:
     """Store live messages as trades that no file has delivered yet."""
-    reports = messages.withColumn("file_name", F.lit(None).cast("string"))
-    change_trades(update, conventions, add=update.cache(reports))
+    unfiled = messages.withColumn("file_name", F.lit(None).cast("string"))
+    reports = update.cache(screened_reports(unfiled, conventions))
+    update.append(quarantine_table(TRADE_FEED), _invalid(reports))
+    change_trades(update, conventions, add=as_trades(reports.where("reason IS NULL")))
 
 
 def loaded_files(load_log: DataFrame, feed: Feed) -> DataFrame:
@@ -133,20 +138,23 @@ def _store_trades(
         earlier = loaded_files(update.read(LOAD_LOG), TRADE_FEED).where(same_file)
         days |= days_of(earlier.select(F.explode("days").alias("day")))
         superseded |= same_file
-    change_trades(update, conventions, reports, superseded, TRADES.holding(days))
-
-
-def _tally(records: DataFrame, feed: Feed, conventions: Conventions) -> list[FileLoad]:
-    """Count each file's records by what is going to happen to them."""
-    if feed is TRADE_FEED:
-        invalid, test = ~trades.is_valid(conventions), trades.is_test_report(conventions)
-        day = market_day(instant_of(F.zeroifnull("sip_timestamp")))
-    else:
-        records = snapshots.dated(records)
-        invalid = snapshots.invalid_reason().isNotNull()
-        test, day = snapshots.is_test_snapshot(conventions), F.col("ts")
+    trades = as_trades(reports.where("reason IS NULL"))
+    change_trades(update, conventions, trades, superseded, TRADES.holding(days))
+
+
+def _invalid(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason") != TEST_SYMBOL)
+
+
+def _tally(records: DataFrame, feed: Feed) -> list[FileLoad]:
+    """Count each file's screened records by what is going to happen to them."""
+    day = report_day() if feed is TRADE_FEED else F.col("ts")
     fates = ("invalid_rows", "test_rows", "stored_rows")
-    fate = F.when(invalid, "invalid_rows").when(test, "test_rows").otherwise("stored_rows")
+    fate = (
+        F.when(F.isnull("reason"), "stored_rows")
+        .when(F.col("reason") == TEST_SYMBOL, "test_rows")
+        .otherwise("invalid_rows")
+    )
     tallies = (
         records.groupBy("file_name", "problem", fate.alias("fate"), day.alias("day"))
         .count()

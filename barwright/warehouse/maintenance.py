@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.feeds import TRADE_FEED
+from barwright.feeds import TICKER_FEED, TRADE_FEED
 from barwright.functions.parsing import file_date
 from barwright.functions.symbol_rules import is_test_at
 from barwright.operators.bars import BAR_KEY, merge_states
@@ -18,7 +18,15 @@ from barwright.warehouse.cascade import change_trades, days_of
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.loads import loaded_files
 from barwright.warehouse.store import Store, Table
-from barwright.warehouse.tables import LOAD_LOG, PLAIN_TABLES, PROFILES, TRADES, bar_table
+from barwright.warehouse.tables import (
+    LOAD_LOG,
+    MALFORMED_RECORDS,
+    PROFILES,
+    TICKERS,
+    TRADES,
+    bar_table,
+    quarantine_table,
+)
 
 
 def purge_test_symbols(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +76,8 @@ def compact_level(warehouse: Warehouse, level: Level, min_batches: int = 2) -> N
 
 def compact(warehouse: Warehouse) -> None:
     """Gather what many small loads have left behind in any table. Readers see no change."""
-    for table in PLAIN_TABLES:
+    quarantines = map(quarantine_table, (TRADE_FEED, TICKER_FEED))
+    for table in (TRADES, TICKERS, LOAD_LOG, MALFORMED_RECORDS, *quarantines):
         compact_table(warehouse.store, table)
     for level in warehouse.levels:
         compact_level(warehouse, level)

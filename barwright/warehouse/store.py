@@ -34,6 +34,7 @@ from barwright.sources.filesystem import FileSystem, literal_path
 
 # Picks partitions by the first date of their day, month or year.
 PeriodFilter = Callable[[date], bool]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -56,7 +57,13 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return _names(self.schema)
+
+    @property
+    def stored_schema(self) -> str:
+        """`schema` with the partition column."""
+        derived = self.period not in (None, self.dated_by)
+        return f"{self.schema}, {self.period} date" if derived else self.schema
 
     def period_of(self, day: date) -> date:
         """The partition that holds a day. An undivided table has a single one, `date.min`."""
@@ -111,16 +118,14 @@ class Store:
         self, table: Table, periods: PeriodFilter | None = None, version: Version | None = None
     ) -> DataFrame:
         """A table with its partition column. Partitions not asked for are not even listed."""
-        schema = table.schema
-        if table.period not in (None, table.dated_by):
-            schema += f", {table.period} date"
+        schema = table.stored_schema
         folders = (version or self.current()).folders_of(table, periods)
         if not folders:
             return local_frame(self.spark, [], schema)
         base = f"{self.root}/{table.name}"
         paths = [literal_path(f"{base}/{folder}") for folder in folders]
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        return rows.select(StructType.fromDDL(schema).names)
+        return rows.select(_names(schema))
 
     @contextmanager
     def update(self) -> Iterator[Update]:
@@ -147,13 +152,13 @@ class Store:
             update.append(table, rows)
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows into a new batch of a table, unseen by readers, and return its folders."""
+        """Write arranged rows into a new batch of a table, unseen by readers, and return its folders."""
         batch = f"batch={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{batch}"
         if table.period is None:
-            _arranged(table, rows).write.parquet(path)
+            rows.write.parquet(path)
             return [batch]
-        _arranged(table, rows).write.partitionBy(table.period).parquet(path)
+        rows.write.partitionBy(table.period).parquet(path)
         names = self._files.names_in(path)
         return sorted(f"{batch}/{name}" for name in names if name.startswith(f"{table.period}="))
 
@@ -214,8 +219,13 @@ class Update:
         """What the table held when the update began, less the partitions retired since."""
         return self.store.read(table, periods, self.version)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.appends.append((table, rows))
+    def append(self, table: Table, rows: DataFrame, complete: Transform | None = None) -> None:
+        """Add rows to a table.
+
+        Spark passes over them twice, once to find even ranges and once to shuffle. Columns that are
+        costly to derive can be left to `complete`, which runs once, on the shuffled rows.
+        """
+        self.appends.append((table, _arranged(table, rows, complete)))
 
     def retire(self, table: Table, periods: PeriodFilter | None = None) -> None:
         """Take stored partitions, by default all, out of the table. Their files stay in place."""
@@ -239,23 +249,23 @@ def _period_in(folder: str) -> date:
     return date.fromisoformat(partition.partition("=")[2]) if partition else date.min
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, complete: Transform | None) -> DataFrame:
     """The table's columns and partition column, spread evenly over files and sorted."""
-    schema = StructType.fromDDL(table.schema)
-    rows = rows[schema.names]
     order = list(table.order)
     if table.period:
         moment = F.col(table.dated_by)
-        day = moment if schema[table.dated_by].dataType == DateType() else market_day(moment)
+        day = moment if rows.schema[table.dated_by].dataType == DateType() else market_day(moment)
         rows = rows.withColumn(table.period, first_date_of(table.period, day))
         order.insert(0, table.period)
-    if not order:
-        return rows.hint("rebalance")
-    # Ranges split a busy day or symbol over many files, which do not overlap, so Parquet's
-    # statistics can skip them. The input partition even splits a crowd of equal rows.
-    return (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order, "origin")
-        .drop("origin")
-        .sortWithinPartitions(*order)
-    )
+    if order:
+        # Ranges split a busy day or symbol over many files, which do not overlap, so Parquet's
+        # statistics can skip them. The input partition even splits a crowd of equal rows.
+        rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    else:
+        rows = rows.hint("rebalance")
+    rows = (complete(rows) if complete else rows).select(_names(table.stored_schema))
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names

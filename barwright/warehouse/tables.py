@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barwright.feeds import TICKER_FEED, TRADE_FEED
+from barwright.feeds import TICKER_FEED, TRADE_FEED, Feed
 from barwright.functions.market_time import HALF_HOUR
 from barwright.functions.trade_ids import ID_TYPE
 from barwright.operators.bars import BAR_KEY, STATE_COLUMNS
@@ -45,10 +45,6 @@ SYMBOL_SKETCHES = Table(
     dated_by="day",
 )
 
-INVALID_TRADES = Table("invalid_trades", f"{TRADE_FEED.schema}, file_name string, reason string")
-
-INVALID_TICKERS = Table("invalid_tickers", f"{TICKER_FEED.schema}, file_name string, reason string")
-
 MALFORMED_RECORDS = Table("malformed_records", "file_path string, problem string, record string")
 
 # `load_status` is 'started', 'failed' or 'done'. `problem` says why a file failed, and `days` on
@@ -61,8 +57,10 @@ LOAD_LOG = Table(
     """,
 )
 
-# The tables that loads append rows to, as opposed to states that can be merged.
-PLAIN_TABLES = (TRADES, TICKERS, INVALID_TRADES, INVALID_TICKERS, MALFORMED_RECORDS, LOAD_LOG)
+
+def quarantine_table(feed: Feed) -> Table:
+    """A feed's invalid rows, whole and as delivered, with the reason."""
+    return Table(f"invalid_{feed.name}", f"{feed.schema}, file_name string, reason string")
 
 
 def bar_table(level: Level) -> Table:
