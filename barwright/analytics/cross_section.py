@@ -30,7 +30,7 @@ def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
 
 
 def market_breadth(returns: DataFrame) -> DataFrame:
-    """Each day's advancers and decliners, their volume, the median return and the running balance."""
+    """Each day's advancers, decliners, their volumes, median return and running balance."""
     moves = returns.selectExpr("day", "ret", "volume", "sign(close - previous_close) AS move")
     days = (
         with_positions(moves, ["day"], ["ret"])
@@ -74,7 +74,7 @@ def liquid_universe(daily_bars: DataFrame, min_days: int = 10) -> DataFrame:
 
 
 def momentum_quintiles(monthly_bars: DataFrame) -> DataFrame:
-    """Sort each month's symbols into fifths by their return, and follow them into the next month."""
+    """Sort each month's symbols into fifths by return, and follow them into the next month."""
     by_month = Window.partitionBy("ticker").orderBy("ts")
     survives = F.lead("ts").over(by_month) == F.add_months("ts", 1)
     signals = (

@@ -30,7 +30,7 @@ def market_caps(daily_bars: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def security_monthly_bars(daily_states: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Monthly bars per security id, which join up across a rename and split where a symbol is reused."""
+    """Monthly bars per security id, joined across renames and split where a symbol is reused."""
     identified = snapshots.where("ticker != '' AND composite_figi != ''")
     owned = _as_known_on("ts", daily_states, identified, "composite_figi").where(
         "composite_figi IS NOT NULL"

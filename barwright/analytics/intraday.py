@@ -89,9 +89,8 @@ def volume_profile(half_hour_bars: DataFrame) -> DataFrame:
             F.sum("volume").alias("volume"),
             F.sum(F.col("volume") / F.col("day_volume")).alias("shares"),
         )
-        .select(
-            "ticker", "slot", days.alias("days"), "volume", (F.col("shares") / days).alias("mean_share")
-        )
+        .withColumn("days", days)
+        .selectExpr("ticker", "slot", "days", "volume", "shares / days AS mean_share")
     )
 
 

@@ -26,7 +26,7 @@ TRACKED_COLUMNS = (
 def ticker_history(snapshots: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """One version per symbol and run of snapshots in which the `tracked` columns stay the same.
 
-    A version is in force from `valid_from` until just before `valid_to`, which is null for the last.
+    A version is in force from `valid_from` until just before `valid_to`, null for the last.
     """
     by_date = Window.partitionBy("ticker").orderBy("ts")
     values = F.struct(*tracked)

@@ -73,11 +73,12 @@ def _best_peers(tiles: pa.Table, places: int, min_days: int) -> pa.Table:
     tile = tiles["tile"].to_numpy()
     left, right = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
 
-    days = np.zeros((len(tile), len(tile)), dtype=np.int64)
-    correlation = np.full(days.shape, np.nan)
-    for matrix, block in zip((days, correlation), _correlate(returns[left], returns[right], min_days)):
+    def both_ways(block: np.ndarray) -> np.ndarray:
+        matrix = np.full((len(tile), len(tile)), np.nan)
         matrix[np.ix_(left, right)] = block
-        np.fmax(matrix, matrix.T, out=matrix)
+        return np.fmax(matrix, matrix.T)
+
+    days, correlation = map(both_ways, _correlate(returns[left], returns[right], min_days))
     np.fill_diagonal(correlation, np.nan)
 
     score = np.round(correlation, _RANKED_DECIMALS)
@@ -89,7 +90,7 @@ def _best_peers(tiles: pa.Table, places: int, min_days: int) -> pa.Table:
             "ticker": tiles["ticker"].take(own),
             "peer": tiles["ticker"].take(peer),
             "sic_code": tiles["sic_code"].take(own),
-            "days": days[own, peer],
+            "days": days[own, peer].astype(np.int64),
             "correlation": correlation[own, peer],
             "score": score[own, peer],
         }

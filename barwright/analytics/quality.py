@@ -51,7 +51,7 @@ def condition_usage(trades: DataFrame, conventions: Conventions) -> DataFrame:
     codes = F.when(F.size("conditions") > 0, F.array_distinct("conditions")).otherwise(
         F.array(F.lit(NO_CONDITION).cast("smallint"))
     )
-    # Every trade also counts once under a null code, which gives the month's total in the same pass.
+    # Every trade also counts once under a null code, which gives the month's total in one pass.
     code = F.explode(F.array_append(codes, F.lit(None).cast("smallint"))).alias("condition_code")
     return (
         combinations.select("month", code, "trades", "volume")

@@ -82,14 +82,13 @@ def rolling_stats(daily_bars: DataFrame, length: int = 20) -> DataFrame:
 
 
 def market_beta(daily_bars: DataFrame, min_days: int = 10) -> DataFrame:
-    """Regress each symbol's returns on those of the most traded symbol, over equal spans of days."""
+    """Regress each symbol's returns on those of the most traded one, over equal spans of days."""
     bars = checkpointed(daily_bars)
     benchmark = F.lit(next(iter(most_traded(bars, 1)), ""))
     returns = daily_returns(bars)
     # One symbol has at most one return per calendar day.
-    market = F.broadcast(
-        returns.where(F.col("ticker") == benchmark).selectExpr("day", "previous_day", "ret AS market")
-    )
+    own_returns = F.broadcast(returns.where(F.col("ticker") == benchmark))
+    market = own_returns.selectExpr("day", "previous_day", "ret AS market")
     correlation = F.try_divide(
         F.covar_pop("ret", "market"), F.stddev_pop("ret") * F.stddev_pop("market")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.levels import first_date_of
@@ -10,11 +10,15 @@ from barwright.operators.levels import first_date_of
 # 2^14 registers: a standard error of 0.8 percent, and exact counts up to several hundred.
 HLL_PRECISION = 14
 
-# Quantiles are off by at most this fraction of the rows, inverted.
-QUANTILE_ACCURACY = 10_000
+# A size quantile is off by at most one row in this many.
+SIZE_ACCURACY = 10_000
+
+# A KLL sketch of this size is off by about 0.04 percent of the rows.
+LATENCY_SKETCH_SIZE = 8192
 
 # The frequent-items sketch is off by at most 3.5 / 4096 of the rows, below a tenth of a percent.
 TRACKED_SYMBOLS = 3_000
+HEAVY_SHARE = 0.01
 
 
 def daily_symbol_sketches(trades: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def daily_symbol_sketches(trades: DataFrame) -> DataFrame:
 
 
 def active_tickers(daily_sketches: DataFrame) -> DataFrame:
-    """The number of distinct symbols per exchange and day, month and year, from the sketches alone."""
+    """Distinct symbols per exchange and day, month and year, from the daily sketches alone."""
     periods = [
         F.struct(F.lit(unit).alias("level"), first_date_of(unit, F.col("day")).alias("ts"))
         for unit in ("day", "month", "year")
@@ -44,15 +48,19 @@ def active_tickers(daily_sketches: DataFrame) -> DataFrame:
 
 def size_quantiles(trades: DataFrame) -> DataFrame:
     """Each symbol's median, large and block trade size per month."""
+    percents = (50, 90, 99)
+    sizes = F.percentile_approx("size", [percent / 100 for percent in percents], SIZE_ACCURACY)
     return trades.groupBy("ticker", F.trunc("day", "month").alias("month")).agg(
         F.count("*").alias("trades"),
-        *_quantiles(F.col("size"), size_p50=0.5, size_p90=0.9, size_p99=0.99),
+        *(sizes[place].alias(f"size_p{percent}") for place, percent in enumerate(percents)),
     )
 
 
 def reporting_latency(trades: DataFrame) -> DataFrame:
     """How long each exchange's trades took to reach the consolidated feed, day by day."""
     latency = F.col("ts_ns") - F.col("ts_participant_ns")
+    # percentile_approx works in doubles, which cannot hold the latency of a clock that is far off.
+    sketch = F.kll_sketch_agg_bigint(latency, LATENCY_SKETCH_SIZE)
     return (
         trades.where("ts_ns > 0 AND ts_participant_ns > 0")
         .groupBy("day", "exchange")
@@ -60,18 +68,17 @@ def reporting_latency(trades: DataFrame) -> DataFrame:
             F.count("*").alias("trades"),
             F.count_if(latency < 0).alias("negative_trades"),
             F.max(latency).alias("max_ns"),
-            *_quantiles(latency, p50_ns=0.5, p99_ns=0.99),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit(0.5)).alias("p50_ns"),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit(0.99)).alias("p99_ns"),
         )
     )
 
 
-def heavy_tickers(trades: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every symbol with at least `share` of a month's trades, and none with less than half of that."""
-    if share * TRACKED_SYMBOLS < 15:
-        raise ValueError(f"the sketch is too coarse to tell a share of {share} from half of it")
+def heavy_tickers(trades: DataFrame) -> DataFrame:
+    """Every symbol with a percent of a month's trades, and none with less than half a percent."""
     # Drawn between the two limits, so that the sketch's error cannot carry a symbol across either.
-    threshold = 0.75 * share
-    leaders = F.expr(f"approx_top_k(ticker, {int(2 / share)}, {TRACKED_SYMBOLS}) AS leaders")
+    threshold = 0.75 * HEAVY_SHARE
+    leaders = F.expr(f"approx_top_k(ticker, {int(2 / HEAVY_SHARE)}, {TRACKED_SYMBOLS}) AS leaders")
     return (
         trades.groupBy(F.trunc("day", "month").alias("month"))
         .agg(F.count("*").alias("month_trades"), leaders)
@@ -79,9 +86,3 @@ def heavy_tickers(trades: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("trades") >= F.col("month_trades") * threshold)
         .select("month", "ticker", "month_trades", "trades")
     )
-
-
-def _quantiles(value: Column, **fractions: float) -> list[Column]:
-    """Named quantiles that all come from one sketch."""
-    sketch = F.percentile_approx(value, list(fractions.values()), QUANTILE_ACCURACY)
-    return [sketch[place].alias(name) for place, name in enumerate(fractions)]

@@ -62,8 +62,7 @@ def _prices_around(window: WindowSpec, reach: int) -> Column:
 
 def _median(prices: str) -> Column:
     ordered, count = F.sort_array(prices), F.size(prices)
-    lower, upper = F.get(ordered, F.shiftright(count - 1, 1)), F.get(ordered, F.shiftright(count, 1))
-    return (lower + upper) / 2
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
 
 
 def _is_far(typical: Column, tolerance: float) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +49,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return int(options.command(options) or 0)
 
 
-def _set_up(options: argparse.Namespace) -> None:
+def _set_up(options: Namespace) -> None:
     """Build bar levels over the stored trades, replacing the earlier ones."""
     _warehouse(options).set_up(options.levels or STANDARD_LEVELS)
 
 
-def _ingest(options: argparse.Namespace) -> bool:
+def _ingest(options: Namespace) -> bool:
     """Load the daily files that are not loaded yet."""
     report = ingest.ingest_folders(
         _warehouse(options), options.trades_dir, options.tickers_dir, options.files_per_batch
@@ -63,33 +63,32 @@ def _ingest(options: argparse.Namespace) -> bool:
     return not report.where("outcome = 'failed'").isEmpty()
 
 
-def _reload(options: argparse.Namespace) -> bool:
+def _reload(options: Namespace) -> bool:
     """Load a trade file in the place of an earlier one of the same name."""
     load = ingest.reload_trade_file(_warehouse(options), options.file)
     print(f"{load.file_name}: {load.problem or f'{load.stored_rows} trades stored'}")
     return load.problem is not None
 
 
-def _live(options: argparse.Namespace) -> None:
+def _live(options: Namespace) -> None:
     """Store the live messages that arrive in a folder as Parquet files."""
     messages = read_messages(options.spark, options.folder)
     warehouse = _warehouse(options)
     ingest_live(messages, warehouse, options.skip_replays, every=options.every).awaitTermination()
 
 
-def _watch(options: argparse.Namespace) -> None:
+def _watch(options: Namespace) -> None:
     """Load daily trade files as they appear in a folder."""
     watch_folder(_warehouse(options), options.folder, every=options.every).awaitTermination()
 
 
-def _purge(options: argparse.Namespace) -> None:
+def _purge(options: Namespace) -> None:
     """Delete the stored trades that the rules now call test symbols."""
-    warehouse = _warehouse(options)
-    deleted = maintenance.purge_test_symbols(warehouse)
-    _deliver(reports.months_after_deletion(warehouse, deleted), options)
+    deleted = maintenance.purge_test_symbols(_warehouse(options))
+    _deliver(deleted.groupBy("ticker").count().toDF("ticker", "deleted_trades"), options)
 
 
-def _compact(options: argparse.Namespace) -> None:
+def _compact(options: Namespace) -> None:
     """Drop superseded live trades, gather small files and list the folders no longer in use."""
     warehouse = _warehouse(options)
     maintenance.drop_superseded_live_trades(warehouse)
@@ -98,14 +97,14 @@ def _compact(options: argparse.Namespace) -> None:
         print(folder)
 
 
-def _audit(options: argparse.Namespace) -> bool:
+def _audit(options: Namespace) -> bool:
     """List the symbols and years for which a bar level disagrees with the trades."""
     gaps = reports.audit_levels(_warehouse(options)).where("NOT consistent")
     _deliver(gaps, options)
     return not gaps.isEmpty()
 
 
-def _bars(options: argparse.Namespace) -> None:
+def _bars(options: Namespace) -> None:
     """Read the bars of one level."""
     warehouse = _warehouse(options)
     level = warehouse.level(options.level)
@@ -113,24 +112,24 @@ def _bars(options: argparse.Namespace) -> None:
     _deliver(found.orderBy("ticker", "ts"), options)
 
 
-def _sql(options: argparse.Namespace) -> None:
+def _sql(options: Namespace) -> None:
     """Run Spark SQL over the views trades, tickers and agg1s to agg1y."""
     _warehouse(options).register_views()
     _deliver(options.spark.sql(options.statement), options)
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run a ready-made job over a folder of raw Parquet tables."""
     _deliver(JOBS[options.job](options.spark, options.data_dir), options)
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
+def _warehouse(options: Namespace) -> Warehouse:
     rules = read_rule_file(options.spark, options.rules) if options.rules else TEST_SYMBOL_RULES
     conventions = Conventions(whole_symbol_rules(rules) if options.whole_symbols else rules)
     return Warehouse(options.spark, options.warehouse, conventions)
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -142,23 +141,23 @@ def _level(text: str) -> Level:
     return Level(name, int(span) if span.isdigit() else span)
 
 
-def _parser() -> argparse.ArgumentParser:
-    warehouse = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="root folder of the warehouse")
     warehouse.add_argument("--rules", help="CSV file of test-symbol rules: regex,from,to")
     warehouse.add_argument(
         "--whole-symbols", action="store_true", help="match the rules against whole symbols only"
     )
-    result = argparse.ArgumentParser(add_help=False)
+    result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    stream = argparse.ArgumentParser(add_help=False)
+    stream = ArgumentParser(add_help=False)
     stream.add_argument("folder", help="the folder to watch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
+    parser = ArgumentParser(prog="barwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: object, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
         about = command.__doc__
         subparser = commands.add_parser(name, parents=shared, help=about, description=about)
         subparser.set_defaults(command=command)

@@ -37,8 +37,13 @@ def parse_as(text: Column, sql_type: str) -> Column:
     """The value that `text` spells, or null if it is not a value of that type."""
     if sql_type == "string":
         return text
-    parts = F.regexp_extract_all(text, F.lit(_WHOLE), 0) if sql_type == CODE_LIST else text
-    return F.when(text.rlike(rf"\A(?:{_SYNTAX[sql_type]})\z"), parts.try_cast(sql_type))
+    if sql_type == CODE_LIST:
+        codes = F.regexp_extract_all(text, F.lit(_WHOLE), 0).try_cast(sql_type)
+        # A code that is too large casts to null, and only one of five digits or more can be.
+        value = F.when(~text.rlike("[0-9]{5}") | F.sort_array(codes)[0].isNotNull(), codes)
+    else:
+        value = text.try_cast(sql_type)
+    return F.when(text.rlike(rf"\A(?:{_SYNTAX[sql_type]})\z"), value)
 
 
 def file_date(file_name: Column) -> Column:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 def series_matrix(
     days: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray, calendar: np.ndarray
 ) -> np.ndarray:
-    """One row per series and one column per day of the sorted `calendar`, NaN where it has no value."""
+    """A row per series and a column per day of the sorted `calendar`, with NaN for no value."""
     rows = np.repeat(np.arange(len(days)), pc.list_value_length(days).to_numpy())
     columns = np.searchsorted(calendar, pc.list_flatten(days).to_numpy())
     matrix = np.full((len(days), len(calendar)), np.nan)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -35,20 +37,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
 
     Clusters are numbered from 0 in order of their smallest symbol.
     """
-    profiles = checkpointed(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    size = profiles.count()
-    if size:
-        # K-means samples its seeds per partition. A layout that follows from the data alone gives
-        # the same clusters on any cluster of machines.
-        tasks = -(-size // PROFILES_PER_TASK)
-        laid_out = profiles.repartition(tasks, "ticker").sortWithinPartitions("ticker")
-        means = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100)
-        assigned = means.fit(laid_out).transform(profiles)
-    else:
-        assigned = profiles.withColumn("prediction", F.lit(0))
-
+    assigned = _assign(checkpointed(profiles), clusters, seed)
     centre = F.array(*(F.avg(F.col("profile")[part]) for part in range(PARTS_OF_DAY)))
-    found = assigned.groupBy("prediction").agg(F.min("ticker").alias("first"), centre.alias("centre"))
+    found = assigned.groupBy("prediction").agg(
+        F.min("ticker").alias("first"), centre.alias("centre")
+    )
     numbered = local_frame(
         profiles.sparkSession,
         [
@@ -62,3 +55,17 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     return assigned.join(F.broadcast(numbered), "prediction").select(
         "ticker", "trades", "cluster", distance.alias("distance")
     )
+
+
+def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add `prediction`, an arbitrary number for each cluster."""
+    size, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    # Spark's k-means fails when asked for one cluster, or for more than there are distinct points.
+    clusters = min(clusters, distinct)
+    if clusters < 2:
+        return profiles.withColumn("prediction", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # K-means samples its seeds per partition, so the layout must follow from the data alone.
+    tasks = math.ceil(size / PROFILES_PER_TASK)
+    laid_out = points.repartition(tasks, "ticker").sortWithinPartitions("ticker")
+    return KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100).fit(laid_out).transform(points)

@@ -50,7 +50,7 @@ def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0)
         return offset / F.greatest(F.median(F.abs(offset)).over(own) * _MAD_TO_SIGMA, floor)
 
     worst = F.greatest(
-        *(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("reason")) for name in figures)
+        *(F.expr(f"struct(abs({name}_z) AS score, '{name}' AS reason)") for name in figures)
     )
     scored = (
         conduct.withColumn("days", F.count("*").over(own))

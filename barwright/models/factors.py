@@ -16,10 +16,10 @@ from barwright.analytics.returns import return_series
 from barwright.functions.series import series_matrix
 from barwright.session import checkpointed, collect_small, local_frame
 
-# Forty years of trading days. The one matrix that is not distributed has this many rows and columns.
+# Forty years of trading days. It bounds both sides of the one matrix that is not distributed.
 MAX_DAYS = 10_000
 
-# Relative differences below this are rounding errors: of a zero eigenvalue, or between tied entries.
+# Relative differences below this are rounding errors, of a zero eigenvalue or of tied entries.
 _NOISE = 1e-12
 
 
@@ -27,8 +27,8 @@ def return_factors(returns: DataFrame, factors: int = 3, min_returns: int = 20)
     """Each symbol's loading on the leading factors, and each factor's share of the variance.
 
     The matrix has a row per symbol, its standardised returns, and a column per day, with 0 where a
-    return is missing. The factors are its right singular vectors. Only the day-by-day product of the
-    matrix with itself is gathered, so the number of symbols does not matter.
+    return is missing. The factors are its right singular vectors. Only the day-by-day product of
+    the matrix with itself is gathered, so the number of symbols does not matter.
     """
     own = Window.partitionBy("ticker")
     score = F.try_divide(F.col("ret") - F.avg("ret").over(own), F.stddev_pop("ret").over(own))

@@ -1,7 +1,7 @@
 """Forecasting each symbol's next daily variance with a GARCH(1,1) model (Bollerslev, 1986).
 
-Tomorrow's variance is omega + alpha * today's squared shock + beta * today's variance. Omega is tied
-to the sample variance, and alpha and beta maximise the Gaussian likelihood.
+Tomorrow's variance is omega + alpha * today's squared shock + beta * today's variance. Omega is
+tied to the sample variance, and alpha and beta maximise the Gaussian likelihood.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _SCHEMA = """
 
 
 def forecast_variance(returns: DataFrame, min_returns: int = 30) -> DataFrame:
-    """Each symbol's fitted model, and the variance of its log return on the day after `last_day`."""
+    """Each symbol's fitted model, and the variance of its next log return after `last_day`."""
     log_returns = returns.withColumn("ret", F.log("close") - F.log("previous_close"))
     return return_series(log_returns, min_returns).mapInArrow(_fit_batches, _SCHEMA)
 
@@ -78,7 +78,9 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _filter(shocks: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _filter(
+    shocks: np.ndarray, alpha: np.ndarray, beta: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Run every symbol's candidate models through its squared shocks, in units of its variance.
 
     Returns the part of minus twice the log-likelihood that depends on the model, and the forecast.

@@ -21,8 +21,8 @@ _RIDGE = 1e-3
 def volume_features(daily_bars: DataFrame) -> DataFrame:
     """Each bar with enough history: its log volume `actual`, and `features` known the day before.
 
-    `naive` is the previous bar's log volume, the forecast to beat. One day is noisy, so the features
-    are mostly averages, of volume and of the steadier number of trades.
+    `naive` is the previous bar's log volume, the forecast to beat. One day is noisy, so the
+    features are mostly averages, of volume and of the steadier number of trades.
     """
     before = by_day().rowsBetween(Window.unboundedPreceding, -1)
     spans = [by_day().rowsBetween(-length, -1) for length in (1, MIN_HISTORY, 20)] + [before]

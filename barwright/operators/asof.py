@@ -17,8 +17,8 @@ def join_as_of(
     sides are interleaved by date and scanned once, so no pairs are formed, and a task holds at most
     two rows per calendar day of any key. Reduce trades to daily rows before they come here.
     """
-    values = [name for name in history.columns if name not in keys]
-    versions = history.select(*keys, F.col(known_from).alias(on), F.struct(*values).alias("version"))
+    values = F.struct(*(name for name in history.columns if name not in keys))
+    versions = history.select(*keys, F.col(known_from).alias(on), values.alias("version"))
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(on, F.col("version").isNull())

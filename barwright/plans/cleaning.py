@@ -11,7 +11,7 @@ from barwright.session import work_folder
 from barwright.sources import manifest
 from barwright.sources.raw_tables import RawTables
 from barwright.warehouse.store import Store
-from barwright.warehouse.tables import quarantine_table
+from barwright.warehouse.tables import QUARANTINE
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,9 @@ def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the reports that do not fit the trades table, and list them with the reason."""
     reports = RawTables(spark, data_dir).read("raw_trades")
     store = Store(spark, work_folder(spark, "quarantine"))
-    store.append(quarantine_table(TRADE_FEED), trades.invalid_reports(reports, Conventions()))
-    return trades.with_defaults(store.read(quarantine_table(TRADE_FEED))).select(
+    quarantine = QUARANTINE[TRADE_FEED.name]
+    store.append(quarantine, trades.invalid_reports(reports, Conventions()))
+    return trades.with_defaults(store.read(quarantine)).select(
         "file_name", "ticker", "sip_timestamp", "sequence_number", "reason"
     )
 

@@ -4,7 +4,8 @@ SELECT
     count(*) / any_value(month_trades) AS trade_share,
     condition_code IN (4, 5, 13, 15, 16, 22, 29, 30, 32, 33, 38) AS excluded
 FROM (
-    SELECT *, unnest(if(conditions = [], [-1], list_distinct(conditions)))::SMALLINT AS condition_code
+    SELECT
+        *, unnest(if(conditions = [], [-1], list_distinct(conditions)))::SMALLINT AS condition_code
     FROM (
         SELECT
             date_trunc('month', day)::DATE AS month, conditions, size,

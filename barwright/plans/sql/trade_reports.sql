@@ -1,4 +1,4 @@
--- Every report of both feeds with defaults filled in, why it is invalid, and if it is a test symbol.
+-- Every report of both feeds with its defaults, why it is invalid, and if it is of a test symbol.
 -- uses: rule_periods
 WITH delivered AS (
     SELECT * FROM raw_trades

@@ -5,7 +5,9 @@ WITH bars AS (
         (SELECT max(ts) FROM stored_snapshots WHERE ts <= bar.ts) AS snapshot_date
     FROM bars_1d AS bar
 ), status AS (
-    SELECT ticker, ts AS snapshot_date, bool_or(active) AS active FROM stored_snapshots GROUP BY 1, 2
+    SELECT ticker, ts AS snapshot_date, bool_or(active) AS active
+    FROM stored_snapshots
+    GROUP BY 1, 2
 )
 SELECT
     ticker, day, snapshot_date,

@@ -34,11 +34,16 @@ from barwright.warehouse.maintenance import compact_level
 from barwright.warehouse.store import Store, Version
 from barwright.warehouse.tables import FILE_MINUTE_STATES, bar_table
 
-CHART_LEVELS = (Level("5m", 5 * MINUTE), Level("1h", HOUR), Level("1w", "week"), Level("1q", "quarter"))
+CHART_LEVELS = (
+    Level("5m", 5 * MINUTE),
+    Level("1h", HOUR),
+    Level("1w", "week"),
+    Level("1q", "quarter"),
+)
 
 
 def bar_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse with the six standard levels, and read them all through their SQL views."""
+    """Set up a warehouse with the six standard levels, and read them through their SQL views."""
     raw = RawTables(spark, data_dir)
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"), raw.labelled_conventions)
     warehouse.set_up(STANDARD_LEVELS)

@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets cached bar states shrink to a few partitions when a load is small.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default encoding, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -3,6 +3,6 @@
 A live *message* is a trade report with a unique `message_id` and the `received_at` of its arrival.
 Every job takes any streaming DataFrame of messages and returns the started query.
 
-No trade is ever too late for most of these jobs, so no watermark could expire their state. They keep
-it in tables partitioned by day instead, of which a batch touches only the days that it has trades on.
+For most of these jobs no trade is ever too late, so no watermark could expire their state. They
+keep it in tables instead, of which a batch touches only the days that it has trades on.
 """

@@ -32,7 +32,7 @@ def publish_closed_bars(
     wait_seconds: int = WAIT_SECONDS,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append final minute bars to one folder under `root`, and trades that missed theirs to another.
+    """Append final minute bars to one folder under `root`, and too late trades to another.
 
     Batches must follow the order of arrival.
     """

@@ -40,8 +40,8 @@ def watch_folder(
     """Load each daily file as it appears at any depth under `folder`.
 
     The stream carries the new files, and each batch of them is read as the nightly ingest would:
-    with the feed's fixed columns, by header name, and wholly or not at all. Both go by the same load
-    log, so no file is loaded twice. A file that fails is logged and left for `ingest_folder`.
+    with the feed's fixed columns, by header name, and wholly or not at all. Both go by the same
+    load log, so no file is loaded twice. A file that fails is logged and left for `ingest_folder`.
     """
 
     def load(listing: DataFrame, _batch_id: int) -> None:

@@ -33,7 +33,10 @@ LAST_PRICES = Table(
 # One row per symbol, window and batch that added to it.
 ROLLING_WINDOWS = Table(
     "rolling_windows",
-    "ticker string, ts timestamp, high double, low double, volume bigint, liquidity double, count bigint",
+    """
+    ticker string, ts timestamp, high double, low double, volume bigint, liquidity double,
+    count bigint
+    """,
     order=BAR_KEY,
     period="day",
 )

@@ -13,7 +13,7 @@ from barwright.operators.bars import TRADE_ORDER, roll_up, trade_states
 from barwright.operators.levels import STANDARD_LEVELS, Level, roll_up_sources
 from barwright.operators.trades import decoded, is_eligible
 from barwright.warehouse.store import PeriodFilter, Update, Version
-from barwright.warehouse.tables import TRADES, bar_table
+from barwright.warehouse.tables import ROW_TABLES, TRADES, bar_table
 
 _LEVELS_NOTE = "levels"
 
@@ -26,9 +26,12 @@ def levels_of(version: Version) -> tuple[Level, ...]:
 def reset_levels(update: Update, levels: Sequence[Level]) -> None:
     """Retire all stored bars, and have this and later updates maintain `levels`."""
     roll_up_sources(levels)
+    taken = {level.name for level in levels} & {table.name for table in ROW_TABLES}
+    if taken:
+        raise ValueError(f"a level cannot be named like the table {taken.pop()}")
     for level in levels_of(update.version):
         update.retire(bar_table(level))
-    update.version.notes[_LEVELS_NOTE] = [(level.name, level.span) for level in levels]
+    update.version.notes[_LEVELS_NOTE] = [[level.name, level.span] for level in levels]
 
 
 def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[date] = ()) -> None:
@@ -51,7 +54,7 @@ def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[
             states = roll_up(fresh[finer].union(unchanged), finer, level)
         else:
             states = trade_states(eligible, level)
-        fresh[level] = update.cache(states)
+        fresh[level] = update.cache(states) if level in sources.values() else states
         update.replace(table, fresh[level], is_stale)
 
 

@@ -17,18 +17,12 @@ from barwright.feeds import TEST_SYMBOL, TRADE_FEED, Conventions, Feed
 from barwright.functions.parsing import date_of_name
 from barwright.operators.snapshots import accepted_snapshots, screened_snapshots
 from barwright.operators.trades import as_trades, report_day, screened_reports
-from barwright.session import local_frame
-from barwright.sources.csv_scan import malformed
+from barwright.session import collect_small, local_frame
+from barwright.sources.csv_scan import MAX_LISTED_FILES, malformed
 from barwright.warehouse.cascade import change_trades, days_of
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.store import Update
-from barwright.warehouse.tables import (
-    LOAD_LOG,
-    MALFORMED_RECORDS,
-    TICKERS,
-    TRADES,
-    quarantine_table,
-)
+from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE, TICKERS, TRADES
 
 
 @dataclass(frozen=True)
@@ -50,8 +44,6 @@ def load_rows(
 
     Files that were loaded before are skipped, or with `reload` take the place of their old rows.
     """
-    if not reload:
-        rows = rows.join(loaded_files(warehouse.store.read(LOAD_LOG), feed), "file_name", "anti")
     nothing = F.lit(None).cast("string")
     records = rows.withColumns({"file_path": nothing, "problem": nothing, "record": nothing})
     return load_records(warehouse, feed, records, {}, reload)
@@ -64,7 +56,7 @@ def load_records(
     files: Mapping[str, str | None],
     reload: bool = False,
 ) -> list[FileLoad]:
-    """Store scanned records in one update, leaving out every file that has a malformed one.
+    """Store the scanned records of new files in one update, but no file with a malformed one.
 
     `files` names the files to account for even if they have no record, each with the problem that
     kept it from being scanned, if any.
@@ -73,11 +65,12 @@ def load_records(
         raise ValueError("only trade files can be reloaded")
     conventions = warehouse.conventions
     screened = screened_reports if feed is TRADE_FEED else screened_snapshots
+    # Only a malformed record needs its long path, so the others do not carry it into the cache.
+    records = records.withColumn("file_path", F.when(F.isnotnull("problem"), F.col("file_path")))
     with warehouse.store.update() as update:
-        # Only a malformed record needs its long path, so the others do not carry it into the cache.
-        records = records.withColumn("file_path", F.when(F.isnotnull("problem"), F.col("file_path")))
-        records = update.cache(screened(records, conventions))
-        by_name = {name: FileLoad(name, problem) for name, problem in files.items()}
+        done = set() if reload else loaded_names(update, feed)
+        records = update.cache(screened(records.where(~F.col("file_name").isin(done)), conventions))
+        by_name = {name: FileLoad(name, files[name]) for name in files.keys() - done}
         by_name.update((load.file_name, load) for load in _tally(records, feed))
         loads = [by_name[name] for name in sorted(by_name)]
         accepted = [load.file_name for load in loads if not load.problem]
@@ -86,7 +79,7 @@ def load_records(
             update.append(MALFORMED_RECORDS, malformed(records))
             records = records.where(F.col("file_name").isin(accepted))
         if any(load.invalid_rows for load in loads):
-            update.append(quarantine_table(feed), _invalid(records))
+            update.append(QUARANTINE[feed.name], _invalid(records))
         if accepted and feed is TRADE_FEED:
             _store_trades(update, conventions, records, accepted, reload)
         elif accepted:
@@ -100,13 +93,14 @@ def load_live(update: Update, conventions: Conventions, messages: DataFrame) ->
     """Store live messages as trades that no file has delivered yet."""
     unfiled = messages.withColumn("file_name", F.lit(None).cast("string"))
     reports = update.cache(screened_reports(unfiled, conventions))
-    update.append(quarantine_table(TRADE_FEED), _invalid(reports))
+    update.append(QUARANTINE[TRADE_FEED.name], _invalid(reports))
     change_trades(update, conventions, add=as_trades(reports.where("reason IS NULL")))
 
 
-def loaded_files(load_log: DataFrame, feed: Feed) -> DataFrame:
-    """The log's entries for the files of a feed that were loaded completely."""
-    return load_log.where((F.col("feed") == feed.name) & (F.col("load_status") == "done"))
+def loaded_names(update: Update, feed: Feed) -> set[str]:
+    """The names of a feed's files that were loaded completely."""
+    names = _finished_loads(update, feed).select("file_name")
+    return {row.file_name for row in collect_small(names, MAX_LISTED_FILES, "loads")}
 
 
 def log_entries(
@@ -127,6 +121,10 @@ def import_load_log(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.store.append(LOAD_LOG, entries.unionByName(layout, allowMissingColumns=True))
 
 
+def _finished_loads(update: Update, feed: Feed) -> DataFrame:
+    return update.read(LOAD_LOG).where(F.col("feed") == feed.name).where("load_status = 'done'")
+
+
 def _store_trades(
     update: Update, conventions: Conventions, reports: DataFrame, names: list[str], reload: bool
 ) -> None:
@@ -135,9 +133,11 @@ def _store_trades(
     superseded = F.col("file_name").isNull() & F.col("day").isin(days)
     if reload:
         same_file = F.col("file_name").isin(names)
-        earlier = loaded_files(update.read(LOAD_LOG), TRADE_FEED).where(same_file)
+        earlier = _finished_loads(update, TRADE_FEED).where(same_file)
         days |= days_of(earlier.select(F.explode("days").alias("day")))
         superseded |= same_file
+        quarantine = QUARANTINE[TRADE_FEED.name]
+        update.replace(quarantine, update.read(quarantine).where(~same_file.eqNullSafe(True)))
     trades = as_trades(reports.where("reason IS NULL"))
     change_trades(update, conventions, trades, superseded, TRADES.holding(days))
 

@@ -3,30 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.feeds import TICKER_FEED, TRADE_FEED
-from barwright.functions.parsing import file_date
+from barwright.feeds import TRADE_FEED
+from barwright.functions.parsing import date_of_name
 from barwright.functions.symbol_rules import is_test_at
 from barwright.operators.bars import BAR_KEY, merge_states
 from barwright.operators.levels import Level
 from barwright.operators.snapshots import as_profiles, merge_profiles
-from barwright.warehouse.cascade import change_trades, days_of
+from barwright.warehouse.cascade import change_trades
 from barwright.warehouse.catalog import Warehouse
-from barwright.warehouse.loads import loaded_files
-from barwright.warehouse.store import Store, Table
-from barwright.warehouse.tables import (
-    LOAD_LOG,
-    MALFORMED_RECORDS,
-    PROFILES,
-    TICKERS,
-    TRADES,
-    bar_table,
-    quarantine_table,
-)
+from barwright.warehouse.loads import loaded_names
+from barwright.warehouse.store import Store, Table, Transform
+from barwright.warehouse.tables import PROFILES, ROW_TABLES, TRADES, bar_table
 
 
 def purge_test_symbols(warehouse: Warehouse) -> DataFrame:
@@ -47,17 +38,13 @@ def drop_superseded_live_trades(warehouse: Warehouse) -> None:
     Loading a file does this for its own day. This job catches the messages that came even later.
     """
     with warehouse.store.update() as update:
-        files = loaded_files(update.read(LOAD_LOG), TRADE_FEED)
-        filed = days_of(files.select(file_date(F.col("file_name")).alias("day")).dropna())
+        filed = set(map(date_of_name, loaded_names(update, TRADE_FEED))) - {None}
         is_live = F.col("file_name").isNull()
         change_trades(update, warehouse.conventions, None, is_live, TRADES.holding(filed))
 
 
 def compact_table(
-    store: Store,
-    table: Table,
-    merge: Callable[[DataFrame], DataFrame] | None = None,
-    min_batches: int = 2,
+    store: Store, table: Table, merge: Transform | None = None, min_batches: int = 2
 ) -> None:
     """Rewrite in one piece, through `merge`, each partition that `min_batches` writes added to."""
     with store.update() as update:
@@ -76,8 +63,7 @@ def compact_level(warehouse: Warehouse, level: Level, min_batches: int = 2) -> N
 
 def compact(warehouse: Warehouse) -> None:
     """Gather what many small loads have left behind in any table. Readers see no change."""
-    quarantines = map(quarantine_table, (TRADE_FEED, TICKER_FEED))
-    for table in (TRADES, TICKERS, LOAD_LOG, MALFORMED_RECORDS, *quarantines):
+    for table in ROW_TABLES:
         compact_table(warehouse.store, table)
     for level in warehouse.levels:
         compact_level(warehouse, level)

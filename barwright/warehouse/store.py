@@ -8,7 +8,7 @@ nothing, and a running query never loses a file, because nothing is overwritten
     <root>/trades/batch=<id>/day=2025-03-21/part-*.parquet
     <root>/_versions/<number>.json
 
-One writer works on a store at a time. A second one fails with `ConcurrentUpdate`.
+A store is meant for one writer at a time. Of two overlapping updates, the later fails.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Any
@@ -130,7 +131,8 @@ class Store:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes, then write them and publish them all at once."""
-        update = Update(self, self.current())
+        before = self.current()
+        update = Update(self, deepcopy(before))
         try:
             yield update
             # The coarse levels are too small to fill a cluster, so all writes run side by side.
@@ -139,9 +141,10 @@ class Store:
                     pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
                     for table, rows in update.appends
                 ]
-            for (table, _), write in zip(update.appends, writes):
+            for (table, _), write in zip(update.appends, writes, strict=True):
                 update.version.folders.setdefault(table.name, []).extend(write.result())
-            self.publish(update.version)
+            if update.version != before:
+                self.publish(update.version)
         finally:
             for frame in reversed(update.cached):
                 frame.unpersist()
@@ -152,7 +155,7 @@ class Store:
             update.append(table, rows)
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write arranged rows into a new batch of a table, unseen by readers, and return its folders."""
+        """Write arranged rows into a new batch, unseen by readers, and return its folders."""
         batch = f"batch={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{batch}"
         if table.period is None:
@@ -177,8 +180,8 @@ class Store:
 
         Ask while no writer runs, and let queries on older versions finish before removing them.
         """
-        version = self.current()
-        used = {f"{name}/{folder}" for name, folders in version.folders.items() for folder in folders}
+        tables = self.current().folders
+        used = {f"{name}/{folder}" for name, folders in tables.items() for folder in folders}
         in_part_used = {folder.rpartition("/")[0] for folder in used}
         unused = []
         pending = [name for name in self._files.names_in(self.root) if not name.startswith("_")]
@@ -188,7 +191,7 @@ class Store:
                 folder = f"{parent}/{name}"
                 if folder in in_part_used:
                     pending.append(folder)
-                elif "=" in name and folder not in used:
+                elif "/batch=" in folder and "=" in name and folder not in used:
                     unused.append(f"{self.root}/{folder}")
         return sorted(unused)
 
@@ -230,8 +233,8 @@ class Update:
     def retire(self, table: Table, periods: PeriodFilter | None = None) -> None:
         """Take stored partitions, by default all, out of the table. Their files stay in place."""
         retired = set(self.version.folders_of(table, periods))
-        kept = [folder for folder in self.version.folders_of(table) if folder not in retired]
-        self.version.folders[table.name] = kept
+        if retired:
+            self.version.folders[table.name] = sorted(set(self.version.folders_of(table)) - retired)
 
     def replace(self, table: Table, rows: DataFrame, periods: PeriodFilter | None = None) -> None:
         """Put `rows` in the place of stored partitions, by default of the whole table."""
@@ -260,7 +263,8 @@ def _arranged(table: Table, rows: DataFrame, complete: Transform | None) -> Data
     if order:
         # Ranges split a busy day or symbol over many files, which do not overlap, so Parquet's
         # statistics can skip them. The input partition even splits a crowd of equal rows.
-        rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+        rows = rows.withColumn("origin", F.spark_partition_id())
+        rows = rows.repartitionByRange(*order, "origin")
     else:
         rows = rows.hint("rebalance")
     rows = (complete(rows) if complete else rows).select(_names(table.stored_schema))

@@ -37,14 +37,15 @@ DAYS = sorted(
 )
 SECONDS = [0, 1.5 * HOUR, 2.5 * HOUR, 9.5 * HOUR, 9.5 * HOUR + 60, 10 * HOUR, 16 * HOUR, 19 * HOUR]
 NANOS = [-1, 0, 0, 1, 999, 999_999_999, 60 * NANOS_PER_SECOND, 60 * NANOS_PER_SECOND + 1000]
-TEXTS = ["", " padded ", 'a "quoted", word', "two\nlines", "cr\r\nlf", "back\\slash\\", "Größe", "007"]
+TEXTS = ["", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\slash\\", "Größe", "007"]
+IDS = ["", "007", " 7", "-1", "1e3", "٣", str(2**64 - 1), str(2**64), "0" * 40 + "5", "x" * 300]
 
 ODD_TRADE_VALUES = {
     "ticker": RARE_SYMBOLS,
     "conditions": [[15], [15, 15], [12, None], [256], [-1], [0, 255], [38]],
     "correction": [1, 7, 255, 256, -1],
     "exchange": [0, 22, 62, -1],
-    "id": ["", "007", " 7", "-1", "1e3", "٣", str(2**64 - 1), str(2**64), "0" * 40 + "5", "x" * 300],
+    "id": IDS,
     "participant_timestamp": [0, -1, 2**63 - 1],
     "price": [0.0, -0.0, -1.25, 5000.0, 1e-4, math.nan, math.inf, -math.inf],
     "sequence_number": [0, -1, 2**63 - 1],

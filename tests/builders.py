@@ -6,18 +6,20 @@ import csv
 import gzip
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions, Feed
-from barwright.functions.market_time import NANOS_PER_SECOND, in_market_zone
+from barwright.functions.market_time import in_market_zone
 from barwright.operators.snapshots import stored_snapshots
 from barwright.operators.trades import eligible_trades
 from barwright.session import local_frame
 from barwright.sources.raw_tables import SCHEMAS
 
+EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 def moment(text: str) -> datetime:
     """An instant, in New York time unless the text has an offset."""
@@ -25,7 +27,7 @@ def moment(text: str) -> datetime:
 
 
 def clock(text: str, nanos: int = 0) -> int:
-    return int(moment(text).timestamp()) * NANOS_PER_SECOND + nanos
+    return (moment(text) - EPOCH) // timedelta(microseconds=1) * 1000 + nanos
 
 
 def report(at: str = "2024-01-02 09:30", price: float = 10.0, nanos: int = 0, **fields) -> dict:

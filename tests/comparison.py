@@ -7,7 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barwright.operators.bars import build_bars, stack_levels
+from barwright.operators.trades import decoded, eligible_trades, for_export, stored_trades
 from barwright.sources.raw_tables import SCHEMAS
+from barwright.warehouse.catalog import Warehouse
+from tests.builders import reports
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -15,7 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -31,6 +35,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left[name].to_pylist() == right[name].to_pylist(), name
 
 
+def assert_holds(warehouse: Warehouse, rows: list[dict]) -> None:
+    """The stored trades and every bar level are what these reports give when computed directly."""
+    delivered, conventions = reports(warehouse.spark, rows), warehouse.conventions
+    trades = decoded(stored_trades(delivered, conventions), conventions)
+    assert_same_rows(for_export(warehouse.trades()), for_export(trades))
+    eligible = eligible_trades(delivered, conventions)
+    bars = {level: build_bars(eligible, level) for level in warehouse.levels}
+    assert_same_rows(warehouse.all_bars(), stack_levels(bars))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
