@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import quality, rule_review
 from barwright.feeds import TRADE_FEED, Conventions
-from barwright.operators import trades
+from barwright.operators import snapshots, trades
 from barwright.session import work_folder
 from barwright.sources import manifest
 from barwright.sources.raw_tables import RawTables
@@ -32,6 +32,16 @@ def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that do not fit the tickers table, as delivered and with the reason."""
+    delivered = RawTables(spark, data_dir).read("raw_tickers")
+    return (
+        snapshots.screened_snapshots(delivered, Conventions(rules=()))
+        .where("reason IS NOT NULL")
+        .select("file_name", "ticker", "sic_code", "total_employees", "reason")
+    )
+
+
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid report in the columns of the trades table, test symbols included."""
     raw = RawTables(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.analytics import clipping, quality, sketches, spikes
+from barwright.analytics import clipping, delivery, quality, sketches, spikes
 from barwright.sources.raw_tables import RawTables
 
 
@@ -26,6 +26,23 @@ def reconcile_live_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(raw.stored_trades("live_trades"), raw.stored_trades())
 
 
+def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each day's trades were filed, and which days lack a trade or snapshot file."""
+    raw = RawTables(spark, data_dir)
+    return delivery.delivery_calendar(raw.stored_trades(), raw.stored_snapshots())
+
+
+def live_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which the live feed was silent although the market traded."""
+    raw = RawTables(spark, data_dir)
+    return delivery.live_outages(raw.stored_trades("live_trades"), raw.stored_trades())
+
+
+def live_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What final minute bars would miss each day, by how long they wait for stragglers."""
+    return delivery.live_delays(RawTables(spark, data_dir).eligible_trades("live_trades"))
+
+
 def out_of_sequence_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose clock runs backwards against their sequence numbers."""
     return quality.out_of_sequence(RawTables(spark, data_dir).stored_trades())

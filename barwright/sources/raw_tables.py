@@ -63,8 +63,8 @@ class RawTables:
     def stored_trades(self, table: str = "raw_trades") -> DataFrame:
         return trades.stored_trades(self.read(table), self.conventions)
 
-    def eligible_trades(self) -> DataFrame:
-        return trades.eligible_trades(self.read("raw_trades"), self.conventions)
+    def eligible_trades(self, table: str = "raw_trades") -> DataFrame:
+        return trades.eligible_trades(self.read(table), self.conventions)
 
     def bars(self, level: Level) -> DataFrame:
         return build_bars(self.eligible_trades(), level)

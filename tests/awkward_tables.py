@@ -35,6 +35,7 @@ DAYS = sorted(
     for start, length in ((date(2024, 11, 1), 14), (date(2024, 12, 19), 17), (date(2025, 3, 7), 5))
     for offset in range(length)
 )
+OUTAGE = range(midnight_ns(DAYS[-4]), midnight_ns(DAYS[-4]) + 3 * HOUR * NANOS_PER_SECOND)
 SECONDS = [0, 1.5 * HOUR, 2.5 * HOUR, 9.5 * HOUR, 9.5 * HOUR + 60, 10 * HOUR, 16 * HOUR, 19 * HOUR]
 NANOS = [-1, 0, 0, 1, 999, 999_999_999, 60 * NANOS_PER_SECOND, 60 * NANOS_PER_SECOND + 1000]
 TEXTS = ["", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\slash\\", "Größe", "007"]
@@ -77,7 +78,9 @@ def write_awkward_tables(folder: Path, seed: int, trades: int = 6000) -> str:
     }
     if trades:
         recent = [row for row in tables["raw_trades"] if row["file_name"] > "2025-03"]
-        tables["live_trades"] = _messages(random, recent[::2] + _reports(random, 400, DAYS[-3:]))
+        sent = recent[::2] + _reports(random, 400, DAYS[-3:])
+        heard = [row for row in sent if (row["sip_timestamp"] or 0) not in OUTAGE]
+        tables["live_trades"] = _messages(random, heard)
     for name, ddl in SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
