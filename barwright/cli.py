@@ -5,11 +5,12 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.feeds import TEST_SYMBOL_RULES, TICKER_FEED, TRADE_FEED, Conventions
+from barwright.feeds import TEST_SYMBOL_RULES, TICKER_FEED, TRADE_FEED
 from barwright.functions.market_time import MARKET_ZONE
 from barwright.functions.symbol_rules import whole_symbol_rules
 from barwright.operators.levels import STANDARD_LEVELS, Level
@@ -89,12 +90,12 @@ def _purge(options: Namespace) -> None:
 
 
 def _compact(options: Namespace) -> None:
-    """Drop superseded live trades, gather small files and list the folders no longer in use."""
+    """Drop superseded live trades, gather small files and list the paths no longer in use."""
     warehouse = _warehouse(options)
     maintenance.drop_superseded_live_trades(warehouse)
     maintenance.compact(warehouse)
-    for folder in warehouse.store.unused_folders():
-        print(folder)
+    for path in warehouse.store.unused_paths():
+        print(path)
 
 
 def _audit(options: Namespace) -> bool:
@@ -119,14 +120,18 @@ def _sql(options: Namespace) -> None:
 
 
 def _run(options: Namespace) -> None:
-    """Run a ready-made job over a folder of raw Parquet tables."""
+    """Run a ready-made job over a folder of raw Parquet tables, or a study over a warehouse."""
     _deliver(JOBS[options.job](options.spark, options.data_dir), options)
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    rules = read_rule_file(options.spark, options.rules) if options.rules else TEST_SYMBOL_RULES
-    conventions = Conventions(whole_symbol_rules(rules) if options.whole_symbols else rules)
-    return Warehouse(options.spark, options.warehouse, conventions)
+    """The warehouse with the rules that it remembers, unless the options name others."""
+    warehouse = Warehouse(options.spark, options.warehouse)
+    if options.rules or options.whole_symbols:
+        rules = read_rule_file(options.spark, options.rules) if options.rules else TEST_SYMBOL_RULES
+        rules = whole_symbol_rules(rules) if options.whole_symbols else rules
+        warehouse.conventions = replace(warehouse.conventions, rules=rules)
+    return warehouse
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

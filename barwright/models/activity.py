@@ -18,6 +18,9 @@ PARTS_OF_DAY = (REGULAR_CLOSE - REGULAR_OPEN) // HALF_HOUR + 2
 
 PROFILES_PER_TASK = 100_000
 
+# K-means can settle in a poor local optimum, so the best of several starts is kept.
+STARTS = 4
+
 
 def activity_profiles(trades: DataFrame, min_trades: int = 50) -> DataFrame:
     """Each symbol's `profile`: the share of its trades in each part of the day."""
@@ -32,12 +35,12 @@ def activity_profiles(trades: DataFrame, min_trades: int = 50) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Each symbol's k-means `cluster` and its `distance` from that cluster's mean profile.
 
     Clusters are numbered from 0 in order of their smallest symbol.
     """
-    assigned = _assign(checkpointed(profiles), clusters, seed)
+    assigned = _assign(checkpointed(profiles), clusters)
     centre = F.array(*(F.avg(F.col("profile")[part]) for part in range(PARTS_OF_DAY)))
     found = assigned.groupBy("prediction").agg(
         F.min("ticker").alias("first"), centre.alias("centre")
@@ -57,7 +60,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add `prediction`, an arbitrary number for each cluster."""
     size, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
     # Spark's k-means fails when asked for one cluster, or for more than there are distinct points.
@@ -67,5 +70,6 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # K-means samples its seeds per partition, so the layout must follow from the data alone.
     tasks = math.ceil(size / PROFILES_PER_TASK)
-    laid_out = points.repartition(tasks, "ticker").sortWithinPartitions("ticker")
-    return KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100).fit(laid_out).transform(points)
+    laid_out = checkpointed(points.repartition(tasks, "ticker").sortWithinPartitions("ticker"))
+    fits = [KMeans(k=clusters, seed=seed, maxIter=100).fit(laid_out) for seed in range(STARTS)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)

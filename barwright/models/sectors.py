@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ HOLD_OUT_EVERY = 5
 
 
 def predict_sectors(profiles: DataFrame) -> DataFrame:
-    """A sector for every symbol with a description, by naive Bayes on the words of the whole text.
+    """A sector for every symbol with a description, learnt from the words of the whole text.
 
     `split` tells the rows that the model learns from ('train') from those held out to measure it
     ('test') and those that it is meant for ('unlabelled').
@@ -44,13 +45,22 @@ def predict_sectors(profiles: DataFrame) -> DataFrame:
     if not sectors:
         return documents.drop("words").withColumn("predicted_sector", F.lit(None).cast("int"))
 
-    # Counting a word once per text keeps a few very long descriptions from drowning all others.
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(training)
     label = F.array_position(F.lit(sectors), F.col("sector")) - 1
-    classifier = NaiveBayes().fit(vectorizer.transform(training).withColumn("label", label))
-    predicted = F.get(F.lit(sectors), F.col("prediction").cast("int"))
-    return classifier.transform(vectorizer.transform(documents)).select(
-        "ticker", "split", "sector", predicted.alias("predicted_sector")
+    model = _classifier().fit(training.withColumn("label", label))
+    predicted = F.get(F.lit(sectors), F.col("prediction").cast("int")).alias("predicted_sector")
+    return model.transform(documents).select("ticker", "split", "sector", predicted)
+
+
+def _classifier() -> Pipeline:
+    """Complement naive Bayes on TF-IDF vectors of unit length (Rennie et al., 2003).
+
+    Unlike the plain form, it is swayed neither by large sectors nor by a few very long texts.
+    """
+    return Pipeline(
+        stages=[
+            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            NaiveBayes(modelType="complement"),
+        ]
     )

@@ -133,7 +133,7 @@ def eligible_trades(reports: DataFrame, conventions: Conventions) -> DataFrame:
 
 def label_of(code: Column, labels: Mapping[int, str]) -> Column:
     """Decode a small non-negative code by its place in a constant array."""
-    return F.get(F.lit([labels.get(place) for place in range(max(labels) + 1)]), code.cast("int"))
+    return F.get(_by_code(labels), code.cast("int"))
 
 
 def decoded(trades: DataFrame, conventions: Conventions) -> DataFrame:
@@ -148,6 +148,16 @@ def decoded(trades: DataFrame, conventions: Conventions) -> DataFrame:
     ).drop("raw_id", "trf_id")
 
 
+def with_codes(decoded_trades: DataFrame, conventions: Conventions) -> DataFrame:
+    """Turn the labels of `tape` and `exchange` back into their codes."""
+    return decoded_trades.withColumns(
+        {
+            name: (F.array_position(_by_code(labels), F.col(name)) - 1).cast("smallint")
+            for name, labels in (("tape", TAPES), ("exchange", conventions.venues))
+        }
+    )
+
+
 def for_export(decoded_trades: DataFrame) -> DataFrame:
     """Decoded trades for tools without 64-bit unsigned or list types: those two become text."""
     return decoded_trades.select(
@@ -167,3 +177,7 @@ def for_export(decoded_trades: DataFrame) -> DataFrame:
         "trf",
         "day",
     )
+
+
+def _by_code(labels: Mapping[int, str]) -> Column:
+    return F.lit([labels.get(code) for code in range(max(labels) + 1)])

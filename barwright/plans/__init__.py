@@ -1,5 +1,6 @@
-"""Ready-made jobs over a folder of raw tables.
+"""Ready-made jobs, each a function of a session and a folder that returns a DataFrame.
 
-Each is a function of a session and that folder which returns a DataFrame. A job that has to store
-something does so in a new folder under `spark.checkpoint.dir`.
+All of them take a folder of raw tables. Those that need only clean trades, bars or snapshots take
+the root of a warehouse as well, and then read its stored levels instead of aggregating trades. A
+job that has to store something does so in a new folder under `spark.checkpoint.dir`.
 """

@@ -1,4 +1,4 @@
-"""Bars of every resolution, straight from the trades."""
+"""Bars of every resolution."""
 
 from __future__ import annotations
 
@@ -6,42 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import intraday, microstructure
 from barwright.operators import levels
-from barwright.sources.raw_tables import RawTables
+from barwright.plans.inputs import market_data
 
 
 def bars_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second bars."""
-    return RawTables(spark, data_dir).bars(levels.SECOND_BARS)
+    return market_data(spark, data_dir).bars(levels.SECOND_BARS)
 
 
 def bars_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars."""
-    return RawTables(spark, data_dir).bars(levels.MINUTE_BARS)
+    return market_data(spark, data_dir).bars(levels.MINUTE_BARS)
 
 
 def bars_30m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour bars."""
-    return RawTables(spark, data_dir).bars(levels.HALF_HOUR_BARS)
+    return market_data(spark, data_dir).bars(levels.HALF_HOUR_BARS)
 
 
 def bars_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars, from New York midnight to midnight."""
-    return RawTables(spark, data_dir).bars(levels.DAILY_BARS)
+    return market_data(spark, data_dir).bars(levels.DAILY_BARS)
 
 
 def bars_1mo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars."""
-    return RawTables(spark, data_dir).bars(levels.MONTHLY_BARS)
+    return market_data(spark, data_dir).bars(levels.MONTHLY_BARS)
 
 
 def bars_1y(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly bars."""
-    return RawTables(spark, data_dir).bars(levels.YEARLY_BARS)
+    return market_data(spark, data_dir).bars(levels.YEARLY_BARS)
 
 
 def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-market, regular and after-hours bars."""
-    return intraday.session_bars(RawTables(spark, data_dir).eligible_trades())
+    return intraday.session_bars(market_data(spark, data_dir).eligible_trades())
 
 
 def filled_bars_30m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def filled_bars_30m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of about 10,000 shares each."""
-    return microstructure.volume_bars(RawTables(spark, data_dir).eligible_trades())
+    return microstructure.volume_bars(market_data(spark, data_dir).eligible_trades())

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import clipping, delivery, quality, sketches, spikes
+from barwright.plans.inputs import market_data
 from barwright.sources.raw_tables import RawTables
 
 
 def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every row of each daily file."""
-    raw = RawTables(spark, data_dir)
-    return quality.exclusion_report(raw.read("raw_trades"), raw.conventions)
+    data = market_data(spark, data_dir)
+    return quality.exclusion_report(data.read("raw_trades"), data.conventions)
 
 
 def condition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much trading carries each sale condition, month by month."""
-    raw = RawTables(spark, data_dir)
-    return quality.condition_usage(raw.stored_trades(), raw.conventions)
+    data = market_data(spark, data_dir)
+    return quality.condition_usage(data.stored_trades(), data.conventions)
 
 
 def reconcile_live_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def reconcile_live_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each day's trades were filed, and which days lack a trade or snapshot file."""
-    raw = RawTables(spark, data_dir)
-    return delivery.delivery_calendar(raw.stored_trades(), raw.stored_snapshots())
+    data = market_data(spark, data_dir)
+    return delivery.delivery_calendar(data.stored_trades(), data.stored_snapshots())
 
 
 def live_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def live_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_sequence_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose clock runs backwards against their sequence numbers."""
-    return quality.out_of_sequence(RawTables(spark, data_dir).stored_trades())
+    return quality.out_of_sequence(market_data(spark, data_dir).stored_trades())
 
 
 def correction_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +56,25 @@ def correction_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def official_close_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each official closing print beside the last trade of regular hours."""
-    raw = RawTables(spark, data_dir)
-    return quality.official_close_check(raw.stored_trades(), raw.conventions)
+    data = market_data(spark, data_dir)
+    return quality.official_close_check(data.stored_trades(), data.conventions)
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible trades that lie far from the prices around them."""
-    return spikes.price_spikes(RawTables(spark, data_dir).eligible_trades())
+    return spikes.price_spikes(market_data(spark, data_dir).eligible_trades())
 
 
 def clipped_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily high, low and VWAP without stray prints."""
-    return clipping.clipped_vwap(RawTables(spark, data_dir).eligible_trades())
+    return clipping.clipped_vwap(market_data(spark, data_dir).eligible_trades())
 
 
 def approx_reporting_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's daily delay in reaching the consolidated feed."""
-    return sketches.reporting_latency(RawTables(spark, data_dir).stored_trades())
+    return sketches.reporting_latency(market_data(spark, data_dir).stored_trades())
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that dominate each month's message traffic."""
-    return sketches.heavy_tickers(RawTables(spark, data_dir).stored_trades())
+    return sketches.heavy_tickers(market_data(spark, data_dir).stored_trades())

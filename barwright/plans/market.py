@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import cross_section, fundamentals, peers, returns
 from barwright.operators.levels import DAILY_BARS, MONTHLY_BARS
-from barwright.sources.raw_tables import RawTables
+from barwright.plans.inputs import market_data
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close and overnight returns."""
-    return returns.daily_returns(RawTables(spark, data_dir).bars(DAILY_BARS))
+    return returns.daily_returns(market_data(spark, data_dir).bars(DAILY_BARS))
 
 
 def rolling_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-day average, price channel, VWAP and relative volume."""
-    return returns.rolling_stats(RawTables(spark, data_dir).bars(DAILY_BARS))
+    return returns.rolling_stats(market_data(spark, data_dir).bars(DAILY_BARS))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's returns regressed on those of the most traded one."""
-    return returns.market_beta(RawTables(spark, data_dir).bars(DAILY_BARS))
+    return returns.market_beta(market_data(spark, data_dir).bars(DAILY_BARS))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +36,18 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquid_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most liquid fifth of the regularly traded symbols."""
-    return cross_section.liquid_universe(RawTables(spark, data_dir).bars(DAILY_BARS))
+    return cross_section.liquid_universe(market_data(spark, data_dir).bars(DAILY_BARS))
 
 
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each fifth of the symbols, by one month's return, does in the next month."""
-    return cross_section.momentum_quintiles(RawTables(spark, data_dir).bars(MONTHLY_BARS))
+    return cross_section.momentum_quintiles(market_data(spark, data_dir).bars(MONTHLY_BARS))
 
 
 def market_cap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time market value and share turnover."""
-    raw = RawTables(spark, data_dir)
-    return fundamentals.market_caps(raw.bars(DAILY_BARS), raw.stored_snapshots())
+    data = market_data(spark, data_dir)
+    return fundamentals.market_caps(data.bars(DAILY_BARS), data.stored_snapshots())
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily value-weighted sector returns and indexes."""
-    raw = RawTables(spark, data_dir)
-    daily = returns.daily_returns(raw.bars(DAILY_BARS))
-    return fundamentals.sector_returns(daily, raw.stored_snapshots())
+    data = market_data(spark, data_dir)
+    daily = returns.daily_returns(data.bars(DAILY_BARS))
+    return fundamentals.sector_returns(daily, data.stored_snapshots())
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol, the three of its industry whose returns move most alike."""
-    raw = RawTables(spark, data_dir)
-    daily = returns.daily_returns(raw.bars(DAILY_BARS))
-    return peers.correlated_peers(daily, raw.stored_snapshots())
+    data = market_data(spark, data_dir)
+    daily = returns.daily_returns(data.bars(DAILY_BARS))
+    return peers.correlated_peers(daily, data.stored_snapshots())

@@ -1,4 +1,4 @@
-"""Models fitted to the raw tables."""
+"""Models fitted to bars, trades and profiles."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.models import activity, anomalies, factors, sectors, volatility, volume
 from barwright.operators.levels import DAILY_BARS
 from barwright.operators.snapshots import as_profiles, merge_profiles
+from barwright.plans.inputs import market_data
 from barwright.plans.market import daily_returns
 from barwright.session import work_folder
-from barwright.sources.raw_tables import RawTables
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,23 +28,23 @@ def volume_forecast(
     spark: SparkSession, data_dir: str, first_test_day: date = date(2025, 3, 1)
 ) -> DataFrame:
     """Daily volumes from `first_test_day` on, predicted by a model of the bars before it."""
-    bars = RawTables(spark, data_dir).bars(DAILY_BARS)
+    bars = market_data(spark, data_dir).bars(DAILY_BARS)
     return volume.backtest_volume_model(bars, first_test_day, work_folder(spark, "volume-model"))
 
 
 def sector_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sector for every described symbol, learnt from those that have an industry code."""
-    snapshots = RawTables(spark, data_dir).stored_snapshots()
+    snapshots = market_data(spark, data_dir).stored_snapshots()
     return sectors.predict_sectors(merge_profiles(as_profiles(snapshots)))
 
 
 def activity_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols grouped by the time of day at which they trade."""
-    trades = RawTables(spark, data_dir).eligible_trades()
+    trades = market_data(spark, data_dir).eligible_trades()
     return activity.cluster_profiles(activity.activity_profiles(trades))
 
 
 def unusual_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose volume, range, venue mix or corrections call for a human look."""
-    raw = RawTables(spark, data_dir)
-    return anomalies.unusual_days(anomalies.daily_conduct(raw.stored_trades(), raw.conventions))
+    data = market_data(spark, data_dir)
+    return anomalies.unusual_days(anomalies.daily_conduct(data.stored_trades(), data.conventions))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from barwright.analytics import fundamentals, listings
 from barwright.operators.bars import trade_states
 from barwright.operators.levels import DAILY_BARS
+from barwright.plans.inputs import market_data
 from barwright.session import work_folder
-from barwright.sources.raw_tables import RawTables
 from barwright.warehouse.maintenance import upsert_profiles
 from barwright.warehouse.store import Store
 
 
 def latest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current profiles from the history, then upsert the newest snapshot."""
-    snapshots = RawTables(spark, data_dir).stored_snapshots()
+    snapshots = market_data(spark, data_dir).stored_snapshots()
     is_newest = F.col("ts") == snapshots.agg(F.max("ts")).first()[0]
     store = Store(spark, work_folder(spark, "profiles"))
     upsert_profiles(store, snapshots.where(~is_newest))
@@ -25,27 +25,27 @@ def latest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A versioned history of each symbol, for point-in-time lookups."""
-    return listings.ticker_history(RawTables(spark, data_dir).stored_snapshots())
+    return listings.ticker_history(market_data(spark, data_dir).stored_snapshots())
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that enter or leave the active universe."""
-    return listings.listing_changes(RawTables(spark, data_dir).stored_snapshots())
+    return listings.listing_changes(market_data(spark, data_dir).stored_snapshots())
 
 
 def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of symbols that renames and reuse tie together."""
-    return listings.symbol_lineage(RawTables(spark, data_dir).stored_snapshots())
+    return listings.symbol_lineage(market_data(spark, data_dir).stored_snapshots())
 
 
 def unlisted_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading in symbols that the snapshot in force does not list as active."""
-    raw = RawTables(spark, data_dir)
-    return listings.unlisted_trading(raw.bars(DAILY_BARS), raw.stored_snapshots())
+    data = market_data(spark, data_dir)
+    return listings.unlisted_trading(data.bars(DAILY_BARS), data.stored_snapshots())
 
 
 def security_bars_1mo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars per security instead of per symbol."""
-    raw = RawTables(spark, data_dir)
-    daily_states = trade_states(raw.eligible_trades(), DAILY_BARS)
-    return fundamentals.security_monthly_bars(daily_states, raw.stored_snapshots())
+    data = market_data(spark, data_dir)
+    daily_states = trade_states(data.eligible_trades(), DAILY_BARS)
+    return fundamentals.security_monthly_bars(daily_states, data.stored_snapshots())

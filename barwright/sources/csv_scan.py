@@ -34,6 +34,8 @@ _CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unsplit_record",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions
 from barwright.operators import snapshots, trades
-from barwright.operators.bars import build_bars
+from barwright.operators.bars import build_bars, trade_states
 from barwright.operators.levels import Level
 from barwright.session import collect_small
 from barwright.sources.filesystem import literal_path
@@ -66,6 +66,9 @@ class RawTables:
     def eligible_trades(self, table: str = "raw_trades") -> DataFrame:
         return trades.eligible_trades(self.read(table), self.conventions)
 
+    def states(self, level: Level) -> DataFrame:
+        return trade_states(self.eligible_trades(), level)
+
     def bars(self, level: Level) -> DataFrame:
         return build_bars(self.eligible_trades(), level)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
@@ -10,28 +10,11 @@ from pyspark.sql import Column, DataFrame
 
 from barwright.feeds import Conventions
 from barwright.operators.bars import TRADE_ORDER, roll_up, trade_states
-from barwright.operators.levels import STANDARD_LEVELS, Level, roll_up_sources
+from barwright.operators.levels import Level, roll_up_sources
 from barwright.operators.trades import decoded, is_eligible
-from barwright.warehouse.store import PeriodFilter, Update, Version
-from barwright.warehouse.tables import ROW_TABLES, TRADES, bar_table
-
-_LEVELS_NOTE = "levels"
-
-
-def levels_of(version: Version) -> tuple[Level, ...]:
-    """The levels that a warehouse was set up with, or else the standard six."""
-    return tuple(Level(*entry) for entry in version.notes.get(_LEVELS_NOTE, ())) or STANDARD_LEVELS
-
-
-def reset_levels(update: Update, levels: Sequence[Level]) -> None:
-    """Retire all stored bars, and have this and later updates maintain `levels`."""
-    roll_up_sources(levels)
-    taken = {level.name for level in levels} & {table.name for table in ROW_TABLES}
-    if taken:
-        raise ValueError(f"a level cannot be named like the table {taken.pop()}")
-    for level in levels_of(update.version):
-        update.retire(bar_table(level))
-    update.version.notes[_LEVELS_NOTE] = [[level.name, level.span] for level in levels]
+from barwright.warehouse.settings import adopt_conventions, levels_of
+from barwright.warehouse.store import PeriodFilter, Update
+from barwright.warehouse.tables import TRADES, bar_table
 
 
 def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[date] = ()) -> None:
@@ -70,6 +53,7 @@ def change_trades(
     Trades to remove are sought on the days `remove_from`, by default all, and only the days that
     have any are rewritten.
     """
+    adopt_conventions(update, conventions)
     parts = []
     days = set() if remove is None else days_of(update.read(TRADES, remove_from).where(remove))
     if days:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,9 @@ from barwright.functions.market_time import in_market_zone, instant_of
 from barwright.functions.symbol_rules import register_sql_functions
 from barwright.operators.bars import BAR_KEY, finish, merge_states, stack_levels
 from barwright.operators.levels import STANDARD_LEVELS, Level
-from barwright.operators.trades import is_eligible
-from barwright.warehouse.cascade import levels_of, reset_levels, update_levels
+from barwright.operators.trades import is_eligible, with_codes
+from barwright.warehouse.cascade import update_levels
+from barwright.warehouse.settings import adopt_conventions, conventions_of, levels_of, reset_levels
 from barwright.warehouse.store import Store, Table
 from barwright.warehouse.tables import TICKERS, TRADES, bar_table
 
@@ -25,18 +26,23 @@ Moment = date | datetime | None
 class Warehouse:
     """The tables under `root`. They appear on first use, with the standard six bar levels.
 
-    A DataFrame that is returned here keeps showing the tables as they were when it was asked for.
+    Without `conventions`, those under which the warehouse was last changed apply. A DataFrame that
+    is returned here keeps showing the tables as they were when it was asked for.
     """
 
     def __init__(self, spark: SparkSession, root: str, conventions: Conventions | None = None):
         self.spark = spark
         self.store = Store(spark, root)
-        self.conventions = conventions or Conventions()
+        self.conventions = conventions or conventions_of(self.store.current())
 
     @property
     def levels(self) -> tuple[Level, ...]:
         return levels_of(self.store.current())
 
+    @property
+    def venues(self) -> Mapping[int, str]:
+        return self.conventions.venues
+
     def level(self, name: str) -> Level:
         """The level that is kept under a name."""
         for level in self.levels:
@@ -48,6 +54,7 @@ class Warehouse:
         """Build `levels` over the stored trades, in place of all earlier bars."""
         with self.store.update() as update:
             reset_levels(update, levels)
+            adopt_conventions(update, self.conventions)
             if update.version.folders_of(TRADES):
                 update_levels(update, update.read(TRADES).where(is_eligible(self.conventions)))
 
@@ -64,8 +71,14 @@ class Warehouse:
             {clock: instant_of(F.col(f"{clock}_ns")) for clock in ("ts_participant", "ts_trf")}
         )
 
-    def tickers(self) -> DataFrame:
-        """The stored snapshots."""
+    def stored_trades(self) -> DataFrame:
+        """All trades with codes instead of labels, as the analytics expect them."""
+        return with_codes(self.store.read(TRADES), self.conventions)
+
+    def eligible_trades(self) -> DataFrame:
+        return self.stored_trades().where(is_eligible(self.conventions))
+
+    def stored_snapshots(self) -> DataFrame:
         return self.store.read(TICKERS).select(TICKERS.columns)
 
     def states(

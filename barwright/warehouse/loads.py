@@ -21,6 +21,7 @@ from barwright.session import collect_small, local_frame
 from barwright.sources.csv_scan import MAX_LISTED_FILES, malformed
 from barwright.warehouse.cascade import change_trades, days_of
 from barwright.warehouse.catalog import Warehouse
+from barwright.warehouse.settings import adopt_conventions
 from barwright.warehouse.store import Update
 from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE, TICKERS, TRADES
 
@@ -83,6 +84,7 @@ def load_records(
         if accepted and feed is TRADE_FEED:
             _store_trades(update, conventions, records, accepted, reload)
         elif accepted:
+            adopt_conventions(update, conventions)
             update.append(TICKERS, accepted_snapshots(records))
         if loads:
             update.append(LOAD_LOG, log_entries(warehouse.spark, feed, loads))

@@ -37,6 +37,8 @@ from barwright.sources.filesystem import FileSystem, literal_path
 PeriodFilter = Callable[[date], bool]
 Transform = Callable[[DataFrame], DataFrame]
 
+_VERSIONS = "_versions"
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer published first. Nothing of this update is visible, and it can be rerun."""
@@ -106,6 +108,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._seen = 0
 
     def current(self) -> Version:
         """The latest published version."""
@@ -158,54 +161,60 @@ class Store:
         """Write arranged rows into a new batch, unseen by readers, and return its folders."""
         batch = f"batch={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{batch}"
+        writer = rows.write.option("compression", "zstd")
         if table.period is None:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return [batch]
-        rows.write.partitionBy(table.period).parquet(path)
+        writer.partitionBy(table.period).parquet(path)
         names = self._files.names_in(path)
         return sorted(f"{batch}/{name}" for name in names if name.startswith(f"{table.period}="))
 
     def publish(self, version: Version) -> None:
         """Make `version` the successor of the one that it was read as."""
         version.number += 1
-        draft = f"{self.root}/_versions/draft-{uuid.uuid4().hex}"
+        draft = f"{self.root}/{_VERSIONS}/draft-{uuid.uuid4().hex}"
         self._files.write_new(draft, json.dumps(vars(version)))
         try:
             self._files.move_to_new(draft, self._version_path(version.number))
         except FileExistsError as error:
             raise ConcurrentUpdate(f"{self.root} was changed by another writer") from error
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published, for a retention job to expire.
+    def unused_paths(self) -> list[str]:
+        """What was replaced or never published, for a retention job to expire.
 
-        Ask while no writer runs, and let queries on older versions finish before removing them.
+        Ask while no writer runs, and let queries on older versions finish before removing anything.
         """
-        tables = self.current().folders
-        used = {f"{name}/{folder}" for name, folders in tables.items() for folder in folders}
-        in_part_used = {folder.rpartition("/")[0] for folder in used}
-        unused = []
-        pending = [name for name in self._files.names_in(self.root) if not name.startswith("_")]
+        version = self.current()
+        if not version.number:
+            return []
+        tables = version.folders.items()
+        used = {f"{self.root}/{name}/{folder}" for name, folders in tables for folder in folders}
+        used.add(self._version_path(version.number))
+        in_part_used = {path.rpartition("/")[0] for path in used}
+        unused, pending = [], [f"{self.root}/{name}" for name in (*version.folders, _VERSIONS)]
         while pending:
             parent = pending.pop()
-            for name in self._files.names_in(f"{self.root}/{parent}"):
-                folder = f"{parent}/{name}"
-                if folder in in_part_used:
-                    pending.append(folder)
-                elif "/batch=" in folder and "=" in name and folder not in used:
-                    unused.append(f"{self.root}/{folder}")
+            for name in self._files.names_in(parent):
+                path = f"{parent}/{name}"
+                if path in in_part_used:
+                    pending.append(path)
+                elif path not in used and not name.startswith("_"):
+                    unused.append(path)
         return sorted(unused)
 
     def _version_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:010}.json"
+        return f"{self.root}/{_VERSIONS}/{number:010}.json"
 
     def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last of any number."""
-        number, step = 0, 1
-        while step:
-            if self._files.exists(self._version_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        """List the versions only at first. Later it is enough to look for the next number."""
+        folder = f"{self.root}/{_VERSIONS}"
+        number = self._seen
+        if not self._files.exists(self._version_path(number)) and self._files.exists(folder):
+            stems = (name.removesuffix(".json") for name in self._files.names_in(folder))
+            number = max(map(int, filter(str.isdigit, stems)), default=0)
+        while self._files.exists(self._version_path(number + 1)):
+            number += 1
+        self._seen = number
         return number
 
 

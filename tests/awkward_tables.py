@@ -6,6 +6,8 @@ repeated row each hold a large share of the trades. Every column is sometimes nu
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -66,6 +68,29 @@ ODD_SNAPSHOT_VALUES = {
     "weighted_shares_outstanding": [0.0, -1.0, math.nan, math.inf, 1e13],
 }
 
+# Each landing file with the fault planted in it, and what the log says about some of the names.
+LANDING_FILES = {
+    "csv/trades/2024-12-01.csv.gz": None,
+    "csv/trades/a b/2024-12-02.csv.gz": None,
+    "csv/trades/B/2024-12-02.csv.gz": None,
+    "csv/trades/2024-12-03.csv.gz": "garbled",
+    "csv/trades/2024-12-04.csv.gz": "column missing",
+    "csv/trades/2024-12-05.csv.gz": "no records",
+    "csv/trades/undated.csv.gz": None,
+    "csv/trades/2024-12-06.csv": None,
+    "csv/trades_old/2024-12-07.csv.gz": None,
+    "csv/tickers/2024-12-01.csv.gz": None,
+    "csv/tickers/2024-12-02.csv.gz": "garbled",
+    "csv/tickers/2024-02-30.csv.gz": None,
+}
+LOGGED = [
+    ("trades", "2024-12-01.csv.gz", "started"),
+    ("trades", "2024-12-01.csv.gz", "done"),
+    ("trades", "2024-12-02.csv.gz", "started"),
+    ("trades", "2024-12-02.csv.gz", "failed"),
+    ("trades", "undated.csv.gz", "DONE"),
+]
+
 
 def write_awkward_tables(folder: Path, seed: int, trades: int = 6000) -> str:
     random = Random(seed)
@@ -81,6 +106,7 @@ def write_awkward_tables(folder: Path, seed: int, trades: int = 6000) -> str:
         sent = recent[::2] + _reports(random, 400, DAYS[-3:])
         heard = [row for row in sent if (row["sip_timestamp"] or 0) not in OUTAGE]
         tables["live_trades"] = _messages(random, heard)
+        tables |= _landing_folder(random, tables)
     for name, ddl in SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
@@ -148,3 +174,31 @@ def _snapshots(random: Random) -> list[dict]:
             }
             rows.append(_spoilt(random, row, TICKER_FEED.columns, ODD_SNAPSHOT_VALUES, 0.06))
     return rows
+
+
+def _landing_folder(random: Random, tables: dict) -> dict:
+    now = datetime(2025, 4, 1, tzinfo=UTC)
+    files, records = [], []
+    for file_id, (path, fault) in enumerate(LANDING_FILES.items()):
+        feed = TICKER_FEED if "tickers" in path else TRADE_FEED
+        header = random.sample(list(feed.columns), len(feed.columns) - (fault == "column missing"))
+        header.insert(file_id, "extra")
+        files.append(_row("landing_files", file_id, path, now, ",".join(header)))
+        for row in random.sample(tables[f"raw_{feed.name}"], 0 if fault == "no records" else 80):
+            fields = [_csv_text(row.get(name)) for name in header]
+            if fault == "garbled":
+                place = random.randrange(len(fields))
+                fields[place : place + 1] = random.choice([[], ["1.5"], ["?"], ["", ""]])
+            line = io.StringIO()
+            csv.writer(line).writerow(fields)
+            records.append(_row("landing_records", len(records), file_id, line.getvalue()[:-2]))
+    log = [_row("load_log", entry_id, *entry, now) for entry_id, entry in enumerate(LOGGED)]
+    return {"landing_files": files, "landing_records": records, "load_log": log}
+
+
+def _row(table: str, *values) -> dict:
+    return dict(zip((column.split()[0] for column in SCHEMAS[table].split(",")), values))
+
+
+def _csv_text(value):
+    return str(value).lower() if isinstance(value, bool) else value

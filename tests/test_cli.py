@@ -27,7 +27,10 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path):
     write_daily_files(trades, [report("2024-01-03 10:00", 11.5), report("2024-01-05", 13.0)])
     assert run("live", inbox) == run("watch", trades) == 0
     assert run("reload", trades / "2024-01-03.csv.gz") == 0
-    assert values(result("purge"), "ticker", "deleted_trades") == [("CBOE", 1)]
+    assert result("purge").isEmpty()
+    rules = tmp_path / "rules.csv"
+    rules.write_text("regex,from,to\nCBO,,\n")
+    assert values(result("purge", "--rules", rules), "ticker", "deleted_trades") == [("CBOE", 1)]
     assert run("compact") == run("audit") == 0
     assert values(result("sql", "SELECT close FROM agg1d"), "close") == [10.0, 11.5, 12.0, 13.0]
 

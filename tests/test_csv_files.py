@@ -88,7 +88,7 @@ def test_malformed_records_are_quarantined_whole_with_their_path(spark, tmp_path
 
 
 def test_free_text_survives(spark, tmp_path):
-    texts = [*TEXTS, '"', '""', '\\"', "\n", "\r", "#hash", "\\N", "null", "\t", "é" * 50_000]
+    texts = [*TEXTS, '"', '""', '\\"', "\n", "\r", "#hash", "\\N", "null", "\0,", "é" * 50_000]
     rows = [snapshot(text, "2024-01-02", active="true", description=text) for text in texts]
     records = scanned(spark, write_daily_files(tmp_path, rows, TICKER_FEED), TICKER_FEED)
     expected = [(text, text, None) for text in sorted(texts)]

@@ -3,7 +3,11 @@
 import pytest
 
 from barwright.cli import JOBS
+from barwright.feeds import TICKER_FEED, TRADE_FEED
 from barwright.plans.definitions import SQL_FOLDER, definition_sql
+from barwright.sources.raw_tables import RawTables
+from barwright.warehouse.catalog import Warehouse
+from barwright.warehouse.loads import load_rows
 from tests.comparison import assert_same_rows, run_sql
 
 DEFINED_JOBS = [name for name in JOBS if (SQL_FOLDER / f"{name}.sql").exists()]
@@ -23,6 +27,35 @@ def test_on_awkward_tables_cut_into_many_slices(spark, awkward_dir, many_slices,
     assert_same_rows(JOBS[name](spark, awkward_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_dir, tmp_path_factory):
+    raw, root = RawTables(spark, awkward_dir), str(tmp_path_factory.mktemp("warehouse"))
+    warehouse = Warehouse(spark, root, raw.labelled_conventions)
+    load_rows(warehouse, TICKER_FEED, raw.read("raw_tickers"))
+    for files in ("file_name >= '2025'", "true"):
+        load_rows(warehouse, TRADE_FEED, raw.read("raw_trades").where(files))
+    return root
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bars_1s",
+        "bars_1y",
+        "delivery_calendar",
+        "ema_macd",
+        "off_exchange_price_gap",
+        "official_close_check",
+        "sector_returns",
+        "security_bars_1mo",
+        "venue_market_share",
+    ],
+)
+def test_on_a_warehouse_loaded_in_two_parts(spark, awkward_dir, awkward_warehouse, name):
+    expected = run_sql(definition_sql(name), awkward_dir)
+    assert_same_rows(JOBS[name](spark, awkward_warehouse), expected)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -79,7 +79,7 @@ def test_a_faulty_file_stores_nothing_and_stops_no_other(warehouse, tmp_path):
         "tickers/latest.csv.gz": ("failed", "name starts with no date"),
     }
     assert_holds(warehouse, ROWS)
-    assert values(warehouse.tickers(), "ts", "ticker", "name") == [(date(2024, 1, 2), "AAA", "")]
+    assert values(warehouse.stored_snapshots(), "ts", "name") == [(date(2024, 1, 2), "")]
     assert values(warehouse.store.read(MALFORMED_RECORDS), "problem") == ["bad value in size"]
 
     write_daily_files(trades, unparsable[:1])

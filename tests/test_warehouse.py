@@ -1,5 +1,6 @@
 """Storing, reading and repairing trades and bars."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -100,6 +101,26 @@ def test_a_new_set_up_replaces_the_levels_and_later_loads_follow_it(loaded):
         reopened.bars(SECOND_BARS)
 
 
+def test_conventions_are_remembered(warehouse):
+    rule = SymbolRule("BBB", valid_to=date(2025, 1, 1))
+    warehouse.conventions = Conventions((rule,), {0: "None", 10: "Ten"}, (12,))
+    load(warehouse, ROWS)
+    assert Warehouse(warehouse.spark, warehouse.store.root).conventions == warehouse.conventions
+
+
+def test_conventions_that_contradict_stored_rows_are_refused(loaded):
+    later = [report("2025-01-06 09:30", conditions=[15])]
+    loaded.conventions = Conventions(venues={0: "None", 10: "Renamed"})
+    with pytest.raises(ValueError, match="labels"):
+        load(loaded, later)
+    loaded.conventions = Conventions(excluded_conditions=())
+    with pytest.raises(ValueError, match="set the warehouse up again"):
+        load(loaded, later)
+    loaded.set_up()
+    load(loaded, later)
+    assert_holds(loaded, ROWS + later)
+
+
 def test_a_level_cannot_take_the_name_of_another_table(warehouse):
     with pytest.raises(ValueError, match="trades"):
         warehouse.set_up([Level("trades", 60)])
@@ -141,19 +162,32 @@ def test_compaction_leaves_one_state_per_bar_that_later_loads_merge_with(loaded)
     assert_holds(loaded, ROWS + late)
 
 
-def test_only_replaced_and_unpublished_folders_are_listed_as_unused(loaded):
+def test_only_replaced_and_unpublished_paths_are_listed_as_unused(loaded):
     store, table = loaded.store, bar_table(DAILY_BARS)
-    assert store.unused_folders() == []
+    assert store.unused_paths() == []
     (orphan, _) = store.write(table, store.read(table))
     (replaced, _) = store.current().folders_of(table)
     earlier_reading = loaded.bars(DAILY_BARS)
     with store.update() as update:
         update.retire(table, table.holding([date(2024, 6, 1)]))
     unused = {f"{store.root}/{table.name}/{name}" for name in (orphan.split("/")[0], replaced)}
-    assert set(store.unused_folders()) == unused
+    assert set(store.unused_paths()) == {*unused, f"{store.root}/_versions/0000000001.json"}
     assert (earlier_reading.count(), loaded.bars(DAILY_BARS).count()) == (5, 2)
 
 
+def test_a_copy_without_the_unused_paths_is_a_whole_warehouse(loaded, tmp_path):
+    late = report("2024-12-30 09:30", file_name="2025-06-02.csv.gz")
+    load(loaded, [late])
+    maintenance.compact(loaded)
+    unused = set(loaded.store.unused_paths())
+    copy = shutil.copytree(
+        loaded.store.root,
+        tmp_path / "copy",
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in unused],
+    )
+    assert_holds(Warehouse(loaded.spark, str(copy)), [*ROWS, late])
+
+
 def test_the_audit_finds_bars_without_trades(loaded):
     with loaded.store.update() as update:
         update.append(bar_table(DAILY_BARS), loaded.states(DAILY_BARS).replace("BBB", "CCC"))
