@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -188,6 +188,8 @@ def _parser() -> ArgumentParser:
     reading.add_argument("--end", type=datetime.fromisoformat, help="New York time, excluded")
     add("sql", _sql, warehouse, result).add_argument("statement")
     running = add("run", _run, result)
-    running.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of %(choices)s")
+    running.add_argument("job", choices=sorted(JOBS), metavar="job")
     running.add_argument("data_dir")
+    running.formatter_class = RawDescriptionHelpFormatter
+    running.epilog = "\n".join(f"{name:27}{job.__doc__}" for name, job in sorted(JOBS.items()))
     return parser

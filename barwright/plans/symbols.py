@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.analytics import fundamentals, listings
-from barwright.operators.bars import trade_states
 from barwright.operators.levels import DAILY_BARS
 from barwright.plans.inputs import market_data
 from barwright.session import work_folder
@@ -47,5 +46,4 @@ def unlisted_trading(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_bars_1mo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars per security instead of per symbol."""
     data = market_data(spark, data_dir)
-    daily_states = trade_states(data.eligible_trades(), DAILY_BARS)
-    return fundamentals.security_monthly_bars(daily_states, data.stored_snapshots())
+    return fundamentals.security_monthly_bars(data.states(DAILY_BARS), data.stored_snapshots())

@@ -39,6 +39,11 @@ _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unsplit_record",
 }
+_REJOIN_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -101,10 +106,8 @@ def scan(spark: SparkSession, feed: Feed, files: Sequence[CsvFile]) -> DataFrame
     if not by_header:
         schema = f"file_path string, file_name string, {feed.schema}, problem string, record string"
         return local_frame(spark, [], schema)
-    return reduce(
-        DataFrame.unionByName,
-        (_parsed(_text_fields(spark, alike), feed, header) for header, alike in by_header.items()),
-    )
+    scans = [_scan_alike(spark, feed, alike) for alike in by_header.values()]
+    return reduce(DataFrame.union, scans)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -117,62 +120,58 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select("file_path", "problem", "record")
 
 
-def _field(place: int) -> str:
-    return f"field_{place}"
+def _scan_alike(spark: SparkSession, feed: Feed, files: Sequence[CsvFile]) -> DataFrame:
+    """`scan` for files that share a header."""
+    header = files[0].header
+    fields = [
+        name if name in feed.columns and header.index(name) == place else f"extra_{place}"
+        for place, name in enumerate(header)
+    ]
+    missing = {name: F.lit(None).cast("string") for name in feed.columns if name not in fields}
+    parsed, problems, values = {}, [], []
+    for name, sql_type in feed.columns.items():
+        parsed[f"parsed_{name}"] = parse_as(F.col(name), sql_type)
+        value = F.col(f"parsed_{name}")
+        if sql_type != "string":
+            problems.append(F.when(F.isnotnull(name) & value.isNull(), f"bad value in {name}"))
+        if name not in feed.optional:
+            value = F.coalesce(value, zero_of(sql_type))
+        values.append(value.alias(name))
+
+    wrong_length = F.when(F.isnotnull("unsplit_record"), "wrong number of fields")
+    problem = F.coalesce(F.lit(header_problem(feed, header)), wrong_length, *problems)
+    record = F.coalesce("unsplit_record", F.to_csv(F.struct(*fields), _REJOIN_OPTIONS))
+    return (
+        _read_text(spark, files, fields)
+        .withColumns(missing)
+        .withColumns(parsed)
+        .withColumn("problem", problem)
+        .select(
+            *(_unescaped(F.col(name)).alias(name) for name in ("file_path", "file_name")),
+            *values,
+            "problem",
+            F.when(F.isnotnull("problem"), record).alias("record"),
+        )
+    )
 
 
-def _text_fields(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """Split files that share a header into fields, keeping whole the records of another length."""
-    names = [*map(_field, range(len(files[0].header))), "unsplit_record"]
-    fields = (
-        spark.read.schema(", ".join(f"{name} string" for name in names))
+def _read_text(spark: SparkSession, files: Sequence[CsvFile], fields: Sequence[str]) -> DataFrame:
+    """Split records into fields, keeping whole in `unsplit_record` those of another length."""
+    records = (
+        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "unsplit_record")))
         .options(**_CSV_OPTIONS)
         .csv([literal_path(file.path) for file in files])
         .select("*", "_metadata.file_path", "_metadata.file_name")
     )
     sizes = [file.size_bytes for file in files]
     if max(sizes) <= PACKED_BYTES_PER_TASK:
-        return fields
+        return records
     tasks = max(sum(sizes) // PACKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     # A record's number is the same when a task is retried, and dealing by it needs no sort.
-    return fields.repartition(tasks, F.monotonically_increasing_id())
+    return records.repartition(tasks, F.monotonically_increasing_id())
 
 
 def _unescaped(uri: Column) -> Column:
     """The path behind a URI. URL decoding alone would turn a plus sign into a space."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(uri)
-
-
-def _parsed(fields: DataFrame, feed: Feed, header: Sequence[str]) -> DataFrame:
-    texts = {
-        name: F.col(_field(header.index(name))) if name in header else F.lit(None).cast("string")
-        for name in feed.columns
-    }
-    problem = F.coalesce(
-        F.lit(header_problem(feed, header)),
-        F.when(F.col("unsplit_record").isNotNull(), "wrong number of fields"),
-        *(
-            F.when(texts[name].isNotNull() & F.col(name).isNull(), f"bad value in {name}")
-            for name, sql_type in feed.columns.items()
-            if sql_type != "string"
-        ),
-    )
-    rejoined = F.to_csv(
-        F.struct(*map(_field, range(len(header)))),
-        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    )
-    values = [
-        name if name in feed.optional else F.coalesce(name, zero_of(sql_type)).alias(name)
-        for name, sql_type in feed.columns.items()
-    ]
-    return (
-        fields.withColumns({name: parse_as(texts[name], feed.columns[name]) for name in texts})
-        .withColumn("problem", problem)
-        .select(
-            *(_unescaped(F.col(name)).alias(name) for name in ("file_path", "file_name")),
-            *values,
-            "problem",
-            F.when(F.isnotnull("problem"), F.coalesce("unsplit_record", rejoined)).alias("record"),
-        )
-    )

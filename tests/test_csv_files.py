@@ -41,7 +41,7 @@ def test_columns_bind_by_name_and_extra_ones_are_ignored(spark, tmp_path):
 
     write_gzip(tmp_path / "plain.csv.gz", f"{HEADER}\n{RECORD}\n")
     write_gzip(tmp_path / "reversed.csv.gz", f"{reverse(HEADER)}\n{reverse(RECORD)}\n")
-    write_gzip(tmp_path / "extra.csv.gz", f'"a\nnote",{HEADER}\nx,{RECORD}\n')
+    write_gzip(tmp_path / "extra.csv.gz", f'"a\nnote",{HEADER},price,PRICE\nx,{RECORD},y,z\n')
     write_gzip(tmp_path / "windows.csv.gz", f"{HEADER}\r\n{RECORD}\r\n")
     write_gzip(tmp_path / "bare.csv.gz", f"{HEADER}\n")
     expected = (None, "AAA", [12], 0, 4, "7", 1, 10.5, 2, 3, 100.0, 1, 12, 4)
