@@ -13,7 +13,7 @@ from barwright.functions.symbol_rules import (
     SymbolRule,
     is_test_at,
     is_test_on,
-    register_sql_functions,
+    register_sql_function,
     whole_symbol_rules,
 )
 from barwright.operators.snapshots import dated
@@ -22,8 +22,8 @@ from barwright.session import local_frame
 
 
 def rows_caught(reports: DataFrame, snapshots: DataFrame, rules: Sequence[SymbolRule]) -> DataFrame:
-    """Register the rules as SQL functions, and count what they catch per feed, symbol and day."""
-    register_sql_functions(reports.sparkSession, rules)
+    """Offer the rules to SQL, and count what they catch per feed, symbol and day."""
+    register_sql_function(reports.sparkSession, rules)
     trades = with_defaults(reports).select(
         F.lit(TRADE_FEED.name).alias("feed"),
         "ticker",
@@ -31,7 +31,7 @@ def rows_caught(reports: DataFrame, snapshots: DataFrame, rules: Sequence[Symbol
         F.expr("is_test_ticker(ticker, sip_timestamp) AS is_test"),
     )
     listings = _symbol_dates(snapshots).selectExpr(
-        f"'{TICKER_FEED.name}' AS feed", "ticker", "ts AS day", "is_test_ticker_on(ticker, ts)"
+        f"'{TICKER_FEED.name}' AS feed", "ticker", "ts AS day", "is_test_ticker(ticker, ts)"
     )
     return (
         trades.union(listings)

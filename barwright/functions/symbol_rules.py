@@ -1,13 +1,13 @@
 """Rules that recognise the symbols which exchanges trade only to test their systems.
 
 The rules are a short hand-kept list, so they become one native predicate instead of a join. It is
-written as SQL text because DataFrame filters and the registered SQL functions share it.
+written as SQL text because DataFrame filters and the registered SQL function share it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import chain
@@ -15,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.market_time import midnight_ns
+from barwright.functions.market_time import MARKET_ZONE, midnight_ns
 
 # Suffixes that mark a class, preferred share, warrant, right or similar issue of a root symbol.
 # "@" stands for one capital letter.
@@ -53,36 +53,39 @@ def is_test_at(rules: Iterable[SymbolRule], ticker: str, epoch_ns: str) -> Colum
 
 def is_test_on(rules: Iterable[SymbolRule], ticker: str, day: str) -> Column:
     """Whether the column `ticker` is a test symbol on the date in column `day`."""
-    return F.expr(_date_predicate(rules, ticker, day))
+    return F.expr(_predicate(rules, ticker, day, lambda bound: f"DATE '{bound.isoformat()}'"))
 
 
-def register_sql_functions(spark: SparkSession, rules: Sequence[SymbolRule]) -> None:
-    """Offer the check to SQL, in place of any rules registered before.
+def register_sql_function(spark: SparkSession, rules: Iterable[SymbolRule]) -> None:
+    """Offer `is_test_ticker(ticker, moment)` to SQL, in place of any rules registered before.
 
-    SQL functions cannot be overloaded, so each kind of time has its own:
-    `is_test_ticker(ticker, ts_ns)`, `is_test_ticker_at(ticker, timestamp)` and
-    `is_test_ticker_on(ticker, date)`. Spark inlines them into the calling query.
+    The moment is a timestamp, a date or a bigint of nanoseconds. SQL functions cannot be overloaded
+    and would silently cast one of these to another, so it is passed as a variant. Spark inlines the
+    function into the calling query.
     """
-    instant_ns = "unix_micros(instant) * 1000BD"
-    bodies = {
-        "is_test_ticker(ticker STRING, ts_ns BIGINT)": _clock_predicate(rules, "ticker", "ts_ns"),
-        "is_test_ticker_at(ticker STRING, instant TIMESTAMP)": _clock_predicate(
-            rules, "ticker", instant_ns
-        ),
-        "is_test_ticker_on(ticker STRING, day DATE)": _date_predicate(rules, "ticker", "day"),
-    }
-    for signature, body in bodies.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS BOOLEAN RETURN {body}")
+    midnight = "timestamp_seconds(unix_date(moment::DATE) * 86400L)"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION is_test_ticker_ns(ticker STRING, ts_ns DECIMAL(22))
+        RETURNS BOOLEAN RETURN {_clock_predicate(rules, "ticker", "ts_ns")}
+    """)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION is_test_ticker(ticker STRING, moment VARIANT)
+        RETURNS BOOLEAN RETURN is_test_ticker_ns(
+            ticker,
+            CASE coalesce(schema_of_variant(moment), 'BIGINT')
+                WHEN 'BIGINT' THEN moment::BIGINT
+                WHEN 'TIMESTAMP' THEN 1000BD * unix_micros(moment::TIMESTAMP)
+                WHEN 'DATE' THEN 1000BD * unix_micros(to_utc_timestamp({midnight}, '{MARKET_ZONE}'))
+                ELSE raise_error('is_test_ticker takes a timestamp, a date or nanoseconds')
+            END
+        )
+    """)
 
 
 def _clock_predicate(rules: Iterable[SymbolRule], ticker: str, epoch_ns: str) -> str:
     return _predicate(rules, ticker, f"coalesce({epoch_ns}, 0)", lambda day: str(midnight_ns(day)))
 
 
-def _date_predicate(rules: Iterable[SymbolRule], ticker: str, day: str) -> str:
-    return _predicate(rules, ticker, day, lambda bound: f"DATE '{bound.isoformat()}'")
-
-
 def _predicate(
     rules: Iterable[SymbolRule], ticker: str, time: str, bound_literal: Callable[[date], str]
 ) -> str:

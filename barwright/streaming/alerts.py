@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwright.feeds import Conventions
 from barwright.functions.arithmetic import relative_change
-from barwright.functions.market_time import MINUTE, floor_instant
 from barwright.operators.slices import with_running
 from barwright.operators.trades import eligible_trades
 from barwright.session import checkpointed
@@ -87,9 +86,8 @@ def raise_price_alerts(
 
 def _crossings(sightings: DataFrame) -> DataFrame:
     """The remembered zones take part in the scan but raise no alert again: they have no price."""
-    by_minute = sightings.withColumn("minute", floor_instant(F.col("received_at"), MINUTE))
     before = (F.max, F.struct(*ARRIVAL_ORDER, "zone"))
-    return with_running(by_minute, _SYMBOL_DAY, ARRIVAL_ORDER, "minute", before=before).where(
+    return with_running(sightings, _SYMBOL_DAY, ARRIVAL_ORDER, before=before).where(
         "price IS NOT NULL AND zone != 'inside' AND zone IS DISTINCT FROM before.zone"
     )
 

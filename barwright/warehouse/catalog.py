@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.feeds import Conventions
 from barwright.functions.market_time import in_market_zone, instant_of
-from barwright.functions.symbol_rules import register_sql_functions
+from barwright.functions.symbol_rules import register_sql_function
 from barwright.operators.bars import BAR_KEY, finish, merge_states, stack_levels
 from barwright.operators.levels import STANDARD_LEVELS, Level
 from barwright.operators.trades import is_eligible, with_codes
@@ -122,7 +122,7 @@ class Warehouse:
             partition = [period] if period else []
             merged = merge_states(self.states(level), [*BAR_KEY, *partition])
             finish(merged, extra=partition).createOrReplaceTempView(f"`{level.name}`")
-        register_sql_functions(self.spark, self.conventions.rules)
+        register_sql_function(self.spark, self.conventions.rules)
 
     def _read_range(
         self, table: Table, time: Column, tickers: Sequence[str] | None, start: Moment, end: Moment

@@ -9,7 +9,7 @@ from barwright.functions.symbol_rules import (
     SymbolRule,
     is_test_at,
     is_test_on,
-    register_sql_functions,
+    register_sql_function,
     whole_symbol_rules,
 )
 from barwright.session import local_frame
@@ -57,15 +57,23 @@ def test_flags_and_back_references_stay_within_their_rule(spark):
     assert caught(spark, rules, tickers) == {"ABC", "XX", "YY", "Q'Q"}
 
 
-def test_registering_again_replaces_the_rules_in_sql(spark):
-    calls = """
-        SELECT is_test_ticker('ZZZ', 5), is_test_ticker_on('ZZZ', DATE '2022-12-31'),
-            is_test_ticker_at('ZZZ', TIMESTAMP '2023-01-01 04:59:59.999999Z'),
-            is_test_ticker_at('ZZZ', TIMESTAMP '2023-01-01 05:00:00Z')
+def test_sql_takes_clocks_dates_and_timestamps_and_follows_the_latest_rules(spark):
+    calls = f"""
+        SELECT
+            is_test_ticker('CBO', {clock("2010-01-01", 1)}),
+            is_test_ticker('CBO', {clock("2010-01-01")}),
+            is_test_ticker('CBO', DATE '9999-12-31'),
+            is_test_ticker('CBO', DATE '2010-01-01'),
+            is_test_ticker('ZZZ', TIMESTAMP '2023-01-01 04:59:59.999999Z'),
+            is_test_ticker('ZZZ', TIMESTAMP '2023-01-01 05:00:00Z'),
+            is_test_ticker('ZZZ', NULL),
+            is_test_ticker(NULL, NULL)
     """
-    register_sql_functions(spark, TEST_SYMBOL_RULES)
-    assert tuple(spark.sql(calls).first()) == (True, True, True, False)
-    register_sql_functions(spark, [])
+    register_sql_function(spark, TEST_SYMBOL_RULES)
+    assert tuple(spark.sql(calls).first()) == (True, False) * 4
+    with pytest.raises(Exception, match="takes a timestamp"):
+        spark.sql("SELECT is_test_ticker('ZZZ', '2024-01-02')").collect()
+    register_sql_function(spark, [])
     assert not any(spark.sql(calls).first())
 
 

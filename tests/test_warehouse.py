@@ -84,7 +84,7 @@ def test_views_expose_every_table_to_sql(loaded):
         (date(2024, 1, 1), 12.0, 12.0),
         (date(2025, 1, 1), 14.0, 14.0),
     ]
-    assert sql("SELECT * FROM trades WHERE NOT is_test_ticker_at(ticker, ts)").count() == len(ROWS)
+    assert sql("SELECT * FROM trades WHERE NOT is_test_ticker(ticker, ts)").count() == len(ROWS)
     assert sql("SELECT * FROM tickers").isEmpty()
 
 
@@ -162,6 +162,18 @@ def test_compaction_leaves_one_state_per_bar_that_later_loads_merge_with(loaded)
     assert_holds(loaded, ROWS + late)
 
 
+def test_an_interrupted_compaction_changes_nothing(loaded, monkeypatch):
+    def die(version):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loaded.store, "publish", die)
+        maintenance.compact_level(loaded, MINUTE_BARS, min_batches=1)
+    assert_holds(loaded, ROWS)
+    maintenance.compact_level(loaded, MINUTE_BARS, min_batches=1)
+    assert_holds(loaded, ROWS)
+
+
 def test_only_replaced_and_unpublished_paths_are_listed_as_unused(loaded):
     store, table = loaded.store, bar_table(DAILY_BARS)
     assert store.unused_paths() == []
