@@ -115,7 +115,9 @@ def _search(ticker: str, patterns: Iterable[str]) -> str:
     distinct = sorted(set(patterns))
     apart = [pattern for pattern in distinct if "(" in pattern or "\\" in pattern]
     plain = [pattern for pattern in distinct if pattern not in apart]
-    regexes = map(_string_literal, ["|".join(plain), *apart] if plain else apart)
+    fused = ["|".join(plain), *apart] if plain else apart
+    # With this flag a dot stops only at a line feed, as it does outside Java.
+    regexes = (_string_literal(f"(?d){regex}") for regex in fused)
     searches = " OR ".join(f"coalesce({ticker}, '') RLIKE {regex}" for regex in regexes)
     return f"({searches})"
 

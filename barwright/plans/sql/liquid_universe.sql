@@ -1,3 +1,4 @@
+-- Amounts are ranked as decimals, so that the order of a floating-point sum decides no tie.
 -- uses: bars_1d
 WITH candidates AS (
     SELECT
@@ -9,7 +10,9 @@ WITH candidates AS (
 ), chosen AS (
     SELECT
         month, ticker,
-        row_number() OVER (PARTITION BY month ORDER BY median_liquidity DESC, ticker)::INT AS place,
+        row_number() OVER (
+            PARTITION BY month ORDER BY median_liquidity::DECIMAL(38, 6) DESC, ticker
+        )::INT AS place,
         days, median_liquidity
     FROM candidates
     QUALIFY place <= ceil(count(*) OVER (PARTITION BY month) / 5)
