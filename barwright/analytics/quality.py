@@ -18,6 +18,7 @@ from barwright.operators.trades import (
     is_valid,
     with_defaults,
 )
+from barwright.session import checkpointed
 
 NO_CONDITION = -1
 
@@ -99,19 +100,18 @@ def reconcile(live: DataFrame, filed: DataFrame) -> DataFrame:
     """
     identity, values = ["ticker", "ts_ns", "seqnum", "day"], ["price", "size", "correction"]
 
-    def on_days_of(rows: DataFrame, other: DataFrame, is_live: bool) -> DataFrame:
+    def on_days_of(rows: DataFrame, other: DataFrame) -> DataFrame:
         calendar = F.broadcast(other.select("day").distinct())
-        shared = rows.join(calendar, "day", "semi")
-        return shared.select(*identity, *values, F.lit(is_live).alias("live"))
+        return rows.join(calendar, "day", "semi")
 
-    finding = (
-        F.when(F.col("live_rows") == 0, "file_only")
-        .when(F.col("file_rows") == 0, "live_only")
-        .otherwise("differs")
-    )
-    return (
-        on_days_of(live, filed, True)
-        .union(on_days_of(filed, live, False))
+    def marked(rows: DataFrame, is_live: bool) -> DataFrame:
+        return rows.select(*identity, *values, F.lit(is_live).alias("live"))
+
+    # The files reach much further back than the live feed. They are cut down to its days first, and
+    # the checkpoint spares them a second scan for their own days.
+    compared = checkpointed(
+        marked(live, True)
+        .union(marked(on_days_of(filed, live), False))
         .groupBy(*identity, *values)
         .agg(F.count_if("live").alias("live_rows"), F.count_if(~F.col("live")).alias("file_rows"))
         .groupBy(*identity)
@@ -120,8 +120,14 @@ def reconcile(live: DataFrame, filed: DataFrame) -> DataFrame:
             F.sum("live_rows").alias("live_rows"),
             F.sum("file_rows").alias("file_rows"),
         )
-        .where("one_sided")
-        .select(*identity, finding.alias("finding"), "live_rows", "file_rows")
+    )
+    finding = (
+        F.when(F.col("live_rows") == 0, "file_only")
+        .when(F.col("file_rows") == 0, "live_only")
+        .otherwise("differs")
+    )
+    return on_days_of(compared.where("one_sided"), compared.where("file_rows > 0")).select(
+        *identity, finding.alias("finding"), "live_rows", "file_rows"
     )
 
 

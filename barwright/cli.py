@@ -93,7 +93,7 @@ def _compact(options: Namespace) -> None:
     """Drop superseded live trades, gather small files and list the paths no longer in use."""
     warehouse = _warehouse(options)
     maintenance.drop_superseded_live_trades(warehouse)
-    maintenance.compact(warehouse)
+    maintenance.compact(warehouse, options.min_batches)
     for path in warehouse.store.unused_paths():
         print(path)
 
@@ -179,7 +179,9 @@ def _parser() -> ArgumentParser:
     add("live", _live, warehouse, stream).add_argument("--skip-replays", action="store_true")
     add("watch", _watch, warehouse, stream)
     add("purge", _purge, warehouse, result)
-    add("compact", _compact, warehouse)
+    add("compact", _compact, warehouse).add_argument(
+        "--min-batches", type=int, default=8, help="rewrite partitions written to this often"
+    )
     add("audit", _audit, warehouse, result)
     reading = add("bars", _bars, warehouse, result)
     reading.add_argument("level", help="such as agg1m")

@@ -61,6 +61,8 @@ class Warehouse:
     def add_to_bars(self, eligible: DataFrame) -> None:
         """Fold eligible trades into every level, in a warehouse that keeps bars but no trades."""
         with self.store.update() as update:
+            if update.version.folders_of(TRADES):
+                raise ValueError("the bars of a warehouse that stores trades come from those alone")
             update_levels(update, eligible)
 
     def trades(

@@ -61,12 +61,12 @@ def compact_level(warehouse: Warehouse, level: Level, min_batches: int = 2) -> N
     compact_table(warehouse.store, table, lambda rows: merge_states(rows, BAR_KEY), min_batches)
 
 
-def compact(warehouse: Warehouse) -> None:
+def compact(warehouse: Warehouse, min_batches: int = 2) -> None:
     """Gather what many small loads have left behind in any table. Readers see no change."""
     for table in ROW_TABLES:
-        compact_table(warehouse.store, table)
+        compact_table(warehouse.store, table, min_batches=min_batches)
     for level in warehouse.levels:
-        compact_level(warehouse, level)
+        compact_level(warehouse, level, min_batches)
 
 
 def upsert_profiles(store: Store, snapshots: DataFrame) -> DataFrame:

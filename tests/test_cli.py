@@ -31,7 +31,7 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path):
     rules = tmp_path / "rules.csv"
     rules.write_text("regex,from,to\nCBO,,\n")
     assert values(result("purge", "--rules", rules), "ticker", "deleted_trades") == [("CBOE", 1)]
-    assert run("compact") == run("audit") == 0
+    assert run("compact", "--min-batches", 2) == run("audit") == 0
     assert values(result("sql", "SELECT close FROM agg1d"), "close") == [10.0, 11.5, 12.0, 13.0]
 
     write_gzip(trades / "2024-01-08.csv.gz", "ticker\n")

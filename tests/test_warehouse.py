@@ -121,6 +121,11 @@ def test_conventions_that_contradict_stored_rows_are_refused(loaded):
     assert_holds(loaded, ROWS + later)
 
 
+def test_bars_cannot_be_added_behind_the_back_of_the_trades_table(loaded):
+    with pytest.raises(ValueError, match="stores trades"):
+        loaded.add_to_bars(loaded.eligible_trades())
+
+
 def test_a_level_cannot_take_the_name_of_another_table(warehouse):
     with pytest.raises(ValueError, match="trades"):
         warehouse.set_up([Level("trades", 60)])
