@@ -1,45 +1,21 @@
-"""The command line: one subcommand for each job that operators run or schedule."""
+"""Load, repair and query a warehouse of US equity trades and bars."""
 
 from __future__ import annotations
 
-import inspect
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from barwright.feeds import TEST_SYMBOL_RULES, TICKER_FEED, TRADE_FEED
+from barwright import commands
+from barwright.feeds import FEEDS
 from barwright.functions.market_time import MARKET_ZONE
-from barwright.functions.symbol_rules import whole_symbol_rules
-from barwright.operators.levels import STANDARD_LEVELS, Level
-from barwright.plans import (
-    bars,
-    cleaning,
-    feed_quality,
-    market,
-    modelling,
-    stored_bars,
-    symbols,
-    trading,
-)
+from barwright.operators.levels import Level
+from barwright.plans.registry import JOBS
 from barwright.session import build_session
 from barwright.sources.manifest import DEFAULT_FOLDERS
-from barwright.sources.rule_file import read_rule_file
-from barwright.streaming.ingest import ingest_live, watch_folder
-from barwright.streaming.runner import read_messages
-from barwright.warehouse import ingest, maintenance, reports
-from barwright.warehouse.catalog import Warehouse
-
-SHOWN_ROWS = 100
-
-JOBS = {
-    name: job
-    for module in (bars, cleaning, feed_quality, market, modelling, stored_bars, symbols, trading)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
+from barwright.warehouse.ingest import FILES_PER_BATCH
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -47,98 +23,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     # No result depends on this zone. It only makes printed times and SQL literals New York times.
     options.spark = spark or build_session(settings={"spark.sql.session.timeZone": MARKET_ZONE.key})
-    return int(options.command(options) or 0)
-
-
-def _set_up(options: Namespace) -> None:
-    """Build bar levels over the stored trades, replacing the earlier ones."""
-    _warehouse(options).set_up(options.levels or STANDARD_LEVELS)
-
-
-def _ingest(options: Namespace) -> bool:
-    """Load the daily files that are not loaded yet."""
-    report = ingest.ingest_folders(
-        _warehouse(options), options.trades_dir, options.tickers_dir, options.files_per_batch
-    )
-    _deliver(report.orderBy("outcome", "file_path"), options)
-    return not report.where("outcome = 'failed'").isEmpty()
-
-
-def _reload(options: Namespace) -> bool:
-    """Load a trade file in the place of an earlier one of the same name."""
-    load = ingest.reload_trade_file(_warehouse(options), options.file)
-    print(f"{load.file_name}: {load.problem or f'{load.stored_rows} trades stored'}")
-    return load.problem is not None
-
-
-def _live(options: Namespace) -> None:
-    """Store the live messages that arrive in a folder as Parquet files."""
-    messages = read_messages(options.spark, options.folder)
-    warehouse = _warehouse(options)
-    ingest_live(messages, warehouse, options.skip_replays, every=options.every).awaitTermination()
-
-
-def _watch(options: Namespace) -> None:
-    """Load daily trade files as they appear in a folder."""
-    watch_folder(_warehouse(options), options.folder, every=options.every).awaitTermination()
-
-
-def _purge(options: Namespace) -> None:
-    """Delete the stored trades that the rules now call test symbols."""
-    deleted = maintenance.purge_test_symbols(_warehouse(options))
-    _deliver(deleted.groupBy("ticker").count().toDF("ticker", "deleted_trades"), options)
-
-
-def _compact(options: Namespace) -> None:
-    """Drop superseded live trades, gather small files and list the paths no longer in use."""
-    warehouse = _warehouse(options)
-    maintenance.drop_superseded_live_trades(warehouse)
-    maintenance.compact(warehouse, options.min_batches)
-    for path in warehouse.store.unused_paths():
-        print(path)
-
-
-def _audit(options: Namespace) -> bool:
-    """List the symbols and years for which a bar level disagrees with the trades."""
-    gaps = reports.audit_levels(_warehouse(options)).where("NOT consistent")
-    _deliver(gaps, options)
-    return not gaps.isEmpty()
-
-
-def _bars(options: Namespace) -> None:
-    """Read the bars of one level."""
-    warehouse = _warehouse(options)
-    level = warehouse.level(options.level)
-    found = warehouse.bars(level, options.tickers, options.start, options.end)
-    _deliver(found.orderBy("ticker", "ts"), options)
-
-
-def _sql(options: Namespace) -> None:
-    """Run Spark SQL over the views trades, tickers and agg1s to agg1y."""
-    _warehouse(options).register_views()
-    _deliver(options.spark.sql(options.statement), options)
-
-
-def _run(options: Namespace) -> None:
-    """Run a ready-made job over a folder of raw Parquet tables, or a study over a warehouse."""
-    _deliver(JOBS[options.job](options.spark, options.data_dir), options)
-
-
-def _warehouse(options: Namespace) -> Warehouse:
-    """The warehouse with the rules that it remembers, unless the options name others."""
-    warehouse = Warehouse(options.spark, options.warehouse)
-    if options.rules or options.whole_symbols:
-        rules = read_rule_file(options.spark, options.rules) if options.rules else TEST_SYMBOL_RULES
-        rules = whole_symbol_rules(rules) if options.whole_symbols else rules
-        warehouse.conventions = replace(warehouse.conventions, rules=rules)
-    return warehouse
-
-
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    return 1 if options.command(options) else 0
 
 
 def _level(text: str) -> Level:
@@ -147,51 +32,67 @@ def _level(text: str) -> Level:
 
 
 def _parser() -> ArgumentParser:
-    warehouse = ArgumentParser(add_help=False)
+    warehouse, folders, stream, result = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("warehouse", help="root folder of the warehouse")
     warehouse.add_argument("--rules", help="CSV file of test-symbol rules: regex,from,to")
     warehouse.add_argument(
-        "--whole-symbols", action="store_true", help="match the rules against whole symbols only"
+        "--whole-symbols",
+        action="store_true",
+        help="match those rules, or else the standard ones, against whole symbols only",
     )
-    result = ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    stream = ArgumentParser(add_help=False)
+    for feed, folder in DEFAULT_FOLDERS.items():
+        folders.add_argument(f"--{feed}-dir", default=folder, help="by default %(default)s")
     stream.add_argument("folder", help="the folder to watch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    result.add_argument("--output", help="write the whole result to this new Parquet folder")
 
     parser = ArgumentParser(prog="barwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
-        about = command.__doc__
-        subparser = commands.add_parser(name, parents=shared, help=about, description=about)
+    def add(command: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        name, about = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, parents=shared, help=about, description=about)
         subparser.set_defaults(command=command)
         return subparser
 
-    add("setup", _set_up, warehouse).add_argument(
+    add(commands.setup, warehouse).add_argument(
         "levels", nargs="*", type=_level, help="NAME=SECONDS or NAME=day|week|month|quarter|year"
     )
-    loading = add("ingest", _ingest, warehouse, result)
-    loading.add_argument("--trades-dir", default=DEFAULT_FOLDERS[TRADE_FEED.name])
-    loading.add_argument("--tickers-dir", default=DEFAULT_FOLDERS[TICKER_FEED.name])
-    loading.add_argument("--files-per-batch", type=int, default=ingest.FILES_PER_BATCH)
-    add("reload", _reload, warehouse).add_argument("file")
-    add("live", _live, warehouse, stream).add_argument("--skip-replays", action="store_true")
-    add("watch", _watch, warehouse, stream)
-    add("purge", _purge, warehouse, result)
-    add("compact", _compact, warehouse).add_argument(
+    add(commands.files, warehouse, folders, result)
+    add(commands.ingest, warehouse, folders, result).add_argument(
+        "--files-per-batch", type=int, default=FILES_PER_BATCH, help="files published together"
+    )
+    add(commands.reload, warehouse).add_argument("file")
+    add(commands.watch, warehouse, stream)
+    add(commands.live, warehouse, stream).add_argument("--skip-replays", action="store_true")
+    monitor = add(commands.monitor, warehouse, stream)
+    monitor.add_argument("kind", choices=commands.MONITORS)
+    monitor.add_argument("target", help="a folder of its own for the live table")
+
+    add(commands.purge, warehouse, result)
+    add(commands.compact, warehouse).add_argument(
         "--min-batches", type=int, default=8, help="rewrite partitions written to this often"
     )
-    add("audit", _audit, warehouse, result)
-    reading = add("bars", _bars, warehouse, result)
-    reading.add_argument("level", help="such as agg1m")
-    reading.add_argument("--tickers", nargs="+")
-    reading.add_argument("--start", type=datetime.fromisoformat, help="New York time, included")
-    reading.add_argument("--end", type=datetime.fromisoformat, help="New York time, excluded")
-    add("sql", _sql, warehouse, result).add_argument("statement")
-    running = add("run", _run, result)
-    running.add_argument("job", choices=sorted(JOBS), metavar="job")
-    running.add_argument("data_dir")
-    running.formatter_class = RawDescriptionHelpFormatter
-    running.epilog = "\n".join(f"{name:27}{job.__doc__}" for name, job in sorted(JOBS.items()))
+    add(commands.audit, warehouse, result)
+    add(commands.totals, warehouse, result)
+
+    bars = add(commands.bars, warehouse, result)
+    bars.add_argument("level", help="such as agg1m")
+    bars.add_argument("--tickers", nargs="+")
+    bars.add_argument("--start", type=datetime.fromisoformat, help="New York time, included")
+    bars.add_argument("--end", type=datetime.fromisoformat, help="New York time, excluded")
+    add(commands.sql, warehouse, result).add_argument("statement")
+
+    scan = add(commands.scan, result)
+    scan.add_argument("feed", choices=FEEDS)
+    scan.add_argument("folder")
+    scan.add_argument("quarantine", help="Parquet folder for the malformed records")
+    try_rules = add(commands.try_rules, result)
+    try_rules.add_argument("rules", help="CSV file of test-symbol rules: regex,from,to")
+    try_rules.add_argument("data_dir")
+    run = add(commands.run, result)
+    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("data_dir")
+    run.formatter_class = RawDescriptionHelpFormatter
+    run.epilog = "\n".join(f"{name:27}{job.__doc__}" for name, job in sorted(JOBS.items()))
     return parser

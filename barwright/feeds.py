@@ -92,6 +92,8 @@ TICKER_FEED = Feed(
     ),
 )
 
+FEEDS = {feed.name: feed for feed in (TRADE_FEED, TICKER_FEED)}
+
 # Labels of the three consolidated tapes, by code.
 TAPES = {1: "A-NYSE", 2: "B-ARCA", 3: "C-NASD"}
 

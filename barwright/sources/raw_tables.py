@@ -7,12 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions
+from barwright.feeds import TICKER_FEED, TRADE_FEED, VENUES, Conventions
 from barwright.operators import snapshots, trades
 from barwright.operators.bars import build_bars, trade_states
 from barwright.operators.levels import Level
 from barwright.session import collect_small
-from barwright.sources.filesystem import literal_path
+from barwright.sources.filesystem import FileSystem, literal_path
 from barwright.sources.rule_file import collect_rules
 
 LIVE_MESSAGE_SCHEMA = f"message_id bigint, received_at timestamp, {TRADE_FEED.schema}"
@@ -35,11 +35,17 @@ MAX_VENUES = 256
 
 
 class RawTables:
-    """The tables `<folder>/<name>.parquet`, read with fixed schemas."""
+    """The tables `<folder>/<name>.parquet`, read with fixed schemas.
+
+    Where `symbol_rules` or `venues` is missing, the standard list applies.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
+
+    def has(self, name: str) -> bool:
+        return FileSystem(self.spark, self.folder).exists(f"{self.folder}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         path = literal_path(f"{self.folder}/{name}.parquet")
@@ -48,11 +54,15 @@ class RawTables:
     @cached_property
     def conventions(self) -> Conventions:
         """The standard code lists with this folder's test-symbol rules."""
+        if not self.has("symbol_rules"):
+            return Conventions()
         return Conventions(rules=collect_rules(self.read("symbol_rules")))
 
     @cached_property
     def venues(self) -> dict[int, str]:
         """This folder's label for each venue code."""
+        if not self.has("venues"):
+            return VENUES
         return dict(sorted(collect_small(self.read("venues"), MAX_VENUES, "venues")))
 
     @cached_property

@@ -106,7 +106,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._seen = 0
 

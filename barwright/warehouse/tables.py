@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barwright.feeds import TICKER_FEED, TRADE_FEED
+from barwright.feeds import FEEDS, TICKER_FEED
 from barwright.functions.market_time import HALF_HOUR
 from barwright.functions.trade_ids import ID_TYPE
 from barwright.operators.bars import BAR_KEY, STATE_COLUMNS
@@ -59,8 +59,8 @@ LOAD_LOG = Table(
 
 # Each feed's invalid rows, whole and as delivered, with the reason.
 QUARANTINE = {
-    feed.name: Table(f"invalid_{feed.name}", f"{feed.schema}, file_name string, reason string")
-    for feed in (TRADE_FEED, TICKER_FEED)
+    name: Table(f"invalid_{name}", f"{feed.schema}, file_name string, reason string")
+    for name, feed in FEEDS.items()
 }
 
 # The tables that loads append rows to, as opposed to the states of a bar level.

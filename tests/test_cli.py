@@ -1,43 +1,86 @@
 """The command line, from a folder of made-up files to results."""
 
+from itertools import count
+
+import pytest
+
 from barwright.cli import main
+from barwright.commands import MONITORS
 from tests.builders import message, raw_table, report, values, write_daily_files, write_gzip
 
+ROWS = [report(), report("2024-01-03 10:00", 11.0), report(price=50.0, ticker="CBOE")]
+
+
+@pytest.fixture
+def run(spark):
+    return lambda *arguments: main(list(map(str, arguments)), spark)
 
-def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path):
-    root, trades = str(tmp_path / "warehouse"), tmp_path / "trades"
-    outputs = (str(tmp_path / f"output-{number}") for number in range(10))
 
-    def run(command, *arguments):
-        return main([command, root, *map(str, arguments)], spark)
+@pytest.fixture
+def result(spark, run, tmp_path):
+    outputs = (str(tmp_path / f"output-{number}") for number in count())
 
-    def result(*arguments):
+    def result_of(*arguments):
         output = next(outputs)
         assert run(*arguments, "--output", output) == 0
         return spark.read.parquet(output)
 
-    rows = [report(), report("2024-01-03 10:00", 11.0), report(price=50.0, ticker="CBOE")]
-    folders = ["--trades-dir", write_daily_files(trades, rows), "--tickers-dir", tmp_path / "none"]
-    assert run("setup", "five=300", "agg1d=day") == 0
-    assert values(result("ingest", "--whole-symbols", *folders), "stored_rows") == [1, 2]
-    assert values(result("bars", "five", "--start", "2024-01-03T10:00"), "close") == [11.0]
+    return result_of
+
+
+@pytest.fixture
+def folders(tmp_path):
+    trades = write_daily_files(tmp_path / "trades", ROWS)
+    return ["--trades-dir", trades, "--tickers-dir", tmp_path / "missing"]
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    messages = [message(1, "2024-01-04 09:30"), message(2, "2024-01-04 10:00", None, 12.0)]
+    raw_table(spark, "live_trades", messages).write.parquet(str(tmp_path / "inbox"))
+    return tmp_path / "inbox"
+
+
+def test_the_life_of_a_warehouse(run, result, folders, inbox, tmp_path):
+    root, trades = tmp_path / "warehouse", tmp_path / "trades"
+    assert run("setup", root, "five=300", "agg1d=day") == 0
+    assert values(result("files", root, *folders), "load_order", "attempts") == [(1, 0), (2, 0)]
+    assert values(result("ingest", root, "--whole-symbols", *folders), "stored_rows") == [1, 2]
+    assert values(result("bars", root, "five", "--start", "2024-01-03T10:00"), "close") == [11.0]
 
-    inbox = str(tmp_path / "inbox")
-    raw_table(spark, "live_trades", [message(1, "2024-01-04", None, 12.0)]).write.parquet(inbox)
     write_daily_files(trades, [report("2024-01-03 10:00", 11.5), report("2024-01-05", 13.0)])
-    assert run("live", inbox) == run("watch", trades) == 0
-    assert run("reload", trades / "2024-01-03.csv.gz") == 0
-    assert result("purge").isEmpty()
+    assert run("live", root, inbox) == run("watch", root, trades) == 0
+    assert run("reload", root, trades / "2024-01-03.csv.gz") == 0
+    assert result("purge", root).isEmpty()
     rules = tmp_path / "rules.csv"
     rules.write_text("regex,from,to\nCBO,,\n")
-    assert values(result("purge", "--rules", rules), "ticker", "deleted_trades") == [("CBOE", 1)]
-    assert run("compact", "--min-batches", 2) == run("audit") == 0
-    assert values(result("sql", "SELECT close FROM agg1d"), "close") == [10.0, 11.5, 12.0, 13.0]
+    assert values(result("purge", root, "--rules", rules), "ticker") == ["CBOE"]
+    assert run("compact", root, "--min-batches", 2) == run("audit", root) == 0
+    assert values(result("sql", root, "SELECT * FROM agg1d"), "close") == [10.0, 11.5, 12.0, 13.0]
+    assert values(result("totals", root), "stored_rows", "bars") == [(1, 1)] * 3 + [(2, 1)]
 
     write_gzip(trades / "2024-01-08.csv.gz", "ticker\n")
-    assert run("ingest", *folders) == 1
+    assert run("ingest", root, *folders) == 1
+
 
+def test_every_monitor_writes_its_table(spark, run, folders, inbox, tmp_path):
+    root = tmp_path / "warehouse"
+    assert run("ingest", root, *folders) == 0
+    for kind in MONITORS:
+        assert run("monitor", root, inbox, kind, tmp_path / kind) == 0
+        written = [str(file) for file in (tmp_path / kind).glob("[!_]*/**/*.parquet")]
+        assert "AAA" in values(spark.read.schema("ticker string").parquet(*written), "ticker")
+
+
+def test_scanned_files_feed_the_rule_review_and_the_jobs(run, result, folders, tmp_path, capsys):
+    raw = tmp_path / "raw"
+    scan = ["scan", "trades", tmp_path / "trades", tmp_path / "quarantine"]
+    assert run(*scan, "--output", raw / "raw_trades.parquet") == 0
+    rules = tmp_path / "rules.csv"
+    rules.write_text("regex,from,to\n[AC],,2024-01-03\nCBO,,\nIDLE,,\n")
+    hits = values(result("try-rules", rules, raw), "regex", "trades", "tickers", "sole_trades")
+    assert hits == [("CBO", 1, 1, 0), ("IDLE", 0, 0, 0), ("[AC]", 2, 2, 1)]
 
-def test_a_ready_made_job_is_run_by_name(spark, sample_dir, capsys):
-    assert main(["run", "bars_1y", sample_dir], spark) == 0
-    assert "vwap" in capsys.readouterr().out
+    assert run("run", "bars_1y", raw) == 0
+    printed = capsys.readouterr().out
+    assert "AAA" in printed and "CBOE" not in printed

@@ -2,9 +2,9 @@
 
 import pytest
 
-from barwright.cli import JOBS
 from barwright.feeds import TICKER_FEED, TRADE_FEED
 from barwright.plans.definitions import SQL_FOLDER, definition_sql
+from barwright.plans.registry import JOBS
 from barwright.sources.raw_tables import RawTables
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.loads import load_rows

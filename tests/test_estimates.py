@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.analytics import sketches
-from barwright.cli import JOBS
 from barwright.plans.definitions import definition_sql
+from barwright.plans.registry import JOBS
 from tests.comparison import run_sql
 
 

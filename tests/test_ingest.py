@@ -5,9 +5,12 @@ from datetime import date
 import pytest
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED
+from barwright.operators.levels import MONTHLY_BARS
+from barwright.session import local_frame
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.ingest import ingest_folder, ingest_folders, reload_trade_file
-from barwright.warehouse.loads import load_rows
+from barwright.warehouse.loads import import_load_log, load_rows
+from barwright.warehouse.reports import with_count_before
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE, TRADES
 from tests.builders import report, reports, snapshot, values, write_daily_files, write_gzip
@@ -50,6 +53,18 @@ def test_a_second_run_changes_nothing(warehouse, tmp_path):
     assert warehouse.store.current() == version
 
 
+def test_only_files_that_an_imported_log_calls_done_are_skipped(warehouse, tmp_path):
+    entries = [
+        ("trades", "2024-01-02.csv.gz", "done"),
+        ("trades", "2024-01-03.csv.gz", "failed"),
+        ("tickers", "2024-01-03.csv.gz", "done"),
+    ]
+    schema = "feed string, file_name string, load_status string"
+    import_load_log(warehouse, local_frame(warehouse.spark, entries, schema))
+    ingest_folder(warehouse, TRADE_FEED, write_daily_files(tmp_path / "trades", ROWS))
+    assert_holds(warehouse, ROWS[5:])
+
+
 def test_a_faulty_file_stores_nothing_and_stops_no_other(warehouse, tmp_path):
     trades, tickers = tmp_path / "trades", tmp_path / "tickers"
     # The faults below are made up for the test.
@@ -124,7 +139,10 @@ def test_a_reload_replaces_a_files_rows_on_every_day_that_they_fell_on(warehouse
         report("2024-02-01 09:30", 13.0, file_name="2024-01-03.csv.gz"),
     ]
     path = f"{write_daily_files(tmp_path / 'resent', corrected)}/2024-01-03.csv.gz"
+    before = warehouse.bars(MONTHLY_BARS)
     assert reload_trade_file(warehouse, path).stored_rows == 2
+    revised = with_count_before(warehouse.bars(MONTHLY_BARS), before)
+    assert values(revised, "count_before", "count") == [(0, 1), (4, 4)]
     assert_holds(warehouse, ROWS[:5] + corrected)
     assert values(warehouse.store.read(QUARANTINE["trades"]), "reason") == ["venue"]
 

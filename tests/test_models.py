@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.cli import JOBS
 from barwright.feeds import Conventions
 from barwright.models import activity, anomalies, factors, sectors, volatility, volume
 from barwright.operators.levels import DAILY_BARS
 from barwright.operators.trades import stored_trades
 from barwright.plans.definitions import definition_sql
+from barwright.plans.registry import JOBS
 from barwright.session import local_frame
 from barwright.sources.raw_tables import RawTables
 from tests.builders import report, reports, trades, values

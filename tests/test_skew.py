@@ -9,10 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwright.analytics import clipping, peers, trends
-from barwright.cli import JOBS
 from barwright.operators.components import component_roots
 from barwright.operators.slices import SLICE, even_slices, with_positions
 from barwright.plans.definitions import definition_sql
+from barwright.plans.registry import JOBS
 from barwright.session import local_frame
 from barwright.sources.raw_tables import RawTables
 from tests.builders import moment, snapshot, snapshots, values

@@ -13,7 +13,7 @@ from barwright.operators.levels import DAILY_BARS, MINUTE_BARS, SECOND_BARS, Lev
 from barwright.warehouse import maintenance
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.loads import load_live, load_rows
-from barwright.warehouse.reports import audit_levels
+from barwright.warehouse.reports import audit_levels, months_after_deletion
 from barwright.warehouse.store import ConcurrentUpdate, Table
 from barwright.warehouse.tables import bar_table
 from tests.builders import message, raw_table, report, reports, snapshot, snapshots, values
@@ -135,7 +135,11 @@ def test_a_purge_equals_a_fresh_load_under_the_new_rules(loaded):
     rules = (*TEST_SYMBOL_RULES, SymbolRule("AAA", valid_from=date(2024, 12, 31)))
     stricter = Warehouse(loaded.spark, loaded.store.root, Conventions(rules))
     untouched = set(loaded.trades(end=date(2024, 12, 31)).inputFiles())
-    assert values(maintenance.purge_test_symbols(stricter), "price") == [13.0, 14.0]
+    months = months_after_deletion(stricter, maintenance.purge_test_symbols(stricter))
+    assert values(months, "ts", "deleted_trades", "close") == [
+        (date(2024, 12, 1), 1, 11.0),
+        (date(2025, 1, 1), 1, None),
+    ]
     assert_holds(stricter, ROWS)
     assert untouched < set(stricter.trades().inputFiles())
 
