@@ -16,8 +16,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -133,24 +133,13 @@ class Store:
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Collect changes, then write them and publish them all at once."""
+        """Make changes to any of the tables, and publish them all at once when the block ends."""
         before = self.current()
-        update = Update(self, deepcopy(before))
-        try:
+        with closing(Update(self, deepcopy(before))) as update:
             yield update
-            # The coarse levels are too small to fill a cluster, so all writes run side by side.
-            with ThreadPoolExecutor() as pool:
-                writes = [
-                    pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
-                    for table, rows in update.appends
-                ]
-            for (table, _), write in zip(update.appends, writes, strict=True):
-                update.version.folders.setdefault(table.name, []).extend(write.result())
-            if update.version != before:
-                self.publish(update.version)
-        finally:
-            for frame in reversed(update.cached):
-                frame.unpersist()
+            after = update.finished_version()
+            if after != before:
+                self.publish(after)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a single table."""
@@ -224,20 +213,23 @@ class Update:
     def __init__(self, store: Store, version: Version) -> None:
         self.store = store
         self.version = version
-        self.appends: list[tuple[Table, DataFrame]] = []
-        self.cached: list[DataFrame] = []
+        self._pool = ThreadPoolExecutor()
+        self._writes: list[tuple[Table, Future[list[str]]]] = []
+        self._cached: list[DataFrame] = []
 
     def read(self, table: Table, periods: PeriodFilter | None = None) -> DataFrame:
         """What the table held when the update began, less the partitions retired since."""
         return self.store.read(table, periods, self.version)
 
     def append(self, table: Table, rows: DataFrame, complete: Transform | None = None) -> None:
-        """Add rows to a table.
+        """Start writing rows. Coarse levels cannot fill a cluster, so writes run side by side.
 
-        Spark passes over them twice, once to find even ranges and once to shuffle. Columns that are
-        costly to derive can be left to `complete`, which runs once, on the shuffled rows.
+        Spark passes over the rows twice, once to find even ranges and once to shuffle. Columns that
+        are costly to derive can be left to `complete`, which runs once, on the shuffled rows.
         """
-        self.appends.append((table, _arranged(table, rows, complete)))
+        write = inheritable_thread_target(self.store.spark)(self.store.write)
+        arranged = _arranged(table, rows, complete)
+        self._writes.append((table, self._pool.submit(write, table, arranged)))
 
     def retire(self, table: Table, periods: PeriodFilter | None = None) -> None:
         """Take stored partitions, by default all, out of the table. Their files stay in place."""
@@ -252,9 +244,21 @@ class Update:
 
     def cache(self, frame: DataFrame) -> DataFrame:
         """Keep a frame that feeds several tables until the update ends. Its lineage stays."""
-        self.cached.append(frame.persist())
+        self._cached.append(frame.persist())
         return frame
 
+    def finished_version(self) -> Version:
+        """Wait for all writes and add their folders. If one failed, its error is raised."""
+        for table, write in self._writes:
+            self.version.folders.setdefault(table.name, []).extend(write.result())
+        return self.version
+
+    def close(self) -> None:
+        """Let running writes end, then release what was cached for them."""
+        self._pool.shutdown(cancel_futures=True)
+        for frame in reversed(self._cached):
+            frame.unpersist()
+
 
 def _period_in(folder: str) -> date:
     _, _, partition = folder.partition("/")
