@@ -30,6 +30,8 @@ HEADER_READERS = 8
 # than that, and hands the records to other tasks, each of which gets about this much of the input.
 PACKED_BYTES_PER_TASK = 16 * 2**20
 
+_NO_HEADER = "no readable header"
+
 _CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
@@ -90,7 +92,7 @@ def open_files(listing: DataFrame) -> list[CsvFile]:
 def header_problem(feed: Feed, header: Sequence[str]) -> str | None:
     """Why no record under this header can be read, or None."""
     if not header:
-        return "no readable header"
+        return _NO_HEADER
     missing = [name for name in feed.columns if name not in header]
     return f"header lacks {', '.join(missing)}" if missing else None
 
@@ -98,16 +100,20 @@ def header_problem(feed: Feed, header: Sequence[str]) -> str | None:
 def scan(spark: SparkSession, feed: Feed, files: Sequence[CsvFile]) -> DataFrame:
     """Every record of the files, with its `file_path`, `file_name` and the feed's typed columns.
 
-    A malformed record has a `problem` and its text in `record`. Both are null for all others.
+    A malformed record has a `problem` and its text in `record`. Both are null for all others. A
+    file that cannot even be opened counts as one malformed record.
     """
     by_header = defaultdict(list)
     for file in files:
         by_header[file.header].append(file)
-    if not by_header:
-        schema = f"file_path string, file_name string, {feed.schema}, problem string, record string"
-        return local_frame(spark, [], schema)
+    no_values = [None] * len(feed.columns)
+    unopened = local_frame(
+        spark,
+        [(file.path, file.name, *no_values, _NO_HEADER, None) for file in by_header.pop((), [])],
+        f"file_path string, file_name string, {feed.schema}, problem string, record string",
+    )
     scans = [_scan_alike(spark, feed, alike) for alike in by_header.values()]
-    return reduce(DataFrame.union, scans)
+    return reduce(DataFrame.union, scans, unopened)
 
 
 def well_formed(records: DataFrame) -> DataFrame:

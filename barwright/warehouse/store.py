@@ -17,7 +17,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, StructType
 
 from barwright.functions.market_time import market_day
 from barwright.operators.levels import first_date_of
-from barwright.session import local_frame
+from barwright.session import local_frame, overridden
 from barwright.sources.filesystem import FileSystem, literal_path
 
 # Picks partitions by the first date of their day, month or year.
@@ -39,6 +39,13 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _VERSIONS = "_versions"
 
+_WRITE_SETTINGS = {
+    # The default encoding, INT96, has no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets what is cached shrink to a few partitions when an update is small.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer published first. Nothing of this update is visible, and it can be rerun."""
@@ -215,7 +222,7 @@ class Update:
         self.version = version
         self._pool = ThreadPoolExecutor()
         self._writes: list[tuple[Table, Future[list[str]]]] = []
-        self._cached: list[DataFrame] = []
+        self._cleanup = ExitStack()
 
     def read(self, table: Table, periods: PeriodFilter | None = None) -> DataFrame:
         """What the table held when the update began, less the partitions retired since."""
@@ -227,6 +234,7 @@ class Update:
         Spark passes over the rows twice, once to find even ranges and once to shuffle. Columns that
         are costly to derive can be left to `complete`, which runs once, on the shuffled rows.
         """
+        self._cleanup.enter_context(overridden(rows.sparkSession, _WRITE_SETTINGS))
         write = inheritable_thread_target(self.store.spark)(self.store.write)
         arranged = _arranged(table, rows, complete)
         self._writes.append((table, self._pool.submit(write, table, arranged)))
@@ -244,8 +252,9 @@ class Update:
 
     def cache(self, frame: DataFrame) -> DataFrame:
         """Keep a frame that feeds several tables until the update ends. Its lineage stays."""
-        self._cached.append(frame.persist())
-        return frame
+        self._cleanup.enter_context(overridden(frame.sparkSession, _WRITE_SETTINGS))
+        self._cleanup.callback(frame.unpersist)
+        return frame.persist()
 
     def finished_version(self) -> Version:
         """Wait for all writes and add their folders. If one failed, its error is raised."""
@@ -256,8 +265,7 @@ class Update:
     def close(self) -> None:
         """Let running writes end, then release what was cached for them."""
         self._pool.shutdown(cancel_futures=True)
-        for frame in reversed(self._cached):
-            frame.unpersist()
+        self._cleanup.close()
 
 
 def _period_in(folder: str) -> date:

@@ -8,10 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from barwright.session import build_session
+from barwright.session import build_session, overridden
 from barwright.warehouse.catalog import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +55,7 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "23",
         "spark.sql.files.maxPartitionBytes": "32k",
     }
-    with settings(spark, fine):
+    with overridden(spark, fine):
         yield
 
 

@@ -26,7 +26,7 @@ from barwright.operators.levels import (
     Level,
     roll_up_sources,
 )
-from tests import builders
+from barwright.session import overridden
 from tests.builders import moment, report, trades, values
 from tests.comparison import assert_same_rows
 
@@ -56,7 +56,7 @@ def test_a_second_is_ordered_by_nanosecond_then_sequence_number(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
 def test_days_follow_new_york_in_any_session_zone(spark, zone):
-    with builders.settings(spark, {"spark.sql.session.timeZone": zone}):
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
         bars = values(build_bars(trades(spark, TAPE), DAILY_BARS), *BAR_KEY, *MEASURES)
     assert bars == [
         ("AAA", date(2024, 1, 2), 10, 12.5, 9.5, 12.5, 800, 8787.5, 10.984375, 7),

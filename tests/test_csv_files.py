@@ -77,6 +77,8 @@ def test_malformed_records_are_quarantined_whole_with_their_path(spark, tmp_path
     broken = [f"{RECORD},", RECORD[:-2], RECORD.replace("10.5", " ten ")]
     first = write_gzip(tmp_path / "in/a.csv.gz", "\n".join([HEADER, RECORD, *broken]))
     second = write_gzip(tmp_path / "in/b.csv.gz", f"{HEADER.replace('tape', 'Tape')}\n{RECORD}\n")
+    third = tmp_path / "in/c.csv.gz"
+    third.write_text("not gzip")
     quarantine = str(tmp_path / "quarantine")
     assert csv_scan.read_folder(spark, TRADE_FEED, str(tmp_path / "in"), quarantine).count() == 1
     assert set(values(spark.read.parquet(quarantine), "file_path", "record", "problem")) == {
@@ -84,6 +86,7 @@ def test_malformed_records_are_quarantined_whole_with_their_path(spark, tmp_path
         (f"file:{first}", broken[1], "wrong number of fields"),
         (f"file:{first}", broken[2], "bad value in price"),
         (f"file:{second}", RECORD, "header lacks tape"),
+        (f"file:{third}", None, "no readable header"),
     }
 
 

@@ -60,6 +60,13 @@ def test_tables_are_partitioned_by_new_york_period_and_sorted(loaded):
         assert keys == sorted(keys, key=lambda key: (key["ticker"], key["ts"]))
 
 
+def test_times_are_stored_with_statistics_and_the_session_is_left_as_it_was(loaded):
+    file = loaded.states(MINUTE_BARS).inputFiles()[0].removeprefix("file:")
+    metadata = pq.read_metadata(file)
+    assert metadata.row_group(0).column(metadata.schema.names.index("ts")).statistics.has_min_max
+    assert loaded.spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_a_range_reads_only_the_days_that_it_touches(loaded):
     bars = loaded.bars(MINUTE_BARS, ["AAA"], datetime(2024, 12, 30, 9, 31), date(2025, 1, 2))
     assert values(bars, "close") == [11.0, 13.0]
