@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.feeds import OFF_EXCHANGE_VENUE, Conventions
+from barwright.operators.slices import with_running
 from barwright.operators.trades import is_eligible
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -32,14 +33,14 @@ def daily_conduct(trades: DataFrame, conventions: Conventions) -> DataFrame:
 def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0) -> DataFrame:
     """The days on which a figure lies `threshold` robust deviations from the symbol's median.
 
-    `score` is the greatest deviation, `reason` names its figure, and `place` ranks a symbol's days.
-    Medians keep the odd days themselves from shaping the normal. Every spread has a floor, or a
-    figure that hardly ever moves would flag its slightest change. For the two shares that floor is
-    their sampling error, so that one trade in three weighs less than a hundred in three hundred.
+    `score` is the greatest deviation, `reason` names its figure, and `place` ranks all such days in
+    one queue. Medians keep the odd days themselves from shaping the normal. Every spread has a
+    floor, or a figure that hardly ever moves would flag its slightest change. The floors follow the
+    sampling error, so that one trade in three weighs less than a hundred in three hundred.
     """
     own = Window.partitionBy("ticker")
     figures = {
-        "volume": (F.log1p("volume"), F.lit(0.25)),
+        "volume": (F.log1p("volume"), F.greatest(F.lit(0.25), 2 / F.sqrt("trades"))),
         "price_range": (F.col("price_range"), F.lit(0.01)),
         "off_exchange": (F.col("off_exchange_share"), 0.5 / F.sqrt("trades")),
         "corrections": (F.col("corrected_share"), 0.25 / F.sqrt("trades")),
@@ -62,6 +63,7 @@ def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0)
         .withColumn("worst", worst)
         .where(F.col("worst.score") > threshold)
     )
-    place = F.row_number().over(own.orderBy(F.desc("worst.score"), "day"))
     details = [*conduct.columns[2:], *(f"{name}_z" for name in figures)]
-    return scored.select("ticker", "day", place.alias("place"), "worst.*", *details)
+    flagged = scored.select("ticker", "day", "worst.*", *details)
+    queue = with_running(flagged, [], [F.desc("score"), "ticker", "day"], ahead=(F.sum, F.lit(1)))
+    return queue.select((F.zeroifnull("ahead") + 1).alias("place"), *flagged.columns)

@@ -19,9 +19,8 @@ from barwright.functions.series import series_matrix
 # Alpha and beta stay below this sum, so that the variance returns to its long-run level.
 MAX_PERSISTENCE = 0.999
 
-# The search lays a grid of this many points a side, then a finer one around the best point.
-_GRID_POINTS = 9
-_REFINEMENTS = 4
+# The search lays grids of this many cells a side, each around the best point of the one before.
+_GRID_CELLS = (15, 7, 7, 7)
 
 # Symbols fitted side by side: enough to pay for a step of Python, few enough to stay in the cache.
 _SYMBOLS_AT_ONCE = 256
@@ -51,17 +50,18 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
     long_run = np.nanvar(returns, axis=1)
     shocks = (returns - np.nanmean(returns, axis=1)[:, None]) ** 2 / long_run[:, None]
 
-    # A point is (persistence, alpha's share of it), which makes the allowed region a unit square.
-    axis = np.linspace(-0.5, 0.5, _GRID_POINTS)
-    offsets = np.stack(np.meshgrid(axis, axis)).reshape(2, 1, -1)
-    centre = np.full((2, len(series), 1), 0.5)
-    for _ in range(_REFINEMENTS):
-        points = np.clip(centre + offsets, 0, 1)
+    # A point of the unit square stands for a persistence and alpha's share of it. Both are squared,
+    # as the likelihood changes fastest where the first is near 1 and the second near 0.
+    centre, width = np.full((2, len(series), 1), 0.5), 1.0
+    for cells in _GRID_CELLS:
+        axis = ((np.arange(cells) + 0.5) / cells - 0.5) * width
+        points = np.clip(centre + np.reshape(np.meshgrid(axis, axis), (2, 1, -1)), 0, 1)
         persistence = MAX_PERSISTENCE * (1 - (1 - points[0]) ** 2)
-        alpha, beta = persistence * points[1], persistence * (1 - points[1])
+        alpha = persistence * points[1] ** 2
+        beta = persistence - alpha
         misfit, forecast = _filter(shocks, alpha, beta)
         best = np.arange(len(series)), misfit.argmin(axis=1)
-        centre, offsets = points[:, *best, None], offsets / 3
+        centre, width = points[:, *best, None], 3 * width / cells
 
     return pa.record_batch(
         {

@@ -88,6 +88,21 @@ def test_volatility_fit_recovers_a_simulated_process(spark):
         assert fit.last_day == FIRST_DAY + timedelta(days=len(series[ticker]) - 1)
 
 
+def test_volatility_fit_is_as_likely_as_the_best_of_a_dense_grid(spark, sample_dir):
+    fits = dict(values(JOBS["volatility_forecast"](spark, sample_dir), "ticker", "log_likelihood"))
+    returns = run_sql(definition_sql("daily_returns"), sample_dir).to_pandas().sort_values("day")
+    alpha, beta = np.array([(a, b) for a in range(100) for b in range(100 - a)]).T / 100
+    for ticker, rets in returns.groupby("ticker").ret:
+        if len(rets) >= 30:
+            shocks = (np.log1p(rets) - np.log1p(rets).mean()) ** 2
+            variance, likelihood = shocks.mean(), 0.0
+            for shock in shocks:
+                likelihood = likelihood - (np.log(2 * np.pi * variance) + shock / variance) / 2
+                variance = shocks.mean() * (1 - alpha - beta) + alpha * shock + beta * variance
+            assert fits.pop(ticker) >= likelihood.max() - 0.1
+    assert not fits
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_volume_model_beats_the_previous_day_on_later_bars(spark, request, tables):
     folder = request.getfixturevalue(tables)
