@@ -21,9 +21,9 @@ def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[
     """Add the states of eligible trades to every level, each rolled up from the one before it.
 
     New trades only add states, to buckets of any age, and nothing stored is read. Taking trades
-    away is harder, as a high or an open cannot be undone. For `rebuilt_days`, `eligible` must hold
-    all trades that remain, and each level's partitions around those days are built anew from the
-    next finer level.
+    away is harder, as a high or an open cannot be undone. So each level's partitions around
+    `rebuilt_days` are built anew from the next finer level, and `eligible` must hold all the trades
+    that remain in those of the finest.
     """
     levels = levels_of(update.version)
     sources = roll_up_sources(levels)
@@ -59,7 +59,9 @@ def change_trades(
     if days:
         kept = update.read(TRADES, TRADES.holding(days)).where(~remove.eqNullSafe(True))
         update.replace(TRADES, kept, TRADES.holding(days))
-        parts.append(kept)
+        # If the finest level's partitions are longer than a day, it needs their other days as well.
+        finest = bar_table(levels_of(update.version)[0])
+        parts += [kept, update.read(TRADES, finest.holding(days))]
     if add is not None:
         update.append(TRADES, add, complete=lambda trades: decoded(trades, conventions))
         parts.append(add)
