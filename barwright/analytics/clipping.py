@@ -32,6 +32,8 @@ def clipped_vwap(
     is first reduced to its ladder of distinct prices. Ladders of up to `max_prices_per_task` rungs
     are clipped inside a task, and longer ones by repeated aggregation, with the same result.
     """
+    if sigmas < 1:
+        raise ValueError("clipping within one standard deviation could remove every trade")
     rungs = checkpointed(
         trades.groupBy(*_GROUP, "price").agg(
             F.count("*").alias("trades"), F.sum("size").alias("volume")

@@ -15,7 +15,7 @@ from barwright.operators.levels import Level
 from barwright.plans.registry import JOBS
 from barwright.session import build_session
 from barwright.sources.manifest import DEFAULT_FOLDERS
-from barwright.warehouse.ingest import FILES_PER_BATCH
+from barwright.warehouse.loads import FILES_PER_BATCH
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,8 @@ class Level:
     span: int | str
 
     def __post_init__(self) -> None:
+        if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_]*", self.name):
+            raise ValueError(f"{self.name!r} cannot name a folder and a view")
         if self.intraday:
             if self.span <= 0 or HOUR % self.span:
                 raise ValueError(f"{self.name}: {self.span} seconds do not divide an hour")

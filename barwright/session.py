@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -16,12 +16,9 @@ from barwright.session import local_frame
 from barwright.sources.csv_scan import CsvFile, header_problem, open_files, scan
 from barwright.sources.manifest import DEFAULT_FOLDERS, list_files, pending_files
 from barwright.warehouse.catalog import Warehouse
-from barwright.warehouse.loads import FileLoad, load_records, log_entries
+from barwright.warehouse.loads import FILES_PER_BATCH, FileLoad, load_records, log_entries
 from barwright.warehouse.tables import LOAD_LOG
 
-# About a year of trading days. It bounds what a backfill caches at once and what a crash costs.
-FILES_PER_BATCH = 250
-
 _OUTCOME_SCHEMA = """
     file_path string, outcome string, invalid_rows bigint, test_rows bigint, stored_rows bigint,
     problem string

@@ -25,6 +25,9 @@ from barwright.warehouse.settings import adopt_conventions
 from barwright.warehouse.store import Update
 from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE, TICKERS, TRADES
 
+# About a year of trading days. It bounds what a backfill caches at once and what a crash costs.
+FILES_PER_BATCH = 250
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -45,9 +48,15 @@ def load_rows(
 
     Files that were loaded before are skipped, or with `reload` take the place of their old rows.
     """
+    names = sorted(_file_names(rows))
     nothing = F.lit(None).cast("string")
     records = rows.withColumns({"file_path": nothing, "problem": nothing, "record": nothing})
-    return load_records(warehouse, feed, records, {}, reload)
+    loads = []
+    for first in range(0, len(names), FILES_PER_BATCH):
+        batch = names[first : first + FILES_PER_BATCH]
+        in_batch = F.col("file_name").between(batch[0], batch[-1])
+        loads += load_records(warehouse, feed, records.where(in_batch), {}, reload)
+    return loads
 
 
 def load_records(
@@ -101,8 +110,7 @@ def load_live(update: Update, conventions: Conventions, messages: DataFrame) ->
 
 def loaded_names(update: Update, feed: Feed) -> set[str]:
     """The names of a feed's files that were loaded completely."""
-    names = _finished_loads(update, feed).select("file_name")
-    return {row.file_name for row in collect_small(names, MAX_LISTED_FILES, "loads")}
+    return _file_names(_finished_loads(update, feed))
 
 
 def log_entries(
@@ -123,6 +131,11 @@ def import_load_log(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.store.append(LOAD_LOG, entries.unionByName(layout, allowMissingColumns=True))
 
 
+def _file_names(rows: DataFrame) -> set[str]:
+    names = collect_small(rows.select("file_name").distinct(), MAX_LISTED_FILES, "files")
+    return {name for (name,) in names}
+
+
 def _finished_loads(update: Update, feed: Feed) -> DataFrame:
     return update.read(LOAD_LOG).where(F.col("feed") == feed.name).where("load_status = 'done'")
 

@@ -194,7 +194,7 @@ class Store:
                 path = f"{parent}/{name}"
                 if path in in_part_used:
                     pending.append(path)
-                elif path not in used and not name.startswith("_"):
+                elif path not in used and ("=" in name or parent.endswith(_VERSIONS)):
                     unused.append(path)
         return sorted(unused)
 

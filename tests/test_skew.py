@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.analytics import clipping, peers, trends
 from barwright.operators.components import component_roots
+from barwright.operators.levels import MINUTE_BARS
 from barwright.operators.slices import SLICE, even_slices, with_positions
 from barwright.plans.definitions import definition_sql
 from barwright.plans.registry import JOBS
@@ -97,7 +98,7 @@ def test_averages_carried_across_blocks_equal_the_recurrence(spark):
     rows = [("AAA", int(start) + 60 * slot, close) for slot, close in zip(slots, closes)]
     bars = local_frame(spark, rows, "ticker string, second bigint, close double")
     averages = trends.exponential_averages(
-        bars.withColumn("ts", F.timestamp_seconds("second")), [2, 500], bar_seconds=60
+        bars.withColumn("ts", F.timestamp_seconds("second")), MINUTE_BARS, [2, 500]
     )
     for span in (2, 500):
         expected = closes[:1]
