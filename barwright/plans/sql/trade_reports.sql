@@ -37,7 +37,7 @@ SELECT
         WHEN tape NOT IN (1, 2, 3) THEN 'tape'
         WHEN NOT (exchange BETWEEN 0 AND 21 OR exchange = 62) THEN 'venue'
         WHEN NOT (trf_id BETWEEN 0 AND 21 OR trf_id = 62) THEN 'venue'
-        WHEN isnan(size) OR size < 0 OR size >= 4294967296 THEN 'size'
+        WHEN NOT isfinite(size) OR size < 0 OR size >= 4294967296 THEN 'size'
         WHEN NOT isfinite(price) THEN 'price'
         WHEN least(seqnum, ts_ns, ts_participant_ns, ts_trf_ns) < 0 THEN 'range'
         WHEN correction NOT BETWEEN 0 AND 255 THEN 'range'

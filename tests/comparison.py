@@ -17,6 +17,8 @@ from tests.builders import reports
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables in a folder."""
     with duckdb.connect() as connection:
+        # Parquet's minimum and maximum leave NaN out, from which DuckDB would infer there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
