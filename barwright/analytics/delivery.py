@@ -1,4 +1,4 @@
-"""Whether the feeds arrive whole and on time: missing files, outages and delays."""
+"""Whether the feeds arrive whole and on time: missing files and fields, outages and delays."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.market_time import HOUR, MINUTE, floor_instant, market_day
 from barwright.functions.parsing import file_date
+from barwright.operators.snapshots import PROFILE_COLUMNS
 
 CANDIDATE_WAITS = (0, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR)
 
@@ -36,6 +37,31 @@ def delivery_calendar(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     return filed.join(listed, "day", "full").fillna(0)
 
 
+def snapshot_completeness(snapshots: DataFrame) -> DataFrame:
+    """Per date and field, how many symbols have it, and how many have `lost` or `gained` it.
+
+    Changes are counted against each symbol's own previous snapshot. Many losses on one date point
+    to a fault upstream. Only one bit per field is shuffled, never the text.
+    """
+    fields = [name for name in PROFILE_COLUMNS if name != "active"]
+    bits = " + ".join(f"if(string({name}) != '', {1 << bit}, 0)" for bit, name in enumerate(fields))
+    return (
+        snapshots.groupBy("ticker", "ts")
+        .agg(F.bit_or(F.expr(bits)).alias("has"))
+        .withColumn("had", F.lag("has").over(Window.partitionBy("ticker").orderBy("ts")))
+        .groupBy("ts", "has", "had")
+        .count()
+        .select("*", F.posexplode(F.lit(fields)).alias("bit", "field"))
+        .groupBy("ts", "field")
+        .agg(
+            F.sum("count").alias("tickers"),
+            F.expr("sum(count * getbit(has, bit)) AS filled"),
+            F.expr("sum(count * getbit(coalesce(had & ~has, 0), bit)) AS lost"),
+            F.expr("sum(count * getbit(coalesce(has & ~had, 0), bit)) AS gained"),
+        )
+    )
+
+
 def live_outages(live: DataFrame, filed: DataFrame, min_missed: int = 5) -> DataFrame:
     """Stretches of a day in which the files hold trades and the live feed delivered none at all.
 

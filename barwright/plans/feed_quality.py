@@ -1,4 +1,4 @@
-"""Reports on what the trade feeds deliver."""
+"""Reports on what the feeds deliver."""
 
 from __future__ import annotations
 
@@ -33,6 +33,11 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_calendar(data.stored_trades(), data.stored_snapshots())
 
 
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each field of the snapshots is filled, and on which dates it drops out."""
+    return delivery.snapshot_completeness(market_data(spark, data_dir).stored_snapshots())
+
+
 def live_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which the live feed was silent although the market traded."""
     raw = RawTables(spark, data_dir)
