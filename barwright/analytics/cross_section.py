@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.arithmetic import floor_div, relative_change
-from barwright.operators.slices import with_positions
+from barwright.operators.slices import scan_in_order
 from barwright.session import checkpointed
 
 QUINTILES = 5
@@ -33,7 +33,7 @@ def market_breadth(returns: DataFrame) -> DataFrame:
     """Each day's advancers, decliners, their volumes, median return and running balance."""
     moves = returns.selectExpr("day", "ret", "volume", "sign(close - previous_close) AS move")
     days = (
-        with_positions(moves, ["day"], ["ret"])
+        scan_in_order(moves, ["day"], ["ret"])
         .groupBy("day")
         .agg(
             F.expr("count_if(move > 0) AS advancers"),
@@ -60,7 +60,7 @@ def liquid_universe(daily_bars: DataFrame, min_days: int = 10) -> DataFrame:
     liquidity = F.format_string("%.11e", "median_liquidity").cast("double")
     previous_month = F.lag("month").over(Window.partitionBy("ticker").orderBy("month"))
     return (
-        with_positions(candidates.withColumn("key", -liquidity), ["month"], ["key", "ticker"])
+        scan_in_order(candidates.withColumn("key", -liquidity), ["month"], ["key", "ticker"])
         .where(F.col("position") * QUINTILES < F.col("group_size"))
         .select(
             "month",
@@ -89,7 +89,7 @@ def momentum_quintiles(monthly_bars: DataFrame) -> DataFrame:
     )
     quintile = 1 + floor_div(F.col("position") * QUINTILES, F.col("group_size"))
     return (
-        with_positions(signals, ["month"], ["signal", "ticker"])
+        scan_in_order(signals, ["month"], ["signal", "ticker"])
         .groupBy("month", quintile.cast("int").alias("quintile"))
         .agg(
             F.count("*").alias("members"),
@@ -117,7 +117,7 @@ def capped_index_weights(market_caps: DataFrame, cap_multiple: float = 5.0) -> D
     remainder = 1 - cap * (F.col("group_size") - 1 - F.col("position"))
     capped = value * remainder > cap * (value + F.zeroifnull("smaller"))
     days = (
-        with_positions(members, ["day"], ["market_cap"], smaller=(F.sum, value))
+        scan_in_order(members, ["day"], ["market_cap"], smaller=(F.sum, value))
         .groupBy("day", cap.alias("cap"))
         .agg(
             F.sum(value).alias("total"),

@@ -18,7 +18,7 @@ from barwright.functions.market_time import (
     market_day,
 )
 from barwright.operators.bars import TRADE_ORDER, finish, merge_states, unit_states
-from barwright.operators.slices import SLICE, even_slices, with_running
+from barwright.operators.slices import SLICE, even_slices, scan_in_order
 from barwright.operators.trades import label_of
 
 SUBTOTAL = "ALL"
@@ -58,7 +58,7 @@ def off_exchange_price_gap(trades: DataFrame, max_age_seconds: int = MINUTE) ->
     age_ns = F.col("ts_ns") - F.col("latest.ts_ns")
     recent = age_ns <= max_age_seconds * NANOS_PER_SECOND
     return (
-        with_running(tape, ["ticker"], ["ts_ns", "off_exchange"], latest=(F.max, on_exchange))
+        scan_in_order(tape, ["ticker"], ["ts_ns", "off_exchange"], latest=(F.max, on_exchange))
         .where("off_exchange")
         .select(
             *own,
@@ -128,7 +128,7 @@ def volume_bars(trades: DataFrame, shares_per_bar: int = 10_000) -> DataFrame:
     A trade is never split, so a large one makes the bar numbers after it skip.
     """
     order = [*TRADE_ORDER, "size"]
-    tape = with_running(
+    tape = scan_in_order(
         trades.select("ticker", *order), ["ticker"], order, shares_before=(F.sum, F.col("size"))
     )
     bar_no = floor_div(F.zeroifnull("shares_before"), shares_per_bar).alias("bar_no")

@@ -10,7 +10,7 @@ from barwright.functions.arithmetic import relative_change
 from barwright.functions.market_time import trading_session
 from barwright.functions.trade_ids import numeric_id, trade_id
 from barwright.operators.bars import TRADE_ORDER
-from barwright.operators.slices import with_running
+from barwright.operators.slices import scan_in_order
 from barwright.operators.trades import (
     bar_exclusions,
     is_eligible,
@@ -138,7 +138,7 @@ def out_of_sequence(trades: DataFrame) -> DataFrame:
     """
     numbered = trades.where("seqnum != 0").select("ticker", "day", "seqnum", "ts_ns")
     return (
-        with_running(
+        scan_in_order(
             numbered, ["ticker", "day"], ["seqnum", "ts_ns"], latest_ns=(F.max, F.col("ts_ns"))
         )
         .where("ts_ns < latest_ns")

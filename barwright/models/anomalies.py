@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.feeds import OFF_EXCHANGE_VENUE, Conventions
-from barwright.operators.slices import with_running
+from barwright.operators.slices import scan_in_order
 from barwright.operators.trades import is_eligible
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -65,5 +65,5 @@ def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0)
     )
     details = [*conduct.columns[2:], *(f"{name}_z" for name in figures)]
     flagged = scored.select("ticker", "day", "worst.*", *details)
-    queue = with_running(flagged, [], [F.desc("score"), "ticker", "day"], ahead=(F.sum, F.lit(1)))
+    queue = scan_in_order(flagged, [], [F.desc("score"), "ticker", "day"], ahead=(F.sum, F.lit(1)))
     return queue.select((F.zeroifnull("ahead") + 1).alias("place"), *flagged.columns)

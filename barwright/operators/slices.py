@@ -35,57 +35,46 @@ def even_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str | Col
     )
 
 
-def with_running(
+def scan_in_order(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str | Column],
     sliced_by: str | None = None,
     **running: Running,
 ) -> DataFrame:
-    """Add each `running` aggregate over the earlier rows of the group, null for its first row.
+    """Add each row's `position` in its group, from 0, the `group_size`, and `running` aggregates.
+
+    Those cover the earlier rows of the group, so they are null for its first. Spark computes only
+    the columns that are used later.
 
     `sliced_by` names a column that rises with `order` and is known to cut every group into bounded
-    slices, such as the day of minute bars. `rows` is then read twice, so it should be stored or
+    slices, such as the week of minute bars. `rows` is then read twice, so it should be stored or
     checkpointed. Without it the rows are cut into even slices and checkpointed here.
     """
     if sliced_by is None:
         sliced = checkpointed(even_slices(rows, group, order))
-        return with_running(sliced, group, order, SLICE, **running).drop(SLICE)
+        return scan_in_order(sliced, group, order, SLICE, **running).drop(SLICE)
+    running = {"position": (F.sum, F.lit(1)), **running}
 
     def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: merge(name).over(earlier) for name, (merge, _) in running.items()}
 
     values = rows.withColumns({name: value for name, (_, value) in running.items()})
+    slices_of_group = Window.partitionBy(*group)
     seeds = (
         values.groupBy(*group, sliced_by)
         .agg(*(merge(name).alias(name) for name, (merge, _) in running.items()))
-        .withColumns(over_earlier(Window.partitionBy(*group).orderBy(sliced_by)))
+        .withColumn("group_size", F.sum("position").over(slices_of_group))
+        .withColumns(over_earlier(slices_of_group.orderBy(sliced_by)))
     )
     seed_first = Window.partitionBy(*group, sliced_by).orderBy(F.desc("is_seed"), *order)
+    so_far = seed_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         values.withColumn("is_seed", F.lit(False))
         .unionByName(seeds.withColumn("is_seed", F.lit(True)), allowMissingColumns=True)
-        .withColumns(over_earlier(seed_first))
+        .withColumns({**over_earlier(seed_first), "group_size": F.max("group_size").over(so_far)})
         .where("NOT is_seed")
+        .withColumn("position", F.zeroifnull("position"))
         .drop("is_seed")
     )
-
-
-def with_positions(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **running: Running
-) -> DataFrame:
-    """Add each row's `position` in its group, from 0, the `group_size` and any `running` totals."""
-    sliced = checkpointed(even_slices(rows, group, order))
-    # Sizes are joined per slice, so that a large group stays spread over its tasks.
-    sizes = (
-        sliced.groupBy(*group, SLICE)
-        .agg(F.count("*").alias("group_size"))
-        .withColumn("group_size", F.sum("group_size").over(Window.partitionBy(*group)))
-    )
-    return (
-        with_running(sliced, group, order, SLICE, position=(F.sum, F.lit(1)), **running)
-        .withColumn("position", F.coalesce("position", F.lit(0)))
-        .join(sizes, [*group, SLICE])
-        .drop(SLICE)
-    )

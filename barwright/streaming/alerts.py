@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwright.feeds import Conventions
 from barwright.functions.arithmetic import relative_change
-from barwright.operators.slices import with_running
+from barwright.operators.slices import scan_in_order
 from barwright.operators.trades import eligible_trades
 from barwright.session import checkpointed
 from barwright.streaming.runner import ARRIVAL_ORDER, start_updates
@@ -87,7 +87,7 @@ def raise_price_alerts(
 def _crossings(sightings: DataFrame) -> DataFrame:
     """The remembered zones take part in the scan but raise no alert again: they have no price."""
     before = (F.max, F.struct(*ARRIVAL_ORDER, "zone"))
-    return with_running(sightings, _SYMBOL_DAY, ARRIVAL_ORDER, before=before).where(
+    return scan_in_order(sightings, _SYMBOL_DAY, ARRIVAL_ORDER, before=before).where(
         "price IS NOT NULL AND zone != 'inside' AND zone IS DISTINCT FROM before.zone"
     )
 

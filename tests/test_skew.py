@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.analytics import clipping, peers, trends
 from barwright.operators.components import component_roots
 from barwright.operators.levels import MINUTE_BARS
-from barwright.operators.slices import SLICE, even_slices, with_positions
+from barwright.operators.slices import SLICE, even_slices, scan_in_order
 from barwright.plans.definitions import definition_sql
 from barwright.plans.registry import JOBS
 from barwright.session import local_frame
@@ -43,7 +43,7 @@ def test_sliced_scans_equal_plain_windows(spark, many_slices):
             "group_size": F.count("*").over(whole),
         }
     )
-    sliced = with_positions(rows, ["key"], ["value"], total=(F.sum, F.col("value")))
+    sliced = scan_in_order(rows, ["key"], ["value"], total=(F.sum, F.col("value")))
     assert_same_rows(sliced, expected)
 
 
