@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.feeds import OFF_EXCHANGE_VENUE, Conventions
@@ -40,30 +40,32 @@ def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0)
     """
     own = Window.partitionBy("ticker")
     figures = {
-        "volume": (F.log1p("volume"), F.greatest(F.lit(0.25), 2 / F.sqrt("trades"))),
-        "price_range": (F.col("price_range"), F.lit(0.01)),
-        "off_exchange": (F.col("off_exchange_share"), 0.5 / F.sqrt("trades")),
-        "corrections": (F.col("corrected_share"), 0.25 / F.sqrt("trades")),
+        "volume": F.log1p("volume"),
+        "price_range": F.col("price_range"),
+        "off_exchange": F.col("off_exchange_share"),
+        "corrections": F.col("corrected_share"),
     }
+    floors = {
+        "volume": F.greatest(F.lit(0.25), 2 / F.sqrt("trades")),
+        "price_range": F.lit(0.01),
+        "off_exchange": 0.5 / F.sqrt("trades"),
+        "corrections": 0.25 / F.sqrt("trades"),
+    }
+    offsets, deviations, verdicts = {}, {}, []
+    for name, figure in figures.items():
+        offsets[f"{name}_offset"] = figure - F.median(figure).over(own)
+        spread = F.median(F.abs(f"{name}_offset")).over(own) * _MAD_TO_SIGMA
+        deviations[f"{name}_z"] = F.col(f"{name}_offset") / F.greatest(spread, floors[name])
+        verdicts.append(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("reason")))
 
-    def deviations(name: str, floor: Column) -> Column:
-        offset = F.col(f"{name}_z")
-        return offset / F.greatest(F.median(F.abs(offset)).over(own) * _MAD_TO_SIGMA, floor)
-
-    worst = F.greatest(
-        *(F.expr(f"struct(abs({name}_z) AS score, '{name}' AS reason)") for name in figures)
-    )
-    scored = (
+    flagged = (
         conduct.withColumn("days", F.count("*").over(own))
         .where(F.col("days") >= min_days)
-        .withColumns(
-            {f"{name}_z": value - F.median(value).over(own) for name, (value, _) in figures.items()}
-        )
-        .withColumns({f"{name}_z": deviations(name, floor) for name, (_, floor) in figures.items()})
-        .withColumn("worst", worst)
-        .where(F.col("worst.score") > threshold)
+        .withColumns(offsets)
+        .withColumns(deviations)
+        .withColumn("worst", F.greatest(*verdicts))
+        .select("worst.*", *conduct.columns, *deviations)
+        .where(F.col("score") > threshold)
     )
-    details = [*conduct.columns[2:], *(f"{name}_z" for name in figures)]
-    flagged = scored.select("ticker", "day", "worst.*", *details)
-    queue = scan_in_order(flagged, [], [F.desc("score"), "ticker", "day"], ahead=(F.sum, F.lit(1)))
-    return queue.select((F.zeroifnull("ahead") + 1).alias("place"), *flagged.columns)
+    queue = scan_in_order(flagged, [], [F.desc("score"), "ticker", "day"])
+    return queue.selectExpr("position + 1 AS place", *flagged.columns)

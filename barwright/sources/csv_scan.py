@@ -26,8 +26,8 @@ from barwright.sources.manifest import list_files
 MAX_LISTED_FILES = 1_000_000
 HEADER_READERS = 8
 
-# Gzip cannot be split, so one task has to unpack a whole file. Beyond this size it does no more
-# than that, and hands the records to other tasks, each of which gets about this much of the input.
+# Gzip cannot be split, so one task has to unpack a whole file. For a large file it does no more
+# than that, and deals the records out to other tasks, each of which gets about this many bytes.
 PACKED_BYTES_PER_TASK = 16 * 2**20
 
 _NO_HEADER = "no readable header"
@@ -170,9 +170,12 @@ def _read_text(spark: SparkSession, files: Sequence[CsvFile], fields: Sequence[s
         .select("*", "_metadata.file_path", "_metadata.file_name")
     )
     sizes = [file.size_bytes for file in files]
-    if max(sizes) <= PACKED_BYTES_PER_TASK:
+    cores = spark.sparkContext.defaultParallelism
+    # Middling files are not worth a shuffle if there are enough of them to keep every core busy.
+    fair_share = min(sum(sizes) / cores, 8 * PACKED_BYTES_PER_TASK)
+    if max(sizes) <= max(fair_share, PACKED_BYTES_PER_TASK):
         return records
-    tasks = max(sum(sizes) // PACKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(sum(sizes) // PACKED_BYTES_PER_TASK, cores)
     # A record's number is the same when a task is retried, and dealing by it needs no sort.
     return records.repartition(tasks, F.monotonically_increasing_id())
 

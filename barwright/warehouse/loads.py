@@ -86,7 +86,7 @@ def load_records(
         accepted = [load.file_name for load in loads if not load.problem]
 
         if len(accepted) < len(loads):
-            update.append(MALFORMED_RECORDS, malformed(records))
+            _quarantine_malformed(update, malformed(records))
             records = records.where(F.col("file_name").isin(accepted))
         if any(load.invalid_rows for load in loads):
             update.append(QUARANTINE[feed.name], _invalid(records))
@@ -157,6 +157,13 @@ def _store_trades(
     change_trades(update, conventions, trades, superseded, TRADES.holding(days))
 
 
+def _quarantine_malformed(update: Update, records: DataFrame) -> None:
+    """A failed file is tried on every run, so only the records of its latest attempt are kept."""
+    paths = records.select("file_path").distinct()
+    others = update.read(MALFORMED_RECORDS).join(paths, "file_path", "anti")
+    update.replace(MALFORMED_RECORDS, others.unionByName(records))
+
+
 def _invalid(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason") != TEST_SYMBOL)
 

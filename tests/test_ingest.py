@@ -95,6 +95,7 @@ def test_a_faulty_file_stores_nothing_and_stops_no_other(warehouse, tmp_path):
     }
     assert_holds(warehouse, ROWS)
     assert values(warehouse.stored_snapshots(), "ts", "name") == [(date(2024, 1, 2), "")]
+    ingest_folder(warehouse, TRADE_FEED, str(trades))
     assert values(warehouse.store.read(MALFORMED_RECORDS), "problem") == ["bad value in size"]
 
     write_daily_files(trades, unparsable[:1])
