@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from barwright.operators.levels import STANDARD_LEVELS, Level
 from barwright.operators.trades import is_eligible, with_codes
 from barwright.warehouse.cascade import update_levels
 from barwright.warehouse.settings import adopt_conventions, conventions_of, levels_of, reset_levels
-from barwright.warehouse.store import Store, Table
+from barwright.warehouse.store import PeriodFilter, Store, Table, Version
 from barwright.warehouse.tables import TICKERS, TRADES, bar_table
 
 # A limit of a time range. A date means its midnight, and a naive time the New York clock.
@@ -34,10 +35,17 @@ class Warehouse:
         self.spark = spark
         self.store = Store(spark, root)
         self.conventions = conventions or conventions_of(self.store.current())
+        self._pinned: Version | None = None
+
+    def pinned(self) -> Warehouse:
+        """The warehouse as it is now, for reading tables that have to agree while a writer runs."""
+        reader = copy(self)
+        reader._pinned = self._pinned or self.store.current()
+        return reader
 
     @property
     def levels(self) -> tuple[Level, ...]:
-        return levels_of(self.store.current())
+        return levels_of(self._pinned or self.store.current())
 
     @property
     def venues(self) -> Mapping[int, str]:
@@ -75,13 +83,13 @@ class Warehouse:
 
     def stored_trades(self) -> DataFrame:
         """All trades with codes instead of labels, as the analytics expect them."""
-        return with_codes(self.store.read(TRADES), self.conventions)
+        return with_codes(self._read(TRADES), self.conventions)
 
     def eligible_trades(self) -> DataFrame:
         return self.stored_trades().where(is_eligible(self.conventions))
 
     def stored_snapshots(self) -> DataFrame:
-        return self.store.read(TICKERS).select(TICKERS.columns)
+        return self._read(TICKERS).select(TICKERS.columns)
 
     def states(
         self,
@@ -108,7 +116,8 @@ class Warehouse:
 
     def all_bars(self) -> DataFrame:
         """The finished bars of every level in one table."""
-        return stack_levels({level: self.bars(level) for level in self.levels})
+        now = self.pinned()
+        return stack_levels({level: now.bars(level) for level in now.levels})
 
     def register_views(self) -> None:
         """Expose `trades`, `tickers`, each level by its name and the test-symbol check to SQL.
@@ -117,15 +126,19 @@ class Warehouse:
         skips whole folders, and one on `ticker` or `ts` skips within the files. Call this again to
         see later loads.
         """
-        self.trades().createOrReplaceTempView(TRADES.name)
-        self.store.read(TICKERS).createOrReplaceTempView(TICKERS.name)
-        for level in self.levels:
+        now = self.pinned()
+        now.trades().createOrReplaceTempView(TRADES.name)
+        now._read(TICKERS).createOrReplaceTempView(TICKERS.name)
+        for level in now.levels:
             period = bar_table(level).period
             partition = [period] if period else []
-            merged = merge_states(self.states(level), [*BAR_KEY, *partition])
+            merged = merge_states(now.states(level), [*BAR_KEY, *partition])
             finish(merged, extra=partition).createOrReplaceTempView(f"`{level.name}`")
         register_sql_function(self.spark, self.conventions.rules)
 
+    def _read(self, table: Table, periods: PeriodFilter | None = None) -> DataFrame:
+        return self.store.read(table, periods, self._pinned)
+
     def _read_range(
         self, table: Table, time: Column, tickers: Sequence[str] | None, start: Moment, end: Moment
     ) -> DataFrame:
@@ -138,4 +151,4 @@ class Warehouse:
         if end is not None:
             last_day = (in_market_zone(end) - timedelta.resolution).date()
             wanted &= time < in_market_zone(end)
-        return self.store.read(table, table.covering(first_day, last_day)).where(wanted)
+        return self._read(table, table.covering(first_day, last_day)).where(wanted)

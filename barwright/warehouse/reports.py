@@ -17,6 +17,7 @@ from barwright.warehouse.tables import bar_table
 
 def audit_levels(warehouse: Warehouse) -> DataFrame:
     """Compare every level's count and volume with the eligible trades, per symbol and year."""
+    warehouse = warehouse.pinned()
     levels = warehouse.levels
 
     def placement(level: Level) -> Column:
@@ -49,6 +50,7 @@ def audit_levels(warehouse: Warehouse) -> DataFrame:
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals per day: the stored trades beside the daily bars made of the eligible ones."""
+    warehouse = warehouse.pinned()
     trades = warehouse.trades().selectExpr("day", "1L AS stored_rows", "size AS stored_volume")
     bars = warehouse.bars(DAILY_BARS).selectExpr(
         "ts AS day", "1L AS bars", "count AS bar_count", "volume AS bar_volume"
@@ -96,6 +98,7 @@ def with_states_before(bars: DataFrame, earlier_states: DataFrame) -> DataFrame:
 
 def provisional_daily_bars(warehouse: Warehouse) -> DataFrame:
     """The daily bars with `live_count`, the trades in each that no official file has confirmed."""
+    warehouse = warehouse.pinned()
     live = (
         warehouse.trades()
         .where(F.col("file_name").isNull() & is_eligible(warehouse.conventions))

@@ -8,7 +8,7 @@ from barwright.feeds import TRADE_FEED, Conventions
 from barwright.operators.bars import build_bars
 from barwright.operators.levels import DAILY_BARS
 from barwright.streaming import alerts, closed_bars, ingest, monitors, replays
-from barwright.streaming.runner import read_messages
+from barwright.streaming.runner import apply_once, read_messages
 from barwright.warehouse.ingest import ingest_folder
 from barwright.warehouse.tables import QUARANTINE
 from tests.builders import message, moment, raw_table, report, trades, values, write_daily_files
@@ -65,6 +65,15 @@ def test_a_batch_delivered_again_after_a_crash_is_stored_once(warehouse, deliver
     assert_holds(warehouse, messages)
 
 
+def test_a_stream_that_lost_its_progress_is_stopped_rather_than_counted_again(spark, store):
+    def step(update, batch):
+        pass
+
+    apply_once(store, "live", step, spark.range(1), batch_id=5)
+    with pytest.raises(RuntimeError, match="is behind"):
+        apply_once(store, "live", step, spark.range(1), batch_id=0)
+
+
 def test_a_watched_folder_loads_each_file_once(warehouse, tmp_path):
     rows = [report(f"2024-01-0{day} 09:30", float(day)) for day in (2, 3, 4)]
     folder = write_daily_files(tmp_path / "trades", rows[:1])

@@ -223,6 +223,18 @@ def test_the_audit_finds_bars_without_trades(loaded):
     assert values(gaps, "level", "ticker") == [("agg1d", "AAA"), ("agg1d", "CCC")]
 
 
+def test_a_load_in_the_middle_of_an_audit_raises_no_false_alarm(loaded, monkeypatch):
+    writer, read = Warehouse(loaded.spark, loaded.store.root), loaded.store.read
+
+    def read_and_let_the_writer_in(*arguments):
+        rows = read(*arguments)
+        load(writer, [report("2025-01-06 09:30")])
+        return rows
+
+    monkeypatch.setattr(loaded.store, "read", read_and_let_the_writer_in)
+    assert audit_levels(loaded).where("NOT consistent").isEmpty()
+
+
 def test_the_slower_of_two_writers_publishes_nothing(spark, warehouse):
     store, numbers = warehouse.store, Table("numbers", "id bigint")
     with pytest.raises(ConcurrentUpdate), store.update() as slower:
