@@ -59,7 +59,10 @@ MAX_PAUSE_SECONDS = MINUTE
 def track_last_prices(
     messages: DataFrame, conventions: Conventions, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `LAST_PRICES`: each symbol's latest trade and its totals on that trade's day."""
+    """Upsert into `LAST_PRICES` each symbol's latest trade and its totals on that trade's day.
+
+    A late trade adds to the totals of that day, and one of an earlier day changes nothing.
+    """
 
     def step(update: Update, batch: DataFrame) -> None:
         news = eligible_trades(batch, conventions).selectExpr(
