@@ -44,7 +44,9 @@ def snapshot_completeness(snapshots: DataFrame) -> DataFrame:
     to a fault upstream. Only one bit per field is shuffled, never the text.
     """
     fields = [name for name in PROFILE_COLUMNS if name != "active"]
-    bits = " + ".join(f"if(string({name}) != '', {1 << bit}, 0)" for bit, name in enumerate(fields))
+    is_text = {name: sql_type == "string" for name, sql_type in snapshots.dtypes}
+    present = [f"{name} > ''" if is_text[name] else f"{name} IS NOT NULL" for name in fields]
+    bits = " | ".join(f"if({check}, {1 << bit}, 0)" for bit, check in enumerate(present))
     return (
         snapshots.groupBy("ticker", "ts")
         .agg(F.bit_or(F.expr(bits)).alias("has"))

@@ -39,9 +39,9 @@ def price_spikes(
         }
     ).where(near_cut | (_may_be_far("around", tolerance) & is_spike))
 
-    across_cuts = Window.partitionBy(*group, F.when(~near_cut, F.col(SLICE))).orderBy(
-        *TRADE_ORDER, SLICE, "place"
-    )
+    # Spikes from deep inside a slice are only passing through, and stay spread over their slices.
+    lane = F.when(~near_cut, F.col(SLICE))
+    across_cuts = Window.partitionBy(*group, lane).orderBy(SLICE, "place")
     rejudged = F.when(F.col("depth") < reach, _prices_around(across_cuts, reach))
     return (
         candidates.withColumn("around", rejudged.otherwise(F.col("around")))
@@ -56,8 +56,8 @@ def price_spikes(
 
 
 def _prices_around(window: WindowSpec, reach: int) -> Column:
-    offsets = [offset for offset in range(-reach, reach + 1) if offset]
-    return F.array_compact(F.array(*(F.lag("price", offset).over(window) for offset in offsets)))
+    sides = window.rowsBetween(-reach, -1), window.rowsBetween(1, reach)
+    return F.concat(*(F.collect_list("price").over(side) for side in sides))
 
 
 def _median(prices: str) -> Column:

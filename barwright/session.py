@@ -14,7 +14,12 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The JVM never compiles a larger method, which strict parsing or a long rule list can generate.
+# Beyond this size Spark splits a stage's code instead of leaving it to the interpreter.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression slows down the planning of each micro-batch.

@@ -53,9 +53,9 @@ def load_rows(
     records = rows.withColumns({"file_path": nothing, "problem": nothing, "record": nothing})
     loads = []
     for first in range(0, len(names), FILES_PER_BATCH):
-        batch = names[first : first + FILES_PER_BATCH]
-        in_batch = F.col("file_name").between(batch[0], batch[-1])
-        loads += load_records(warehouse, feed, records.where(in_batch), {}, reload)
+        files = dict.fromkeys(names[first : first + FILES_PER_BATCH])
+        in_batch = F.col("file_name").between(min(files), max(files))
+        loads += load_records(warehouse, feed, records.where(in_batch), files, reload)
     return loads
 
 
@@ -68,8 +68,8 @@ def load_records(
 ) -> list[FileLoad]:
     """Store the scanned records of new files in one update, but no file with a malformed one.
 
-    `files` names the files to account for even if they have no record, each with the problem that
-    kept it from being scanned, if any.
+    `files` names all of them, also those without a record, each with the problem that kept it from
+    being scanned, if any.
     """
     if reload and feed is not TRADE_FEED:
         raise ValueError("only trade files can be reloaded")
@@ -78,7 +78,7 @@ def load_records(
     # Only a malformed record needs its long path, so the others do not carry it into the cache.
     records = records.withColumn("file_path", F.when(F.isnotnull("problem"), F.col("file_path")))
     with warehouse.store.update() as update:
-        done = set() if reload else loaded_names(update, feed)
+        done = set() if reload else files.keys() & loaded_names(update, feed)
         records = update.cache(screened(records.where(~F.col("file_name").isin(done)), conventions))
         by_name = {name: FileLoad(name, files[name]) for name in files.keys() - done}
         by_name.update((load.file_name, load) for load in _tally(records, feed))

@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, StructType
 
 from barwright.functions.market_time import market_day
 from barwright.operators.levels import first_date_of
-from barwright.session import local_frame, overridden
+from barwright.session import COMPILABLE_CODE, local_frame, overridden
 from barwright.sources.filesystem import FileSystem, literal_path
 
 # Picks partitions by the first date of their day, month or year.
@@ -40,6 +40,7 @@ Transform = Callable[[DataFrame], DataFrame]
 _VERSIONS = "_versions"
 
 _WRITE_SETTINGS = {
+    **COMPILABLE_CODE,
     # The default encoding, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets what is cached shrink to a few partitions when an update is small.

@@ -1,6 +1,6 @@
 """Recognising test symbols, from DataFrames and from SQL."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -57,6 +57,13 @@ def test_flags_and_back_references_stay_within_their_rule(spark):
     assert caught(spark, rules, tickers) == {"ABC", "XX", "YY", "Q'Q"}
 
 
+def test_a_long_list_of_dated_rules_still_makes_one_predicate(spark):
+    first = date(2020, 1, 1)
+    rules = [SymbolRule(f"T{days}X", first + timedelta(days=days)) for days in range(500)]
+    listed = spark.range(1000).selectExpr("'T' || id || 'X' AS ticker", "DATE '2020-01-31' AS day")
+    assert listed.where(~is_test_on(rules, "ticker", "day")).count() == 970
+
+
 def test_sql_takes_clocks_dates_and_timestamps_and_follows_the_latest_rules(spark):
     calls = f"""
         SELECT
