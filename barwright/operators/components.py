@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.joins import salted_join
 from barwright.session import checkpointed
 
 
@@ -37,7 +38,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each node's larger neighbours on to its smallest one."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
     return (
-        edges.join(onward, "root", "left")
+        salted_join(edges, onward, ["root"], spread_by="node", how="left")
         .select("node", F.coalesce("smallest", "root").alias("root"))
         .distinct()
     )
@@ -47,7 +48,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_smallest_neighbours(edges), "node")
+        salted_join(edges, _smallest_neighbours(edges), ["node"], spread_by="root")
         .select(moved.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barwright.sources.filesystem import literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The JVM never compiles a larger method, which strict parsing or a long rule list can generate.
@@ -54,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster has to name it in `spark.checkpoint.dir`. Only a local session, whose executors all
-    run on this machine, falls back to a temporary folder.
+    run on this machine, falls back to a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -62,6 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="barwright-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -78,6 +83,24 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialized(frame: DataFrame, label: str) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, for results that are large or read in part.
+
+    It takes a fraction of the space, later steps read only the columns they need, and the shuffle
+    files behind it are released at once.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, label)
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_small(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. More than `limit` is an error, never a cut."""
     rows = frame.take(limit + 1)
