@@ -1,34 +1,38 @@
-"""Corpus-wide counts of keys that are as many as the words, at a few bytes of shuffle each.
+"""Corpus-wide counts of keys that are as many as the words.
 
-A row for every shingle and its document would be several times the corpus, and a common shingle
-would put a third of those rows into one task. So documents are dealt into *chunks* of even size. A
-chunk counts its keys and sends them, packed into one *parcel* per receiver, to the tasks that sum
-them up. These answer with the totals alone. However common a key is, it is sent once per chunk.
+Joining every shingle to its count would put a third of the rows into one task if a third of the
+documents share one. So documents are dealt into *chunks* of even size. A chunk counts its own keys
+and sends the tallies to *counters*, which sum them up and answer with the totals alone. However
+common a key is, it is sent once per chunk.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import BATCH_BYTES, run_starts
+from barwright.llm.parcels import (
+    MAX_FAN_OUT,
+    PARCELS,
+    ParcelShuffle,
+    group_of,
+    record_layout,
+    records_of,
+    unpack,
+)
 from barwright.session import shuffle_partitions
 
-PARCELS = "receiver int, sender int, payload binary"
+_MAX_CHUNKS_PER_TASK = 32
 
-_CHUNKS_PER_TASK = 4
-_CHUNKS_PER_COUNTER = 2
-
-_TALLY = np.dtype([("mark", "<u4"), ("count", "<u4")])
-_TOTAL = np.dtype([("count", "<u4")])
+_TALLY = record_layout(("mark", "<u4"), ("count", "<u4"))
+_TOTAL = record_layout(("count", "<u4"))
 _HALF = np.uint64(32)
 
 
@@ -41,122 +45,74 @@ class Chunk(NamedTuple):
 
 
 class ChunkedCorpus:
-    """Documents dealt by id into chunks of about `chunk_bytes`.
+    """Documents dealt by id into chunks of about `chunk_bytes`, and a `shuffle` between them.
 
-    All passes of one query read the same shuffle of the texts. Rows without an id are left out. Rows
-    that share an id are one document, which has the greatest of their texts. Null texts are empty.
+    All passes of one query read the same shuffle of the texts. Rows without an id are left out.
+    Rows that share an id are one document, which has the greatest of their texts. Null texts are
+    empty.
     """
 
     def __init__(self, docs: DataFrame, chunk_bytes: int = BATCH_BYTES) -> None:
-        total_bytes = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-        self.size = max(1, math.ceil(total_bytes / chunk_bytes))
-        self.counters = math.ceil(self.size / _CHUNKS_PER_COUNTER)
-        self._tasks = max(shuffle_partitions(docs.sparkSession), self.size // _CHUNKS_PER_TASK)
-        self._chunks = self.by_receiver(
+        total_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
+        chunks = max(1, math.ceil(total_bytes / chunk_bytes))
+        tasks = max(shuffle_partitions(docs.sparkSession), chunks // _MAX_CHUNKS_PER_TASK)
+        self.shuffle = ParcelShuffle(chunks, tasks, MAX_FAN_OUT)
+        self._chunks = self.shuffle.grouped(
             docs.where("doc_id IS NOT NULL").select(
-                F.pmod(F.xxhash64("doc_id"), F.lit(self.size)).cast("int").alias("receiver"),
+                F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("group"),
                 F.col("doc_id").cast("bigint").alias("doc_id"),
                 F.coalesce("text", F.lit("")).alias("text"),
             )
         )
 
-    def by_receiver(self, parcels: DataFrame) -> GroupedData:
-        """Group parcels in as many tasks as the size of the corpus calls for."""
-        return parcels.repartition(self._tasks, "receiver").groupBy("receiver")
-
-    def count(self, keys_of: Callable[[Chunk], np.ndarray]) -> DataFrame:
-        """Count evenly spread 64-bit keys over all chunks. `counts_of` reads the returned parcels."""
-        counters = self.counters
+    def count(self, keys_of: Callable[[Chunk], np.ndarray]) -> GroupedData:
+        """Count evenly spread 64-bit keys over all chunks. `counts_of` reads the result."""
+        shuffle = self.shuffle
 
         def tally(rows: pa.Table) -> pa.Table:
-            chunk = _chunk_of(rows)
-            slots, counts = np.unique(_slots(keys_of(chunk), counters), return_counts=True)
-            return pack(records_of(_TALLY, slots, counts), slots >> _HALF, chunk.number)
-
-        tallies = self._chunks.applyInArrow(tally, PARCELS)
-        return self.by_receiver(tallies).applyInArrow(_sum_tallies, PARCELS)
+            here = group_of(rows)
+            slots, counts = np.unique(_slots(keys_of(_chunk_of(rows)), shuffle), return_counts=True)
+            counter = slots >> _HALF
+            sent = records_of(_TALLY, sender=here, receiver=counter, mark=slots, count=counts)
+            return shuffle.pack(sent, here)
+
+        def sum_up(parcels: pa.Table) -> pa.Table:
+            here, tallies = group_of(parcels), unpack(parcels, _TALLY)
+            keys = np.unique(tallies["mark"], return_inverse=True)[1]
+            totals = np.minimum(np.bincount(keys, tallies["count"]), 2**32 - 1)[keys]
+            answers = records_of(_TOTAL, sender=here, receiver=tallies["sender"], count=totals)
+            return shuffle.pack(answers, here)
+
+        counters = shuffle.send(self._chunks.applyInArrow(tally, PARCELS), _TALLY)
+        return shuffle.send(counters.applyInArrow(sum_up, PARCELS), _TOTAL)
 
     def deliver(
-        self, parcels: DataFrame, function: Callable[[Chunk, pa.Table], pa.Table], schema: str
+        self, parcels: GroupedData, function: Callable[[Chunk, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply `function` to each chunk and the parcels addressed to it, which may be none."""
-        return self._chunks.cogroup(self.by_receiver(parcels)).applyInArrow(
+        """Apply `function` to each chunk and the parcels sent to it, which may be none."""
+        return self._chunks.cogroup(parcels).applyInArrow(
             lambda rows, received: function(_chunk_of(rows), received), schema
         )
 
 
-def counts_of(keys: np.ndarray, parcels: pa.Table, counters: int) -> np.ndarray:
+def counts_of(keys: np.ndarray, parcels: pa.Table, shuffle: ParcelShuffle) -> np.ndarray:
     """The corpus-wide count of each of the keys that a chunk gave to `ChunkedCorpus.count`.
 
-    Keys are told apart by their counter and 32 bits. As counters multiply with the corpus, about one
-    key in 4,000 shares its count with another at any size. So a count is never too low, and equal
-    keys get equal counts in all chunks.
+    Keys are told apart by their counter and 32 bits. As counters multiply with the corpus, about
+    one key in 8,000 shares its count with another at any size. So a count is never too low, and
+    equal keys get equal counts in all chunks.
     """
-    totals, _ = unpack(parcels, _TOTAL)
-    return totals["count"][np.unique(_slots(keys, counters), return_inverse=True)[1]]
-
-
-def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    """Records with these columns, each narrowed to the type of its field."""
-    records = np.empty(len(columns[0]), layout)
-    for name, column in zip(layout.names, columns, strict=True):
-        records[name] = column
-    return records
-
-
-def pack(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each receiver, with its records in their order, compressed column by column."""
-    order = np.argsort(receivers, kind="stable")
-    starts = run_starts(receivers[order])
-    compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = []
-    for start, stop in pairwise([*starts, len(order)]):
-        part = records.take(order[start:stop])
-        payloads.append(compress(b"".join(part[name].tobytes() for name in part.dtype.names)))
-    return pa.table(
-        {
-            "receiver": receivers[order[starts]].astype(np.int32),
-            "sender": np.full(len(starts), sender, np.int32),
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
-
-
-def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of one receiver's parcels in order of their senders, and the sender of each."""
-    parcels = parcels.sort_by("sender")
-    contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["payload"].to_pylist()))
-    sizes = np.array([len(content) // layout.itemsize for content in contents], np.int64)
-
-    def column(field: np.dtype, offset: int) -> np.ndarray:
-        starts, stops = (sizes * offset).tolist(), (sizes * (offset + field.itemsize)).tolist()
-        parts = (content[start:stop] for content, start, stop in zip(contents, starts, stops))
-        return np.frombuffer(b"".join(parts), field)
-
-    records = records_of(layout, *(column(*layout.fields[name]) for name in layout.names))
-    return records, np.repeat(parcels["sender"].to_numpy(), sizes)
-
-
-def receiver_of(parcels: pa.Table) -> int:
-    """To whom a group of parcels is addressed."""
-    return parcels["receiver"][0].as_py()
+    in_sent_order = np.unique(_slots(keys, shuffle), return_inverse=True)[1]
+    return unpack(parcels, _TOTAL)["count"][in_sent_order]
 
 
 def _chunk_of(rows: pa.Table) -> Chunk:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "descending")])
     rows = rows.take(run_starts(rows["doc_id"].to_numpy()))
-    return Chunk(receiver_of(rows), rows["doc_id"].to_numpy(), rows["text"].combine_chunks())
+    return Chunk(group_of(rows), rows["doc_id"].to_numpy(), rows["text"].combine_chunks())
 
 
-def _slots(keys: np.ndarray, counters: int) -> np.ndarray:
+def _slots(keys: np.ndarray, shuffle: ParcelShuffle) -> np.ndarray:
     """Replace the upper half of each key by the number of the counter that it picks."""
-    counter = ((keys >> _HALF) * np.uint64(counters)) >> _HALF
+    counter = ((keys >> _HALF) * np.uint64(shuffle.groups)) >> _HALF
     return (counter << _HALF) | keys.astype(np.uint32)
-
-
-def _sum_tallies(parcels: pa.Table) -> pa.Table:
-    """Answer each tally with the total of its key, in the order in which it was sent."""
-    tallies, senders = unpack(parcels, _TALLY)
-    keys = np.unique(tallies["mark"], return_inverse=True)[1]
-    totals = np.minimum(np.bincount(keys, tallies["count"]), 2**32 - 1)
-    return pack(records_of(_TOTAL, totals[keys]), senders, receiver_of(parcels))

@@ -1,9 +1,10 @@
 """Finding benchmark passages in training documents, even if some of their words were replaced.
 
-Texts are hashed through spaced seeds (Ma et al., "PatternHunter", 2002): fixed masks that ignore some
-word positions. Equal hashes tell how a document lines up with a benchmark item, and the words along
-each such alignment are then compared one by one. The masks are checked to be lossless: wherever the
-substitutions fall within an overlap, one of them fits around these, so no overlap is missed.
+Texts are hashed through spaced seeds (Ma et al., "PatternHunter", 2002): fixed masks that ignore
+some word positions. Equal hashes tell how a document lines up with a benchmark item, and the words
+along each such alignment are then compared one by one. The masks are checked to be lossless:
+wherever the substitutions fall within an overlap, one of them fits around these, so no overlap is
+missed.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ def _offsets(mask: str) -> list[int]:
 class OverlapRule:
     """A document is contaminated by `words` words of an item, of which `substitutions` may differ.
 
-    A shorter item has to appear whole and unchanged. One with fewer than `shortest_item` words could
-    appear by chance, and contaminates nothing. In a mask, 1 is a word that counts and 0 is ignored.
+    A shorter item has to appear whole and unchanged. One with fewer than `shortest_item` words
+    could appear by chance, and contaminates nothing. In a mask, 1 is a word that counts and 0 is
+    ignored.
     """
 
     words: int = 13
@@ -59,9 +61,10 @@ def find_overlaps(
 ) -> DataFrame:
     """One row for each way in which a document lines up with a contaminating benchmark item.
 
-    It has `doc_id`, `item_id` and the longest overlap: `doc_start` and `item_start` in words from 0,
-    `n_words` and `n_substituted`. Words are runs of letters and digits, whatever their case. Null
-    and empty texts overlap nothing, null ids are reported as they are, and repeated rows count once.
+    It has `doc_id`, `item_id` and the longest overlap: `doc_start` and `item_start` in words from
+    0, `n_words` and `n_substituted`. Words are runs of letters and digits, whatever their case.
+    Null and empty texts overlap nothing, null ids are reported as they are, and repeated rows count
+    once.
     """
     overlaps = _overlaps(docs, benchmark, rule, max_broadcast_rows)
     owners = docs.select("doc_id", F.md5("text").alias("doc_key")).distinct()
@@ -92,7 +95,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, small: i
         .withColumn("item_key", F.xxhash64("item_words")),
         "benchmark-items",
     )
-    item_seeds = _seeds(items, "item_key", "item_words", rule).toDF("item_key", "item_place", "seed")
+    item_seeds = _seeds(items, "item_key", "item_words", rule)
+    item_seeds = item_seeds.withColumnRenamed("place", "item_place")
     texts = docs.select(F.md5("text").alias("doc_key"), "text", "doc_id")
     doc_seeds = _seeds(texts.withColumn("words", _words()), "doc_key", "words", rule)
     spread = F.struct("doc_key", "place")

@@ -1,12 +1,13 @@
 """Order MinHash fingerprints, whose likeness falls as the edit distance of two texts grows.
 
 The method is from Marçais et al., "Locality-sensitive hashing for the edit distance" (2019). Unlike
-plain MinHash it notices repetition, because each k-mer is numbered by its occurrence, and it notices
-moved passages, because the chosen k-mers are hashed in the order in which they stand in the text.
+plain MinHash it notices repetition, because each k-mer is numbered by its occurrence, and it
+notices moved passages, because the chosen k-mers are hashed in the order in which they stand in the
+text.
 
-The numbered k-mers are hashed onto a ring and sorted once. Each entry of the signature cuts the ring
-at a point of its own and takes the k-mers that follow, which are the smallest under that rotation of
-the hash. So a text costs two sorts, whatever the length of its signature.
+The numbered k-mers are hashed onto a ring and sorted once. Each entry of the signature cuts the
+ring at a point of its own and takes the k-mers that follow, which are the smallest under that
+rotation of the hash. So a text costs two sorts, whatever the length of its signature.
 """
 
 from __future__ import annotations

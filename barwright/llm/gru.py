@@ -1,8 +1,8 @@
 """A small bidirectional gated recurrent network that labels every byte of a window of text.
 
 The cell is that of Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder" (2014).
-Arrays are laid out as (step, gate, direction, window, unit), as far as they have these axes, so that
-each operation serves both directions of many windows at once.
+Arrays are laid out as (step, gate, direction, window, unit), as far as they have these axes, so
+that each operation serves both directions of many windows at once.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ class ByteGru(NamedTuple):
         return np.zeros((2, windows.shape[1], self.inputs.shape[2]), self.inputs.dtype)
 
     def _advance(self, state: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One step: the next state, the three gates, and what the candidate recalled of the state."""
+        """One step: the next state, the three gates, and what the candidate recalled."""
         gates, recalled = self.inputs.take(rows, axis=1), state @ self.recurrent
         switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
         # The logistic function of twice the sum, by way of tanh, which is faster than exp.

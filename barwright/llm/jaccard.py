@@ -39,34 +39,34 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links reach.
 
-    Texts are split at ASCII white space, with A-Z in lower case. A document's set holds its distinct
-    runs of `words` words, or all its words as one shingle if they are fewer. Two documents link if
-    their intersection is at least `percent` of their union. Shingles are compared by their hashes.
+    Texts are split at ASCII white space, with A-Z in lower case. A document's set holds its
+    distinct runs of `words` words, or all its words as one shingle if they are fewer. Two documents
+    link if their intersection is at least `percent` of their union. Shingles are compared by their
+    hashes.
 
     A null or blank text has no shingles and links with nothing. Rows without an id get no result,
     and rows that share one are a single document with the greatest of their texts.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("words must be at least 1, and percent above 0 and at most 100")
-    ranked = materialized(ranked_shingles(docs, words, percent, chunk_bytes), "shingles")
-    linkable = ranked.where("digest IS NOT NULL")
-    first_copies = materialized(
-        linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id")), "first-copies"
-    )
-    sets = materialized(
-        linkable.select(F.col("doc_id").alias("set_id"), "size", "shared").join(
-            first_copies, "set_id", "left_semi"
-        ),
-        "shingle-sets",
-    )
+    ranked, first_copies, sets = _distinct_sets(docs, words, percent, chunk_bytes)
     roots = _connect(sets, percent).withColumnRenamed("node", "set_id")
     components = first_copies.join(roots, "set_id", "left")
-    members = salted_join(linkable.drop("shared"), components, ["digest"], spread_by="doc_id")
-    return (
-        members.select("doc_id", "size", F.coalesce("root", "set_id"))
-        .union(ranked.where("digest IS NULL").select("doc_id", "size", "doc_id"))
-        .toDF("doc_id", "n_shingles", "component_id")
-    )
+    labels = components.select("digest", F.coalesce("root", "set_id").alias("set_id"))
+    return _labelled(ranked, labels).toDF("doc_id", "n_shingles", "component_id")
+
+
+def similar_pairs(
+    docs: DataFrame, words: int = 5, percent: int = 80, chunk_bytes: int = BATCH_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind `near_duplicate_groups`, for when the groups are not enough.
+
+    The first table gives each document its `n_shingles` and `set_id`, the smallest id with the same
+    set. The second has the `left` and `right` set of each link. A group of n different near copies
+    can have n * (n - 1) / 2 links, so prefer the groups where those may be large.
+    """
+    ranked, first_copies, sets = _distinct_sets(docs, words, percent, chunk_bytes)
+    postings = _prefix_postings(sets, percent).withColumn("group", F.col("set_id"))
+    links = _verified(_open_pairs(_contested(postings, percent), percent), sets, percent)
+    return _labelled(ranked, first_copies).toDF("doc_id", "n_shingles", "set_id"), links
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -86,6 +86,30 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def _distinct_sets(
+    docs: DataFrame, words: int, percent: int, chunk_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `ranked_shingles`, the `set_id` of each digest, and each distinct set that can link."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("words must be at least 1, and percent above 0 and at most 100")
+    ranked = materialized(ranked_shingles(docs, words, percent, chunk_bytes), "shingles")
+    linkable = ranked.where("digest IS NOT NULL").withColumnRenamed("doc_id", "set_id")
+    first_copies = linkable.groupBy("digest").agg(F.min("set_id").alias("set_id"))
+    first_copies = materialized(first_copies, "first-copies")
+    sets = linkable.drop("digest").join(first_copies, "set_id", "left_semi")
+    return ranked, first_copies, materialized(sets, "shingle-sets")
+
+
+def _labelled(ranked: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's id, size and the `set_id` of its digest, or its own id if it cannot link."""
+    linkable = ranked.where("digest IS NOT NULL").drop("shared")
+    return (
+        salted_join(linkable, labels, ["digest"], spread_by="doc_id")
+        .select("doc_id", "size", "set_id")
+        .union(ranked.where("digest IS NULL").select("doc_id", "size", "doc_id"))
+    )
+
+
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
     """The `root` of each linked set: the hubs' links first, then all that join different groups."""
     postings, links, pairs_before = _prefix_postings(sets, percent), [], math.inf
@@ -103,13 +127,14 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each shared `shingle` in a set's prefix, with the length of the `rest` from it on."""
+    """A row for each shared `shingle` in a set's prefix, with the `rest`: how many from it on."""
     size, shared = F.col("size"), F.col("shared")
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
     prefix = F.slice(shared, 1, (F.size(shared) - least_overlap + 1).cast("int"))
-    return sets.select(
-        "set_id", size, F.size(shared).alias("total"), F.posexplode(prefix).alias("place", "shingle")
-    ).select("shingle", "set_id", size, (F.col("total") - F.col("place")).alias("rest"))
+    places = sets.select(
+        "set_id", size, F.size(shared).alias("n"), F.posexplode(prefix).alias("place", "shingle")
+    )
+    return places.selectExpr("shingle", "set_id", "size", "n - place AS rest")
 
 
 def _enough(overlap: Column | int, sizes: Column | int, percent: int) -> Column | bool:
@@ -137,11 +162,8 @@ def _hub_pairs(postings: DataFrame, attempt: int, percent: int) -> DataFrame:
     the original. Later attempts draw one by lot.
     """
     merit = F.xxhash64("set_id", F.lit(attempt)) if attempt else F.col("rest") / F.col("size")
-    hubs = (
-        postings.groupBy("shingle")
-        .agg(F.max(F.struct(merit, "set_id", "size", "rest")).alias("other"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    hub = F.max(F.struct(merit, "set_id", "size", "rest")).alias("other")
+    hubs = postings.groupBy("shingle").agg(hub, F.count("*").alias("n")).where("n > 1")
     return (
         salted_join(postings, hubs, ["shingle"], spread_by="set_id")
         .where((F.col("set_id") != F.col("other.set_id")) & _may_link(percent))

@@ -1,8 +1,8 @@
 """Language identification by a recurrent network that labels every byte of a text.
 
-A text is cut into windows of `WINDOW_BYTES`, and hundreds of windows run through the network side by
-side. So a very long text takes no more steps, and no more memory for states, than many short ones.
-The probabilities of all its bytes are then averaged.
+A text is cut into windows of `WINDOW_BYTES`, and hundreds of windows run through the network side
+by side. So a very long text takes no more steps, and no more memory for states, than many short
+ones. The probabilities of all its bytes are then averaged.
 """
 
 from __future__ import annotations
@@ -38,14 +38,14 @@ class LanguageModel(NamedTuple):
     network: ByteGru
 
     def label_bytes(self, text: str) -> np.ndarray:
-        """The probability of each language at each byte of a text, which shows where it switches."""
+        """The probability of each language at each byte of a text, to see where it switches."""
         data, bounds = raw_bytes(pa.array([text], pa.string()))
         parts = [shares.transpose(2, 0, 1) for shares in self._label_windows(data, bounds)]
         empty = np.empty((0, WINDOW_BYTES, len(self.languages)))
         return np.concatenate([empty, *parts]).reshape(-1, len(self.languages))[: len(data)]
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        """The mean probability of each language over the bytes of each text, or 0 if it has none."""
+        """The mean probability of each language over the bytes of each text, or else 0."""
         data, bounds = raw_bytes(texts)
         sizes, totals = np.diff(bounds), np.zeros((len(texts), len(self.languages)))
         if len(data):
@@ -101,8 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and its probability `score`.
 
     A text that is null or has no letter is `und` with a score of 0. A tie goes to the language that
-    sorts first. Every row is judged by its text alone and keeps its other columns, except those with
-    these two names.
+    sorts first. Every row is judged by its text alone and keeps its other columns, except those
+    with these two names.
     """
     languages = np.array([UNDETERMINED, *model.languages], object)
 

@@ -1,7 +1,7 @@
 """The signatures of licenses, from the strongest kind of evidence to the weakest.
 
-A pattern is matched against whole words, joined by single spaces, whatever the case of A-Z. So
-`CC BY-NC 4.0` reads `cc by nc 4 0`. Every match of a pattern has to contain one of its keywords as a
+A pattern is matched against whole words, joined by single spaces, whatever the case of A-Z. So `CC
+BY-NC 4.0` reads `cc by nc 4 0`. Every match of a pattern has to contain one of its keywords as a
 word, because a text without any of them is never tried against it.
 """
 
@@ -90,7 +90,7 @@ WORDINGS = _tier(
     ("bsd-3-clause", "endorse", "neither the names? of (?:[^ ]+ ){1,20}may be used to endorse"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
     ("isc", "distribute", "modify and(?: or)? distribute this software for any purpose with or"),
-    ("hpnd", "documentation", "this software and its documentation for any purpose and without fee"),
+    ("hpnd", "documentation", "software and its documentation for any purpose and without fee"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("epl", "accompanying", "this program and the accompanying materials are made available under"),
     ("cddl", "cddl", "when distributing (?:covered code|the software) include this cddl header"),
@@ -109,8 +109,8 @@ WORDINGS = _tier(
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("ms-pl", "governs", f"this {_L} governs use of the accompanying software"),
-    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium"),
-    ("classpath-exception", "classpath", "this particular file as subject to the classpath exception"),
+    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any"),
+    ("classpath-exception", "classpath", "file as subject to the classpath exception"),
     ("us-government-work", "government", "is a work of the (?:united states|u s) government"),
     ("proprietary", "unauthorized", "unauthorized copying of this file (?:via any medium )?is"),
 )
@@ -205,9 +205,9 @@ EXACT_NAMES = _tier(
     ("cc-by-nd", "commons", f"{_CC} {_ND}"),
     ("cc-by-sa", "commons", f"{_CC} {_SA}"),
     ("cc-by", "commons", _CC),
-    ("cc0", "cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
+    ("cc0", "cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
     ("cc0", "commons", "creative commons zero"),
-    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
+    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle)"),
     ("cc-by-nd", "namensnennung", "namensnennung keine bearbeitung(?:en)?"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "commerciale", "(?:attribution|paternité) pas d[ ’]utilisation commerciale"),
@@ -291,7 +291,7 @@ FAMILY_NAMES = _tier(
     ("free-art", "art", f"(?:free art {_L}|licence art libre)"),
     ("opl", "publication", f"open publication {_L}"),
     ("gutenberg", "gutenberg", f"project gutenberg(?: tm)? {_L}"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
 )
 
 HINTS = _tier(

@@ -21,6 +21,7 @@ from barwright.operators.joins import unused_name
 
 # Words consist of ASCII letters and digits, and of any character beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WHOLE_WORDS = "(?i)(?<![^ ])(?:{})(?![^ ])"
 
 _RESULTS = ("n_words", "base_matches", "detections", "labels", "score")
 
@@ -43,8 +44,11 @@ def scan_licenses(
     keeps its other columns, except those with one of these names. Nothing is shuffled.
     """
     base_rules = [
-        LicenseRule(label, (phrase.split()[0],), phrase, 0.0) for phrase, label in base_phrases.items()
+        LicenseRule(label, (phrase.split()[0],), phrase, 0.0)
+        for phrase, label in base_phrases.items()
     ]
+    all_keywords = {word for rule in (*rules, *base_rules) for word in rule.keywords}
+    known = _literal(sorted(all_keywords), "array<string>")
 
     def scanned(words: Column) -> Column:
         def results(text: Column, keywords: Column) -> Column:
@@ -56,8 +60,7 @@ def scan_licenses(
             )
 
         def gated(text: Column) -> Column:
-            known = sorted({word for rule in (*rules, *base_rules) for word in rule.keywords})
-            present = F.array_intersect(F.split(F.lower(text), " "), _literal(known, "array<string>"))
+            present = F.array_intersect(F.split(F.lower(text), " "), known)
             return let(present, lambda keywords: results(text, keywords))
 
         return let(F.array_join(words, " "), gated)
@@ -87,7 +90,7 @@ def _matches(text: Column, keywords: Column, rules: Sequence[LicenseRule]) -> Co
             gates[keyword].append(number)
     rules_of = _literal(gates, "map<string, array<int>>")
     table = _literal(
-        [{**rule._asdict(), "pattern": f"(?i)(?<![^ ])(?:{rule.pattern})(?![^ ])"} for rule in rules],
+        [{**rule._asdict(), "pattern": _WHOLE_WORDS.format(rule.pattern)} for rule in rules],
         "array<struct<label: string, pattern: string, confidence: double>>",
     )
 

@@ -1,8 +1,9 @@
 """Removal of runs of lines that stand earlier in the corpus, by overlapping windows of lines.
 
 Every window of consecutive lines is hashed, and one aggregation finds the first occurrence of each.
-A document is then told only which of its windows are firsts: all its others are repeats. So a window
-that a third of the corpus shares is one row per partition in the shuffle, and is never a join key.
+A document is then told only which of its windows are firsts: all its others are repeats. So a
+window that a third of the corpus shares is one row per partition in the shuffle, and is never a
+join key.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ def remove_repeated_lines(
 
     Every row is returned with all its columns, the new `text`, and in `column` the merged spans of
     removed lines, from `start` (counted from 0) up to `stop`. A column of that name is replaced.
-    Null texts and those with fewer than `window` lines stay as they are, and a text that loses every
-    line becomes empty. Rows without an id come last. Rows that share an id are ordered by a hash of
-    their texts, and if those are equal too they get the same result.
+    Null texts and those with fewer than `window` lines stay as they are, and a text that loses
+    every line becomes empty. Rows without an id come last. Rows that share an id are ordered by a
+    hash of their texts, and if those are equal too they get the same result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -112,7 +113,7 @@ def _without_spans(spans: Column) -> Column:
     def remaining(lines: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(lines))
-        gaps = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        gaps = F.zip_with(starts, stops, lambda start, end: F.slice(lines, start + 1, end - start))
         return F.array_join(F.flatten(gaps), "\n")
 
     return F.when(F.size(spans) > 0, let(_lines(), remaining)).otherwise(F.col("text"))

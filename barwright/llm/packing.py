@@ -6,7 +6,8 @@ tightest gap that holds them.
 
 Pieces of one length are interchangeable, so the packing is worked out on the histogram of lengths,
 and sequences that are filled alike are handled as one range. The plan's size thus depends on the
-capacity alone, yet it is that of one global run. Each piece finds its slot by its rank in its length.
+capacity alone, yet it is that of one global run. Each piece finds its slot by its rank in its
+length.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from barwright.session import collect_small, local_frame, materialized, shuffle_
 
 
 class Slots(NamedTuple):
-    """Room for `each` pieces of one length, from `offset` on, in each of some adjacent sequences."""
+    """Room for `each` pieces of one length, from `offset` on, in some adjacent sequences."""
 
     length: int
     first_rank: int
@@ -66,12 +67,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per `sequence_id`: its `ids`, and its `pieces` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )
@@ -129,7 +131,7 @@ class _Plan:
         self._keep(target)
 
     def best_fit(self, length: int, count: int) -> None:
-        """Place pieces one by one. A sequence that takes one stays the tightest until it is full."""
+        """Place pieces one by one. A sequence that takes one stays the tightest until full."""
         while count:
             tightest = bisect_left(self._gaps, length, key=lambda open_range: open_range.gap)
             if tightest < len(self._gaps):
@@ -158,7 +160,7 @@ class _Plan:
 
 
 def _ranked_by_length(pieces: DataFrame, rank: str) -> DataFrame:
-    """Number the pieces of each length from 0. Salting keeps a common length out of a single task."""
+    """Number the pieces of each length from 0. Salting spreads a common length over tasks."""
     salt, before = unused_name("salt", pieces), unused_name("before", pieces)
     salts = shuffle_partitions(pieces.sparkSession)
     salted = pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))

@@ -31,7 +31,7 @@ _SHAPES = ((r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\
 
 
 class Features(NamedTuple):
-    """Sparse vectors of length 1. Text n has `indexes` and `values` in `bounds[n]:bounds[n + 1]`."""
+    """Sparse unit vectors. Text n has `indexes` and `values` in `bounds[n]:bounds[n + 1]`."""
 
     indexes: np.ndarray
     values: np.ndarray
@@ -40,7 +40,7 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate `alpha` / (`beta` + root of the summed squared gradients), and penalties."""
+    """The learning rate `alpha` / (`beta` + root of summed squared gradients), and penalties."""
 
     alpha: float = 1.0
     beta: float = 0.5
@@ -49,7 +49,7 @@ class Ftrl:
     epochs: int = 4
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-        """The weights after one update for each example's indexes, values and label in each epoch."""
+        """The weights after an update for each example (indexes, values, label) in each epoch."""
         leader, squares = np.zeros((2, 2**FEATURE_BITS))
         for indexes, values, label in examples * self.epochs:
             before = squares[indexes]
@@ -80,14 +80,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn `labels.quality` from a sample of at most `max_rows` texts and `max_bytes` bytes.
 
-    Labels other than 0 and 1, null ids and null texts are passed over, and a repeated example counts
-    once. Without any example, the model gives every text the prior score of 0.88.
+    Labels other than 0 and 1, null ids and null texts are passed over, and a repeated example
+    counts once. Without any example, the model gives every text the prior score of 0.88.
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label"))
     sample = labelled_sample(_with_valid_text(docs), known, max_rows, max_bytes, balanced=False)
+    texts = pa.array([row.text for row in sample], pa.string())
     vectors = (
         (indexes[start:stop], values[start:stop])
-        for indexes, values, bounds in _features([pa.array([row.text for row in sample], pa.string())])
+        for indexes, values, bounds in _features([texts])
         for start, stop in pairwise(bounds)
     )
     weights = optimizer.fit([(*vector, row.label) for vector, row in zip(vectors, sample)])

@@ -35,11 +35,12 @@ def labelled_sample(
     rows, size = max_rows // len(counts), max_bytes // len(counts)
 
     # Thinning to about twice the wanted rows keeps the windows below small.
-    rates = [(name, 2 * rows / count) for name, count in counts]
+    shares = [(name, 2 * rows / count) for name, count in counts]
+    rates = local_frame(docs.sparkSession, shares, "part string, rate double")
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
     by_lot = Window.partitionBy("part").orderBy("lot", "label")
     drawn = (
-        labels.join(F.broadcast(local_frame(docs.sparkSession, rates, "part string, rate double")), "part")
+        labels.join(F.broadcast(rates), "part")
         .withColumn("lot", lot)
         .where("lot < rate")
         .distinct()

@@ -31,11 +31,11 @@ def ranked_shingles(
     than `percent` of a set is shared it cannot be that similar to any, and both columns are null.
     """
     corpus = ChunkedCorpus(docs, chunk_bytes)
-    counters = corpus.counters
+    shuffle = corpus.shuffle
 
     def rank(chunk: Chunk, totals: pa.Table) -> pa.Table:
         hashes, bounds = _shingle_sets(chunk.texts, words)
-        frequencies = counts_of(hashes, totals, counters)
+        frequencies = counts_of(hashes, totals, shuffle)
         is_shared = frequencies > 1
         ranks = _ranks(hashes[is_shared], frequencies[is_shared])
         sizes, shared_bounds = np.diff(bounds), bounds_of(is_shared)[bounds]
@@ -76,6 +76,6 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ranks(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """Numbers that sort by frequency, in four steps per doubling, and then by 56 bits of the hash."""
+    """Numbers that sort by frequency, in four steps per doubling, then by 56 bits of the hash."""
     steps = np.minimum(4 * np.log2(frequencies), 127).astype(np.int64)
     return (steps << 56) | (hashes >> np.uint64(8)).astype(np.int64)

@@ -6,8 +6,8 @@ share theirs (Roberts et al., "Reducing storage requirements for biological sequ
 2004). The suffixes of the corpus are sharded by anchor, which no long match can cross:
 
 1. Anchors are counted. A window whose anchor occurs once matches nothing and needs no index.
-2. The other windows travel to their shards as *fragments*, runs of windows that share an anchor. The
-   windows of a very common anchor are sharded one by one instead, by all their bytes.
+2. The other windows travel to their shards as *fragments*, runs of windows that share an anchor.
+   The windows of a very common anchor are sharded one by one instead, by all their bytes.
 3. Each shard feeds its fragments to a `SuffixIndex`, in batches in order of their documents, and
    sends the spans that matched an earlier document back to where they came from.
 """
@@ -23,13 +23,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from barwright.llm.arrays import BATCH_BYTES, bounds_of, raw_bytes, run_starts, scrambled, unrolled
-from barwright.llm.chunks import (
+from barwright.llm.chunks import Chunk, ChunkedCorpus, counts_of
+from barwright.llm.parcels import (
     PARCELS,
-    Chunk,
-    ChunkedCorpus,
-    counts_of,
-    pack,
-    receiver_of,
+    ParcelShuffle,
+    group_of,
+    record_layout,
     records_of,
     unpack,
 )
@@ -39,7 +38,7 @@ _WORD_BYTES = 8
 _FRAGMENT_WINDOWS = 32
 
 # Consecutive windows of a chunk's bytes that stand in an earlier document.
-_SPAN = np.dtype([("start", "<u4"), ("windows", "<u4")])
+_SPAN = record_layout(("start", "<u4"), ("windows", "<u4"))
 
 _RESULT = (
     "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
@@ -51,9 +50,9 @@ def remove_repeated_substrings(
 ) -> DataFrame:
     """Remove every byte covered by `length` bytes that a document with a smaller id has too.
 
-    Returns per document `doc_id`, `n_bytes`, `removed` (the maximal spans, from `start` up to `stop`)
-    and `kept`. Texts are taken as UTF-8, and `kept` is binary because a span may end inside a
-    character. All strings are judged on the input, and repeats within one document stay.
+    Returns per document `doc_id`, `n_bytes`, `removed` (the maximal spans, from `start` up to
+    `stop`) and `kept`. Texts are taken as UTF-8, and `kept` is binary because a span may end inside
+    a character. All strings are judged on the input, and repeats within one document stay.
 
     A null text is empty. Rows without an id get no result, and rows that share one are a single
     document with the greatest of their texts. `chunk_bytes` sizes the work and changes no result.
@@ -63,14 +62,14 @@ def remove_repeated_substrings(
     corpus = ChunkedCorpus(docs, chunk_bytes)
     search = _Search(
         length,
-        shards=corpus.size,
-        counters=corpus.counters,
+        corpus.shuffle,
         common_count=chunk_bytes // 256,
         batch_windows=max(1, chunk_bytes // 32),
     )
     fragments = corpus.deliver(corpus.count(search.anchors), search.send_fragments, PARCELS)
-    spans = corpus.by_receiver(fragments).applyInArrow(lambda shard: search.match(shard), PARCELS)
-    return corpus.deliver(spans, search.cut, _RESULT)
+    shards = corpus.shuffle.send(fragments, search.layout)
+    spans = shards.applyInArrow(lambda shard: search.match(shard), PARCELS)
+    return corpus.deliver(corpus.shuffle.send(spans, _SPAN), search.cut, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -78,8 +77,7 @@ class _Search:
     """The steps that tasks carry out, and the sizes on which they all have to agree."""
 
     length: int
-    shards: int
-    counters: int
+    shuffle: ParcelShuffle
     common_count: int
     batch_windows: int
 
@@ -88,8 +86,8 @@ class _Search:
         return self.length + _FRAGMENT_WINDOWS - 1
 
     @property
-    def _layout(self) -> np.dtype:
-        """A fragment. One that is `known` to repeat only passes through a shard, without its text."""
+    def layout(self) -> np.dtype:
+        """A fragment. One that is `known` to repeat only passes through a shard, without text."""
         fields = [("doc_id", "<i8"), ("known", "?"), ("text", f"S{self._width}")]
         return np.dtype(_SPAN.descr + fields)
 
@@ -101,7 +99,7 @@ class _Search:
         """Address the windows that may repeat to their shards, without the chunk's own copies."""
         data, bounds = raw_bytes(chunk.texts)
         starts, windows, anchors = _anchored_runs(data, bounds, self.length)
-        counts = counts_of(anchors, totals, self.counters)
+        counts = counts_of(anchors, totals, self.shuffle)
         is_common = counts > self.common_count
 
         steps = np.where(is_common, 1, _FRAGMENT_WINDOWS)
@@ -114,32 +112,40 @@ class _Search:
 
         padded = np.concatenate([data, np.zeros(self._width, np.uint8)])
         doc_ids = chunk.doc_ids[np.searchsorted(bounds, starts, "right") - 1]
-        parcels = [pack(np.empty(0, self._layout), keys[:0], chunk.number)]
+        parcels = [self.shuffle.pack(np.empty(0, self.layout), chunk.number)]
         # Text that is common throughout has a fragment for every byte, too many to hold at once.
         for first in range(0, len(starts), 4 * self.batch_windows):
             part = slice(first, first + 4 * self.batch_windows)
-            fragments = self._fragments(padded, starts[part], windows[part], doc_ids[part])
-            parcels.append(self._addressed(fragments, keys[part], chunk.number))
+            fragments = records_of(
+                self.layout,
+                sender=chunk.number,
+                receiver=keys[part] % np.uint64(self.shuffle.groups),
+                start=starts[part],
+                windows=windows[part],
+                doc_id=doc_ids[part],
+                text=self._texts(padded, starts[part], windows[part]),
+            )
+            parcels.append(self.shuffle.pack(_with_copies_reduced(fragments), chunk.number))
         return pa.concat_tables(parcels)
 
     def match(self, parcels: pa.Table) -> pa.Table:
         """Find the windows of one shard that stand in an earlier document."""
-        fragments, senders = unpack(parcels, self._layout)
-        order = np.argsort(fragments["doc_id"], kind="stable")
-        fragments, senders = fragments.take(order), senders[order]
+        fragments = unpack(parcels, self.layout)
+        fragments = fragments.take(np.argsort(fragments["doc_id"], kind="stable"))
         whole = fragments["known"] | _later_copies(fragments)
         rows, places = self._repeated_windows(fragments, np.flatnonzero(~whole))
         spans = records_of(
             _SPAN,
-            np.concatenate([fragments["start"][whole], fragments["start"][rows] + places]),
-            np.concatenate([fragments["windows"][whole], np.ones_like(rows)]),
+            receiver=np.concatenate([fragments["sender"][whole], fragments["sender"][rows]]),
+            start=np.concatenate([fragments["start"][whole], fragments["start"][rows] + places]),
+            windows=np.concatenate([fragments["windows"][whole], np.ones_like(rows)]),
         )
-        return pack(spans, np.concatenate([senders[whole], senders[rows]]), receiver_of(parcels))
+        return self.shuffle.pack(spans, group_of(parcels))
 
     def cut(self, chunk: Chunk, parcels: pa.Table) -> pa.Table:
         """Merge the spans of each document and take them out."""
         data, bounds = raw_bytes(chunk.texts)
-        spans, _ = unpack(parcels, _SPAN)
+        spans = unpack(parcels, _SPAN)
         spans = spans.take(np.argsort(spans["start"]))
         owners = np.searchsorted(bounds, spans["start"], "right") - 1
         # Moving each document on by one byte keeps the spans of neighbours from touching.
@@ -164,24 +170,11 @@ class _Search:
             }
         )
 
-    def _fragments(
-        self, data: np.ndarray, starts: np.ndarray, windows: np.ndarray, doc_ids: np.ndarray
-    ) -> np.ndarray:
-        """Fragments with their bytes, filled up with zeros."""
+    def _texts(self, data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The bytes of each fragment, filled up with zeros."""
         rows = sliding_window_view(data, self._width)[starts]
         rows *= np.tri(self._width, dtype=np.uint8)[windows + self.length - 2]
-        texts = rows.view(self._layout["text"]).ravel()
-        return records_of(self._layout, starts, windows, doc_ids, False, texts)
-
-    def _addressed(self, fragments: np.ndarray, keys: np.ndarray, sender: int) -> pa.Table:
-        """Parcels of fragments, in which copies within the chunk are reduced to merged spans."""
-        is_copy = _later_copies(fragments)
-        starts = fragments["start"][is_copy]
-        leaders, stops = _merged(starts, starts + fragments["windows"][is_copy])
-        known = records_of(self._layout, starts[leaders], stops - starts[leaders], 0, True, b"")
-        shards = (keys[~is_copy] % np.uint64(self.shards)).astype(np.int32)
-        receivers = np.concatenate([shards, np.full(len(known), sender, np.int32)])
-        return pack(np.concatenate([fragments.compress(~is_copy), known]), receivers, sender)
+        return rows.view(self.layout["text"]).ravel()
 
     def _repeated_windows(
         self, fragments: np.ndarray, rows: np.ndarray
@@ -214,7 +207,7 @@ def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
 def _anchored_runs(
     data: np.ndarray, bounds: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, number of windows and anchor of each run of a document's windows that share one."""
+    """The start, size and anchor of each run of a document's windows that share their anchor."""
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     inner = max(1, length // (2 * _WORD_BYTES)) * _WORD_BYTES
@@ -233,7 +226,7 @@ def _anchored_runs(
 
 
 def _later_copies(fragments: np.ndarray) -> np.ndarray:
-    """Which fragments equal one of an earlier document. They must be in order of their documents."""
+    """Which fragments equal one of an earlier document. They must be in order of `doc_id`."""
     text = np.ascontiguousarray(fragments["text"])
     values = pa.Array.from_buffers(pa.binary(text.itemsize), len(text), [None, pa.py_buffer(text)])
     codes = values.dictionary_encode().indices.to_numpy()
@@ -243,6 +236,18 @@ def _later_copies(fragments: np.ndarray) -> np.ndarray:
     return (doc_ids[first] < doc_ids) & (windows[first] >= windows) & ~fragments["known"][first]
 
 
+def _with_copies_reduced(fragments: np.ndarray) -> np.ndarray:
+    """One chunk's fragments, with those that repeat among them merged into `known` spans."""
+    is_copy = _later_copies(fragments)
+    starts = fragments["start"][is_copy]
+    leaders, stops = _merged(starts, starts + fragments["windows"][is_copy])
+    starts, own = starts[leaders], fragments["sender"][leaders]
+    known = records_of(
+        fragments.dtype, sender=own, receiver=own, start=starts, windows=stops - starts, known=True
+    )
+    return np.concatenate([fragments.compress(~is_copy), known])
+
+
 def _merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge sorted spans that overlap or touch. Returns the index of each first, and the stop."""
     reach = np.maximum.accumulate(stops)

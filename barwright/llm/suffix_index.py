@@ -1,8 +1,8 @@
 """A suffix index that grows batch by batch, as a logarithmic family of suffix arrays.
 
-The scheme is that of Bentley and Saxe, "Decomposable Searching Problems" (1980). Levels hold 1, 2, 4
-and more batches like the digits of a binary counter, so n batches lie in at most log n + 1 levels,
-and a suffix is sorted once and merged at most log n times.
+The scheme is that of Bentley and Saxe, "Decomposable Searching Problems" (1980). Levels hold 1, 2,
+4 and more batches like the digits of a binary counter, so n batches lie in at most log n + 1
+levels, and a suffix is sorted once and merged at most log n times.
 """
 
 from __future__ import annotations

@@ -18,6 +18,8 @@ from barwright.llm.arrays import bounds_of, raw_bytes, small_batches, split_word
 
 ID_TYPE = np.dtype("<u4")
 
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+
 _REMEMBERED_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 512
 _DIVIDER = "~"
@@ -62,7 +64,7 @@ def tokenize_into_pieces(
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8("text").alias("text")
     )
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 class _Encoder:

@@ -1,8 +1,9 @@
 """URL filtering by host and path rules, and by a list of blocked URLs.
 
 The list may be far too long to broadcast, and few pages are on it. So it is summed up in a blocked
-Bloom filter of bounded size (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007).
-Pages that the filter clears never move. The others go through an exact hash join with the list.
+Bloom filter of bounded size (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters",
+2007). Pages that the filter clears never move. The others go through an exact hash join with the
+list.
 """
 
 from __future__ import annotations
@@ -83,9 +84,9 @@ def judge_urls(
     """Add `host`, `path`, `rule`, `listed` and `verdict` to pages that have `page_id` and `url`.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a page is
-    blocked if its canonical URL is that of a `url` in `blocklist`. A null URL, or one without `://`,
-    has an empty host and path, is never listed, and is allowed. Every row is judged on its own,
-    repeated or not, and keeps its other columns. Those that have a result's name are replaced.
+    blocked if its canonical URL is that of a `url` in `blocklist`. A null URL, or one without
+    `://`, has an empty host and path, is never listed, and is allowed. Every row is judged on its
+    own, repeated or not, and keeps its other columns. Those that have a result's name are replaced.
     """
     fitting = F.lit(None).cast("struct<rule: string, verdict: string>")
     host, path = F.col("host"), F.col("path")
@@ -145,9 +146,9 @@ class BlockedBloomFilter:
     @staticmethod
     def _bits(key: str) -> list[Column]:
         """One bit for each word of the block, chosen by six bits each of a second hash."""
-        second = F.xxhash64(F.lit(1), key)
-        places = (F.shiftright(second, 6 * n).bitwiseAND(63).cast("int") for n in range(BLOCK_WORDS))
-        return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+        second, one = F.xxhash64(F.lit(1), key), F.lit(1).cast("bigint")
+        places = (F.shiftright(second, 6 * n).bitwiseAND(63) for n in range(BLOCK_WORDS))
+        return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
 
 
 def _part(url: Column, pattern: str) -> Column:

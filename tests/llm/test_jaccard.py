@@ -10,7 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from barwright.llm import jaccard
-from barwright.llm.jaccard import drop_near_duplicates, near_duplicate_groups, suffix_bound
+from barwright.llm.jaccard import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+    suffix_bound,
+)
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -22,22 +27,29 @@ from tests.llm.corpora import (
 )
 
 
+def shingle_set(text, size):
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    starts = range(max(1, len(words) - size + 1)) if words else ()
+    return {tuple(words[start : start + size]) for start in starts}
+
+
+def all_links(sets, percent):
+    for (a, left), (b, right) in combinations(enumerate(sets), 2):
+        shared = len(left & right)
+        if shared and 100 * shared >= percent * (len(left) + len(right) - shared):
+            yield a, b
+
+
 def brute_force(texts, size, percent):
-    sets = []
-    for text in texts:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        starts = range(max(1, len(words) - size + 1)) if words else ()
-        sets.append({tuple(words[start : start + size]) for start in starts})
-    groups = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted([groups[a], groups[b]])
-            groups = [low if group == high else group for group in groups]
+    sets, groups = [shingle_set(text, size) for text in texts], list(range(len(texts)))
+    for a, b in all_links(sets, percent):
+        low, high = sorted([groups[a], groups[b]])
+        groups = [low if group == high else group for group in groups]
     return [(number, len(members), groups[number]) for number, members in enumerate(sets)]
 
 
 def families(seed):
-    """Texts that descend from each other by small edits, so that many pairs are near any threshold."""
+    """Texts that descend from each other by small edits, so that many pairs barely link."""
     draw, texts = random.Random(seed), []
     for family in range(12):
         members = [prose(family, draw.choice([6, 14, 40, 60, 120]))]
@@ -66,7 +78,18 @@ def test_matches_brute_force(spark, seed, size, percent):
 def test_the_full_join_finds_every_group_without_the_hubs(spark, monkeypatch):
     hub_pairs, texts = jaccard._hub_pairs, families(4)
     monkeypatch.setattr(jaccard, "_hub_pairs", lambda *given: hub_pairs(*given).limit(0))
-    assert sorted(near_duplicate_groups(numbered(spark, texts)).collect()) == brute_force(texts, 5, 80)
+    groups = near_duplicate_groups(numbered(spark, texts))
+    assert sorted(groups.collect()) == brute_force(texts, 5, 80)
+
+
+def test_the_pairs_are_all_links_between_different_sets(spark):
+    texts = families(5)
+    sets = [shingle_set(text, 5) for text in texts]
+    set_ids = [sets.index(members) if members else number for number, members in enumerate(sets)]
+    expected = [(a, b) for a, b in all_links(sets, 80) if (set_ids[a], set_ids[b]) == (a, b)]
+    members, links = similar_pairs(numbered(spark, texts))
+    assert [row.set_id for row in sorted(members.collect())] == set_ids
+    assert sorted(links.collect()) == expected
 
 
 def test_the_threshold_itself_links(spark):

@@ -52,7 +52,9 @@ def detections_by_brute_force(text):
     outermost = [
         (start, stop, rule)
         for start, stop, rule in found
-        if not any(a <= start and stop <= b and (a - b, n) < (start - stop, rule) for a, b, n in found)
+        if not any(
+            a <= start < stop <= b and (a - b, n) < (start - stop, rule) for a, b, n in found
+        )
     ]
     return sorted(
         (start, stop, rule)
@@ -63,7 +65,7 @@ def detections_by_brute_force(text):
 
 def test_no_gate_hides_a_match(examples):
     assert len(RULES) > 200 and {rule for rule, _ in examples} == set(RULES)
-    assert [phrase for rule, phrase in examples if not set(phrase.split()) & set(rule.keywords)] == []
+    assert [text for rule, text in examples if not set(text.split()) & set(rule.keywords)] == []
 
 
 def test_common_notices(spark):
@@ -71,7 +73,7 @@ def test_common_notices(spark):
         "Released under the MIT License.": ["mit"],
         "Licensed under the Apache License, Version 2.0.": ["apache", "apache-2.0"],
         "GNU Lesser General Public\nLicense v2.1": ["gpl", "lgpl-2.1"],
-        "Licensed under CC BY-NC-SA 4.0. All rights reserved.": ["all-rights-reserved", "cc-by-nc-sa"],
+        "Under CC BY-NC-SA 4.0. All rights reserved.": ["all-rights-reserved", "cc-by-nc-sa"],
         "// SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
         "https://creativecommons.org/licenses/by-nd/4.0/": ["cc-by-nd"],
         "Please submit license plates to the general public.": [],
@@ -91,9 +93,9 @@ def test_containment_comes_before_priority(spark):
 
 def test_matches_brute_force(spark, examples):
     draw = random.Random(1)
-    phrases = [phrase for _, phrase in examples] + [*BASE_PHRASES, "MIT-LICENSE", "MİT license"] * 40
+    phrases = [text for _, text in examples] + [*BASE_PHRASES, "MIT-LICENSE", "MİT license"] * 40
     draw.shuffle(phrases)
-    texts = ["; ".join(phrases[start : start + 6]) for start in range(0, len(phrases), 6)] + ODD_TEXTS
+    texts = ["; ".join(phrases[at : at + 6]) for at in range(0, len(phrases), 6)] + ODD_TEXTS
     rows = by_id(scan_licenses(numbered(spark, texts)))
     for number, text in enumerate(texts):
         words, row = words_of(text), rows[number]
@@ -113,8 +115,8 @@ def test_a_long_text_full_of_notices(spark):
 
 
 def test_other_columns_and_empty_tables(spark):
-    docs = with_clashing_columns(numbered(spark, ["mit license"] * 2)).withColumn("labels", F.lit(1))
-    scanned = scan_licenses(docs.repartition(2))
+    docs = with_clashing_columns(numbered(spark, ["mit license"] * 2))
+    scanned = scan_licenses(docs.withColumn("labels", F.lit(1)).repartition(2))
     assert [row.labels for row in scanned.collect()] == [["mit"]] * 2
     assert_clashing_columns_kept(scanned)
     assert_runs_no_python(scanned)

@@ -22,7 +22,7 @@ def brute_force(texts, window):
         lines, removed = (text or "").split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         for start in range(len(filled) - window + 1):
-            content = tuple(lines[number].strip(" \t\r") for number in filled[start : start + window])
+            content = tuple(lines[n].strip(" \t\r") for n in filled[start : start + window])
             if content in seen:
                 removed.update(range(start, start + window))
             seen.add(content)

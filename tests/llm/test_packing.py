@@ -76,7 +76,8 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 def test_sequences_give_back_every_document(spark, many_slices, name):
     texts = [prose(seed, seed % 23) for seed in range(90)] + [prose(1, 20_000), *ODD_TEXTS]
     texts += ["a " * 63, "a " * 64, "it's 12~3 ~ <|endoftext|>x e ́é"]
-    packed = pack_pieces(tokenize_into_pieces(numbered(spark, texts), tokenizer_path(name), 64, 1), 64)
+    pieces = tokenize_into_pieces(numbered(spark, texts), tokenizer_path(name), 64, 1)
+    packed = pack_pieces(pieces, 64)
     rows = packed.collect()
     assert all(row.start == 64 * row.piece for row in rows)
     placements = [(row.sequence_id, row.offset, row.length) for row in rows]
@@ -89,13 +90,14 @@ def test_sequences_give_back_every_document(spark, many_slices, name):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(name)), {}
     for number, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected |= {(number, start // 64): ids[start : start + 64] for start in range(0, len(ids), 64)}
+        expected |= {(number, at // 64): ids[at : at + 64] for at in range(0, len(ids), 64)}
     assert restored == expected
 
 
 def test_repeated_rows_and_null_ids_get_slots_of_their_own(spark):
     docs = documents(spark, [(1, "a b"), (None, "a b")] * 20)
-    packed = pack_pieces(with_clashing_columns(tokenize_into_pieces(docs, tokenizer_path(), 12, 1)), 12)
+    pieces = tokenize_into_pieces(docs, tokenizer_path(), 12, 1)
+    packed = pack_pieces(with_clashing_columns(pieces), 12)
     assert gapless_fills(packed.select("sequence_id", "offset", "length").collect()) == [12] * 10
     assert_clashing_columns_kept(packed)
 

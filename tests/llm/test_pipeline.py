@@ -1,4 +1,4 @@
-"""The ready-made jobs and the pipeline, on a made-up corpus with one planted case for each stage."""
+"""The ready-made jobs and the pipeline, on a made-up corpus with planted cases for each stage."""
 
 import hashlib
 import zlib
@@ -41,7 +41,7 @@ def folder(tmp_path_factory) -> str:
     path, texts = tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | PLANTED
     tables = {
         "documents": [
-            {"doc_id": n, "text": text, "lang": "xx", "source": "made up", "n_chars": len(text or "")}
+            {"doc_id": n, "text": text, "lang": "xx", "source": "test", "n_chars": len(text or "")}
             for n, text in texts.items()
         ],
         "labels": [{"doc_id": n, "quality": int(n in CLEAN)} for n in CLEAN | JUNK],

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barwright.llm import chunks
 from barwright.llm.substrings import remove_repeated_substrings
 from barwright.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_clashing_columns
@@ -28,14 +29,14 @@ def brute_force(texts, length):
 
 
 def patchwork(seed):
-    """Texts pieced together from a few passages, among them periodic ones and runs of zero bytes."""
+    """Texts pieced together from a few passages, among them periodic ones and runs of zeros."""
     draw = random.Random(seed)
     passages = [prose(number, 40, "ka tö mi ré 語 lu") for number in range(8)]
     passages += ["a" * 200, "abc" * 70, "\0" * 120, passages[0][:60] + "\0" * 40]
 
     def piece():
-        passage = draw.choice(passages)
-        return draw.choice([passage[draw.randrange(30) :][: draw.randrange(130)], str(draw.random())])
+        excerpt = draw.choice(passages)[draw.randrange(30) :][: draw.randrange(130)]
+        return draw.choice([excerpt, str(draw.random())])
 
     texts = ["".join(piece() for _ in range(draw.randint(1, 7))) for _ in range(250)]
     return [*texts, *ODD_TEXTS, *texts[:20]]
@@ -50,6 +51,13 @@ def test_matches_brute_force_however_the_work_is_cut(spark, length, chunk_bytes)
     assert sorted(result.collect()) == list(brute_force(texts, length))
 
 
+def test_matches_brute_force_when_parcels_take_three_hops(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_FAN_OUT", 3)
+    texts = patchwork(1)
+    result = remove_repeated_substrings(numbered(spark, texts), chunk_bytes=3_000)
+    assert sorted(result.collect()) == list(brute_force(texts, 50))
+
+
 def test_matches_need_their_full_length_within_one_earlier_document(spark):
     text, other = prose(1, 40), prose(2, 20)
     texts = [text[:30], text[30:60], text[:60], text[:49], text[:50], other * 2]

@@ -20,7 +20,7 @@ def pages(spark, urls):
 def test_the_longest_rule_decides_and_then_the_list(spark):
     cases = {
         "http://A.Example.COM/en/1?q=/x#f": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/1": ("notexample.com", "/en/1", "com/", "allow"),
         "http://example.com/EN/1": ("example.com", "/EN/1", "com/", "allow"),
         "http://example.com?u=http://a.net/es/": ("example.com", "", None, "allow"),
@@ -60,8 +60,9 @@ def test_the_filter_passes_all_members_and_few_others(spark):
 
 def test_the_exact_join_undoes_an_overfull_filter(spark):
     urls = [f"http://a.example/{number}" for number in range(3000)]
-    marked = mark_listed(pages(spark, urls + urls[:1] * 1500), pages(spark, urls[::3]), max_blocks=1)
-    expected = [(url, number % 3 == 0) for number, url in enumerate(urls)] + [(urls[0], True)] * 1500
+    crowded = pages(spark, urls + urls[:1] * 1500)
+    marked = mark_listed(crowded, pages(spark, urls[::3]), max_blocks=1)
+    expected = [(url, n % 3 == 0) for n, url in enumerate(urls)] + [(urls[0], True)] * 1500
     assert sorted(marked.select("url", "listed").collect()) == sorted(expected)
 
 
@@ -70,7 +71,8 @@ def test_ties_other_columns_and_empty_tables(spark):
     rules = [UrlRule("block", "a.example"), UrlRule("allow", "a.example")]
     odd = with_clashing_columns(one.union(one)).withColumns({"host": F.lit(1), "listed": F.lit(1)})
     judged = judge_urls(odd.withColumn("page_id", F.lit(None).cast("bigint")), one, rules)
-    assert judged.select("host", "listed", "verdict").collect() == [("a.example", True, "block")] * 2
+    results = judged.select("host", "listed", "verdict")
+    assert results.collect() == [("a.example", True, "block")] * 2
     assert_clashing_columns_kept(judged)
     assert_runs_no_python(judged)
     assert judge_urls(one, none, []).first().verdict == "allow"
