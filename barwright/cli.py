@@ -15,7 +15,7 @@ from barwright.operators.levels import Level
 from barwright.plans.registry import JOBS
 from barwright.session import build_session
 from barwright.sources.manifest import DEFAULT_FOLDERS
-from barwright.warehouse.loads import FILES_PER_BATCH
+from barwright.warehouse.loads import LoadOptions
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -59,9 +59,10 @@ def _parser() -> ArgumentParser:
         "levels", nargs="*", type=_level, help="NAME=SECONDS or NAME=day|week|month|quarter|year"
     )
     add(commands.files, warehouse, folders, result)
-    add(commands.ingest, warehouse, folders, result).add_argument(
-        "--files-per-batch", type=int, default=FILES_PER_BATCH, help="files published together"
-    )
+    ingest = add(commands.ingest, warehouse, folders, result)
+    ingest.add_argument("--files-per-batch", type=int, default=LoadOptions.files_per_batch)
+    ingest.add_argument("--bytes-per-batch", type=int, default=LoadOptions.bytes_per_batch)
+    ingest.add_argument("--keep-live", action="store_true", help="leave the live trades in place")
     add(commands.reload, warehouse).add_argument("file")
     add(commands.watch, warehouse, stream)
     add(commands.live, warehouse, stream).add_argument("--skip-replays", action="store_true")
@@ -70,9 +71,13 @@ def _parser() -> ArgumentParser:
     monitor.add_argument("target", help="a folder of its own for the live table")
 
     add(commands.purge, warehouse, result)
-    add(commands.compact, warehouse).add_argument(
+    compact = add(commands.compact, warehouse)
+    compact.add_argument(
         "--min-batches", type=int, default=8, help="rewrite partitions written to this often"
     )
+    compact.add_argument(
+        "--spare-hours", type=float, default=24, help="list nothing that was written more recently"
+    )
     add(commands.audit, warehouse, result)
     add(commands.totals, warehouse, result)
 

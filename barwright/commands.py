@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from barwright.analytics.rule_review import rule_hits
 from barwright.feeds import FEEDS, TEST_SYMBOL_RULES, TICKER_FEED, TRADE_FEED
 from barwright.functions.symbol_rules import whole_symbol_rules
-from barwright.operators.levels import DAILY_BARS, STANDARD_LEVELS
+from barwright.operators.levels import STANDARD_LEVELS
 from barwright.plans.registry import JOBS
 from barwright.session import checkpointed
 from barwright.sources.csv_scan import read_folder
@@ -23,8 +24,10 @@ from barwright.streaming.runner import read_messages
 from barwright.warehouse import maintenance, reports
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.ingest import ingest_folders, reload_trade_file
+from barwright.warehouse.loads import LoadOptions
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import LOAD_LOG
+from barwright.warehouse.views import SqlViews
 
 SHOWN_ROWS = 100
 
@@ -53,9 +56,8 @@ def files(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> bool:
     """Load the daily files that are not loaded yet."""
-    report = ingest_folders(
-        _warehouse(options), options.trades_dir, options.tickers_dir, options.files_per_batch
-    )
+    how = LoadOptions(options.files_per_batch, options.bytes_per_batch, options.keep_live)
+    report = ingest_folders(_warehouse(options), options.trades_dir, options.tickers_dir, how)
     _deliver(report.orderBy("outcome", "file_path"), options)
     return not report.where("outcome = 'failed'").isEmpty()
 
@@ -89,8 +91,7 @@ def monitor(options: Namespace) -> None:
     elif options.kind == "first-messages":
         queries = [replays.pass_first_messages(messages, store, every)]
     elif options.kind == "alerts":
-        closes = warehouse.bars(DAILY_BARS)
-        queries = [alerts.raise_price_alerts(messages, closes, conventions, store, every=every)]
+        queries = [alerts.raise_price_alerts(messages, warehouse, store, every=every)]
     else:
         queries = [_TRACKERS[options.kind](messages, conventions, store, every=every)]
     while queries:
@@ -99,7 +100,7 @@ def monitor(options: Namespace) -> None:
 
 
 def purge(options: Namespace) -> None:
-    """Delete the stored trades that the rules now call test symbols."""
+    """Delete the stored trades and snapshots that the rules now call test symbols."""
     deleted = maintenance.purge_test_symbols(_warehouse(options))
     _deliver(deleted.groupBy("ticker").count().toDF("ticker", "deleted_trades"), options)
 
@@ -109,7 +110,7 @@ def compact(options: Namespace) -> None:
     warehouse = _warehouse(options)
     maintenance.drop_superseded_live_trades(warehouse)
     maintenance.compact(warehouse, options.min_batches)
-    for path in warehouse.store.unused_paths():
+    for path in warehouse.store.unused_paths(timedelta(hours=options.spare_hours)):
         print(path)
 
 
@@ -135,7 +136,7 @@ def bars(options: Namespace) -> None:
 
 def sql(options: Namespace) -> None:
     """Run Spark SQL over the views trades, tickers and agg1s to agg1y."""
-    _warehouse(options).register_views()
+    SqlViews(_warehouse(options))
     _deliver(options.spark.sql(options.statement), options)
 
 

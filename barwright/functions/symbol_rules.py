@@ -59,11 +59,13 @@ def is_test_on(rules: Iterable[SymbolRule], ticker: str, day: str) -> Column:
 def register_sql_function(spark: SparkSession, rules: Iterable[SymbolRule]) -> None:
     """Offer `is_test_ticker(ticker, moment)` to SQL, in place of any rules registered before.
 
-    The moment is a timestamp, a date or a bigint of nanoseconds. SQL functions cannot be overloaded
-    and would silently cast one of these to another, so it is passed as a variant. Spark inlines the
-    function into the calling query.
+    The moment is an instant, as a timestamp or a bigint of nanoseconds, or a New York date or
+    wall-clock time, as a date, a `TIMESTAMP_NTZ` or text. SQL functions cannot be overloaded and
+    would silently cast one of these to another, so it is passed as a variant. Spark inlines the
+    function into the calling query. `is_test_ticker_ns` takes nanoseconds only, and is faster.
     """
-    midnight = "timestamp_seconds(unix_date(moment::DATE) * 86400L)"
+    in_utc = f"convert_timezone('{MARKET_ZONE}', 'UTC', moment::TIMESTAMP_NTZ)"
+    seconds = f"CAST({in_utc} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6))"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION is_test_ticker_ns(ticker STRING, ts_ns DECIMAL(22))
         RETURNS BOOLEAN RETURN {_clock_predicate(rules, "ticker", "ts_ns")}
@@ -75,8 +77,7 @@ def register_sql_function(spark: SparkSession, rules: Iterable[SymbolRule]) -> N
             CASE coalesce(schema_of_variant(moment), 'BIGINT')
                 WHEN 'BIGINT' THEN moment::BIGINT
                 WHEN 'TIMESTAMP' THEN 1000BD * unix_micros(moment::TIMESTAMP)
-                WHEN 'DATE' THEN 1000BD * unix_micros(to_utc_timestamp({midnight}, '{MARKET_ZONE}'))
-                ELSE raise_error('is_test_ticker takes a timestamp, a date or nanoseconds')
+                ELSE 1000000000BD * {seconds}
             END
         )
     """)

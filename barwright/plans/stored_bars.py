@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.feeds import TRADE_FEED
-from barwright.functions.market_time import HOUR, MINUTE
+from barwright.feeds import TICKER_FEED, TRADE_FEED
+from barwright.functions.market_time import HOUR, MINUTE, market_day
 from barwright.functions.parsing import file_date
 from barwright.operators.bars import (
     MEASURES,
@@ -33,6 +34,7 @@ from barwright.warehouse.loads import load_live, load_rows
 from barwright.warehouse.maintenance import compact_level
 from barwright.warehouse.store import Store, Version
 from barwright.warehouse.tables import FILE_MINUTE_STATES, bar_table
+from barwright.warehouse.views import SqlViews
 
 CHART_LEVELS = (
     Level("5m", 5 * MINUTE),
@@ -48,13 +50,44 @@ def bar_views(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"), raw.labelled_conventions)
     warehouse.set_up(STANDARD_LEVELS)
     load_rows(warehouse, TRADE_FEED, raw.read("raw_trades"))
-    warehouse.register_views()
+    SqlViews(warehouse)
     columns = ", ".join(("ts", "ticker", *MEASURES))
     return stack_levels(
         {level: spark.sql(f"SELECT {columns} FROM {level.name}") for level in STANDARD_LEVELS}
     )
 
 
+def sql_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open an empty warehouse to SQL once, and sum up its views after each of two loads."""
+    raw = RawTables(spark, data_dir)
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), raw.labelled_conventions)
+    SqlViews(warehouse)
+    feeds = [(TRADE_FEED, raw.read("raw_trades")), (TICKER_FEED, raw.read("raw_tickers"))]
+    newest = {feed.name: rows.agg(F.max("file_name")).first()[0] for feed, rows in feeds}
+    volumes = {"trades": "size", "tickers": "bigint(NULL)"}
+    volumes |= {level.name: "volume" for level in STANDARD_LEVELS}
+    summaries = []
+    for stage in (1, 2):
+        for feed, rows in feeds:
+            is_newest = F.col("file_name") == newest[feed.name]
+            load_rows(warehouse, feed, rows.where(is_newest if stage == 2 else ~is_newest))
+        summaries += [_view_summary(spark, stage, *view) for view in volumes.items()]
+    return reduce(DataFrame.union, summaries)
+
+
+def time_and_sales(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 3, 7, 9, 30),
+    end: datetime = datetime(2025, 3, 10, 16),
+) -> DataFrame:
+    """The stored trades of a range of time beside their minute bars, read through SQL."""
+    raw = RawTables(spark, data_dir)
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), raw.labelled_conventions)
+    load_rows(warehouse, TRADE_FEED, raw.read("raw_trades"))
+    return SqlViews(warehouse).time_and_sales(start, end)
+
+
 def bar_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each file's partial minute bars, which can be merged later in any order."""
     trades = RawTables(spark, data_dir).eligible_trades()
@@ -131,6 +164,16 @@ def replace_live_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.provisional_daily_bars(warehouse)
 
 
+def _view_summary(spark: SparkSession, stage: int, view: str, volume: str) -> DataFrame:
+    totals = spark.sql(f"""
+        SELECT {stage} AS stage, '{view}' AS view_name, ticker,
+            count(*) AS row_count, max(ts) AS last_day, sum({volume}) AS volume
+        FROM {view} GROUP BY ticker
+    """)
+    is_dated = dict(totals.dtypes)["last_day"] == "date"
+    return totals if is_dated else totals.withColumn("last_day", market_day(F.col("last_day")))
+
+
 def _minute_bar_warehouse(raw: RawTables) -> Warehouse:
     warehouse = Warehouse(raw.spark, work_folder(raw.spark, "warehouse"), raw.conventions)
     warehouse.set_up([MINUTE_BARS])

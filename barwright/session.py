@@ -5,9 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,6 +31,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and overridden setting: its own value, followed by those of the open blocks.
+_overrides: dict[tuple[str, str], list[str]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,17 +46,32 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_id(spark: SparkSession) -> str:
+    """What tells a session from the others of its application, whichever object stands for it."""
+    return spark._jsparkSession.sessionUUID()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of a session's settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
+    """Change some of a session's settings for a block, which may overlap those of other threads."""
+    session = session_id(spark)
+
+    def undo(key: str, value: str) -> None:
+        with _overriding:
+            values = _overrides[session, key]
+            del values[-1 - values[::-1].index(value)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _overrides[session, key]
+
+    with ExitStack() as cleanup:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            with _overriding:
+                before = spark.conf.get(key)
+                spark.conf.set(key, value)
+                _overrides.setdefault((session, key), [before]).append(value)
+            cleanup.callback(undo, key, value)
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

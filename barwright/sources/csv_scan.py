@@ -7,23 +7,25 @@ So files are grouped by their header and read as text, and each value is then pa
 from __future__ import annotations
 
 import csv
+import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.feeds import Feed
+from barwright.feeds import FILE_SUFFIX, Feed
 from barwright.functions.parsing import parse_as, zero_of
-from barwright.session import checkpointed, collect_small, local_frame
+from barwright.session import checkpointed, local_frame, work_folder
 from barwright.sources.filesystem import FileSystem, literal_path
 from barwright.sources.manifest import list_files
 
-MAX_LISTED_FILES = 1_000_000
 HEADER_READERS = 8
 
 # Gzip cannot be split, so one task has to unpack a whole file. For a large file it does no more
@@ -50,12 +52,16 @@ _REJOIN_OPTIONS = {
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A listed file with the names in its header, which are none if it cannot be read."""
+    """A listed file with the names in its header, which are none if it cannot be read.
+
+    Spark refuses a name that starts with `_` or `.`, so such a file's `source` is a copy of it.
+    """
 
     path: str
     name: str
     size_bytes: int
     header: tuple[str, ...]
+    source: str
 
 
 def read_folder(spark: SparkSession, feed: Feed, folder: str, quarantine: str) -> DataFrame:
@@ -63,19 +69,19 @@ def read_folder(spark: SparkSession, feed: Feed, folder: str, quarantine: str) -
 
     The malformed ones are appended to the Parquet folder `quarantine`.
     """
-    records = checkpointed(scan(spark, feed, open_files(list_files(spark, {feed.name: folder}))))
+    files = open_files(spark, list_files(spark, {feed.name: folder}).collect())
+    records = checkpointed(scan(spark, feed, files))
     malformed(records).write.mode("append").parquet(quarantine)
     return well_formed(records)
 
 
-def open_files(listing: DataFrame) -> list[CsvFile]:
-    """Look up the header of each listed file, in order of their names."""
-    rows = collect_small(
-        listing.select("file_name", "file_path", "size_bytes"), MAX_LISTED_FILES, "files"
-    )
-    if not rows:
+def open_files(spark: SparkSession, listed: Sequence[Row]) -> list[CsvFile]:
+    """Look up the header of each file in some rows of a listing."""
+    if not listed:
         return []
-    file_system = FileSystem(listing.sparkSession, rows[0].file_path)
+    file_system = FileSystem(spark, listed[0].file_path)
+    hidden = {row.file_path for row in listed if row.file_name.startswith(("_", "."))}
+    copies = work_folder(spark, "unhidden") if hidden else None
 
     def with_header(row: Row) -> CsvFile:
         try:
@@ -83,10 +89,36 @@ def open_files(listing: DataFrame) -> list[CsvFile]:
                 header = next(csv.reader(f"{line}\n" for line in lines), ())
         except (Py4JJavaError, csv.Error):
             header = ()
-        return CsvFile(row.file_path, row.file_name, row.size_bytes, tuple(header))
+        source = row.file_path
+        if header and source in hidden:
+            source = f"{copies}/{uuid.uuid4().hex}{FILE_SUFFIX}"
+            file_system.copy_to_new(row.file_path, source)
+        return CsvFile(row.file_path, row.file_name, row.size_bytes, tuple(header), source)
 
     with ThreadPoolExecutor(HEADER_READERS) as pool:
-        return list(pool.map(with_header, sorted(rows)))
+        return list(pool.map(with_header, listed))
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed on one of its input files, such as a gzip file that was cut short."""
+    return "FAILED_READ_FILE" in str(error)
+
+
+def damaged_files(spark: SparkSession, files: Sequence[CsvFile]) -> list[CsvFile]:
+    """The files that cannot be read to their end. Each is unpacked once, in a job of its own."""
+
+    def is_damaged(file: CsvFile) -> bool:
+        try:
+            spark.read.text(literal_path(file.source)).count()
+        except (Py4JJavaError, PySparkException) as error:
+            if not is_read_failure(error):
+                raise
+            return True
+        return False
+
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        checks = [pool.submit(inheritable_thread_target(spark)(is_damaged), file) for file in files]
+    return [file for file, check in zip(files, checks) if check.result()]
 
 
 def header_problem(feed: Feed, header: Sequence[str]) -> str | None:
@@ -147,13 +179,15 @@ def _scan_alike(spark: SparkSession, feed: Feed, files: Sequence[CsvFile]) -> Da
     wrong_length = F.when(F.isnotnull("unsplit_record"), "wrong number of fields")
     problem = F.coalesce(F.lit(header_problem(feed, header)), wrong_length, *problems)
     record = F.coalesce("unsplit_record", F.to_csv(F.struct(*fields), _REJOIN_OPTIONS))
+    originals = {file.source.rpartition("/")[2]: file for file in files if file.source != file.path}
     return (
         _read_text(spark, files, fields)
         .withColumns(missing)
         .withColumns(parsed)
         .withColumn("problem", problem)
         .select(
-            *(_unescaped(F.col(name)).alias(name) for name in ("file_path", "file_name")),
+            _as_listed("file_path", {copy: file.path for copy, file in originals.items()}),
+            _as_listed("file_name", {copy: file.name for copy, file in originals.items()}),
             *values,
             "problem",
             F.when(F.isnotnull("problem"), record).alias("record"),
@@ -166,7 +200,7 @@ def _read_text(spark: SparkSession, files: Sequence[CsvFile], fields: Sequence[s
     records = (
         spark.read.schema(", ".join(f"{name} string" for name in (*fields, "unsplit_record")))
         .options(**_CSV_OPTIONS)
-        .csv([literal_path(file.path) for file in files])
+        .csv([literal_path(file.source) for file in files])
         .select("*", "_metadata.file_path", "_metadata.file_name")
     )
     sizes = [file.size_bytes for file in files]
@@ -180,6 +214,15 @@ def _read_text(spark: SparkSession, files: Sequence[CsvFile], fields: Sequence[s
     return records.repartition(tasks, F.monotonically_increasing_id())
 
 
+def _as_listed(column: str, of_copies: Mapping[str, str]) -> Column:
+    """A record's path or name as the listing has it, given what it is for each copied file."""
+    value = _unescaped(F.col(column))
+    if of_copies:
+        by_copy = F.map_from_arrays(F.lit(list(of_copies)), F.lit(list(of_copies.values())))
+        value = F.coalesce(by_copy[F.col("file_name")], value)
+    return value.alias(column)
+
+
 def _unescaped(uri: Column) -> Column:
     """The path behind a URI. URL decoding alone would turn a plus sign into a space."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,16 +1,28 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can read.
 
-They touch names and first lines only. No row of any table passes through here.
+Python sees names and first lines only. No row of any table passes through it.
 """
 
 from __future__ import annotations
 
+import os
 import re
+import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_naming = threading.Lock()
+
+
+class FileEntry(NamedTuple):
+    path: str
+    size_bytes: int
+    modified_ms: int
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars for a pattern."""
@@ -24,6 +36,7 @@ class FileSystem:
         hadoop = spark._jvm.org.apache.hadoop
         self._io = spark._jvm.java.io
         self._path = hadoop.fs.Path
+        self._file_util = hadoop.fs.FileUtil
         self._codec_factory = hadoop.io.compress.CompressionCodecFactory
         self._configuration = spark._jsc.hadoopConfiguration()
         self._files = self._path(location).getFileSystem(self._configuration)
@@ -39,6 +52,22 @@ class FileSystem:
         """The names of the files and folders directly inside `folder`."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def files_under(self, folder: str, suffix: str) -> Iterator[FileEntry]:
+        """Every file at any depth whose name ends in `suffix`, also the ones that Spark hides."""
+        pending = [self._path(folder)] if self.exists(folder) else []
+        while pending:
+            for entry in self._files.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                elif (path := entry.getPath().toString()).endswith(suffix):
+                    yield FileEntry(path, entry.getLen(), entry.getModificationTime())
+
+    def copy_to_new(self, source: str, target: str) -> None:
+        """Copy a file to a path that is not taken yet, on this file system or another."""
+        source, target, settings = self._path(source), self._path(target), self._configuration
+        other = target.getFileSystem(settings)
+        self._file_util.copy(self._files, source, other, target, False, False, settings)
+
     @contextmanager
     def lines_of(self, path: str) -> Iterator[Iterator[str]]:
         """The lines of a text file, unpacked if its name says so, and read only as far as asked."""
@@ -53,15 +82,29 @@ class FileSystem:
             stream.close()
 
     def write_new(self, path: str, text: str) -> None:
-        """Write a small file that must not exist yet."""
-        stream = self._files.create(self._path(path), False)
+        """Let a small file appear whole, under a name that no other writer may have taken."""
+        draft = f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # A local rename would silently replace what another process has just put there.
+                os.link(self._local_path(draft), self._local_path(path))
+            else:
+                self.move_to_new(draft, path)
+        finally:
+            self._files.delete(self._path(draft), False)
 
     def move_to_new(self, source: str, target: str) -> None:
         """Give a file a name that is not taken yet, so that it appears there whole."""
-        self._files.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
-            raise FileExistsError(target)
+        old, new = self._path(source), self._path(target)
+        self._files.mkdirs(new.getParent())
+        with _naming:
+            if self._files.exists(new) or not self._files.rename(old, new):
+                raise FileExistsError(target)
+
+    def _local_path(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toUri().getPath()

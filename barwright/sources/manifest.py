@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.feeds import FILE_SUFFIX, TICKER_FEED, TRADE_FEED
@@ -15,31 +15,41 @@ from barwright.sources.filesystem import FileSystem, literal_path
 
 DEFAULT_FOLDERS = {TICKER_FEED.name: "csv/tickers", TRADE_FEED.name: "csv/trades"}
 
+# A feed has about one file per day, so a folder with more than this is not a feed's.
+MAX_LISTED_FILES = 1_000_000
+
 _DAILY_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{FILE_SUFFIX}"}
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "file_path string, feed string, file_name string, size_bytes bigint, stamp string"
 
 
 def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The `*.csv.gz` files at any depth under each feed's folder. No file is opened.
+    """Every `*.csv.gz` file at any depth under each feed's folder. No file is opened.
 
-    A missing folder has no files. As everywhere in Spark, a name that starts with `_` or `.` marks
-    an unfinished upload and is passed over.
+    A missing folder has no files. Spark's own listing would pass over empty files and names that
+    start with `_` or `.`, so the file system is asked. `stamp` changes when a file does.
     """
-    listings = []
-    for feed, folder in folders.items():
-        if FileSystem(spark, folder).exists(folder):
-            reader = spark.read.format("binaryFile").options(**_DAILY_FILES)
-            listings.append(_described(reader.load(literal_path(folder)), feed))
-        else:
-            listings.append(_described(local_frame(spark, [], _LISTING_SCHEMA), feed))
-    return reduce(DataFrame.unionByName, listings)
-
-
-def watch_files(spark: SparkSession, feed: str, folder: str) -> DataFrame:
-    """`list_files` as a stream, in which each file appears once, however old its timestamp is."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    found = (
+        (path, feed, path.rpartition("/")[2], size, f"{size}@{modified}")
+        for feed, folder in folders.items()
+        for path, size, modified in FileSystem(spark, folder).files_under(folder, FILE_SUFFIX)
+    )
+    files = list(islice(found, MAX_LISTED_FILES + 1))
+    if len(files) > MAX_LISTED_FILES:
+        raise ValueError(f"expected at most {MAX_LISTED_FILES} files")
+    return local_frame(spark, files, _LISTING_SCHEMA)
+
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream in which each `file_path` appears once, however old, unless it `is_overlooked`."""
+    reader = spark.readStream.format("binaryFile").schema(_ARRIVAL_SCHEMA)
     arrivals = reader.options(**_DAILY_FILES, maxFileAge="36500d").load(literal_path(folder))
-    return _described(arrivals, feed)
+    return arrivals.select(F.col("path").alias("file_path"))
+
+
+def is_overlooked() -> Column:
+    """Whether Spark's file streams may pass over a listed file."""
+    return F.col("file_path").rlike("/[_.]") | (F.col("size_bytes") == 0)
 
 
 def in_load_order(files: DataFrame) -> DataFrame:
@@ -84,10 +94,14 @@ def pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
     )
 
 
-def _described(listing: DataFrame, feed: str) -> DataFrame:
-    return listing.select(
-        F.col("path").alias("file_path"),
-        F.lit(feed).alias("feed"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
+def last_failures(load_log: DataFrame) -> DataFrame:
+    """Each `feed` and `file_name` whose latest attempt failed, with its `failed_stamp`."""
+    return (
+        load_log.groupBy("feed", "file_name")
+        .agg(
+            F.max_by("load_status", "logged_at").alias("status"),
+            F.expr("max_by(stamp, logged_at) FILTER (WHERE stamp IS NOT NULL)").alias("stamp"),
+        )
+        .where("status = 'failed'")
+        .select("feed", "file_name", F.coalesce("stamp", F.lit("")).alias("failed_stamp"))
     )

@@ -17,10 +17,19 @@ from barwright.sources.rule_file import collect_rules
 
 LIVE_MESSAGE_SCHEMA = f"message_id bigint, received_at timestamp, {TRADE_FEED.schema}"
 
+QUOTE_SCHEMA = """
+    quote_id bigint, ticker string, sip_timestamp bigint, bid_price double, ask_price double,
+    bid_size bigint, ask_size bigint, bid_exchange smallint, ask_exchange smallint
+"""
+
 SCHEMAS = {
     "raw_trades": f"{TRADE_FEED.schema}, file_name string",
     "raw_tickers": f"{TICKER_FEED.schema}, file_name string",
     "live_trades": LIVE_MESSAGE_SCHEMA,
+    "raw_quotes": QUOTE_SCHEMA,
+    "corporate_actions": (
+        "action_id bigint, ticker string, ex_date date, split_ratio double, cash_amount double"
+    ),
     "landing_files": "file_id bigint, file_path string, modified_at timestamp, header_line string",
     "landing_records": "record_id bigint, file_id bigint, record_text string",
     "load_log": (

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.feeds import Conventions
 from barwright.functions.arithmetic import relative_change
+from barwright.operators.joins import lookup_join
+from barwright.operators.levels import DAILY_BARS
 from barwright.operators.slices import scan_in_order
 from barwright.operators.trades import eligible_trades
 from barwright.session import checkpointed
 from barwright.streaming.runner import ARRIVAL_ORDER, start_updates
 from barwright.warehouse.cascade import days_of
-from barwright.warehouse.store import Store, Table, Update
+from barwright.warehouse.catalog import Warehouse
+from barwright.warehouse.store import Store, Table, Update, Version
+from barwright.warehouse.tables import bar_table
 
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -40,8 +47,7 @@ _SYMBOL_DAY = ["ticker", "day"]
 
 def raise_price_alerts(
     messages: DataFrame,
-    daily_bars: DataFrame,
-    conventions: Conventions,
+    warehouse: Warehouse,
     store: Store,
     band: float = 0.05,
     every: str | None = None,
@@ -49,32 +55,22 @@ def raise_price_alerts(
     """Append to `PRICE_ALERTS` every message that moves its symbol 'above' or 'below' the band.
 
     Each symbol starts each day 'inside', and a late message counts on its own day. Batches must
-    follow the order of arrival. `daily_bars` is read once, so restart the job after a nightly load.
+    follow the order of arrival. Each goes by the daily bars that the warehouse has at that time.
     """
-    closes = checkpointed(
-        daily_bars.where("close > 0").select(
-            "ticker",
-            F.col("close").alias("previous_close"),
-            F.col("ts").alias("closed_on"),
-            F.lead("ts").over(Window.partitionBy("ticker").orderBy("ts")).alias("replaced_on"),
-        )
-    )
+    closes = PreviousCloses(warehouse)
 
     def step(update: Update, batch: DataFrame) -> None:
-        trades = eligible_trades(batch, conventions).select(
+        trades = eligible_trades(batch, warehouse.conventions).select(
             *ARRIVAL_ORDER, *_SYMBOL_DAY, "ts_ns", "price"
         )
         days = days_of(trades)
-        in_force = F.filter(
-            F.lit(sorted(days)).cast("array<date>"),
-            lambda day: (day > F.col("closed_on")) & (day <= F.coalesce("replaced_on", day)),
-        )
-        limits = closes.select("ticker", "previous_close", F.explode(in_force).alias("day"))
+        if not days:
+            return
         change = relative_change("price", "previous_close")
         zone = F.when(change > band, "above").when(change < -band, "below").otherwise("inside")
         touched = PRICE_ZONES.holding(days)
         sightings = update.cache(
-            trades.join(limits, _SYMBOL_DAY)
+            lookup_join(trades, closes.in_force(days), _SYMBOL_DAY, spread_by="message_id")
             .withColumn("zone", zone)
             .unionByName(update.read(PRICE_ZONES, touched), allowMissingColumns=True)
         )
@@ -84,10 +80,54 @@ def raise_price_alerts(
     return start_updates(messages, store, PRICE_ALERTS.name, step, every)
 
 
+class PreviousCloses:
+    """Each symbol's last positive close before a day, looked up once and kept until bars change."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self._folders: set[str] = set()
+        self._by_day: dict[date, DataFrame] = {}
+
+    def in_force(self, days: Collection[date]) -> DataFrame:
+        """`ticker`, `day` and `previous_close` for one or more days."""
+        now = self._warehouse.pinned()
+        self._forget_outdated(now)
+        if missing := sorted(set(days) - self._by_day.keys()):
+            self._by_day |= dict.fromkeys(missing, checkpointed(_closes_before(now, missing)))
+        tables = {id(self._by_day[day]): self._by_day[day] for day in days}
+        return reduce(DataFrame.union, tables.values()).where(F.col("day").isin(list(days)))
+
+    def _forget_outdated(self, now: Warehouse) -> None:
+        """New bars matter only to later days, so today's live trades outdate nothing."""
+        table = bar_table(DAILY_BARS)
+        folders = set(now.version.folders_of(table))
+        if not self._folders <= folders:
+            self._by_day = {}
+        elif self._by_day and (added := sorted(folders - self._folders)):
+            news = now.store.read(table, version=Version(folders={table.name: added}))
+            earliest = news.agg(F.min("ts")).first()[0]
+            self._by_day = {day: known for day, known in self._by_day.items() if day <= earliest}
+        self._folders = folders
+
+
+def _closes_before(warehouse: Warehouse, days: list[date]) -> DataFrame:
+    replaced_on = F.lead("ts").over(Window.partitionBy("ticker").orderBy("ts"))
+    in_force = F.filter(
+        F.lit(days), lambda day: (day > F.col("ts")) & (day <= F.coalesce("replaced_on", day))
+    )
+    return (
+        warehouse.bars(DAILY_BARS, end=max(days))
+        .where("close > 0")
+        .withColumn("replaced_on", replaced_on)
+        .select("ticker", F.explode(in_force).alias("day"), F.col("close").alias("previous_close"))
+    )
+
+
 def _crossings(sightings: DataFrame) -> DataFrame:
     """The remembered zones take part in the scan but raise no alert again: they have no price."""
     before = (F.max, F.struct(*ARRIVAL_ORDER, "zone"))
-    return scan_in_order(sightings, _SYMBOL_DAY, ARRIVAL_ORDER, before=before).where(
+    by_second = sightings.withColumn("second", F.unix_seconds("received_at"))
+    return scan_in_order(by_second, _SYMBOL_DAY, ARRIVAL_ORDER, "second", before=before).where(
         "price IS NOT NULL AND zone != 'inside' AND zone IS DISTINCT FROM before.zone"
     )
 

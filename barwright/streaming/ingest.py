@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.feeds import TRADE_FEED, Feed
-from barwright.sources.manifest import watch_files
+from barwright.sources.manifest import is_overlooked, last_failures, list_files, watch_files
 from barwright.streaming.replays import drop_replays
 from barwright.streaming.runner import start, start_updates
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.ingest import ingest_listed
-from barwright.warehouse.loads import load_live
+from barwright.warehouse.loads import LoadOptions, load_live
 from barwright.warehouse.store import Update
+from barwright.warehouse.tables import LOAD_LOG
+
+_logger = logging.getLogger(__name__)
 
 
 def ingest_live(
@@ -25,6 +31,7 @@ def ingest_live(
     """Store live trades and add them to every bar level, by their own clock and however late.
 
     A trade that the feed replays under a new message id counts again, unless `skip_replays` is set.
+    Daily files can be loaded while the stream runs.
     """
 
     def step(update: Update, batch: DataFrame) -> None:
@@ -35,17 +42,35 @@ def ingest_live(
 
 
 def watch_folder(
-    warehouse: Warehouse, folder: str, feed: Feed = TRADE_FEED, every: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    feed: Feed = TRADE_FEED,
+    every: str | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
     """Load each daily file as it appears at any depth under `folder`.
 
     The stream carries the new files, and each batch of them is read as the nightly ingest would:
     with the feed's fixed columns, by header name, and wholly or not at all. Both go by the same
-    load log, so no file is loaded twice. A file that fails is logged and left for `ingest_folder`.
+    load log, so no file is loaded twice. A failure is logged there and as a warning.
+
+    A file stream shows a file once at most, so every trigger also picks up the files that it has
+    overlooked, and those that have changed since they failed, as a finished upload has.
     """
+    spark = warehouse.spark
 
-    def load(listing: DataFrame, _batch_id: int) -> None:
-        ingest_listed(warehouse, feed, listing)
+    def load(arrivals: DataFrame, _batch_id: int) -> None:
+        is_new = F.col("file_path").isin([path for (path,) in arrivals.dropna().collect()])
+        listing = (
+            list_files(spark, {feed.name: folder})
+            .join(last_failures(warehouse.store.read(LOAD_LOG)), ["feed", "file_name"], "left")
+            .where(F.coalesce(F.col("stamp") != F.col("failed_stamp"), is_new | is_overlooked()))
+        )
+        report = ingest_listed(warehouse, feed, listing, options)
+        for failure in report.where("outcome = 'failed'").collect():
+            _logger.warning("%s was not loaded: %s", failure.file_path, failure.problem)
 
-    writer = watch_files(warehouse.spark, feed.name, folder).writeStream.foreachBatch(load)
-    return start(writer, warehouse.store.root, f"{feed.name}-files", every)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    arrivals = watch_files(spark, folder).union(ticks.select(F.lit(None).cast("string")))
+    writer = arrivals.writeStream.foreachBatch(load)
+    return start(writer, warehouse.store.root, f"{feed.name}-folder", every)

@@ -1,4 +1,4 @@
-"""Applying each micro-batch to a store exactly once."""
+"""Applying each micro-batch to a store exactly once, for as long as a stream runs."""
 
 from __future__ import annotations
 
@@ -9,16 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barwright.sources.filesystem import literal_path
 from barwright.sources.raw_tables import LIVE_MESSAGE_SCHEMA
-from barwright.warehouse.store import Store, Update
+from barwright.warehouse.store import Store, Update, retried
 
 ARRIVAL_ORDER = ("received_at", "message_id")
 
+# A batch is cached while it is stored, so a backlog is worked off in parts of this size.
+BYTES_PER_TRIGGER = 2**30
+
 BatchStep = Callable[[Update, DataFrame], object]
 
 
-def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+def read_messages(
+    spark: SparkSession,
+    folder: str,
+    schema: str = LIVE_MESSAGE_SCHEMA,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
     """The messages that a receiver drops into `folder` as Parquet files, as a stream."""
-    return spark.readStream.schema(LIVE_MESSAGE_SCHEMA).parquet(literal_path(folder))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
+    return reader.parquet(literal_path(folder))
 
 
 def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
@@ -35,23 +44,29 @@ def start_updates(
     stream: DataFrame, store: Store, name: str, step: BatchStep, every: str | None
 ) -> StreamingQuery:
     """Start a query that turns every batch into one update of the store."""
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: apply_once(store, name, step, batch, batch_id)
-    )
-    return start(writer, store.root, name, every)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_once(store, name, step, batch, batch_id, query_id)
+
+    return start(stream.writeStream.foreachBatch(apply), store.root, name, every)
 
 
-def apply_once(store: Store, name: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
-    """Apply a batch unless the store already has it.
+@retried
+def apply_once(
+    store: Store, name: str, step: BatchStep, batch: DataFrame, batch_id: int, query_id: str
+) -> None:
+    """Apply a batch unless the store already has it, and gather what earlier batches scattered.
 
     After a crash Spark delivers the last batch again. Its number is published together with its
-    changes, so the store knows for certain whether they were made.
+    changes, so the store knows for certain whether they were made. A query that has lost its saved
+    progress has a new id and counts from 0 again, so its numbers say nothing and it is refused.
     """
-    note = f"stream:{name}"
-    applied = store.current().notes.get(note, -1)
-    if batch_id < applied:
-        raise RuntimeError(f"the saved progress of stream {name} is behind {store.root}")
-    if batch_id > applied:
-        with store.update() as update:
+    with store.update(writer=f"stream:{name}") as update:
+        applied = update.progress.get("batch_id", -1)
+        if batch_id < applied or update.progress.get("query_id", query_id) != query_id:
+            raise RuntimeError(f"the saved progress of stream {name} is behind {store.root}")
+        if batch_id > applied:
             step(update, batch)
-            update.version.notes[note] = batch_id
+            update.gather()
+            update.progress.update(query_id=query_id, batch_id=batch_id)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from barwright.feeds import Conventions
 from barwright.functions.market_time import in_market_zone, instant_of
-from barwright.functions.symbol_rules import register_sql_function
 from barwright.operators.bars import BAR_KEY, finish, merge_states, stack_levels
 from barwright.operators.levels import STANDARD_LEVELS, Level
 from barwright.operators.trades import is_eligible, with_codes
@@ -40,12 +39,16 @@ class Warehouse:
     def pinned(self) -> Warehouse:
         """The warehouse as it is now, for reading tables that have to agree while a writer runs."""
         reader = copy(self)
-        reader._pinned = self._pinned or self.store.current()
+        reader._pinned = self.version
         return reader
 
+    @property
+    def version(self) -> Version:
+        return self._pinned or self.store.current()
+
     @property
     def levels(self) -> tuple[Level, ...]:
-        return levels_of(self._pinned or self.store.current())
+        return levels_of(self.version)
 
     @property
     def venues(self) -> Mapping[int, str]:
@@ -119,23 +122,6 @@ class Warehouse:
         now = self.pinned()
         return stack_levels({level: now.bars(level) for level in now.levels})
 
-    def register_views(self) -> None:
-        """Expose `trades`, `tickers`, each level by its name and the test-symbol check to SQL.
-
-        A partitioned table's view ends with its `day`, `month` or `year`. A filter on that column
-        skips whole folders, and one on `ticker` or `ts` skips within the files. Call this again to
-        see later loads.
-        """
-        now = self.pinned()
-        now.trades().createOrReplaceTempView(TRADES.name)
-        now._read(TICKERS).createOrReplaceTempView(TICKERS.name)
-        for level in now.levels:
-            period = bar_table(level).period
-            partition = [period] if period else []
-            merged = merge_states(now.states(level), [*BAR_KEY, *partition])
-            finish(merged, extra=partition).createOrReplaceTempView(f"`{level.name}`")
-        register_sql_function(self.spark, self.conventions.rules)
-
     def _read(self, table: Table, periods: PeriodFilter | None = None) -> DataFrame:
         return self.store.read(table, periods, self._pinned)
 

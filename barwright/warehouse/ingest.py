@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED, Feed
 from barwright.functions.parsing import date_of_name
 from barwright.session import local_frame
-from barwright.sources.csv_scan import CsvFile, header_problem, open_files, scan
+from barwright.sources.csv_scan import (
+    CsvFile,
+    damaged_files,
+    header_problem,
+    is_read_failure,
+    open_files,
+    scan,
+)
 from barwright.sources.manifest import DEFAULT_FOLDERS, list_files, pending_files
 from barwright.warehouse.catalog import Warehouse
-from barwright.warehouse.loads import FILES_PER_BATCH, FileLoad, load_records, log_entries
+from barwright.warehouse.loads import FileLoad, LoadOptions, announce_loads, load_records
 from barwright.warehouse.tables import LOAD_LOG
 
 _OUTCOME_SCHEMA = """
@@ -29,24 +35,24 @@ def ingest_folders(
     warehouse: Warehouse,
     trades_folder: str = DEFAULT_FOLDERS[TRADE_FEED.name],
     tickers_folder: str = DEFAULT_FOLDERS[TICKER_FEED.name],
-    files_per_batch: int = FILES_PER_BATCH,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
     """Load the pending files of both feeds and report on every file, as `ingest_listed` does."""
-    tickers = ingest_folder(warehouse, TICKER_FEED, tickers_folder, files_per_batch)
-    trades = ingest_folder(warehouse, TRADE_FEED, trades_folder, files_per_batch)
+    tickers = ingest_folder(warehouse, TICKER_FEED, tickers_folder, options)
+    trades = ingest_folder(warehouse, TRADE_FEED, trades_folder, options)
     return tickers.unionByName(trades)
 
 
 def ingest_folder(
-    warehouse: Warehouse, feed: Feed, folder: str, files_per_batch: int = FILES_PER_BATCH
+    warehouse: Warehouse, feed: Feed, folder: str, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Load the pending files of one feed, found at any depth under `folder`."""
     listing = list_files(warehouse.spark, {feed.name: folder})
-    return ingest_listed(warehouse, feed, listing, files_per_batch)
+    return ingest_listed(warehouse, feed, listing, options)
 
 
 def ingest_listed(
-    warehouse: Warehouse, feed: Feed, listing: DataFrame, files_per_batch: int = FILES_PER_BATCH
+    warehouse: Warehouse, feed: Feed, listing: DataFrame, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Load those of the listed files that are still pending, many in one job.
 
@@ -54,12 +60,13 @@ def ingest_listed(
     stored rows, 'skipped', or 'failed' with the `problem`. A failed file stores nothing, does not
     stop the others and is tried again by the next run.
     """
-    pending = pending_files(listing, warehouse.store.read(LOAD_LOG))
-    files = open_files(listing.join(pending, "file_path", "semi"))
-    paths = {file.name: file.path for file in files}
+    log = warehouse.store.read(LOAD_LOG)
+    pending = pending_files(listing, log.limit(0) if options.reload else log)
+    files = listing.join(pending, "file_path", "semi").collect()
+    paths = {file.file_name: file.file_path for file in files}
     outcomes = []
-    for first in range(0, len(files), files_per_batch):
-        for load in _load_files(warehouse, feed, files[first : first + files_per_batch]):
+    for batch in _batches(files, options):
+        for load in _load_files(warehouse, feed, batch, options):
             outcome = "failed" if load.problem else "loaded"
             counts = (load.invalid_rows, load.test_rows, load.stored_rows)
             outcomes.append((paths[load.file_name], outcome, *counts, load.problem))
@@ -76,29 +83,49 @@ def reload_trade_file(warehouse: Warehouse, path: str) -> FileLoad:
 
     If the new version fails to load, the earlier one stays.
     """
-    files = open_files(list_files(warehouse.spark, {TRADE_FEED.name: path}))
+    files = list_files(warehouse.spark, {TRADE_FEED.name: path}).collect()
     if len(files) != 1:
         raise ValueError(f"{path} is not a single daily file")
-    return _load_files(warehouse, TRADE_FEED, files, reload=True)[0]
+    return _load_files(warehouse, TRADE_FEED, files, LoadOptions(reload=True))[0]
+
+
+def _batches(listed: Sequence[Row], options: LoadOptions) -> Iterator[list[Row]]:
+    """The files in order of their names, in groups that keep to both limits."""
+    batch, size = [], 0
+    for file in sorted(listed, key=lambda file: file.file_name):
+        is_full = len(batch) >= options.files_per_batch
+        if batch and (is_full or size + file.size_bytes > options.bytes_per_batch):
+            yield batch
+            batch, size = [], 0
+        batch.append(file)
+        size += file.size_bytes
+    if batch:
+        yield batch
 
 
 def _load_files(
-    warehouse: Warehouse, feed: Feed, files: Sequence[CsvFile], reload: bool = False
+    warehouse: Warehouse, feed: Feed, listed: Sequence[Row], options: LoadOptions
 ) -> list[FileLoad]:
-    spark = warehouse.spark
-    attempts = [FileLoad(file.name) for file in files]
-    warehouse.store.append(LOAD_LOG, log_entries(spark, feed, attempts, "started"))
-
+    """Load a batch. If a damaged file ends that, find all such files and load the rest."""
+    announce_loads(warehouse, feed, {file.file_name: file.stamp for file in listed})
+    files = open_files(warehouse.spark, listed)
     problems = {file.name: _problem_at_sight(feed, file) for file in files}
-    while True:
-        readable = [file for file in files if not problems[file.name]]
-        try:
-            return load_records(warehouse, feed, scan(spark, feed, readable), problems, reload)
-        except (Py4JJavaError, PySparkException) as error:
-            damaged = _file_blamed_by(error, readable)
-            if damaged is None:
-                raise
-            problems[damaged.name] = "cannot be read to its end"
+
+    def readable() -> list[CsvFile]:
+        return [file for file in files if not problems[file.name]]
+
+    def load() -> list[FileLoad]:
+        records = scan(warehouse.spark, feed, readable())
+        return load_records(warehouse, feed, records, problems, options)
+
+    try:
+        return load()
+    except (Py4JJavaError, PySparkException) as error:
+        damaged = damaged_files(warehouse.spark, readable()) if is_read_failure(error) else []
+        if not damaged:
+            raise
+    problems.update((file.name, "cannot be read to its end") for file in damaged)
+    return load()
 
 
 def _problem_at_sight(feed: Feed, file: CsvFile) -> str | None:
@@ -106,9 +133,3 @@ def _problem_at_sight(feed: Feed, file: CsvFile) -> str | None:
     if feed is TICKER_FEED and date_of_name(file.name) is None:
         return "name starts with no date"
     return header_problem(feed, file.header)
-
-
-def _file_blamed_by(error: Exception, files: Sequence[CsvFile]) -> CsvFile | None:
-    """The input file that Spark failed to read, such as a gzip file that was cut short."""
-    reports = [unquote(line) for line in str(error).splitlines() if "FAILED_READ_FILE" in line]
-    return next((file for file in files if any(f"/{file.name}" in line for line in reports)), None)

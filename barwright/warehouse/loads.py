@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,32 @@ from barwright.functions.parsing import date_of_name
 from barwright.operators.snapshots import accepted_snapshots, screened_snapshots
 from barwright.operators.trades import as_trades, report_day, screened_reports
 from barwright.session import collect_small, local_frame
-from barwright.sources.csv_scan import MAX_LISTED_FILES, malformed
+from barwright.sources.csv_scan import malformed
+from barwright.sources.manifest import MAX_LISTED_FILES
 from barwright.warehouse.cascade import change_trades, days_of
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.settings import adopt_conventions
-from barwright.warehouse.store import Update
+from barwright.warehouse.store import Update, retried
 from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE, TICKERS, TRADES
 
-# About a year of trading days. It bounds what a backfill caches at once and what a crash costs.
-FILES_PER_BATCH = 250
+# A load that has not ended after this long is taken to have died.
+_LONGEST_LOAD = timedelta(hours=3)
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How daily files are loaded.
+
+    Files are published in batches, whose limits bound what is cached at once and what a crash
+    costs. A file that alone exceeds `bytes_per_batch`, counted as packed, is a batch of its own. A
+    day's file takes the place of that day's live trades, unless `keep_live` is set. With `reload`
+    it also takes the place of an earlier file of its name, instead of being skipped.
+    """
+
+    files_per_batch: int = 250
+    bytes_per_batch: int = 32 * 2**30
+    keep_live: bool = False
+    reload: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,46 +56,55 @@ class FileLoad:
     test_rows: int = 0
     stored_rows: int = 0
     days: Sequence[date] = ()
+    stamp: str | None = None
 
 
 def load_rows(
-    warehouse: Warehouse, feed: Feed, rows: DataFrame, reload: bool = False
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, options: LoadOptions = LoadOptions()
 ) -> list[FileLoad]:
-    """Load daily files that are at hand as a table of the feed's columns and `file_name`.
-
-    Files that were loaded before are skipped, or with `reload` take the place of their old rows.
-    """
+    """Load daily files that are at hand as a table of the feed's columns and `file_name`."""
     names = sorted(_file_names(rows))
     nothing = F.lit(None).cast("string")
     records = rows.withColumns({"file_path": nothing, "problem": nothing, "record": nothing})
     loads = []
-    for first in range(0, len(names), FILES_PER_BATCH):
-        files = dict.fromkeys(names[first : first + FILES_PER_BATCH])
+    for first in range(0, len(names), options.files_per_batch):
+        files = dict.fromkeys(names[first : first + options.files_per_batch])
         in_batch = F.col("file_name").between(min(files), max(files))
-        loads += load_records(warehouse, feed, records.where(in_batch), files, reload)
+        loads += load_records(warehouse, feed, records.where(in_batch), files, options)
     return loads
 
 
+@retried
+def announce_loads(warehouse: Warehouse, feed: Feed, stamps: Mapping[str, str]) -> None:
+    """Log that the files with these names and stamps are about to be loaded."""
+    attempts = [FileLoad(name, stamp=stamp) for name, stamp in stamps.items()]
+    with warehouse.store.update() as update:
+        adopt_conventions(update, warehouse.conventions)
+        update.append(LOAD_LOG, log_entries(warehouse.spark, feed, attempts, "started"))
+        update.hold_off_gathering(_LONGEST_LOAD)
+
+
+@retried
 def load_records(
     warehouse: Warehouse,
     feed: Feed,
     records: DataFrame,
     files: Mapping[str, str | None],
-    reload: bool = False,
+    options: LoadOptions,
 ) -> list[FileLoad]:
     """Store the scanned records of new files in one update, but no file with a malformed one.
 
     `files` names all of them, also those without a record, each with the problem that kept it from
     being scanned, if any.
     """
-    if reload and feed is not TRADE_FEED:
+    if options.reload and feed is not TRADE_FEED:
         raise ValueError("only trade files can be reloaded")
     conventions = warehouse.conventions
     screened = screened_reports if feed is TRADE_FEED else screened_snapshots
     # Only a malformed record needs its long path, so the others do not carry it into the cache.
     records = records.withColumn("file_path", F.when(F.isnotnull("problem"), F.col("file_path")))
     with warehouse.store.update() as update:
-        done = set() if reload else files.keys() & loaded_names(update, feed)
+        done = set() if options.reload else files.keys() & loaded_names(update, feed)
         records = update.cache(screened(records.where(~F.col("file_name").isin(done)), conventions))
         by_name = {name: FileLoad(name, files[name]) for name in files.keys() - done}
         by_name.update((load.file_name, load) for load in _tally(records, feed))
@@ -91,12 +117,13 @@ def load_records(
         if any(load.invalid_rows for load in loads):
             update.append(QUARANTINE[feed.name], _invalid(records))
         if accepted and feed is TRADE_FEED:
-            _store_trades(update, conventions, records, accepted, reload)
+            _store_trades(update, conventions, records, accepted, options)
         elif accepted:
             adopt_conventions(update, conventions)
             update.append(TICKERS, accepted_snapshots(records))
         if loads:
             update.append(LOAD_LOG, log_entries(warehouse.spark, feed, loads))
+        update.allow_gathering()
     return loads
 
 
@@ -104,8 +131,9 @@ def load_live(update: Update, conventions: Conventions, messages: DataFrame) ->
     """Store live messages as trades that no file has delivered yet."""
     unfiled = messages.withColumn("file_name", F.lit(None).cast("string"))
     reports = update.cache(screened_reports(unfiled, conventions))
-    update.append(QUARANTINE[TRADE_FEED.name], _invalid(reports))
     change_trades(update, conventions, add=as_trades(reports.where("reason IS NULL")))
+    if not _invalid(reports).isEmpty():
+        update.append(QUARANTINE[TRADE_FEED.name], _invalid(reports))
 
 
 def loaded_names(update: Update, feed: Feed) -> set[str]:
@@ -121,7 +149,8 @@ def log_entries(
     entries = []
     for load in loads:
         load_status = status or ("failed" if load.problem else "done")
-        entries.append((feed.name, load.file_name, load_status, now, load.problem, load.days))
+        details = (load.problem, load.days, load.stamp)
+        entries.append((feed.name, load.file_name, load_status, now, *details))
     return local_frame(spark, entries, LOAD_LOG.schema)
 
 
@@ -141,12 +170,16 @@ def _finished_loads(update: Update, feed: Feed) -> DataFrame:
 
 
 def _store_trades(
-    update: Update, conventions: Conventions, reports: DataFrame, names: list[str], reload: bool
+    update: Update,
+    conventions: Conventions,
+    reports: DataFrame,
+    names: list[str],
+    options: LoadOptions,
 ) -> None:
     """A day's official file supersedes the live trades of that day, and on a reload itself."""
-    days = {date_of_name(name) for name in names} - {None}
+    days = set() if options.keep_live else {date_of_name(name) for name in names} - {None}
     superseded = F.col("file_name").isNull() & F.col("day").isin(days)
-    if reload:
+    if options.reload:
         same_file = F.col("file_name").isin(names)
         earlier = _finished_loads(update, TRADE_FEED).where(same_file)
         days |= days_of(earlier.select(F.explode("days").alias("day")))

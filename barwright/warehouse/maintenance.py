@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 
 from barwright.feeds import TRADE_FEED
 from barwright.functions.parsing import date_of_name
-from barwright.functions.symbol_rules import is_test_at
-from barwright.operators.bars import BAR_KEY, merge_states
+from barwright.functions.symbol_rules import is_test_at, is_test_on
 from barwright.operators.levels import Level
 from barwright.operators.snapshots import as_profiles, merge_profiles
-from barwright.warehouse.cascade import change_trades
+from barwright.warehouse.cascade import change_trades, days_of
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.loads import loaded_names
-from barwright.warehouse.store import Store, Table, Transform
-from barwright.warehouse.tables import PROFILES, ROW_TABLES, TRADES, bar_table
+from barwright.warehouse.store import Store, Table, retried
+from barwright.warehouse.tables import PROFILES, ROW_TABLES, TICKERS, TRADES, bar_table
 
 
 def purge_test_symbols(warehouse: Warehouse) -> DataFrame:
-    """Delete the stored trades that today's rules call test symbols, and repair every level.
+    """Delete the trades and snapshots that today's rules call test symbols, and repair every level.
 
     Returns the deleted trades. Bars that lose their last trade disappear.
     """
-    is_test = is_test_at(warehouse.conventions.rules, "ticker", "ts_ns")
+    rules = warehouse.conventions.rules
+    is_test = is_test_at(rules, "ticker", "ts_ns")
+    is_test_snapshot = is_test_on(rules, "ticker", "ts")
     with warehouse.store.update() as update:
         deleted = update.read(TRADES).where(is_test)
         change_trades(update, warehouse.conventions, remove=is_test)
+        if days := days_of(update.read(TICKERS).where(is_test_snapshot).selectExpr("ts AS day")):
+            years = TICKERS.holding(days)
+            update.replace(TICKERS, update.read(TICKERS, years).where(~is_test_snapshot), years)
     return deleted
 
 
+@retried
 def drop_superseded_live_trades(warehouse: Warehouse) -> None:
     """Delete the live trades of every day whose official file is loaded, and repair every level.
 
@@ -43,28 +48,27 @@ def drop_superseded_live_trades(warehouse: Warehouse) -> None:
         change_trades(update, warehouse.conventions, None, is_live, TRADES.holding(filed))
 
 
-def compact_table(
-    store: Store, table: Table, merge: Transform | None = None, min_batches: int = 2
-) -> None:
-    """Rewrite in one piece, through `merge`, each partition that `min_batches` writes added to."""
+@retried
+def compact_table(store: Store, table: Table, min_batches: int = 2) -> None:
+    """Rewrite in one piece each partition that `min_batches` writes added to."""
     with store.update() as update:
         batches = Counter(update.version.periods_of(table))
         scattered = [period for period, count in batches.items() if count >= min_batches]
         if scattered:
             rows = update.read(table, table.holding(scattered))
-            update.replace(table, merge(rows) if merge else rows, table.holding(scattered))
+            merged = table.merge(rows) if table.merge else rows
+            update.replace(table, merged, table.holding(scattered))
 
 
 def compact_level(warehouse: Warehouse, level: Level, min_batches: int = 2) -> None:
     """Fold a level's partial states into one per bar, which later loads still merge with."""
-    table = bar_table(level)
-    compact_table(warehouse.store, table, lambda rows: merge_states(rows, BAR_KEY), min_batches)
+    compact_table(warehouse.store, bar_table(level), min_batches)
 
 
 def compact(warehouse: Warehouse, min_batches: int = 2) -> None:
     """Gather what many small loads have left behind in any table. Readers see no change."""
     for table in ROW_TABLES:
-        compact_table(warehouse.store, table, min_batches=min_batches)
+        compact_table(warehouse.store, table, min_batches)
     for level in warehouse.levels:
         compact_level(warehouse, level, min_batches)
 

@@ -31,11 +31,11 @@ def reset_levels(update: Update, levels: Sequence[Level]) -> None:
     update.version.notes["levels"] = [[level.name, level.span] for level in levels]
 
 
-def conventions_of(version: Version) -> Conventions:
-    """The conventions that a warehouse was last changed under, or else the standard ones."""
+def conventions_of(version: Version, default: Conventions | None = None) -> Conventions:
+    """Those that a warehouse was last changed under, or else `default` or the standard ones."""
     saved = version.notes.get("conventions")
     if saved is None:
-        return Conventions()
+        return default or Conventions()
     rules = tuple(
         SymbolRule(regex, *(bound and date.fromisoformat(bound) for bound in bounds))
         for regex, *bounds in saved["rules"]

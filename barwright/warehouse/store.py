@@ -8,19 +8,24 @@ nothing, and a running query never loses a file, because nothing is overwritten
     <root>/trades/batch=<id>/day=2025-03-21/part-*.parquet
     <root>/_versions/<number>.json
 
-A store is meant for one writer at a time. Of two overlapping updates, the later fails.
+Each stream is a writer of its own, and all batch jobs together are one. Overlapping updates of
+different writers are both published, unless they replace the same folder or disagree on the notes.
+In every other overlap the later update fails, and can be `retried`.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager, suppress
 from copy import deepcopy
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,15 +35,24 @@ from pyspark.sql.types import DateType, StructType
 
 from barwright.functions.market_time import market_day
 from barwright.operators.levels import first_date_of
-from barwright.session import COMPILABLE_CODE, local_frame, overridden
+from barwright.session import COMPILABLE_CODE, local_frame, overridden, session_id
 from barwright.sources.filesystem import FileSystem, literal_path
 
 # Picks partitions by the first date of their day, month or year.
 PeriodFilter = Callable[[date], bool]
 Transform = Callable[[DataFrame], DataFrame]
 
+BATCH_JOBS = "batch"
+
+# So many folders of one partition and generation are gathered into one of the next generation.
+GATHERED_FOLDERS = 8
+
+_ATTEMPTS = 5
 _VERSIONS = "_versions"
 
+# For each session: the store that it watches, and what to call when that has a new version.
+_watchers: dict[str, tuple[tuple[str, str], Callable[[], None]]] = {}
+
 _WRITE_SETTINGS = {
     **COMPILABLE_CODE,
     # The default encoding, INT96, has no min/max statistics, so time filters could skip nothing.
@@ -52,12 +66,27 @@ class ConcurrentUpdate(RuntimeError):
     """Another writer published first. Nothing of this update is visible, and it can be rerun."""
 
 
+def retried(job: Callable) -> Callable:
+    """Let a job that makes one update start over, a few times, if another writer is in its way."""
+
+    @wraps(job)
+    def attempts(*args, **kwargs):
+        for _ in range(_ATTEMPTS - 1):
+            with suppress(ConcurrentUpdate):
+                return job(*args, **kwargs)
+        return job(*args, **kwargs)
+
+    return attempts
+
+
 @dataclass(frozen=True)
 class Table:
     """The layout of a table: its columns, the order within its files and its time partitions.
 
     `period` is 'day', 'month', 'year' or None. It also names the partition column, which holds the
     first date of the period that the column `dated_by` falls in, on the New York calendar.
+    `merge` folds rows that mean the same together when folders are gathered. A `compact` table has
+    few rows per symbol and partition, so its writes need not search for even ranges.
     """
 
     name: str
@@ -65,6 +94,8 @@ class Table:
     order: tuple[str, ...] = ()
     period: str | None = None
     dated_by: str = "ts"
+    merge: Transform | None = field(default=None, compare=False)
+    compact: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -94,11 +125,12 @@ class Table:
 
 @dataclass
 class Version:
-    """The folders of every table at one moment, and notes that are published along with them."""
+    """The folders of every table at one moment, notes for all writers, and each one's progress."""
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    progress: dict[str, dict[str, Any]] = field(default_factory=dict)
 
     def folders_of(self, table: Table, periods: PeriodFilter | None = None) -> list[str]:
         folders = self.folders.get(table.name, [])
@@ -116,15 +148,23 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._seen = 0
+        self._identity = (spark.sparkContext.applicationId, self._files.qualified(self.root))
+        self._seen = Version()
 
     def current(self) -> Version:
-        """The latest published version."""
-        number = self._latest_number()
+        """The latest published version, which must not be changed."""
+        version = self._seen
+        number = self._latest_number(version.number)
         if not number:
             return Version()
-        with self._files.lines_of(self._version_path(number)) as lines:
-            return Version(**json.loads("".join(lines)))
+        if number != version.number:
+            with self._files.lines_of(self._version_path(number)) as lines:
+                version = self._seen = Version(**json.loads("".join(lines)))
+        return version
+
+    def on_publish(self, callback: Callable[[], None]) -> None:
+        """Call back after each update of these tables by this application. A session has one."""
+        _watchers[session_id(self.spark)] = (self._identity, callback)
 
     def read(
         self, table: Table, periods: PeriodFilter | None = None, version: Version | None = None
@@ -140,23 +180,25 @@ class Store:
         return rows.select(_names(schema))
 
     @contextmanager
-    def update(self) -> Iterator[Update]:
+    def update(self, writer: str = BATCH_JOBS) -> Iterator[Update]:
         """Make changes to any of the tables, and publish them all at once when the block ends."""
         before = self.current()
-        with closing(Update(self, deepcopy(before))) as update:
+        with closing(Update(self, deepcopy(before), writer)) as update:
             yield update
             after = update.finished_version()
-            if after != before:
-                self.publish(after)
+            if after != before or update.progress != before.progress.get(writer, {}):
+                after.progress[writer] = {**update.progress, "began_at_version": before.number}
+                self.publish(_on_top_of(self.current(), before, after, writer))
 
+    @retried
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a single table."""
         with self.update() as update:
             update.append(table, rows)
 
-    def write(self, table: Table, rows: DataFrame) -> list[str]:
+    def write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[str]:
         """Write arranged rows into a new batch, unseen by readers, and return its folders."""
-        batch = f"batch={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        batch = f"{_batch_prefix(datetime.now(UTC))}-{uuid.uuid4().hex[:12]}-g{generation}"
         path = f"{self.root}/{table.name}/{batch}"
         writer = rows.write.option("compression", "zstd")
         if table.period is None:
@@ -169,18 +211,22 @@ class Store:
     def publish(self, version: Version) -> None:
         """Make `version` the successor of the one that it was read as."""
         version.number += 1
-        draft = f"{self.root}/{_VERSIONS}/draft-{uuid.uuid4().hex}"
-        self._files.write_new(draft, json.dumps(vars(version)))
         try:
-            self._files.move_to_new(draft, self._version_path(version.number))
+            self._files.write_new(self._version_path(version.number), json.dumps(vars(version)))
         except FileExistsError as error:
             raise ConcurrentUpdate(f"{self.root} was changed by another writer") from error
+        for identity, callback in list(_watchers.values()):
+            if identity == self._identity:
+                callback()
 
-    def unused_paths(self) -> list[str]:
+    def unused_paths(self, longest_update: timedelta | None = None) -> list[str]:
         """What was replaced or never published, for a retention job to expire.
 
-        Ask while no writer runs, and let queries on older versions finish before removing anything.
+        While writers run, say how long their `longest_update` may take, so that the batches that
+        are yet to be published are spared. Let queries on older versions finish before removing
+        anything.
         """
+        spared_from = longest_update and _batch_prefix(datetime.now(UTC) - longest_update)
         version = self.current()
         if not version.number:
             return []
@@ -195,6 +241,8 @@ class Store:
                 path = f"{parent}/{name}"
                 if path in in_part_used:
                     pending.append(path)
+                elif spared_from and name >= spared_from and name.startswith(("batch=", "draft-")):
+                    continue
                 elif path not in used and ("=" in name or parent.endswith(_VERSIONS)):
                     unused.append(path)
         return sorted(unused)
@@ -202,25 +250,24 @@ class Store:
     def _version_path(self, number: int) -> str:
         return f"{self.root}/{_VERSIONS}/{number:010}.json"
 
-    def _latest_number(self) -> int:
+    def _latest_number(self, number: int) -> int:
         """List the versions only at first. Later it is enough to look for the next number."""
         folder = f"{self.root}/{_VERSIONS}"
-        number = self._seen
         if not self._files.exists(self._version_path(number)) and self._files.exists(folder):
             stems = (name.removesuffix(".json") for name in self._files.names_in(folder))
             number = max(map(int, filter(str.isdigit, stems)), default=0)
         while self._files.exists(self._version_path(number + 1)):
             number += 1
-        self._seen = number
         return number
 
 
 class Update:
-    """Changes to a store that are not published yet."""
+    """Changes to a store that are not published yet, among them the writer's own `progress`."""
 
-    def __init__(self, store: Store, version: Version) -> None:
+    def __init__(self, store: Store, version: Version, writer: str) -> None:
         self.store = store
         self.version = version
+        self.progress = dict(version.progress.get(writer, {}))
         self._pool = ThreadPoolExecutor()
         self._writes: list[tuple[Table, Future[list[str]]]] = []
         self._cleanup = ExitStack()
@@ -235,16 +282,37 @@ class Update:
         Spark passes over the rows twice, once to find even ranges and once to shuffle. Columns that
         are costly to derive can be left to `complete`, which runs once, on the shuffled rows.
         """
-        self._cleanup.enter_context(overridden(rows.sparkSession, _WRITE_SETTINGS))
-        write = inheritable_thread_target(self.store.spark)(self.store.write)
-        arranged = _arranged(table, rows, complete)
-        self._writes.append((table, self._pool.submit(write, table, arranged)))
+        self._start_write(table, _arranged(table, rows, complete))
 
     def retire(self, table: Table, periods: PeriodFilter | None = None) -> None:
         """Take stored partitions, by default all, out of the table. Their files stay in place."""
-        retired = set(self.version.folders_of(table, periods))
-        if retired:
-            self.version.folders[table.name] = sorted(set(self.version.folders_of(table)) - retired)
+        self._retire_folders(table, self.version.folders_of(table, periods))
+
+    def gather(self) -> None:
+        """Fold the small folders of the tables that this update writes to into larger ones.
+
+        Only folders of one generation are folded together, so after n updates a partition has about
+        log n folders, and a row has been rewritten as often.
+        """
+        if any(own.get("held_until", 0) > time.time() for own in self.version.progress.values()):
+            return
+        for table in {table for table, _ in self._writes}:
+            tiers = {folder: _tier_of(folder) for folder in self.version.folders_of(table)}
+            sizes = Counter(tiers.values())
+            crowded = [folder for folder, tier in tiers.items() if sizes[tier] >= GATHERED_FOLDERS]
+            for generation in {tiers[folder][0] for folder in crowded}:
+                folders = [folder for folder in crowded if tiers[folder][0] == generation]
+                rows = self.store.read(table, version=Version(folders={table.name: folders}))
+                rows = table.merge(rows) if table.merge else rows
+                self._retire_folders(table, folders)
+                self._start_write(table, _arranged(table, rows, None), generation + 1)
+
+    def hold_off_gathering(self, longest: timedelta) -> None:
+        """Keep streams from gathering, which would foil a long update of the same folders."""
+        self.progress["held_until"] = time.time() + longest.total_seconds()
+
+    def allow_gathering(self) -> None:
+        self.progress.pop("held_until", None)
 
     def replace(self, table: Table, rows: DataFrame, periods: PeriodFilter | None = None) -> None:
         """Put `rows` in the place of stored partitions, by default of the whole table."""
@@ -268,6 +336,45 @@ class Update:
         self._pool.shutdown(cancel_futures=True)
         self._cleanup.close()
 
+    def _start_write(self, table: Table, arranged: DataFrame, generation: int = 0) -> None:
+        self._cleanup.enter_context(overridden(arranged.sparkSession, _WRITE_SETTINGS))
+        write = inheritable_thread_target(self.store.spark)(self.store.write)
+        self._writes.append((table, self._pool.submit(write, table, arranged, generation)))
+
+    def _retire_folders(self, table: Table, folders: list[str]) -> None:
+        if folders:
+            remaining = set(self.version.folders_of(table)).difference(folders)
+            self.version.folders[table.name] = sorted(remaining)
+
+
+def _on_top_of(latest: Version, before: Version, after: Version, writer: str) -> Version:
+    """`latest` with the changes that a writer made from `before` to `after`.
+
+    What others added meanwhile stays beside what this writer rewrote, as if it had come later.
+    """
+    if latest.number == before.number:
+        return after
+    if latest.progress.get(writer) != before.progress.get(writer) or latest.notes != after.notes:
+        raise ConcurrentUpdate(f"another update got ahead of this one by {writer}")
+    folders = dict(latest.folders)
+    for name, own in after.folders.items():
+        seen, present = set(before.folders.get(name, ())), set(latest.folders.get(name, ()))
+        retired = seen.difference(own)
+        if not retired <= present:
+            raise ConcurrentUpdate(f"another writer has replaced the same part of {name}")
+        folders[name] = sorted((present - retired) | (set(own) - seen))
+    progress = {**latest.progress, writer: after.progress[writer]}
+    return Version(latest.number, folders, after.notes, progress)
+
+
+def _batch_prefix(moment: datetime) -> str:
+    return f"batch={moment:%Y%m%dT%H%M%S}"
+
+
+def _tier_of(folder: str) -> tuple[int, date]:
+    """How often a folder's rows have been gathered, and its partition."""
+    return int(folder.partition("/")[0].partition("-g")[2] or 0), _period_in(folder)
+
 
 def _period_in(folder: str) -> date:
     _, _, partition = folder.partition("/")
@@ -282,7 +389,9 @@ def _arranged(table: Table, rows: DataFrame, complete: Transform | None) -> Data
         day = moment if rows.schema[table.dated_by].dataType == DateType() else market_day(moment)
         rows = rows.withColumn(table.period, first_date_of(table.period, day))
         order.insert(0, table.period)
-    if order:
+    if table.compact:
+        rows = rows.hint("rebalance", *order[:-1])
+    elif order:
         # Ranges split a busy day or symbol over many files, which do not overlap, so Parquet's
         # statistics can skip them. The input partition even splits a crowd of equal rows.
         rows = rows.withColumn("origin", F.spark_partition_id())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from barwright.feeds import FEEDS, TICKER_FEED
 from barwright.functions.market_time import HALF_HOUR
 from barwright.functions.trade_ids import ID_TYPE
-from barwright.operators.bars import BAR_KEY, STATE_COLUMNS
+from barwright.operators.bars import BAR_KEY, STATE_COLUMNS, merge_states
 from barwright.operators.levels import Level
 from barwright.warehouse.store import Table
 
@@ -49,11 +49,12 @@ MALFORMED_RECORDS = Table("malformed_records", "file_path string, problem string
 
 # `load_status` is 'started', 'failed' or 'done'. `problem` says why a file failed, and `days` on
 # which days a loaded one has rows, so that a reload need not search the whole table for them.
+# `stamp` is the size and time that the file had when the attempt started.
 LOAD_LOG = Table(
     "load_log",
     """
     feed string, file_name string, load_status string, logged_at timestamp, problem string,
-    days array<date>
+    days array<date>, stamp string
     """,
 )
 
@@ -73,4 +74,11 @@ def bar_table(level: Level) -> Table:
         key_type, period = "timestamp", "day" if level.span < HALF_HOUR else "month"
     else:
         key_type, period = "date", "year" if level.span == "day" else None
-    return Table(level.name, f"ticker string, ts {key_type}, {_STATE_SCHEMA}", BAR_KEY, period)
+    return Table(
+        level.name,
+        f"ticker string, ts {key_type}, {_STATE_SCHEMA}",
+        BAR_KEY,
+        period,
+        merge=lambda states: merge_states(states, BAR_KEY),
+        compact=not level.intraday,
+    )

@@ -67,6 +67,21 @@ ODD_SNAPSHOT_VALUES = {
     "share_class_shares_outstanding": [math.nan, 1e22],
     "weighted_shares_outstanding": [0.0, -1.0, math.nan, math.inf, 1e13],
 }
+ODD_NUMBERS = [0.0, -1.0, 5000.0, math.nan, math.inf]
+ODD_QUOTE_VALUES = {
+    "ticker": RARE_SYMBOLS,
+    "sip_timestamp": [0, -1, 1, 2**63 - 1],
+    "bid_price": ODD_NUMBERS,
+    "ask_price": ODD_NUMBERS,
+    "bid_size": [0, 2**63 - 1],
+    "ask_size": [-1],
+}
+ODD_ACTION_VALUES = {
+    "ticker": RARE_SYMBOLS,
+    "ex_date": [date(1, 1, 1), date(2025, 2, 1), date(9999, 12, 31)],
+    "split_ratio": ODD_NUMBERS,
+    "cash_amount": ODD_NUMBERS,
+}
 
 # Each landing file with the fault planted in it, and what the log says about some of the names.
 LANDING_FILES = {
@@ -107,6 +122,7 @@ def write_awkward_tables(folder: Path, seed: int, trades: int = 6000) -> str:
         heard = [row for row in sent if (row["sip_timestamp"] or 0) not in OUTAGE]
         tables["live_trades"] = _messages(random, heard)
         tables |= _landing_folder(random, tables)
+        tables |= {"raw_quotes": _quotes(random, trades), "corporate_actions": _actions(random)}
     for name, ddl in SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
@@ -158,6 +174,38 @@ def _messages(random: Random, reports: list[dict]) -> list[dict]:
     return messages
 
 
+def _quotes(random: Random, count: int) -> list[dict]:
+    rows = []
+    for quote_id in range(count):
+        second = int(random.choice(SECONDS)) * NANOS_PER_SECOND
+        bid = 50 + random.randrange(-16, 17) / 4
+        row = {
+            "quote_id": quote_id,
+            "ticker": random.choice(SYMBOLS),
+            "sip_timestamp": midnight_ns(random.choice(DAYS)) + second + random.choice(NANOS),
+            "bid_price": bid,
+            "ask_price": bid + random.choice([-0.25, 0, 0.25, 0.5, 0.5, 3]),
+            "bid_size": random.randrange(900),
+            "ask_size": 100,
+        }
+        rows.append(_spoilt(random, row, ODD_QUOTE_VALUES, ODD_QUOTE_VALUES, 0.03))
+    return rows
+
+
+def _actions(random: Random) -> list[dict]:
+    rows = []
+    for action_id in range(150):
+        row = {
+            "action_id": action_id,
+            "ticker": random.choice(SYMBOLS),
+            "ex_date": random.choice(DAYS[::3]) + timedelta(days=random.choice([0, 0, 5])),
+            "split_ratio": random.choice([None, None, 2.0, 0.5]),
+            "cash_amount": random.choice([None, 0.25, 30.0]),
+        }
+        rows.append(_spoilt(random, row, ODD_ACTION_VALUES, ODD_ACTION_VALUES, 0.08))
+    return rows
+
+
 def _snapshots(random: Random) -> list[dict]:
     rows = []
     for day in [*DAYS[3::2], "2025-02-30", "latest"]:

@@ -14,7 +14,7 @@ RECORD = "AAA,[12],0,4,7,1,10.5,2,3,100,1,12,4"
 
 def scanned(spark, folder, feed=TRADE_FEED):
     listing = list_files(spark, {feed.name: str(folder)})
-    return csv_scan.scan(spark, feed, csv_scan.open_files(listing))
+    return csv_scan.scan(spark, feed, csv_scan.open_files(spark, listing.collect()))
 
 
 def test_the_manifest_holds_daily_files_at_any_depth_in_order_of_name(spark, tmp_path):

@@ -7,9 +7,10 @@ import pytest
 from barwright.feeds import TICKER_FEED, TRADE_FEED
 from barwright.operators.levels import MONTHLY_BARS
 from barwright.session import local_frame
+from barwright.warehouse import ingest
 from barwright.warehouse.catalog import Warehouse
 from barwright.warehouse.ingest import ingest_folder, ingest_folders, reload_trade_file
-from barwright.warehouse.loads import import_load_log, load_rows
+from barwright.warehouse.loads import LoadOptions, import_load_log, load_rows
 from barwright.warehouse.reports import with_count_before
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE, TRADES
@@ -104,15 +105,37 @@ def test_a_faulty_file_stores_nothing_and_stops_no_other(warehouse, tmp_path):
     assert_holds(warehouse, ROWS + unparsable[:1])
 
 
+def test_hidden_names_are_loaded_and_an_empty_file_fails(warehouse, tmp_path):
+    places = ["_old/2024-01-02.csv.gz", ".new/2024-01-03.csv.gz", "all/_a.csv.gz", "all/.b.csv.gz"]
+    rows = [report(price=n + 1.0, file_name=place.split("/")[1]) for n, place in enumerate(places)]
+    for place, row in zip(places, rows):
+        write_daily_files((tmp_path / "trades" / place).parent, [row])
+    (tmp_path / "trades" / "empty.csv.gz").touch()
+    found = outcomes(ingest_folder(warehouse, TRADE_FEED, str(tmp_path / "trades")), "stored_rows")
+    assert found == dict.fromkeys(places, ("loaded", 1)) | {"trades/empty.csv.gz": ("failed", 0)}
+    assert values(warehouse.trades(), "file_name") == sorted(row["file_name"] for row in rows)
+
+
+def test_any_number_of_damaged_files_cost_one_more_attempt(warehouse, tmp_path, monkeypatch):
+    long_files = [report(f"2024-02-0{day}", id=str(7**n)) for day in (1, 2, 3) for n in range(900)]
+    folder, scan, scans = write_daily_files(tmp_path / "trades", ROWS + long_files), ingest.scan, []
+    # These files are cut short on purpose.
+    for file in (tmp_path / "trades").glob("2024-02-*"):
+        file.write_bytes(file.read_bytes()[:-2000])
+    monkeypatch.setattr(ingest, "scan", lambda *given: scans.append(len(given[2])) or scan(*given))
+    found = values(ingest_folder(warehouse, TRADE_FEED, folder), "outcome")
+    assert (found, scans) == (["failed"] * 3 + ["loaded"] * 2, [5, 2])
+
+
 @pytest.mark.parametrize("fatal_step", ["trades", "agg1s", "agg1d", "load_log", "publish"])
 def test_a_stopped_load_is_finished_by_the_next_run(warehouse, tmp_path, fatal_step):
     class DyingStore(Store):
         """Dies at one step of loading the second file."""
 
-        def write(self, table, rows):
+        def write(self, table, *rest):
             if table.name == fatal_step and self.current().folders_of(TRADES):
                 raise Crash
-            return super().write(table, rows)
+            return super().write(table, *rest)
 
         def publish(self, version):
             if self.current().folders_of(TRADES) not in ([], version.folders_of(TRADES)):
@@ -123,7 +146,7 @@ def test_a_stopped_load_is_finished_by_the_next_run(warehouse, tmp_path, fatal_s
     doomed = Warehouse(warehouse.spark, warehouse.store.root)
     doomed.store = DyingStore(warehouse.spark, warehouse.store.root)
     with pytest.raises(Crash):
-        ingest_folder(doomed, TRADE_FEED, folder, files_per_batch=1)
+        ingest_folder(doomed, TRADE_FEED, folder, LoadOptions(bytes_per_batch=1))
     assert_holds(warehouse, ROWS[:5])
 
     assert values(ingest_folder(warehouse, TRADE_FEED, folder), "outcome") == ["loaded", "skipped"]

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from barwright.session import collect_small, shared_folder
+from barwright.session import collect_small, overridden, shared_folder
 
 
 def stand_in_session(master, setting):
@@ -30,3 +30,13 @@ def test_a_table_that_is_not_small_is_refused_rather_than_cut(spark):
     assert len(collect_small(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 3 numbers"):
         collect_small(spark.range(4), 3, "numbers")
+
+
+def test_a_setting_is_restored_only_when_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.shuffle.partitions"
+    before, (first, second) = spark.conf.get(key), (overridden(spark, {key: "77"}) for _ in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "77"
+    assert spark.conf.get(key) == before

@@ -12,7 +12,7 @@ from barwright.functions.symbol_rules import (
     register_sql_function,
     whole_symbol_rules,
 )
-from barwright.session import local_frame
+from barwright.session import local_frame, overridden
 from barwright.sources.rule_file import read_rule_file
 from tests.builders import clock, values
 
@@ -78,12 +78,26 @@ def test_sql_takes_clocks_dates_and_timestamps_and_follows_the_latest_rules(spar
     """
     register_sql_function(spark, TEST_SYMBOL_RULES)
     assert tuple(spark.sql(calls).first()) == (True, False) * 4
-    with pytest.raises(Exception, match="takes a timestamp"):
-        spark.sql("SELECT is_test_ticker('ZZZ', '2024-01-02')").collect()
     register_sql_function(spark, [])
     assert not any(spark.sql(calls).first())
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_sql_takes_new_york_wall_clock_times_and_text_in_any_session(spark, zone):
+    calls = """
+        SELECT
+            is_test_ticker('ZZZ', TIMESTAMP_NTZ '2022-12-31 23:59:59.999999'),
+            is_test_ticker('ZZZ', TIMESTAMP_NTZ '2023-01-01 00:00:00'),
+            is_test_ticker('CBO', '2010-01-02'),
+            is_test_ticker('CBO', '2010-01-01')
+    """
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
+        register_sql_function(spark, TEST_SYMBOL_RULES)
+        assert tuple(spark.sql(calls).first()) == (True, False) * 2
+        with pytest.raises(Exception, match="INVALID_VARIANT_CAST"):
+            spark.sql("SELECT is_test_ticker('ZZZ', 'soon')").collect()
+
+
 def test_a_rule_file_is_read_with_open_bounds_and_without_repeats(spark, tmp_path):
     path = tmp_path / "rules.csv"
     path.write_text('regex,from,to\nAB,2020-01-31,\n"C{1,2}",,2021-02-28\nAB,2020-01-31,\n')

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barwright.feeds import TEST_SYMBOL_RULES, TRADE_FEED, Conventions
+from barwright.feeds import TEST_SYMBOL_RULES, TICKER_FEED, TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators.levels import DAILY_BARS, MINUTE_BARS, SECOND_BARS, Level
 from barwright.warehouse import maintenance
@@ -83,18 +83,6 @@ def test_a_late_trade_becomes_the_open_of_every_level(loaded):
     assert loaded.all_bars().where("open = 9").count() == len(loaded.levels)
 
 
-def test_views_expose_every_table_to_sql(loaded):
-    loaded.register_views()
-    sql = loaded.spark.sql
-    assert values(sql("SELECT * FROM agg1m WHERE day = '2024-12-31'"), "close") == [13.0]
-    assert values(sql("SELECT * FROM agg1y WHERE ticker = 'AAA'"), "ts", "open", "vwap") == [
-        (date(2024, 1, 1), 12.0, 12.0),
-        (date(2025, 1, 1), 14.0, 14.0),
-    ]
-    assert sql("SELECT * FROM trades WHERE NOT is_test_ticker(ticker, ts)").count() == len(ROWS)
-    assert sql("SELECT * FROM tickers").isEmpty()
-
-
 def test_a_new_set_up_replaces_the_levels_and_later_loads_follow_it(loaded):
     weeks = Level("weekly", "week")
     loaded.set_up([MINUTE_BARS, weeks])
@@ -140,6 +128,9 @@ def test_a_level_cannot_take_the_name_of_another_table(warehouse):
 
 def test_a_purge_equals_a_fresh_load_under_the_new_rules(loaded):
     rules = (*TEST_SYMBOL_RULES, SymbolRule("AAA", valid_from=date(2024, 12, 31)))
+    days = ("2024-12-31", "2025-01-02")
+    listed = [snapshot(name, day) for name in ("AAA", "BBB") for day in days]
+    load_rows(loaded, TICKER_FEED, raw_table(loaded.spark, "raw_tickers", listed))
     stricter = Warehouse(loaded.spark, loaded.store.root, Conventions(rules))
     untouched = set(loaded.trades(end=date(2024, 12, 31)).inputFiles())
     months = months_after_deletion(stricter, maintenance.purge_test_symbols(stricter))
@@ -148,6 +139,7 @@ def test_a_purge_equals_a_fresh_load_under_the_new_rules(loaded):
         (date(2025, 1, 1), 1, None),
     ]
     assert_holds(stricter, ROWS)
+    assert values(stricter.stored_snapshots(), "ticker") == ["AAA", "BBB", "BBB"]
     assert untouched < set(stricter.trades().inputFiles())
 
 
