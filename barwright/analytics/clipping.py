@@ -2,128 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import itertools
+import math
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.operators.joins import lookup_join
 from barwright.session import checkpointed
 
 # Keeps a day whose prices are all equal from losing them to a rounding error.
 _SLACK = 1e-6
 
 _GROUP = ["ticker", "day"]
-_SCHEMA = """
-    ticker string, day date, rounds int, kept_trades bigint, removed_trades bigint, high double,
-    low double, vwap double
-"""
 
 
-def clipped_vwap(
-    trades: DataFrame, sigmas: float = 3.0, max_prices_per_task: int = 100_000
-) -> DataFrame:
+def clipped_vwap(trades: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each symbol's daily high, low and VWAP after removing outliers until none is left.
 
     An outlier lies more than `sigmas` standard deviations from the mean of the prices still kept,
     and `rounds` counts the passes that removed any. Trades at one price share their fate, so a day
-    is first reduced to its ladder of distinct prices. Ladders of up to `max_prices_per_task` rungs
-    are clipped inside a task, and longer ones by repeated aggregation, with the same result.
+    is first reduced to its ladder of distinct prices. Each pass aggregates the ladders that lost a
+    rung in the pass before, which soon are few. A day whose sums overflow has no outliers.
     """
     if sigmas < 1:
         raise ValueError("clipping within one standard deviation could remove every trade")
-    rungs = checkpointed(
-        trades.groupBy(*_GROUP, "price").agg(
-            F.count("*").alias("trades"), F.sum("size").alias("volume")
-        )
+    rungs = trades.groupBy(*_GROUP, "price").agg(
+        F.count("*").alias("trades"),
+        F.sum("size").alias("volume"),
+        F.lit(None).cast("bigint").alias("all_trades"),
     )
-    long_ladders = rungs.groupBy(*_GROUP).count().where(F.col("count") > max_prices_per_task)
-    if long_ladders.isEmpty():
-        return _clip_in_tasks(rungs, sigmas)
-    return _clip_in_tasks(rungs.join(long_ladders, _GROUP, "anti"), sigmas).unionByName(
-        _clip_by_aggregation(rungs.join(long_ladders, _GROUP, "semi"), sigmas)
+    has_outliers = _is_outlier("low") | _is_outlier("high")
+    settled = []
+    for rounds in itertools.count():
+        rungs = checkpointed(rungs)
+        days = checkpointed(_summaries(rungs, sigmas))
+        settled.append(days.where(~has_outliers).withColumn("rounds", F.lit(rounds)))
+        unsettled = days.where(has_outliers).select(*_GROUP, "all_trades", "mean", "reach")
+        if unsettled.isEmpty():
+            break
+        rungs = (
+            lookup_join(rungs.drop("all_trades"), unsettled, _GROUP, spread_by="price")
+            .where(~_is_outlier("price"))
+            .drop("mean", "reach")
+        )
+    removed = F.expr("all_trades - kept_trades AS removed_trades")
+    return reduce(DataFrame.union, settled).select(
+        *_GROUP, "rounds", "kept_trades", removed, "high", "low", "vwap"
     )
 
 
-def _clip_in_tasks(rungs: DataFrame, sigmas: float) -> DataFrame:
-    ladder = F.collect_list(F.struct("price", "trades", "volume")).alias("ladder")
-    ladders = rungs.repartition(*_GROUP).groupBy(*_GROUP).agg(ladder)
-    return ladders.mapInArrow(partial(_clip_batches, sigmas=sigmas), _SCHEMA)
-
-
-def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[pa.RecordBatch]:
-    """Clip all the ladders of a batch side by side."""
-    for batch in batches:
-        rungs = batch["ladder"].flatten()
-        price, trades, volume = (column.to_numpy() for column in rungs.flatten())
-        lengths = batch["ladder"].value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        total = partial(np.add.reduceat, indices=starts)
-
-        kept = np.ones(len(price), dtype=bool)
-        passes = np.zeros(len(batch), dtype=np.int32)
-        while True:
-            count = total(trades * kept)
-            offset = (price - np.repeat(total(price * trades * kept) / count, lengths)) * kept
-            deviation = np.sqrt(total(offset**2 * trades) / count)
-            stray = np.abs(offset) > np.repeat(sigmas * deviation + _SLACK, lengths)
-            if not stray.any():
-                break
-            kept &= ~stray
-            passes += np.logical_or.reduceat(stray, starts)
+def _is_outlier(price: str) -> Column:
+    return (F.col("reach") < math.inf) & (F.abs(F.col(price) - F.col("mean")) > F.col("reach"))
 
-        shares = total(volume * kept)
-        yield pa.record_batch(
-            {
-                "ticker": batch["ticker"],
-                "day": batch["day"],
-                "rounds": passes,
-                "kept_trades": count,
-                "removed_trades": total(trades) - count,
-                "high": np.maximum.reduceat(np.where(kept, price, -np.inf), starts),
-                "low": np.minimum.reduceat(np.where(kept, price, np.inf), starts),
-                "vwap": pa.array(
-                    total(price * (volume * kept)) / np.maximum(shares, 1), mask=shares == 0
-                ),
-            }
-        )
 
+def _summaries(rungs: DataFrame, sigmas: float) -> DataFrame:
+    """Each day's figures, with the `mean` price and the `reach` within which a price may stay.
 
-def _clip_by_aggregation(rungs: DataFrame, sigmas: float) -> DataFrame:
-    """What is kept is always a range of prices, so each pass only narrows a day's two limits."""
-    rungs = checkpointed(rungs)
-    limits = rungs.groupBy(*_GROUP).agg(
-        F.sum("trades").alias("all_trades"),
-        F.lit(0).alias("rounds"),
-        F.min("price").alias("floor"),
-        F.max("price").alias("ceiling"),
-    )
-    while True:
-        kept = rungs.join(limits, _GROUP).where("price BETWEEN floor AND ceiling")
-        summary = kept.groupBy(*_GROUP, "all_trades", "rounds").agg(
-            F.sum("trades").alias("kept_trades"),
+    Spark has no weighted variance, and a sum of squares would lose its digits to one stray print.
+    So rungs of equal weight are summed up together and then pooled. Among n trades there are fewer
+    than sqrt(2n) different weights.
+    """
+    own_day = Window.partitionBy(*_GROUP)
+    variance = F.expr("sum(weight * (variance + pow(centre - mean, 2))) / sum(weight)")
+    return (
+        rungs.groupBy(*_GROUP, "all_trades", "trades")
+        .agg(
+            F.sum("trades").alias("weight"),
+            F.avg("price").alias("centre"),
+            F.var_pop("price").alias("variance"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.expr("try_divide(sum(price * volume), sum(volume)) AS vwap"),
-            F.expr("sum(price * trades) / sum(trades) AS mean"),
+            F.sum("volume").alias("volume"),
+            F.expr("sum(price * volume) AS liquidity"),
         )
-        deviation = F.sqrt(F.expr("sum(pow(price - mean, 2) * trades) / sum(trades)"))
-        summary = checkpointed(
-            rungs.join(summary, _GROUP)
-            .where("price BETWEEN low AND high")
-            .groupBy(*summary.columns)
-            .agg((deviation * sigmas + _SLACK).alias("reach"))
-        )
-        has_outliers = F.expr("low < mean - reach OR high > mean + reach")
-        if summary.where(has_outliers).isEmpty():
-            removed = F.expr("all_trades - kept_trades AS removed_trades")
-            return summary.select(*_GROUP, "rounds", "kept_trades", removed, "high", "low", "vwap")
-        limits = summary.select(
-            *_GROUP,
-            "all_trades",
-            (F.col("rounds") + has_outliers.cast("int")).alias("rounds"),
-            F.expr("greatest(low, mean - reach) AS floor"),
-            F.expr("least(high, mean + reach) AS ceiling"),
+        .withColumn("total", F.sum(F.col("weight") * F.col("centre")).over(own_day))
+        .withColumn("mean", F.col("total") / F.sum("weight").over(own_day))
+        .groupBy(*_GROUP)
+        .agg(
+            F.expr("coalesce(max(all_trades), sum(weight)) AS all_trades"),
+            F.sum("weight").alias("kept_trades"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.expr("try_divide(sum(liquidity), sum(volume)) AS vwap"),
+            F.max("mean").alias("mean"),
+            (sigmas * F.sqrt(variance) + _SLACK).alias("reach"),
         )
+    )

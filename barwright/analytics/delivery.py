@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.feeds import Conventions
 from barwright.functions.market_time import HOUR, MINUTE, floor_instant, market_day
 from barwright.functions.parsing import file_date
 from barwright.operators.snapshots import PROFILE_COLUMNS
+from barwright.operators.trades import stored_trades
+from barwright.session import checkpointed
 
 CANDIDATE_WAITS = (0, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR)
 
 
 def delivery_calendar(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each day in either feed, in which files its trades came and how many snapshots it has.
+    """For each day, in which files its trades came and how many snapshots it has.
 
-    No `on_time_trades` or no `snapshots` points to a missing file. `last_filed` is the date of the
-    latest file that added to the day, which shows how long its bars kept changing.
+    Every day from the first to the last file date has a row, and so has any other with a trade. No
+    `on_time_trades` or no `snapshots` on a weekday points to a missing file or a holiday.
+    `last_filed` is the date of the latest file that added to the day, which shows how long its bars
+    kept changing.
     """
     filed = (
         trades.groupBy("day", "file_name")
@@ -30,11 +35,25 @@ def delivery_calendar(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.expr("sum(if(filed = day, count, 0)) AS on_time_trades"),
             F.expr("sum(if(filed < day, count, 0)) AS early_trades"),
             F.expr("sum(if(filed > day, count, 0)) AS late_trades"),
+            F.min("filed").alias("first_filed"),
             F.max("filed").alias("last_filed"),
         )
     )
     listed = snapshots.groupBy(F.col("ts").alias("day")).agg(F.count("*").alias("snapshots"))
-    return filed.join(listed, "day", "full").fillna(0)
+    delivered = checkpointed(filed.join(listed, "day", "full"))
+    snapshot_date = F.when(F.isnotnull("snapshots"), F.col("day"))
+    first, last = F.least("first_filed", snapshot_date), F.greatest("last_filed", snapshot_date)
+    calendar = (
+        delivered.agg(F.sequence(F.unix_date(F.min(first)), F.unix_date(F.max(last))).alias("days"))
+        .select(F.explode("days").alias("number"))
+        .select(F.date_from_unix_date("number").alias("day"))
+    )
+    return (
+        delivered.join(calendar, "day", "full")
+        .drop("first_filed")
+        .fillna(0)
+        .withColumn("weekend", F.weekday("day") >= 5)
+    )
 
 
 def snapshot_completeness(snapshots: DataFrame) -> DataFrame:
@@ -64,33 +83,31 @@ def snapshot_completeness(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def live_outages(live: DataFrame, filed: DataFrame, min_missed: int = 5) -> DataFrame:
-    """Stretches of a day in which the files hold trades and the live feed delivered none at all.
+def live_outages(messages: DataFrame, filed: DataFrame, conventions: Conventions) -> DataFrame:
+    """Every stretch of a day in which the files hold trades and the live feed delivered none.
 
-    A minute without any trade neither starts nor ends an outage. Days on which the live feed has no
-    trade are taken not to have been recorded.
+    All days from that of the first message's arrival to that of the last are covered, so an outage
+    may last a whole day. A minute without any trade neither starts nor ends one.
     """
+    arrival = market_day(F.col("received_at"))
+    first_day, last_day = messages.agg(F.min(arrival), F.max(arrival)).first()
+    live = stored_trades(messages, conventions)
+    filed = filed.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
     sides = live.selectExpr("day", "ts", "true AS live").union(
         filed.selectExpr("day", "ts", "false AS live")
     )
-    whole_day = Window.partitionBy("day")
+    in_day = Window.partitionBy("day").orderBy("minute")
     return (
         sides.groupBy("day", floor_instant(F.col("ts"), MINUTE).alias("minute"))
         .agg(F.count_if("live").alias("heard"), F.count_if(~F.col("live")).alias("filed"))
-        .withColumns(
-            {
-                "heard_in_all": F.sum("heard").over(whole_day),
-                "heard_so_far": F.sum("heard").over(whole_day.orderBy("minute")),
-            }
-        )
-        .where("heard = 0 AND heard_in_all > 0")
+        .withColumn("heard_so_far", F.sum("heard").over(in_day))
+        .where("heard = 0")
         .groupBy("day", "heard_so_far")
         .agg(
             F.min("minute").alias("first_minute"),
             F.max("minute").alias("last_minute"),
             F.sum("filed").alias("missed_trades"),
         )
-        .where(F.col("missed_trades") >= min_missed)
         .drop("heard_so_far")
     )
 

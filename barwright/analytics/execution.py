@@ -36,26 +36,34 @@ def execution_benchmarks(minute_bars: DataFrame) -> DataFrame:
     )
 
 
-def trading_costs(daily_bars: DataFrame, min_days: int = 10) -> DataFrame:
+def trading_costs(daily_bars: DataFrame, reliable_days: int = 10) -> DataFrame:
     """Each symbol's monthly bid-ask spread and price impact, estimated without any quotes.
 
     `spread` is a fraction of the price, from how far a close lies off the middle of its own and the
     next day's range (Abdi and Ranaldo, 2017). `impact_per_million` is the mean absolute log return
     per million dollars traded (Amihud, 2002).
+
+    Every month with a bar has a row. `days` counts its bars with positive prices that follow
+    another such bar. The `status` is 'few days' if they are fewer than `reliable_days`, and 'no
+    estimate', with nulls, if there are none.
     """
-    logs = daily_bars.where("low > 0").selectExpr(
-        "ticker", "ts AS day", "liquidity", "ln(close) AS close", "(ln(high) + ln(low)) / 2 AS mid"
+    logs = F.when(
+        F.col("low") > 0, F.expr("struct(ln(close) AS close, (ln(high) + ln(low)) / 2 AS mid)")
     )
-    bounce = F.expr("(prior_close - prior_mid) * (prior_close - mid)")
-    impact = F.expr("try_divide(abs(close - prior_close), liquidity / 1e6)")
+    bounce = F.expr("(prior.close - prior.mid) * (prior.close - own.mid)")
+    spread = 2 * F.sqrt(F.when(bounce < 0, 0).otherwise(bounce))
+    impact = F.expr("try_divide(abs(own.close - prior.close), liquidity / 1e6)")
+    earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
+    days = F.col("days")
+    status = F.when(days == 0, "no estimate").when(days < reliable_days, "few days")
     return (
-        logs.withColumns({f"prior_{name}": F.lag(name).over(by_day()) for name in ("close", "mid")})
-        .where("prior_close IS NOT NULL")
+        daily_bars.select("ticker", F.col("ts").alias("day"), "liquidity", logs.alias("own"))
+        .withColumn("prior", F.last("own", ignorenulls=True).over(earlier))
         .groupBy("ticker", F.trunc("day", "month").alias("month"))
         .agg(
-            F.count("*").alias("days"),
-            F.avg(2 * F.sqrt(F.greatest(bounce, F.lit(0)))).alias("spread"),
+            F.count(spread).alias("days"),
+            F.avg(spread).alias("spread"),
             F.avg(impact).alias("impact_per_million"),
         )
-        .where(F.col("days") >= min_days)
+        .withColumn("status", status.otherwise("estimated"))
     )

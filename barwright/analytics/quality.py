@@ -10,6 +10,7 @@ from barwright.functions.arithmetic import relative_change
 from barwright.functions.market_time import trading_session
 from barwright.functions.trade_ids import numeric_id, trade_id
 from barwright.operators.bars import TRADE_ORDER
+from barwright.operators.joins import bloom_filtered
 from barwright.operators.slices import scan_in_order
 from barwright.operators.trades import (
     bar_exclusions,
@@ -149,12 +150,14 @@ def out_of_sequence(trades: DataFrame) -> DataFrame:
 def correction_links(trades: DataFrame) -> DataFrame:
     """The first and last report of every trade that was corrected or cancelled.
 
-    Venues reuse their ids, so reports belong together only within one symbol, day and exchange.
+    Venues reuse their ids, so reports belong together only within one symbol, day and exchange. Few
+    trades are ever corrected, so a filter of their identities keeps the rest out of the shuffle.
     """
     identity = ["ticker", "day", "exchange", "raw_id"]
     report = F.struct(*TRADE_ORDER, "correction")
+    identified = trades.where("raw_id != ''")
     return (
-        trades.where("raw_id != ''")
+        bloom_filtered(identified, identified.where("correction != 0"), identity)
         .groupBy(*identity)
         .agg(
             F.count("*").alias("reports"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.feeds import OFF_EXCHANGE_VENUE, Conventions
 from barwright.operators.slices import scan_in_order
 from barwright.operators.trades import is_eligible
+from barwright.session import checkpointed
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -17,27 +18,26 @@ def daily_conduct(trades: DataFrame, conventions: Conventions) -> DataFrame:
     """Each symbol's day in four figures: volume, price range, venue mix and corrections."""
     price = F.when(is_eligible(conventions) & (F.col("price") > 0), F.col("price"))
     off_exchange = F.col("exchange") == OFF_EXCHANGE_VENUE
-    return (
-        trades.where("ts_ns > 0")
-        .groupBy("ticker", "day")
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum(F.when(is_eligible(conventions), F.col("size")).otherwise(0)).alias("volume"),
-            F.zeroifnull(F.log(F.max(price)) - F.log(F.min(price))).alias("price_range"),
-            F.avg(off_exchange.cast("int")).alias("off_exchange_share"),
-            F.avg((F.col("correction") != 0).cast("int")).alias("corrected_share"),
-        )
+    return trades.groupBy("ticker", "day").agg(
+        F.count("*").alias("trades"),
+        F.sum(F.when(is_eligible(conventions), F.col("size")).otherwise(0)).alias("volume"),
+        F.zeroifnull(F.log(F.max(price)) - F.log(F.min(price))).alias("price_range"),
+        F.avg(off_exchange.cast("int")).alias("off_exchange_share"),
+        F.avg((F.col("correction") != 0).cast("int")).alias("corrected_share"),
     )
 
 
 def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0) -> DataFrame:
-    """The days on which a figure lies `threshold` robust deviations from the symbol's median.
+    """Rank all days of all symbols by how many robust deviations a figure lies from its median.
 
-    `score` is the greatest deviation, `reason` names its figure, and `place` ranks all such days in
-    one queue. Medians keep the odd days themselves from shaping the normal. Every spread has a
-    floor, or a figure that hardly ever moves would flag its slightest change. The floors follow the
-    sampling error, so that one trade in three weighs less than a hundred in three hundred.
+    `score` is the greatest deviation, `reason` names its figure, and a day is `unusual` if it
+    exceeds `threshold`. The `normal` is a symbol's 'own' if it has `min_days` days, and otherwise
+    'pooled' over the whole market. Medians keep the odd days themselves from shaping it. Every
+    spread has a floor, or a figure that hardly ever moves would flag its slightest change. The
+    floors follow the sampling error, so that one trade in three weighs less than a hundred in three
+    hundred.
     """
+    conduct = checkpointed(conduct)
     own = Window.partitionBy("ticker")
     figures = {
         "volume": F.log1p("volume"),
@@ -51,21 +51,40 @@ def unusual_days(conduct: DataFrame, min_days: int = 20, threshold: float = 4.0)
         "off_exchange": 0.5 / F.sqrt("trades"),
         "corrections": 0.25 / F.sqrt("trades"),
     }
+    centres = _pooled_medians(conduct, figures)
+    distances = {name: F.abs(figures[name] - centres[name]) for name in figures}
+    spreads = _pooled_medians(conduct, distances)
+    has_history = F.col("days") >= min_days
+
+    def median(value: Column, pooled: Column) -> Column:
+        return F.when(has_history, F.median(value).over(own)).otherwise(pooled)
+
     offsets, deviations, verdicts = {}, {}, []
     for name, figure in figures.items():
-        offsets[f"{name}_offset"] = figure - F.median(figure).over(own)
-        spread = F.median(F.abs(f"{name}_offset")).over(own) * _MAD_TO_SIGMA
+        offsets[f"{name}_offset"] = figure - median(figure, centres[name])
+        spread = median(F.abs(f"{name}_offset"), spreads[name]) * _MAD_TO_SIGMA
         deviations[f"{name}_z"] = F.col(f"{name}_offset") / F.greatest(spread, floors[name])
         verdicts.append(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("reason")))
 
-    flagged = (
+    scored = (
         conduct.withColumn("days", F.count("*").over(own))
-        .where(F.col("days") >= min_days)
         .withColumns(offsets)
         .withColumns(deviations)
         .withColumn("worst", F.greatest(*verdicts))
-        .select("worst.*", *conduct.columns, *deviations)
-        .where(F.col("score") > threshold)
+        .select(
+            "worst.*",
+            (F.col("worst.score") > threshold).alias("unusual"),
+            *conduct.columns,
+            "days",
+            F.when(has_history, "own").otherwise("pooled").alias("normal"),
+            *deviations,
+        )
     )
-    queue = scan_in_order(flagged, [], [F.desc("score"), "ticker", "day"])
-    return queue.selectExpr("position + 1 AS place", *flagged.columns)
+    queue = scan_in_order(scored, [], [F.desc("score"), "ticker", "day"])
+    return queue.selectExpr("position + 1 AS place", *scored.columns)
+
+
+def _pooled_medians(conduct: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
+    """The median of each value over all days of all symbols, from a mergeable summary."""
+    medians = conduct.agg(*(F.percentile_approx(value, 0.5) for value in values.values())).first()
+    return {name: F.lit(median).cast("double") for name, median in zip(values, medians)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,38 +14,44 @@ from pyspark.sql import functions as F
 
 from barwright.analytics.returns import return_series
 from barwright.functions.series import series_matrix
-from barwright.session import checkpointed, collect_small, local_frame
-
-# Forty years of trading days. It bounds both sides of the one matrix that is not distributed.
-MAX_DAYS = 10_000
+from barwright.session import checkpointed, local_frame
 
 # Relative differences below this are rounding errors, of a zero eigenvalue or of tied entries.
 _NOISE = 1e-12
 
+# Each pass over the returns tries this many directions beyond the wanted ones. That costs little,
+# and saves many passes when the factors are about equally strong.
+_SPARE_DIRECTIONS = 29
+_REMEMBERED_PASSES = 6
+_MAX_PASSES = 200
+_SYMBOLS_AT_ONCE = 256
+
 
 def return_factors(returns: DataFrame, factors: int = 3, min_returns: int = 20) -> DataFrame:
     """Each symbol's loading on the leading factors, and each factor's share of the variance.
 
     The matrix has a row per symbol, its standardised returns, and a column per day, with 0 where a
-    return is missing. The factors are its right singular vectors. Only the day-by-day product of
-    the matrix with itself is gathered, so the number of symbols does not matter.
+    return is missing. The factors are its right singular vectors. The matrix stays distributed, and
+    all that is gathered is a fixed number of vectors with an entry per day.
     """
     own = Window.partitionBy("ticker")
     score = F.try_divide(F.col("ret") - F.avg("ret").over(own), F.stddev_pop("ret").over(own))
     series = checkpointed(return_series(returns.withColumn("ret", score), min_returns))
-    days = collect_small(series.select(F.explode("days")).distinct(), MAX_DAYS, "days")
-    calendar = np.array(sorted(day for (day,) in days), dtype=np.int32)
+    cells = series.select("ticker", F.inline(F.arrays_zip("days", "rets")))
+    squares = dict(cells.groupBy("days").agg(F.sum(F.col("rets") ** 2)).collect())
+    calendar = np.array(sorted(squares), dtype=np.int32)
+    leading = _leading(partial(_times_gram, series, calendar), len(calendar), factors)
+    total = sum(squares.values())
     entries = [
-        (day, number, weight, share)
-        for number, (share, vector) in enumerate(_leading(_gram(series, calendar), factors), 1)
+        (day, number, weight, value / total)
+        for number, (value, vector) in enumerate(leading, 1)
         for day, weight in zip(calendar, vector, strict=True)
     ]
     weights = local_frame(
         returns.sparkSession, entries, "days int, factor int, weight double, variance_share double"
     )
     return (
-        series.select("ticker", F.inline(F.arrays_zip("days", "rets")))
-        .join(F.broadcast(weights), "days")
+        cells.join(F.broadcast(weights), "days")
         .groupBy("ticker", "factor")
         .agg(
             F.sum(F.col("rets") * F.col("weight")).alias("loading"),
@@ -54,34 +60,53 @@ def return_factors(returns: DataFrame, factors: int = 3, min_returns: int = 20)
     )
 
 
-def _gram(series: DataFrame, calendar: np.ndarray) -> np.ndarray:
+def _times_gram(series: DataFrame, calendar: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Multiply vectors by the matrix and then by its transpose, in one pass over the symbols."""
+
+    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(vectors)
+        for batch in batches:
+            for first in range(0, len(batch), _SYMBOLS_AT_ONCE):
+                part = batch.slice(first, _SYMBOLS_AT_ONCE)
+                scores = np.nan_to_num(series_matrix(part["days"], part["rets"], calendar))
+                product += scores.T @ (scores @ vectors)
+        yield pa.record_batch({"day": np.arange(len(product)), "sums": product.tolist()})
+
     rows = (
-        series.mapInArrow(partial(_partial_gram, calendar=calendar), "day long, sums array<double>")
+        series.mapInArrow(partial_product, "day long, sums array<double>")
         .groupBy("day")
         .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
     )
-    gram = np.zeros((len(calendar), len(calendar)))
-    for day, sums in rows.collect():
-        gram[day] = sums.toArray()
-    return gram
-
-
-def _partial_gram(
-    batches: Iterator[pa.RecordBatch], calendar: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    gram = None
-    for batch in batches:
-        scores = np.nan_to_num(series_matrix(batch["days"], batch["rets"], calendar))
-        gram = scores.T @ scores + (0 if gram is None else gram)
-    if gram is not None:
-        yield pa.record_batch({"day": np.arange(len(gram)), "sums": list(gram)})
-
-
-def _leading(gram: np.ndarray, count: int) -> Iterator[tuple[float, np.ndarray]]:
-    """The largest non-zero eigenvalues as shares, each vector with its greatest entry positive."""
-    values, vectors = np.linalg.eigh(gram)
-    for value, vector in zip(values[::-1][:count], vectors.T[::-1]):
-        if value > _NOISE * values[-1]:
-            magnitude = np.abs(vector)
-            earliest_greatest = np.argmax(magnitude >= (1 - _NOISE) * magnitude.max())
-            yield value / np.trace(gram), vector * np.sign(vector[earliest_greatest])
+    return np.array([sums.toArray() for _, sums in sorted(rows.collect())])
+
+
+def _leading(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> list[tuple[float, np.ndarray]]:
+    """The largest non-zero eigenvalues and their vectors, of a matrix known only by its products.
+
+    This is a block Krylov iteration: the best answer within a small subspace is found exactly, and
+    the subspace then grows by the directions in which that answer is wrong.
+    """
+    if not size:
+        return []
+    width = count + _SPARE_DIRECTIONS
+    basis = images = np.empty((size, 0))
+    directions = np.random.default_rng(0).normal(size=(size, width))
+    for _ in range(_MAX_PASSES):
+        fresh = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, turn = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-values)[: _REMEMBERED_PASSES * width]
+        values, basis, images = values[best], basis @ turn[:, best], images @ turn[:, best]
+        directions = (images - basis * values)[:, :width]
+        if np.abs(directions[:, :count]).max() <= _NOISE / 10 * values[0] or len(turn) == size:
+            pairs = zip(values[values > _NOISE * values[0]][:count], basis.T)
+            return [(value, _signed(vector)) for value, vector in pairs]
+    raise ArithmeticError(f"the factors did not settle within {_MAX_PASSES} passes")
+
+
+def _signed(vector: np.ndarray) -> np.ndarray:
+    """The vector or its opposite, whichever has its earliest greatest entry positive."""
+    magnitude = np.abs(vector)
+    return vector * np.sign(vector[np.argmax(magnitude >= (1 - _NOISE) * magnitude.max())])

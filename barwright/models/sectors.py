@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.snapshots import sector_of
 from barwright.session import checkpointed
 
-# The model holds one weight per sector and word, and is sent to every task.
-VOCABULARY_SIZE = 2**15
+# Every word is hashed to one of these. The model holds a weight per sector and feature.
+FEATURES = 2**15
 
 # Descriptions whose length is a multiple of this are held out, so equal ones stay on one side.
 HOLD_OUT_EVERY = 5
@@ -29,7 +29,6 @@ def predict_sectors(profiles: DataFrame) -> DataFrame:
         .when(F.length("description") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    # A text without any letter still has one word, the empty one, so the vocabulary is never empty.
     words = F.split(F.lower("description"), r"\P{L}+")
     documents = checkpointed(
         profiles.where("description != ''").select(
@@ -58,7 +57,7 @@ def _classifier() -> Pipeline:
     """
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
             NaiveBayes(modelType="complement"),

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.analytics.returns import return_series
+from barwright.analytics.returns import daily_returns, return_series
 from barwright.functions.series import series_matrix
+from barwright.session import checkpointed
 
 # Alpha and beta stay below this sum, so that the variance returns to its long-run level.
 MAX_PERSISTENCE = 0.999
@@ -26,15 +27,43 @@ _GRID_CELLS = (15, 7, 7, 7)
 _SYMBOLS_AT_ONCE = 256
 
 _SCHEMA = """
-    ticker string, last_day date, returns int, omega double, alpha double, beta double,
-    long_run_variance double, next_variance double, log_likelihood double
+    ticker string, omega double, alpha double, beta double, next_variance double,
+    log_likelihood double
 """
 
 
-def forecast_variance(returns: DataFrame, min_returns: int = 30) -> DataFrame:
-    """Each symbol's fitted model, and the variance of its next log return after `last_day`."""
-    log_returns = returns.withColumn("ret", F.log("close") - F.log("previous_close"))
-    return return_series(log_returns, min_returns).mapInArrow(_fit_batches, _SCHEMA)
+def forecast_variance(daily_bars: DataFrame, min_returns: int = 30) -> DataFrame:
+    """Every symbol's fitted model, and the variance of its next log return after `last_day`.
+
+    The `status` is 'fitted', or says why there is no model. With 'few returns' or 'constant
+    returns' the forecast is the variance so far. With 'no history', fewer than two returns, it is
+    null.
+    """
+    bars = checkpointed(daily_bars)
+    returns = daily_returns(bars).withColumn("ret", F.log("close") - F.log("previous_close"))
+    fits = return_series(returns, min_returns).mapInArrow(_fit_batches, _SCHEMA)
+    histories = (
+        bars.selectExpr("ticker", "ts AS day")
+        .join(returns, ["ticker", "day"], "left")
+        .groupBy("ticker")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.count("ret").cast("int").alias("returns"),
+            F.when(F.count("ret") > 1, F.var_pop("ret")).alias("long_run_variance"),
+        )
+    )
+    status = (
+        F.when(F.isnotnull("omega"), "fitted")
+        .when(F.col("returns") < 2, "no history")
+        .when(F.col("returns") < min_returns, "few returns")
+        .otherwise("constant returns")
+    )
+    return histories.join(fits, "ticker", "left").select(
+        *("ticker", "last_day", "returns", "omega", "alpha", "beta", "long_run_variance"),
+        F.coalesce("next_variance", "long_run_variance").alias("next_variance"),
+        "log_likelihood",
+        status.alias("status"),
+    )
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,12 +95,9 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "ticker": series["ticker"],
-            "last_day": days.take(np.cumsum(lengths) - 1).cast(pa.date32()),
-            "returns": lengths,
             "omega": long_run * (1 - persistence[best]),
             "alpha": alpha[best],
             "beta": beta[best],
-            "long_run_variance": long_run,
             "next_variance": long_run * forecast[best],
             "log_likelihood": -0.5 * (misfit[best] + lengths * np.log(2 * np.pi * long_run)),
         }

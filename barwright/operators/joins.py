@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that move little, and stay even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from barwright.session import shuffle_partitions
 # Rows of a few numbers or short texts: some tens of megabytes in a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
+# The 64-bit words of a Bloom filter: 32 MiB when all are in use.
+_FILTER_WORDS = 2**22
+
 
 def unused_name(wish: str, *frames: DataFrame) -> str:
     """A column name like `wish` that none of the frames has."""
@@ -51,8 +54,27 @@ def lookup_join(
 ) -> DataFrame:
     """`salted_join`, but without moving `rows` at all if `lookup` proves to be small.
 
-    `lookup` is counted first, so it should be stored or checkpointed, and its rows should be narrow.
+    `lookup` is counted first, so it should be stored or checkpointed, and its rows should be
+    narrow.
     """
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def bloom_filtered(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among those of `members`, and a few more, without shuffling any.
+
+    The filter's size is bounded. Up to 20 million members it lets through less than one other row
+    in a hundred, and beyond that gradually more, so an exact test has to follow.
+    """
+    word, bits = unused_name("word", rows), unused_name("bits", rows)
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    own_word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    own_bits = F.lit(0)
+    for start in (40, 48, 56):
+        place = F.shiftright(hashed, start).bitwiseAND(63).cast("int")
+        own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    words = members.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    has_all = (own_word == F.col(word)) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(words), has_all, "left_semi")

@@ -41,7 +41,7 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which the live feed was silent although the market traded."""
     raw = RawTables(spark, data_dir)
-    return delivery.live_outages(raw.stored_trades("live_trades"), raw.stored_trades())
+    return delivery.live_outages(raw.read("live_trades"), raw.stored_trades(), raw.conventions)
 
 
 def live_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:

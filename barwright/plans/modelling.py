@@ -21,7 +21,7 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's GARCH(1,1) model and the variance that it expects for the next day."""
-    return volatility.forecast_variance(daily_returns(spark, data_dir))
+    return volatility.forecast_variance(market_data(spark, data_dir).bars(DAILY_BARS))
 
 
 def volume_forecast(
@@ -45,6 +45,6 @@ def activity_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose volume, range, venue mix or corrections call for a human look."""
+    """Every symbol's days, ranked by how odd their volume, range, venue mix or corrections are."""
     data = market_data(spark, data_dir)
     return anomalies.unusual_days(anomalies.daily_conduct(data.stored_trades(), data.conventions))

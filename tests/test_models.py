@@ -1,6 +1,7 @@
 """Models against brute force, against planted structure and on held-out rows."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -36,6 +37,17 @@ def returns_of(spark, series):
     return local_frame(spark, rows, schema)
 
 
+def bars_of(spark, series):
+    """Daily bars whose closes change by made-up log returns, starting from the day before."""
+    rows = [
+        (ticker, FIRST_DAY + timedelta(days=day), close, close, 1)
+        for ticker, rets in series.items()
+        for day, close in enumerate(np.exp(np.nancumsum(np.array([0, *rets], float))), start=-1)
+        if day < 0 or rets[day] is not None
+    ]
+    return local_frame(spark, rows, "ticker string, ts date, open double, close double, volume int")
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_factors_equal_a_decomposition_of_the_whole_matrix(spark, request, many_slices, tables):
     folder = request.getfixturevalue(tables)
@@ -60,6 +72,21 @@ def test_zero_factors_are_left_out_and_a_tie_goes_to_the_earliest_day(spark):
     assert found == [("DOWN", 1, pytest.approx(-(20**0.5))), ("UP", 1, pytest.approx(20**0.5))]
 
 
+def test_factors_of_a_history_too_long_for_a_day_by_day_matrix(spark):
+    series = np.random.default_rng(1).normal(size=(5, 11_000))
+    found = factors.return_factors(returns_of(spark, dict(zip("ABCDE", series))))
+    shares = np.linalg.eigvalsh(np.corrcoef(series))[2:] / 5
+    assert values(found.where("ticker = 'A'"), "variance_share") == pytest.approx(shares)
+
+
+def test_the_search_for_factors_settles_even_if_they_are_almost_equally_strong():
+    noise = np.random.default_rng(1).normal(size=(900, 600))
+    gram = noise.T @ noise
+    exact = np.linalg.eigh(gram).eigenvectors.T[::-1]
+    for (_, vector), expected in zip(factors._leading(gram.dot, 600, 3), exact[:3], strict=True):
+        np.testing.assert_allclose(vector * np.sign(vector @ expected), expected, atol=1e-9)
+
+
 def test_volatility_fit_recovers_a_simulated_process(spark):
     random, variance, clustered = np.random.default_rng(1), 1e-4, []
     for _ in range(4000):
@@ -71,9 +98,16 @@ def test_volatility_fit_recovers_a_simulated_process(spark):
         "ONE JUMP": [0.0] * 50 + [5.0],
         "FLAT": [0.0] * 50,
         "NEW": [0.1, 0.2],
+        "LISTED TODAY": [],
     }
-    forecasts = volatility.forecast_variance(returns_of(spark, series))
+    forecasts = volatility.forecast_variance(bars_of(spark, series))
     fits = {row.ticker: row for row in forecasts.collect()}
+    unfitted = [fits.pop(ticker) for ticker in ("FLAT", "NEW", "LISTED TODAY")]
+    assert [(row.status, row.returns, row.next_variance, row.alpha) for row in unfitted] == [
+        ("constant returns", 50, 0, None),
+        ("few returns", 2, pytest.approx(0.0025), None),
+        ("no history", 0, None, None),
+    ]
     assert set(fits) == {"CLUSTERED", "GAPS", "ONE JUMP"}
     assert (fits["CLUSTERED"].alpha, fits["CLUSTERED"].beta) == pytest.approx((0.15, 0.8), abs=0.04)
     assert fits["GAPS"].alpha < 0.08
@@ -100,7 +134,7 @@ def test_volatility_fit_is_as_likely_as_the_best_of_a_dense_grid(spark, sample_d
                 likelihood = likelihood - (np.log(2 * np.pi * variance) + shock / variance) / 2
                 variance = shocks.mean() * (1 - alpha - beta) + alpha * shock + beta * variance
             assert fits.pop(ticker) >= likelihood.max() - 0.1
-    assert not fits
+    assert set(fits.values()) == {None}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
@@ -140,6 +174,14 @@ def test_sectors_are_learnt_and_carry_over_to_held_out_descriptions(spark, large
     assert set(rows.predicted_sector) <= set(rows[rows.split == "train"].sector)
 
 
+def test_a_rare_word_counts_however_many_common_ones_there_are(spark):
+    common = " ".join(map("".join, product("abcdefghijklmn", repeat=4)))
+    rows = [("A", f"{common} {common}", 1301), ("B", "cobbler", 5301), ("C", "cobbler", None)]
+    rows.append(("D", "driller", 1301))
+    profiles = local_frame(spark, rows, "ticker string, description string, sic_code int")
+    assert values(sectors.predict_sectors(profiles), "predicted_sector") == [13, 13, 53, 53]
+
+
 @pytest.mark.parametrize(
     "labelled, expected",
     [([], None), ([("T", "12345", 1301)], None), ([("T", "123", 1301), ("U", "12345", 5301)], 13)],
@@ -190,7 +232,10 @@ def test_planted_odd_days_are_found_with_their_reason(spark):
     conduct = anomalies.daily_conduct(
         stored_trades(reports(spark, rows), Conventions()), Conventions()
     )
-    unusual = anomalies.unusual_days(conduct)
+    ranked = anomalies.unusual_days(conduct)
+    assert ranked.count() == 32
+    assert values(ranked.where("normal = 'pooled' AND score > 0"), "ticker", "days") == [("NEW", 1)]
+    unusual = ranked.where("unusual")
     expected = [(date(2024, 1, day), reason) for day, (reason, _) in planted.items()]
     assert values(unusual, "day", "reason") == expected
     assert [place for _, place in values(unusual, "score", "place")] == [4, 3, 2, 1]

@@ -8,16 +8,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barwright.analytics import clipping, peers, trends
+from barwright.analytics import peers, trends
 from barwright.operators.components import component_roots
+from barwright.operators.joins import bloom_filtered, salted_join
 from barwright.operators.levels import MINUTE_BARS
 from barwright.operators.slices import SLICE, even_slices, scan_in_order
-from barwright.plans.definitions import definition_sql
 from barwright.plans.registry import JOBS
-from barwright.session import local_frame
-from barwright.sources.raw_tables import RawTables
+from barwright.session import local_frame, overridden
 from tests.builders import moment, snapshot, snapshots, values
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows
 
 
 def plan_of(frame, capsys):
@@ -56,12 +55,21 @@ def test_components_follow_long_chains_and_wide_hubs(spark):
     assert values(component_roots(links), "node", "root") == expected
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_days_with_too_many_prices_for_a_task_are_clipped_alike(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    trades = RawTables(spark, folder).eligible_trades()
-    clipped = clipping.clipped_vwap(trades, max_prices_per_task=12)
-    assert_same_rows(clipped, run_sql(definition_sql("clipped_vwap"), folder))
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_slices, how):
+    key = "if(id % 2 = 0, 0, nullif(id % 90, 3)) AS key"
+    rows = spark.range(6000).selectExpr(key, "id AS salt")
+    lookup = spark.range(100).selectExpr("id % 50 AS key", "id AS value")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(rows, lookup, ["key"], spread_by="salt", how=how)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < sum(sizes) / 6
+
+
+def test_a_bloom_filter_keeps_all_members_and_hardly_any_other_row(spark):
+    kept = set(values(bloom_filtered(spark.range(200_000), spark.range(20_000), ["id"]), "id"))
+    assert kept >= set(range(20_000)) and len(kept) < 20_010
 
 
 def test_peers_found_in_tiles_equal_those_of_a_full_search(spark):
