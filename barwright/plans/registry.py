@@ -10,14 +10,17 @@ from barwright.plans import (
     feed_quality,
     market,
     modelling,
+    quoted,
     stored_bars,
     symbols,
     trading,
 )
 
+_MODULES = (bars, cleaning, feed_quality, market, modelling, quoted, stored_bars, symbols, trading)
+
 JOBS = {
     name: job
-    for module in (bars, cleaning, feed_quality, market, modelling, stored_bars, symbols, trading)
+    for module in _MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -49,6 +49,11 @@ def message(message_id: int, received: str, at: str | None = None, *args, **fiel
     return {"message_id": message_id, "received_at": moment(received), **trade}
 
 
+def quote(quote_id: int, at: str, bid: float | None, ask: float | None, **fields) -> dict:
+    prices = {"bid_price": bid, "ask_price": ask}
+    return {"quote_id": quote_id, "ticker": "AAA", "sip_timestamp": clock(at), **prices, **fields}
+
+
 def snapshot(ticker: str, day: str, **fields) -> dict:
     blank = dict.fromkeys(TICKER_FEED.columns)
     return {**blank, "ticker": ticker, "active": True, "file_name": f"{day}.csv.gz", **fields}

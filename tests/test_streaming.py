@@ -5,13 +5,22 @@ from datetime import date
 import pytest
 
 from barwright.feeds import TRADE_FEED, Conventions
-from barwright.operators.bars import build_bars
 from barwright.operators.levels import DAILY_BARS
-from barwright.streaming import alerts, closed_bars, ingest, monitors, replays
-from barwright.streaming.runner import apply_once, read_messages
+from barwright.sources.raw_tables import QUOTE_SCHEMA
+from barwright.streaming import alerts, closed_bars, ingest, monitors, replays, throughs
+from barwright.streaming.runner import apply_once, read_messages, start_updates
 from barwright.warehouse.ingest import ingest_folder
 from barwright.warehouse.tables import QUARANTINE
-from tests.builders import message, moment, raw_table, report, trades, values, write_daily_files
+from tests.builders import (
+    message,
+    moment,
+    quote,
+    raw_table,
+    report,
+    trades,
+    values,
+    write_daily_files,
+)
 from tests.comparison import assert_holds
 
 CONVENTIONS = Conventions()
@@ -69,9 +78,41 @@ def test_a_stream_that_lost_its_progress_is_stopped_rather_than_counted_again(sp
     def step(update, batch):
         pass
 
-    apply_once(store, "live", step, spark.range(1), batch_id=5)
+    apply_once(store, "live", step, spark.range(1), batch_id=5, query_id="same")
     with pytest.raises(RuntimeError, match="is behind"):
-        apply_once(store, "live", step, spark.range(1), batch_id=0)
+        apply_once(store, "live", step, spark.range(1), batch_id=0, query_id="same")
+
+
+def test_progress_that_is_lost_after_the_very_first_batch_is_noticed(spark, store, deliver):
+    def step(update, batch):
+        pass
+
+    apply_once(store, "live", step, spark.range(1), batch_id=0, query_id="the lost query")
+    stream = deliver(message(1, "2024-01-03 09:30"))
+    with pytest.raises(Exception, match="is behind"):
+        start_updates(stream, store, "live", step, None).awaitTermination()
+    other = start_updates(stream, store, "other", step, None)
+    other.awaitTermination()
+    assert store.current().progress["stream:other"]["query_id"] == other.id
+
+
+def test_a_watcher_loads_hidden_files_and_uploads_that_were_unfinished(warehouse, tmp_path, caplog):
+    rows = [report(id=str(7**number)) for number in range(900)]
+    folder = write_daily_files(tmp_path / "trades", rows)
+    file = tmp_path / "trades" / rows[0]["file_name"]
+    whole = file.read_bytes()
+    file.write_bytes(whole[:-2000])
+    for _ in range(2):
+        ingest.watch_folder(warehouse, folder).awaitTermination()
+    assert caplog.text.count("cannot be read to its end") == 1
+
+    file.write_bytes(whole)
+    hidden = [report("2024-01-03 09:30"), report(file_name="_extra.csv.gz")]
+    write_daily_files(tmp_path / "trades" / "_backfill", hidden[:1])
+    write_daily_files(tmp_path / "trades", hidden[1:])
+    for _ in range(2):
+        ingest.watch_folder(warehouse, folder).awaitTermination()
+        assert warehouse.trades().count() == len(rows + hidden)
 
 
 def test_a_watched_folder_loads_each_file_once(warehouse, tmp_path):
@@ -155,9 +196,10 @@ def test_a_late_trade_joins_two_bursts_even_across_midnight(store, deliver):
     assert bursts_after("2024-01-03 23:59:30") == [3, 1]
 
 
-def test_an_alert_is_raised_only_when_the_zone_changes(spark, store, deliver):
+def test_an_alert_is_raised_only_when_the_zone_changes(spark, warehouse, store, deliver):
     history = [report("2024-01-02 15:59", 100.0), report("2024-01-03 15:59", 200.0)]
-    closes = build_bars(trades(spark, history), DAILY_BARS)
+    warehouse.set_up([DAILY_BARS])
+    warehouse.add_to_bars(trades(spark, history))
     numbered = enumerate([104.0, 106.0, 107.0, 94.0, 100.0, 94.0], 1)
     live = [message(number, "2024-01-03 10:00", None, price) for number, price in numbered]
     others = [
@@ -166,10 +208,46 @@ def test_an_alert_is_raised_only_when_the_zone_changes(spark, store, deliver):
         message(9, "2024-01-04 10:02", None, 1.0, ticker="NEW"),
     ]
     for messages in (live[:2], live[2:], others):
-        alerts.raise_price_alerts(deliver(*messages), closes, CONVENTIONS, store).awaitTermination()
+        alerts.raise_price_alerts(deliver(*messages), warehouse, store).awaitTermination()
     assert values(store.read(alerts.PRICE_ALERTS), "message_id", "zone", "previous_close") == [
         (2, "above", 100.0),
         (4, "below", 100.0),
         (6, "below", 100.0),
         (7, "below", 200.0),
     ]
+
+
+def test_running_alerts_look_closes_up_once_and_again_after_a_load(
+    spark, warehouse, store, deliver, monkeypatch
+):
+    look_up, lookups = alerts._closes_before, []
+    monkeypatch.setattr(alerts, "_closes_before", lambda *args: lookups.append(1) or look_up(*args))
+    warehouse.set_up([DAILY_BARS])
+    query = alerts.raise_price_alerts(deliver(), warehouse, store, every="100 milliseconds")
+    try:
+        for number, (day, close) in enumerate([(2, 100.0), (4, 1.0), (3, 200.0)]):
+            warehouse.add_to_bars(trades(spark, [report(f"2024-01-0{day} 09:30", close)]))
+            deliver(message(number, "2024-01-04 10:00", None, 100.0))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store.read(alerts.PRICE_ALERTS), "message_id", "previous_close") == [(2, 200.0)]
+    assert len(lookups) == 2
+
+
+def test_a_trade_is_judged_by_the_quote_of_its_own_time(spark, store, deliver, tmp_path):
+    inbox = str(tmp_path / "quotes")
+
+    def found_after(messages, quotes):
+        raw_table(spark, "raw_quotes", quotes).write.mode("append").parquet(inbox)
+        streams = deliver(*messages), read_messages(spark, inbox, QUOTE_SCHEMA)
+        throughs.report_trade_throughs(*streams, CONVENTIONS, store).awaitTermination()
+        return values(store.read(throughs.TRADE_THROUGHS), "message_id", "quote_id", "breach")
+
+    ahead = [message(1, "2024-01-03 10:10", None, 20.0), message(2, "2024-01-03 12:00", None, 5.0)]
+    assert found_after(ahead, [quote(1, "2024-01-03 09:30", 9.0, 11.0)]) == []
+    later = [quote(2, "2024-01-03 10:05", 21.0, 22.0), quote(3, "2024-01-03 11:00", 3.0, 4.0)]
+    assert found_after([], later) == [(1, 2, "below")]
+    late = [message(3, "2024-01-04", "2024-01-03 10:05", 12.0)]
+    heartbeat = quote(None, "2024-01-04", None, None, ticker=None)
+    assert found_after(late, [heartbeat]) == [(1, 2, "below"), (2, 3, "above"), (3, 1, "above")]
