@@ -37,7 +37,8 @@ URL_RULES = (
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    return sequence_layout(read_table(spark, folder, "documents"))
+    pieces = token_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,8 +139,8 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return train_quality_model(read_table(spark, folder, "documents"), labels)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids. The folder defaults to TOKENIZER_DIR."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with a checksum of their ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

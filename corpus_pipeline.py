@@ -14,6 +14,7 @@ from barwright.llm import jobs
 from barwright.llm.decontamination import drop_contaminated
 from barwright.llm.jaccard import drop_near_duplicates
 from barwright.llm.lines import remove_repeated_lines
+from barwright.llm.packing import pack_pieces
 from barwright.llm.quality import score_quality
 from barwright.llm.tables import read_table
 from barwright.operators.joins import unused_name
@@ -50,8 +51,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 4,096 tokens."""
-    return jobs.sequence_layout(docs)
+    """Each piece of each document with its token `ids` and its place in a sequence of 4,096.
+
+    `packing.assemble_sequences` turns these into one row per sequence.
+    """
+    return pack_pieces(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -69,7 +69,8 @@ def test_the_survivors_are_packed(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {piece.doc_id for piece in pieces} == SURVIVORS
     assert max(piece.offset + piece.length for piece in pieces) == 4096
-    assert {p.ids_crc32 for p in pieces if p.doc_id in (106, 107)} == {zlib.crc32(b"\1\0\0\0")}
+    assert {piece.ids for piece in pieces if piece.doc_id in (106, 107)} == {b"\1\0\0\0"}
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
