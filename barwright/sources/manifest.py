@@ -94,14 +94,18 @@ def pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
     )
 
 
-def last_failures(load_log: DataFrame) -> DataFrame:
-    """Each `feed` and `file_name` whose latest attempt failed, with its `failed_stamp`."""
+def unfinished_loads(load_log: DataFrame) -> DataFrame:
+    """Each `feed` and `file_name` that was tried in vain, and the `failed_stamp` that it had then.
+
+    That is empty if the latest attempt was cut short, which says nothing against the file.
+    """
     return (
         load_log.groupBy("feed", "file_name")
         .agg(
             F.max_by("load_status", "logged_at").alias("status"),
             F.expr("max_by(stamp, logged_at) FILTER (WHERE stamp IS NOT NULL)").alias("stamp"),
         )
-        .where("status = 'failed'")
-        .select("feed", "file_name", F.coalesce("stamp", F.lit("")).alias("failed_stamp"))
+        .where("status != 'done'")
+        .selectExpr("feed", "file_name", "if(status = 'failed', stamp, NULL) AS failed_stamp")
+        .fillna({"failed_stamp": ""})
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.feeds import TRADE_FEED, Feed
-from barwright.sources.manifest import is_overlooked, last_failures, list_files, watch_files
+from barwright.sources.manifest import is_overlooked, list_files, unfinished_loads, watch_files
 from barwright.streaming.replays import drop_replays
 from barwright.streaming.runner import start, start_updates
 from barwright.warehouse.catalog import Warehouse
@@ -63,7 +63,7 @@ def watch_folder(
         is_new = F.col("file_path").isin([path for (path,) in arrivals.dropna().collect()])
         listing = (
             list_files(spark, {feed.name: folder})
-            .join(last_failures(warehouse.store.read(LOAD_LOG)), ["feed", "file_name"], "left")
+            .join(unfinished_loads(warehouse.store.read(LOAD_LOG)), ["feed", "file_name"], "left")
             .where(F.coalesce(F.col("stamp") != F.col("failed_stamp"), is_new | is_overlooked()))
         )
         report = ingest_listed(warehouse, feed, listing, options)

@@ -188,7 +188,7 @@ class Store:
             after = update.finished_version()
             if after != before or update.progress != before.progress.get(writer, {}):
                 after.progress[writer] = {**update.progress, "began_at_version": before.number}
-                self.publish(_on_top_of(self.current(), before, after, writer))
+                self._publish_on_latest(before, after, writer)
 
     @retried
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -247,6 +247,10 @@ class Store:
                     unused.append(path)
         return sorted(unused)
 
+    @retried
+    def _publish_on_latest(self, before: Version, after: Version, writer: str) -> None:
+        self.publish(_on_top_of(self.current(), before, after, writer))
+
     def _version_path(self, number: int) -> str:
         return f"{self.root}/{_VERSIONS}/{number:010}.json"
 
