@@ -95,33 +95,55 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, small: i
         .withColumn("item_key", F.xxhash64("item_words")),
         "benchmark-items",
     )
-    item_seeds = _seeds(items, "item_key", "item_words", rule)
-    item_seeds = item_seeds.withColumnRenamed("place", "item_place")
     texts = docs.select(F.md5("text").alias("doc_key"), "text", "doc_id")
-    doc_seeds = _seeds(texts.withColumn("words", _words()), "doc_key", "words", rule)
-    spread = F.struct("doc_key", "place")
-    alignments = materialized(
-        lookup_join(doc_seeds, item_seeds, ["seed"], spread, "inner", small)
-        .select("doc_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct(),
-        "alignments",
-    )
+    alignments = _alignments(texts, items, rule, small)
     suspects = (
         lookup_join(texts, alignments.select("doc_key"), ["doc_key"], "doc_id", "left_semi", small)
         .groupBy("doc_key")
         .agg(F.min("text").alias("text"))
-        .select("doc_key", _words().alias("words"))
     )
+    return materialized(_verified(alignments, suspects, items, rule), "overlaps")
+
+
+def _alignments(texts: DataFrame, items: DataFrame, rule: OverlapRule, small: int) -> DataFrame:
+    """Each `shift`, the place in a text where an item would start, at which they share a seed."""
+    item_seeds = _seeds(items, ["item_key"], F.col("item_words"), rule)
+    item_seeds = item_seeds.withColumnRenamed("place", "item_place")
+    doc_seeds = _seeds(texts, ["doc_key", "doc_id"], _words(), rule)
+    return materialized(
+        lookup_join(doc_seeds, item_seeds, ["seed"], F.struct("doc_id", "place"), "inner", small)
+        .select("doc_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
+        .distinct(),
+        "alignments",
+    )
+
+
+def _verified(
+    alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule: OverlapRule
+) -> DataFrame:
+    """The alignments with a long enough overlap.
+
+    Each meets only an excerpt of its text. Excerpts overlap by half and are twice as long as any
+    item, so one of them holds the whole alignment, however long the text and however many its hits.
+    """
+    step = items.agg(F.max(F.size("item_words"))).first()[0] or 1
+
+    def excerpts_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words), F.lit(step))
+        return F.transform(starts, lambda start: F.slice(words, start, 2 * step))
+
+    excerpts = F.posexplode(let(_words(), excerpts_of)).alias("excerpt", "words")
+    shift = F.col("shift")
     needed = F.least(F.lit(rule.words), F.size("item_words"))
     allowed = F.when(needed == rule.words, rule.substitutions).otherwise(0)
-    return materialized(
-        salted_join(alignments, items, ["item_key"], spread_by="doc_key")
-        .join(suspects, "doc_key")
-        .select("*", F.inline(F.array(_longest_overlap(allowed))))
+    return (
+        salted_join(alignments, items, ["item_key"], spread_by=F.struct("doc_key", "shift"))
+        .withColumn("excerpt", F.floor(F.greatest(shift, F.lit(0)) / step).cast("int"))
+        .join(suspects.select("doc_key", excerpts), ["doc_key", "excerpt"])
+        .select("*", F.inline(F.array(_longest_overlap(shift - F.col("excerpt") * step, allowed))))
         .where(F.col("n_words") >= needed)
-        .withColumn("doc_start", F.col("item_start") + F.col("shift"))
-        .select("doc_key", "item_id", "doc_start", "item_start", "n_words", "n_substituted"),
-        "overlaps",
+        .withColumn("doc_start", F.col("item_start") + shift)
+        .select("doc_key", "item_id", "doc_start", "item_start", "n_words", "n_substituted")
     )
 
 
@@ -131,7 +153,7 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
 
-def _seeds(texts: DataFrame, key: str, words: str, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, keys: list[str], words: Column, rule: OverlapRule) -> DataFrame:
     """The `seed` of each mask at every `place` where it fits into a text."""
 
     def all_seeds(hashes: Column) -> Column:
@@ -144,13 +166,13 @@ def _seeds(texts: DataFrame, key: str, words: str, rule: OverlapRule) -> DataFra
 
         return F.array(*map(seeds_of, rule.masks))
 
-    by_mask = texts.select(key, F.explode(let(F.col(words), all_seeds)).alias("seeds"))
-    return by_mask.select(key, F.posexplode("seeds").alias("place", "seed"))
+    by_mask = texts.select(*keys, F.explode(let(words, all_seeds)).alias("seeds"))
+    return by_mask.select(*keys, F.posexplode("seeds").alias("place", "seed"))
 
 
-def _longest_overlap(allowed: Column) -> Column:
+def _longest_overlap(shift: Column, allowed: Column) -> Column:
     """The longest stretch with at most `allowed` differences, and of equally long ones the last."""
-    words, item, shift = F.col("words"), F.col("item_words"), F.col("shift")
+    words, item = F.col("words"), F.col("item_words")
     start, stop = F.greatest(F.lit(0), -shift), F.least(F.size(item), F.size(words) - shift)
     differences = F.filter(index_range(start, stop), lambda at: item[at] != words[at + shift])
 

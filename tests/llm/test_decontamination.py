@@ -71,6 +71,12 @@ def test_matches_brute_force_with_and_without_a_broadcast(spark, max_broadcast_r
     assert 20 < len(expected) < 100
 
 
+def test_a_long_text_that_repeats_an_item_has_an_overlap_for_each_time(spark):
+    item = prose(1, 20)
+    found = find_overlaps(numbered(spark, [f"{item} and " * 20_000]), benchmark(spark, [item]))
+    assert sorted(row[2:5] for row in found.collect()) == [(21 * n, 0, 20) for n in range(20_000)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("111111",))
