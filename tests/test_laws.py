@@ -1,4 +1,4 @@
-"""Properties that must hold between jobs on any input, here on tables that are made up at random."""
+"""Properties that must hold between jobs on any input, here on tables made up at random."""
 
 import shutil
 
