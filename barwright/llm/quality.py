@@ -27,6 +27,8 @@ FEATURE_BITS = 20
 # The log odds of a text about which the model knows nothing. It is presumed to be fine.
 PRIOR_LOG_ODDS = 2.0
 
+_EXAMPLES_AT_ONCE = 100
+
 _SHAPES = ((r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
 
 
@@ -85,10 +87,13 @@ def train_quality_model(
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label"))
     sample = labelled_sample(_with_valid_text(docs), known, max_rows, max_bytes, balanced=False)
-    texts = pa.array([row.text for row in sample], pa.string())
+    batches = (
+        pa.array([row.text for row in sample[first : first + _EXAMPLES_AT_ONCE]])
+        for first in range(0, len(sample), _EXAMPLES_AT_ONCE)
+    )
     vectors = (
         (indexes[start:stop], values[start:stop])
-        for indexes, values, bounds in _features([texts])
+        for indexes, values, bounds in _features(batches)
         for start, stop in pairwise(bounds)
     )
     weights = optimizer.fit([(*vector, row.label) for vector, row in zip(vectors, sample)])
