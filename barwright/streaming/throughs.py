@@ -7,7 +7,9 @@ them each minute's last, which saves reading a whole day's for a symbol that is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,10 +79,7 @@ def report_trade_throughs(
         update.replace(WAITING_TRADES, trades.where(~is_due))
         # The calendar bounds these, however many trades there are.
         if times := due.select("day", minute).distinct().collect():
-            days = QUOTES.holding(time.day for time in times)
-            minutes = ", ".join(str(time.minute) for time in times)
-            stored = update.read(QUOTES, days).where(f"minute IN ({minutes})")
-            known = news.union(stored).union(update.read(LAST_QUOTES, days))
+            known = news.union(_stored_quotes(update, times))
             update.append(TRADE_THROUGHS, update.cache(trade_throughs(due, known)))
 
     both = messages.select(F.struct("*").alias("trade")).unionByName(
@@ -89,6 +88,19 @@ def report_trade_throughs(
     return start_updates(both, store, TRADE_THROUGHS.name, step, every)
 
 
+def _stored_quotes(update: Update, times: Sequence[Row]) -> DataFrame:
+    """The stored quotes that may stand in some minutes: their own, and the last of earlier ones.
+
+    What lies before a day's first such minute shrinks to one quote per symbol before any shuffle.
+    """
+    firsts = dict(sorted(times, reverse=True))
+    days, minutes = QUOTES.holding(firsts), ", ".join(str(time.minute) for time in times)
+    first = F.map_from_arrays(F.lit(list(firsts)), F.lit(list(firsts.values())))[F.col("day")]
+    lasts = update.read(LAST_QUOTES, days).withColumn("minute", F.greatest("minute", first - 1))
+    own = update.read(QUOTES, days).where(f"minute IN ({minutes})")
+    return own.union(_last_of_each_minute(lasts))
+
+
 def _last_of_each_minute(quotes: DataFrame) -> DataFrame:
     keys = ["ticker", "day", "minute"]
     last = F.max(F.struct(*QUOTE_ORDER, *QUOTE_PRICES)).alias("last")

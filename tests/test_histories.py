@@ -8,7 +8,7 @@ from barwright.feeds import TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators.levels import DAILY_BARS, HALF_HOUR_BARS, MINUTE_BARS, YEARLY_BARS, Level
 from barwright.warehouse import maintenance
-from barwright.warehouse.loads import load_live, load_rows
+from barwright.warehouse.loads import LoadOptions, load_live, load_rows
 from tests.builders import raw_table, report, reports
 from tests.comparison import assert_holds
 
@@ -30,7 +30,7 @@ class History:
         day = self.random.choice(DAYS)
         rows = self._reports(f"{day}.csv.gz")
         delivered = reports(self.warehouse.spark, rows)
-        load_rows(self.warehouse, TRADE_FEED, delivered, reload=day in self.files)
+        load_rows(self.warehouse, TRADE_FEED, delivered, LoadOptions(reload=day in self.files))
         self.files[day] = rows
         self.live = [row for row in self.live if row["day"] != day]
 
