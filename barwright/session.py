@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One update compiles more than Spark's usual 100 classes, and each micro-batch needs the same
+    # ones again. Isolation would give every stream a class loader, and so a cache, of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For each session and overridden setting: its own value, followed by those of the open blocks.
