@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -65,7 +65,8 @@ def similar_pairs(
     """
     ranked, first_copies, sets = _distinct_sets(docs, words, percent, chunk_bytes)
     postings = _prefix_postings(sets, percent).withColumn("group", F.col("set_id"))
-    links = _verified(_open_pairs(_contested(postings, percent), percent), sets, percent)
+    candidates = _candidates(_open_pairs(_contested(postings, percent), percent))
+    links = _verified(candidates, sets, percent)
     return _labelled(ranked, first_copies).toDF("doc_id", "n_shingles", "set_id"), links
 
 
@@ -113,8 +114,14 @@ def _labelled(ranked: DataFrame, labels: DataFrame) -> DataFrame:
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
     """The `root` of each linked set: the hubs' links first, then all that join different groups."""
     postings, links, pairs_before = _prefix_postings(sets, percent), [], math.inf
+    compared: list[DataFrame] = []
+
+    def new_links(proposed: DataFrame) -> DataFrame:
+        compared.append(_candidates(proposed, compared))
+        return _verified(compared[-1], sets, percent)
+
     for attempt in itertools.count():
-        links.append(_verified(_hub_pairs(postings, attempt, percent), sets, percent))
+        links.append(new_links(_hub_pairs(postings, attempt, percent)))
         roots = component_roots(reduce(DataFrame.union, links))
         postings = _contested(_regrouped(postings, roots), percent)
         count, pairs = _crowding(postings)
@@ -123,7 +130,7 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
         links, pairs_before = [roots], pairs
     if not pairs:
         return roots
-    return component_roots(roots.union(_verified(_open_pairs(postings, percent), sets, percent)))
+    return component_roots(roots.union(new_links(_open_pairs(postings, percent))))
 
 
 def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
@@ -236,13 +243,18 @@ def _open_pairs(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs that do link."""
+def _candidates(pairs: DataFrame, compared: Sequence[DataFrame] = ()) -> DataFrame:
+    """Each pair once, as `left` and `right`, unless an earlier pass has `compared` it."""
     ends = ("set_id", "other_id")
-    loaded = materialized(
-        pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct(),
-        "candidates",
-    )
+    new = pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+    if compared:
+        new = new.join(reduce(DataFrame.union, compared), ["left", "right"], "left_anti")
+    return materialized(new, "candidates")
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidates that do link."""
+    loaded = candidates
     for side, opposite in (("left", "right"), ("right", "left")):
         own = sets.toDF(side, f"{side}_size", f"{side}_shared")
         loaded = salted_join(loaded, own, [side], spread_by=opposite)

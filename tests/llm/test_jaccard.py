@@ -113,6 +113,22 @@ def test_a_large_group_takes_linearly_many_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * 1500
 
 
+def test_a_pair_that_fails_with_its_hub_is_not_verified_again(spark, monkeypatch):
+    verified, compared = jaccard._verified, []
+
+    def recording(candidates, *rest):
+        compared.extend(candidates.collect())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", recording)
+    # The first two share their rarest shingles, so only verification can tell them apart.
+    opening, endings = prose(1, 30), [prose(2, 70), prose(3, 70)]
+    texts = [f"{opening} {ending}" for ending in endings] + endings * 4
+    groups = near_duplicate_groups(numbered(spark, texts))
+    assert sorted(groups.collect()) == brute_force(texts, 5, 80)
+    assert compared == [(0, 1)]
+
+
 @given(st.sets(st.integers(0, 80), min_size=1), st.sets(st.integers(0, 80), min_size=1))
 def test_the_suffix_filter_never_underestimates(left, right):
     bound = suffix_bound(np.array(sorted(left)), np.array(sorted(right)))
