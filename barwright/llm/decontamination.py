@@ -31,8 +31,8 @@ class OverlapRule:
     """A document is contaminated by `words` words of an item, of which `substitutions` may differ.
 
     A shorter item has to appear whole and unchanged. One with fewer than `shortest_item` words
-    could appear by chance, and contaminates nothing. In a mask, 1 is a word that counts and 0 is
-    ignored.
+    could appear in any text by chance, so it contaminates only a document that has no other words.
+    In a mask, 1 is a word that counts and 0 is ignored.
     """
 
     words: int = 13
@@ -91,15 +91,17 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, small: i
     items = materialized(
         benchmark.select("item_id", _words().alias("item_words"))
         .distinct()
-        .where(F.size("item_words") >= rule.shortest_item)
-        .withColumn("item_key", F.xxhash64("item_words")),
+        .where(F.size("item_words") > 0)
+        .withColumn("item_key", F.xxhash64("item_words"))
+        .withColumn("step", _power_of_two_above(F.size("item_words"))),
         "benchmark-items",
     )
     texts = docs.select(F.md5("text").alias("doc_key"), "text", "doc_id")
     alignments = _alignments(texts, items, rule, small)
+    steps = alignments.select("doc_key", "step").distinct()
     suspects = (
-        lookup_join(texts, alignments.select("doc_key"), ["doc_key"], "doc_id", "left_semi", small)
-        .groupBy("doc_key")
+        lookup_join(texts, steps, ["doc_key"], "doc_id", "inner", small)
+        .groupBy("doc_key", "step")
         .agg(F.min("text").alias("text"))
     )
     return materialized(_verified(alignments, suspects, items, rule), "overlaps")
@@ -107,12 +109,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, small: i
 
 def _alignments(texts: DataFrame, items: DataFrame, rule: OverlapRule, small: int) -> DataFrame:
     """Each `shift`, the place in a text where an item would start, at which they share a seed."""
-    item_seeds = _seeds(items, ["item_key"], F.col("item_words"), rule)
+    item_seeds = _seeds(items, ["item_key", "step"], F.col("item_words"), rule)
     item_seeds = item_seeds.withColumnRenamed("place", "item_place")
     doc_seeds = _seeds(texts, ["doc_key", "doc_id"], _words(), rule)
     return materialized(
         lookup_join(doc_seeds, item_seeds, ["seed"], F.struct("doc_id", "place"), "inner", small)
-        .select("doc_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
+        .selectExpr("doc_key", "item_key", "step", "place - item_place AS shift")
         .distinct(),
         "alignments",
     )
@@ -123,10 +125,11 @@ def _verified(
 ) -> DataFrame:
     """The alignments with a long enough overlap.
 
-    Each meets only an excerpt of its text. Excerpts overlap by half and are twice as long as any
-    item, so one of them holds the whole alignment, however long the text and however many its hits.
+    Each meets only an excerpt of its text. Excerpts start every `step` words, which is more than
+    the item has, and are twice that long, so one of them holds the whole alignment. Its cost thus
+    depends on its own item alone, however long the text or the other items are.
     """
-    step = items.agg(F.max(F.size("item_words"))).first()[0] or 1
+    step = F.col("step")
 
     def excerpts_of(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(words), F.lit(step))
@@ -137,9 +140,9 @@ def _verified(
     needed = F.least(F.lit(rule.words), F.size("item_words"))
     allowed = F.when(needed == rule.words, rule.substitutions).otherwise(0)
     return (
-        salted_join(alignments, items, ["item_key"], spread_by=F.struct("doc_key", "shift"))
+        salted_join(alignments, items, ["item_key", "step"], F.struct("doc_key", "shift"))
         .withColumn("excerpt", F.floor(F.greatest(shift, F.lit(0)) / step).cast("int"))
-        .join(suspects.select("doc_key", excerpts), ["doc_key", "excerpt"])
+        .join(suspects.select("doc_key", "step", excerpts), ["doc_key", "step", "excerpt"])
         .select("*", F.inline(F.array(_longest_overlap(shift - F.col("excerpt") * step, allowed))))
         .where(F.col("n_words") >= needed)
         .withColumn("doc_start", F.col("item_start") + shift)
@@ -147,6 +150,10 @@ def _verified(
     )
 
 
+def _power_of_two_above(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), F.length(F.bin(number)))
+
+
 def _words() -> Column:
     """The hash of each word of `text`."""
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
@@ -154,7 +161,7 @@ def _words() -> Column:
 
 
 def _seeds(texts: DataFrame, keys: list[str], words: Column, rule: OverlapRule) -> DataFrame:
-    """The `seed` of each mask at every `place` where it fits into a text."""
+    """The `seed` of each mask at every `place` where it fits. A very short text is one seed."""
 
     def all_seeds(hashes: Column) -> Column:
         def seeds_of(mask: str) -> Column:
@@ -164,7 +171,8 @@ def _seeds(texts: DataFrame, keys: list[str], words: Column, rule: OverlapRule)
 
             return F.transform(index_range(0, F.size(hashes) - len(mask) + 1), seed)
 
-        return F.array(*map(seeds_of, rule.masks))
+        whole, masked = F.array(F.array(F.xxhash64(hashes))), F.array(*map(seeds_of, rule.masks))
+        return F.when(F.size(hashes) < rule.shortest_item, whole).otherwise(masked)
 
     by_mask = texts.select(*keys, F.explode(let(words, all_seeds)).alias("seeds"))
     return by_mask.select(*keys, F.posexplode("seeds").alias("place", "seed"))

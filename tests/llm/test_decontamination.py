@@ -25,8 +25,10 @@ def benchmark(spark, texts):
 
 def overlap_by_brute_force(text, item):
     words, wanted = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
+    if len(wanted) < 8:
+        return bool(wanted) and words == wanted
     length, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), 0)
-    return length >= 8 and any(
+    return any(
         sum(a != b for a, b in zip(words[i : i + length], wanted[j : j + length])) <= allowed
         for i in range(len(words) - length + 1)
         for j in range(len(wanted) - length + 1)
@@ -77,6 +79,32 @@ def test_a_long_text_that_repeats_an_item_has_an_overlap_for_each_time(spark):
     assert sorted(row[2:5] for row in found.collect()) == [(21 * n, 0, 20) for n in range(20_000)]
 
 
+def test_one_very_long_item_does_not_burden_the_hits_of_the_others(spark):
+    item, book = prose(1, 20), prose(2, 70_000)
+    docs = numbered(spark, [f"{item} and " * 20_000, f"it says {book}"])
+    found = find_overlaps(docs, benchmark(spark, [item, book])).collect()
+    expected = [(0, 0, 21 * n, 0, 20, 0) for n in range(20_000)] + [(1, 1, 2, 0, 70_000, 0)]
+    assert sorted(found) == expected
+
+
+def test_items_of_any_length_are_found_wherever_the_excerpts_are_cut(spark):
+    lengths = [15, 16, 31, 32, 33, 64]
+    items = [prose(length, length) for length in lengths]
+    docs = numbered(spark, [f"{prose(1, lead)} {' '.join(items)}" for lead in range(130)])
+    assert sorted(find_overlaps(docs, benchmark(spark, items)).collect()) == [
+        (lead, number, lead + sum(lengths[:number]), 0, length, 0)
+        for lead in range(130)
+        for number, length in enumerate(lengths)
+    ]
+
+
+def test_a_very_short_item_contaminates_only_a_document_that_is_nothing_else(spark):
+    item = prose(1, 7)
+    docs = numbered(spark, [f"{item.upper()}?", f"{item} {prose(2, 9)}", "Yes.", "yes no", "", "?"])
+    found = find_overlaps(docs, benchmark(spark, [item, "yes", "!"]))
+    assert sorted(found.collect()) == [(0, 0, 0, 0, 7, 0), (2, 1, 0, 0, 1, 0)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("111111",))
