@@ -1,4 +1,4 @@
-"""Restating daily bars for splits and cash dividends."""
+"""Restating daily bars for splits and cash dividends, and checking splits against the prices."""
 
 from __future__ import annotations
 
@@ -63,5 +63,55 @@ def adjusted_bars(daily_bars: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def split_findings(daily_bars: DataFrame, notices: DataFrame, least_jump: float = 1.4) -> DataFrame:
+    """Each night with an announced split, or a move by a factor of `least_jump` either way.
+
+    A night lasts from one bar with a positive open and close to the symbol's next, on `ts`. The
+    splits that fall into it multiply to `announced_ratio`, and `ex_date` is the first of theirs.
+    The `finding` is one of these:
+
+    - `confirmed`: the splits bring the two prices nearer, and leave no jump between them
+    - `not_shown`: splits are announced, but the price does not jump
+    - `other_ratio`: the price jumps, but not as announced
+    - `unannounced`: the price jumps without a notice
+    - `no_prices`: the symbol has no bar before the splits, or none from them on
+
+    Bars and notices are laid on one timeline, which has at most a row per symbol and calendar day.
+    """
+    opening, previous, announced = map(F.col, ("open", "previous_close", "announced_ratio"))
+    priced = daily_bars.where(is_positive_finite(opening) & is_positive_finite(F.col("close")))
+    splits = actions_in_force(notices).where("split != 1").withColumn("ex_date", F.col("ts"))
+    own = Window.partitionBy("ticker")
+    next_bar = F.min(F.when(opening.isNotNull(), F.col("ts"))).over(own.orderBy(F.desc("ts")))
+    in_order = own.orderBy(F.asc_nulls_last("ts"))
+
+    fall, rise = previous / opening, opening / previous
+    move = F.greatest(fall, rise)
+    unexplained = F.greatest(F.try_divide(fall, announced), rise * announced)
+    finding = (
+        F.when(announced.isNull(), F.when(move >= least_jump, "unannounced"))
+        .when(move.isNull(), "no_prices")
+        .when((unexplained <= move) & (unexplained < least_jump), "confirmed")
+        .when(move < least_jump, "not_shown")
+        .otherwise("other_ratio")
+    )
+    return (
+        priced.join(splits, ["ticker", "ts"], "full")
+        .withColumn("ts", next_bar)
+        .groupBy("ticker", "ts")
+        .agg(
+            *(F.min(name).alias(name) for name in ("open", "close", "ex_date")),
+            F.product("split").alias("announced_ratio"),
+        )
+        .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in ("ts", "close")})
+        .select(
+            *("ticker", "previous_ts", "ts", "ex_date", previous, opening, announced),
+            fall.alias("implied_ratio"),
+            finding.alias("finding"),
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
 def _product(factor: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.product(factor).over(window), F.lit(1.0))

@@ -87,6 +87,41 @@ def effective_spread(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def realized_spread(trades: DataFrame, quotes: DataFrame, horizon_seconds: int = 300) -> DataFrame:
+    """How the effective spread of each symbol and venue divides, in basis points weighted by size.
+
+    The price impact is twice the move of the midpoint in the trade's direction over the horizon,
+    and the liquidity provider realizes the rest (Huang and Stoll, 1996). A trade is measured if it
+    lies off the midpoint and its day has a usable quote both at its clock and at the horizon.
+    """
+    own = trades.select(*_SYMBOL_DAY, *TRADE_ORDER, "size", "exchange")
+    at_trade = with_quotes(own, quotes).select(
+        *own.columns, _midpoint().alias("midpoint"), _off_midpoint().alias("paid")
+    )
+    # With the clocks of the quotes put back, a trade meets the one that stands at its horizon.
+    put_back = quotes.withColumn("ts_ns", F.col("ts_ns") - horizon_seconds * NANOS_PER_SECOND)
+    midpoint, paid = F.col("midpoint"), F.col("paid")
+    measured_size = F.when((paid != 0) & F.isnotnull("quote_id"), F.col("size"))
+    impact = F.signum(paid) * (_midpoint() - midpoint)
+
+    def weighted_bps(half_spread: Column) -> Column:
+        total = F.sum(20_000 * half_spread / midpoint * measured_size)
+        return F.try_divide(total, F.sum(measured_size))
+
+    return (
+        with_quotes(at_trade, put_back)
+        .groupBy("ticker", "exchange")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count(measured_size).alias("measured_trades"),
+            F.zeroifnull(F.sum(measured_size)).alias("measured_volume"),
+            weighted_bps(F.abs(paid)).alias("effective_bps"),
+            weighted_bps(F.abs(paid) - impact).alias("realized_bps"),
+            weighted_bps(impact).alias("impact_bps"),
+        )
+    )
+
+
 def signed_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Label each trade a buy or a sell, by the rule of Lee and Ready (1991).
 

@@ -16,6 +16,12 @@ def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.effective_spread(raw.eligible_trades(), _quotes(raw))
 
 
+def realized_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the spread liquidity providers keep after five minutes, by symbol and venue."""
+    raw = RawTables(spark, data_dir)
+    return quotes.realized_spread(raw.eligible_trades(), _quotes(raw))
+
+
 def signed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible trade, labelled as started by the buyer or by the seller."""
     raw = RawTables(spark, data_dir)
@@ -35,5 +41,11 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustments.adjusted_bars(raw.bars(DAILY_BARS), raw.read("corporate_actions"))
 
 
+def unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overnight jumps that no split explains, and whether the prices show each announced one."""
+    raw = RawTables(spark, data_dir)
+    return adjustments.split_findings(raw.bars(DAILY_BARS), raw.read("corporate_actions"))
+
+
 def _quotes(raw: RawTables) -> DataFrame:
     return quotes.timed_quotes(raw.read("raw_quotes"))

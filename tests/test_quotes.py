@@ -36,6 +36,27 @@ def test_a_trade_is_measured_against_the_last_quote_strictly_before_it(spark):
     ]
 
 
+def test_the_spread_divides_by_the_quote_that_stands_five_minutes_later(spark):
+    market = [
+        quote(1, "2024-01-02 09:30", 9.0, 11.0),
+        quote(2, "2024-01-02 09:36", 9.25, 11.25),
+        quote(3, "2024-01-02 09:39", 12.0, 11.0),
+    ]
+    tape = [
+        report("2024-01-02 09:31", 11.0, exchange=1),
+        report("2024-01-02 09:31", 11.0, nanos=1, size=300.0),
+        report("2024-01-02 09:32", 9.0),
+        report("2024-01-02 09:33", 10.0),
+        report("2024-01-02 09:35", 11.0, exchange=4),
+        report("2024-01-02 09:29", 11.0, exchange=4),
+    ]
+    assert sorted(quotes.realized_spread(trades(spark, tape), timed(spark, market)).collect()) == [
+        ("AAA", 1, 1, 1, 100, 2000.0, 2000.0, 0.0),
+        ("AAA", 4, 2, 0, 0, None, None, None),
+        ("AAA", 10, 3, 2, 400, 2000.0, 1750.0, 250.0),
+    ]
+
+
 def test_the_quote_signs_a_trade_and_else_the_last_change_of_price(spark):
     prices = [11.0, 12.0, 12.0, 10.5, 10.0, 10.0, 9.5, 10.0]
     tape = [report(f"2024-01-02 09:3{minute}", price) for minute, price in enumerate(prices)]
@@ -81,6 +102,28 @@ def test_bars_are_restated_for_the_latest_notices_up_to_the_last_bar(spark):
     ]
 
 
+def test_every_split_and_every_jump_gets_a_finding(spark):
+    prices = {2: 120.0, 5: 20.0, 8: 20.0, 9: 200.0, 10: 20.0, 11: 21.0}
+    tape = [report(f"2024-01-{day:02} 10:00", price) for day, price in prices.items()]
+    splits = {1: 2.0, 3: 2.0, 5: 3.0, 8: 2.0, 10: 2.0, 11: 1.0, 12: 4.0}
+    notices = [
+        {"action_id": day, "ticker": "AAA", "ex_date": date(2024, 1, day), "split_ratio": split}
+        for day, split in splits.items()
+    ]
+    found = adjustments.split_findings(
+        build_bars(trades(spark, tape), DAILY_BARS), raw_table(spark, "corporate_actions", notices)
+    )
+    in_order = found.orderBy(found.ts.asc_nulls_last())
+    assert in_order.select("announced_ratio", "implied_ratio", "finding").collect() == [
+        (2.0, None, "no_prices"),
+        (6.0, 6.0, "confirmed"),
+        (2.0, 1.0, "not_shown"),
+        (None, 0.1, "unannounced"),
+        (2.0, 10.0, "other_ratio"),
+        (4.0, None, "no_prices"),
+    ]
+
+
 @pytest.mark.parametrize("block_bars", [21, 10_000])
 def test_the_backtest_equals_stepping_through_the_bars(spark, block_bars):
     random, close, bars = Random(1), 500.0, []
