@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -39,6 +40,9 @@ SESSION_SETTINGS = {
 _overrides: dict[tuple[str, str], list[str]] = {}
 _overriding = threading.Lock()
 
+# The folders that `materialized` has made in the innermost open block of `scratch_tables`.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -115,11 +119,30 @@ def materialized(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = work_folder(spark, label)
+    if (made := _scratch.get()) is not None:
+        made.append(path)
     with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread has `materialized` in a block, however the block ends.
+
+    They would otherwise stay in the shared folder for good. Results have to be written elsewhere
+    before the block ends. Nothing else in the shared folder is touched.
+    """
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for table in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
