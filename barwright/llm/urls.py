@@ -34,6 +34,9 @@ MAX_BLOCKS = 2**20
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING = r"(?i)\A(?:utm_[a-z]+|fbclid|gclid|msclkid|mc_[ce]id|ref)(?:=|\z)"
 
+# An escape, a run of characters that need escaping, or text that does not.
+_URL_TOKEN = r"%[0-9A-Fa-f]{2}|[^!-~]+|[!-$&-~]+|%"
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -67,11 +70,13 @@ def canonical_url(url: Column) -> Column:
     """One spelling for all URLs of a page, or null if the URL has no host.
 
     It has no scheme, user, `www.`, standard port, doubled or closing slash, tracking parameter or
-    fragment, and the other parameters are sorted.
+    fragment, and the other parameters are sorted. Escapes and the segments `.` and `..` are
+    normalized as in RFC 3986, section 6.2.2, so that they cannot hide a listed page.
     """
     host = F.regexp_replace(host_of(url), r"(?s)\A(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z", "")
-    path = F.regexp_replace(path_of(url), r"/(?=/|\z)", "")
-    parameters = F.split(_part(url, r"://[^?#]*(?:\?([^#]*))?"), "&")
+    path = let(_with_standard_escapes(path_of(url)), _without_dot_segments)
+    path = F.regexp_replace(path, r"/(?=/|\z)", "")
+    parameters = F.split(_with_standard_escapes(_part(url, r"://[^?#]*(?:\?([^#]*))?")), "&")
     telling = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.array_join(F.sort_array(telling), "&")
     rest = let(query, lambda query: F.concat_ws("?", path, F.when(query != "", query)))
@@ -151,5 +156,43 @@ class BlockedBloomFilter:
         return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
 
 
+def _with_standard_escapes(part: Column) -> Column:
+    """Unescape letters, digits and `-._~`, and escape all but printable ASCII, in upper case."""
+
+    def respelt(token: Column) -> Column:
+        meant = F.unhex(F.substring(token, 2, 2)).cast("string")
+        escape = F.when(meant.rlike(r"[A-Za-z0-9._~-]"), meant).otherwise(F.upper(token))
+        return (
+            F.when(token.startswith("%"), escape)
+            .when(token.rlike(r"\A[^!-~]"), F.regexp_replace(F.hex(token), "..", "%$0"))
+            .otherwise(token)
+        )
+
+    def standard(text: Column) -> Column:
+        tokens = F.transform(F.regexp_extract_all(text, F.lit(_URL_TOKEN), 0), respelt)
+        return F.when(text.rlike(r"[^!-$&-~]"), F.array_join(tokens, "")).otherwise(text)
+
+    return let(part, standard)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Walk the path from its end, where each `..` cancels one of the segments still to come."""
+
+    def state(cancelled: Column, tail: Column) -> Column:
+        return F.struct(cancelled.alias("cancelled"), tail.alias("tail"))
+
+    def step(so_far: Column, segment: Column) -> Column:
+        cancelled, tail = so_far["cancelled"], so_far["tail"]
+        return (
+            F.when(segment == ".", so_far)
+            .when(segment == "..", state(cancelled + 1, tail))
+            .when(cancelled > 0, state(cancelled - 1, tail))
+            .otherwise(state(cancelled, F.concat(F.lit("/"), segment, tail)))
+        )
+
+    resolved = F.aggregate(F.reverse(F.split(path, "/")), state(F.lit(0), F.lit("")), step)
+    return F.when(path.contains("/."), resolved["tail"]).otherwise(path)
+
+
 def _part(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))

@@ -51,6 +51,31 @@ def test_canonical_urls(spark):
     assert [url for _, url in found] == list(cases.values())
 
 
+def test_escapes_and_dot_segments_have_one_spelling(spark):
+    cases = {
+        "/%61d%2d1%7E?%71=%41": "/ad-1~?q=A",
+        "/é 😀?q=ü": "/%C3%A9%20%F0%9F%98%80?q=%C3%BC",
+        "/%c3%a9%20%f0%9f%98%80?q=%c3%bc": "/%C3%A9%20%F0%9F%98%80?q=%C3%BC",
+        "/a%2fb%e9%2561?x=1%262+3": "/a%2Fb%E9%2561?x=1%262+3",
+        "/100%/%zz%4?%75tm_source=x": "/100%/%zz%4",
+        "/a/./b/../../c/%2e%2E/d/.": "/d",
+        "/../../a//../b": "/a/b",
+        "/.a/.../b..": "/.a/.../b..",
+        "/a/..": "",
+        "/x/.." * 20_000 + "/%61": "/a",
+    }
+    urls = pages(spark, [f"http://a.example{rest}" for rest in cases])
+    found = sorted(urls.select("page_id", canonical_url(F.col("url"))).collect())
+    assert [url for _, url in found] == [f"a.example{rest}" for rest in cases.values()]
+
+
+def test_a_listed_page_is_blocked_however_it_is_spelt(spark):
+    paths = ["/caf%C3%A9/ad", "/x/../café/%61d", "/café%2Fad"]
+    seen = pages(spark, [f"http://a.example{path}" for path in paths])
+    rows = sorted(url_verdicts(seen, pages(spark, ["http://a.example/café/ad"])).collect())
+    assert [(row.path, row.verdict) for row in rows] == [*zip(paths, ["block", "block", "allow"])]
+
+
 def test_the_filter_passes_all_members_and_few_others(spark):
     keys = spark.range(20_000).selectExpr("id", "CAST(id AS string) AS key")
     bloom = BlockedBloomFilter(keys.where("id < 2000"), "key", blocks=63)
