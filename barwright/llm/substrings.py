@@ -57,8 +57,7 @@ def remove_repeated_substrings(
     A null text is empty. Rows without an id get no result, and rows that share one are a single
     document with the greatest of their texts. `chunk_bytes` sizes the work and changes no result.
     """
-    if length < _WORD_BYTES:
-        raise ValueError(f"length must be at least {_WORD_BYTES}")
+    _check_length(length)
     corpus = ChunkedCorpus(docs, chunk_bytes)
     search = _Search(
         length,
@@ -72,6 +71,20 @@ def remove_repeated_substrings(
     return corpus.deliver(corpus.shuffle.send(spans, _SPAN), search.cut, _RESULT)
 
 
+def anchored_fragments(texts: pa.Array, length: int) -> tuple[np.ndarray, pa.Array]:
+    """The anchor and the bytes of each run of windows that share one. Every window is in a run."""
+    _check_length(length)
+    data, bounds = raw_bytes(texts)
+    starts, windows, anchors = _anchored_runs(data, bounds, length)
+    joined, spans = data.tobytes(), zip(starts.tolist(), (starts + windows + length - 1).tolist())
+    return anchors, pa.array([joined[start:stop] for start, stop in spans], pa.binary())
+
+
+def _check_length(length: int) -> None:
+    if length < _WORD_BYTES:
+        raise ValueError(f"length must be at least {_WORD_BYTES}")
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that tasks carry out, and the sizes on which they all have to agree."""
