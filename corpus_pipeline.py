@@ -3,10 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. What the operators of `barwright.llm` do
 with nulls, empty texts and repeated rows holds for their stages too.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
 from __future__ import annotations
 
+import argparse
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,8 @@ from barwright.llm.packing import pack_pieces
 from barwright.llm.quality import score_quality
 from barwright.llm.tables import read_table
 from barwright.operators.joins import unused_name
-from barwright.session import materialized
+from barwright.session import build_session, materialized, scratch_tables
+from barwright.sources.filesystem import FileSystem, literal_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +79,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """`run`, with each stage's result kept under `output`. Returns their folders by stage name.
+
+    Started again, it goes on after the last stage that finished, so changed input needs a new
+    `output`. A stage that was cut short writes a new attempt beside the old one, and the working
+    tables of a stage are removed as soon as it ends.
+    """
+    files, folders = FileSystem(spark, output), {}
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        folders[name] = path = _attempt(files, f"{output.rstrip('/')}/{number}-{name}")
+        if not files.exists(path):
+            with scratch_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(literal_path(path))
+    return folders
+
+
+def _attempt(files: FileSystem, stage_folder: str) -> str:
+    """The folder of a stage's finished attempt, or else the path for its next one."""
+    paths = (f"{stage_folder}/attempt-{number}" for number in itertools.count(1))
+    return next(p for p in paths if files.exists(f"{p}/_SUCCESS") or not files.exists(p))
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print the number of rows and the folder of each stage."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; give it again to resume")
+    options, spark = parser.parse_args(), build_session()
+    for name, folder in run_into(spark, options.corpus, options.output).items():
+        print(f"{name}: {spark.read.parquet(literal_path(folder)).count():,} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
