@@ -62,8 +62,12 @@ def register_sql_function(spark: SparkSession, rules: Iterable[SymbolRule]) -> N
     The moment is an instant, as a timestamp or a bigint of nanoseconds, or a New York date or
     wall-clock time, as a date, a `TIMESTAMP_NTZ` or text. SQL functions cannot be overloaded and
     would silently cast one of these to another, so it is passed as a variant. Spark inlines the
-    function into the calling query. `is_test_ticker_ns` takes nanoseconds only, and is faster.
+    function into the calling query. The moment is decoded only for the few symbols that match a
+    rule with a bound. `is_test_ticker_ns` takes nanoseconds only, and needs no variant.
     """
+    rules = tuple(rules)
+    dated = [rule.regex for rule in rules if rule.valid_from or rule.valid_to]
+    time_matters = _search("ticker", dated) if dated else "false"
     in_utc = f"convert_timezone('{MARKET_ZONE}', 'UTC', moment::TIMESTAMP_NTZ)"
     seconds = f"CAST({in_utc} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6))"
     spark.sql(f"""
@@ -74,10 +78,12 @@ def register_sql_function(spark: SparkSession, rules: Iterable[SymbolRule]) -> N
         CREATE OR REPLACE TEMPORARY FUNCTION is_test_ticker(ticker STRING, moment VARIANT)
         RETURNS BOOLEAN RETURN is_test_ticker_ns(
             ticker,
-            CASE coalesce(schema_of_variant(moment), 'BIGINT')
-                WHEN 'BIGINT' THEN moment::BIGINT
-                WHEN 'TIMESTAMP' THEN 1000BD * unix_micros(moment::TIMESTAMP)
-                ELSE 1000000000BD * {seconds}
+            CASE WHEN {time_matters} THEN
+                CASE coalesce(schema_of_variant(moment), 'BIGINT')
+                    WHEN 'BIGINT' THEN moment::BIGINT
+                    WHEN 'TIMESTAMP' THEN 1000BD * unix_micros(moment::TIMESTAMP)
+                    ELSE 1000000000BD * {seconds}
+                END
             END
         )
     """)
