@@ -37,8 +37,8 @@ def levels_of(batches: int) -> list[range]:
 class SubstringArchive:
     """The strings of `length` bytes in all batches so far, kept in `folder`.
 
-    A level takes up to five times the size of its texts before compression. Merged levels are left
-    in place, and are needed only to repeat the batches that read them.
+    At the usual length, a level of prose takes about twice the size of its texts. Merged levels are
+    left in place, and are needed only to repeat the batches that read them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: int = 50) -> None:
