@@ -7,7 +7,7 @@ to be measured against: an earlier quote never stands in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.arithmetic import is_positive_finite
@@ -29,6 +29,7 @@ QUOTE_PRICES = ("bid_price", "ask_price")
 _AT_MIDPOINT = 1e-7
 
 _SYMBOL_DAY = ["ticker", "day"]
+_QUOTE_VENUES = ("bid_exchange", "ask_exchange")
 
 
 def timed_quotes(raw_quotes: DataFrame) -> DataFrame:
@@ -165,24 +166,13 @@ def trade_throughs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def quoted_liquidity(quotes: DataFrame) -> DataFrame:
     """Each symbol's time-weighted spread and depth per session, and its time without a market."""
     depth = F.zeroifnull("bid_size").cast("double") + F.zeroifnull("ask_size")
-    latest_first = [F.desc(name) for name in QUOTE_ORDER]
-    scanned = scan_in_order(
-        quotes.select(*_SYMBOL_DAY, *QUOTE_ORDER, *QUOTE_PRICES, depth.alias("depth")),
-        _SYMBOL_DAY,
-        latest_first,
-        next_ns=(F.min, F.col("ts_ns")),
-    )
-    # Times count from the quote's own clock, as the end of the last possible day would overflow.
-    stands_until = F.least("closes_in", F.col("next_ns") - F.col("ts_ns"))
     usable, elapsed = is_usable(*map(F.col, QUOTE_PRICES)), F.col("elapsed")
 
     def weighted(value: Column) -> Column:
         return F.sum(F.when(usable, value * elapsed)) / F.sum(F.when(usable, elapsed))
 
     return (
-        scanned.select("*", F.inline(_sessions_ahead()))
-        .withColumn("elapsed", stands_until - F.greatest("opens_in", F.lit(0)))
-        .where(elapsed > 0)
+        _standing_times(quotes, depth.alias("depth"))
         .groupBy(*_SYMBOL_DAY, "session")
         .agg(
             F.sum(F.when(usable, elapsed).otherwise(0)).alias("usable_ns"),
@@ -194,6 +184,76 @@ def quoted_liquidity(quotes: DataFrame) -> DataFrame:
     )
 
 
+def venue_quote_leadership(quotes: DataFrame) -> DataFrame:
+    """For how long each venue sets each symbol's best bid and best offer, and with what size.
+
+    Only usable quotes count, for the time that they stand in regular hours. `time_share` is the
+    venue's part of that time on its `side`. An unknown venue is a null one, and a null size is 0.
+    """
+    sides = "stack(2, 'bid', bid_exchange, bid_size, 'ask', ask_exchange, ask_size)"
+    elapsed, size = F.col("elapsed"), F.zeroifnull("size").cast("double")
+    all_venues = F.sum("best_ns").over(Window.partitionBy("ticker", "side"))
+    return (
+        _standing_times(quotes, *_QUOTE_VENUES, "bid_size", "ask_size")
+        .where((F.col("session") == "regular") & is_usable(*map(F.col, QUOTE_PRICES)))
+        .selectExpr("ticker", "elapsed", f"{sides} AS (side, exchange, size)")
+        .groupBy("ticker", "side", "exchange")
+        .agg(
+            F.count("*").alias("quotes"),
+            F.sum(elapsed).alias("best_ns"),
+            (F.sum(size * elapsed) / F.sum(elapsed)).alias("mean_size"),
+        )
+        .withColumn("time_share", F.col("best_ns") / all_venues)
+    )
+
+
+def locked_markets(quotes: DataFrame) -> DataFrame:
+    """Each unbroken run of a symbol's quotes whose bid is at or above the offer, however short.
+
+    A run ends with the next other quote of its day, and `end_ns` is null if there is none. It is
+    'crossed' if the bid was ever above the offer and else 'locked'. The venues are those of its
+    first quote. A quote with a side that is missing, or is no positive finite price, locks nothing.
+    """
+    bid, ask = map(F.col, QUOTE_PRICES)
+    is_locked = is_usable(ask, bid)
+    own = quotes.select(*_SYMBOL_DAY, *QUOTE_ORDER, *QUOTE_PRICES, *_QUOTE_VENUES)
+    return (
+        _scan_backwards(own, ended_by=(F.min, F.when(~is_locked, F.struct(*QUOTE_ORDER))))
+        .where(is_locked)
+        .groupBy(*_SYMBOL_DAY, "ended_by")
+        .agg(
+            F.min(F.struct(*QUOTE_ORDER, *_QUOTE_VENUES)).alias("first"),
+            F.count("*").alias("quotes"),
+            F.max(bid - ask).alias("max_cross"),
+        )
+        .select(
+            *_SYMBOL_DAY,
+            F.col("first.ts_ns").alias("start_ns"),
+            F.col("ended_by.ts_ns").alias("end_ns"),
+            F.when(F.col("max_cross") > 0, "crossed").otherwise("locked").alias("kind"),
+            *("quotes", "max_cross", "first.bid_exchange", "first.ask_exchange"),
+        )
+    )
+
+
+def _scan_backwards(quotes: DataFrame, **running: Running) -> DataFrame:
+    """Add aggregates over the later quotes of each quote's symbol and day."""
+    return scan_in_order(quotes, _SYMBOL_DAY, [F.desc(name) for name in QUOTE_ORDER], **running)
+
+
+def _standing_times(quotes: DataFrame, *extra: str | Column) -> DataFrame:
+    """A row for each `session` in which a quote stands, with the nanoseconds `elapsed` there."""
+    own = quotes.select(*_SYMBOL_DAY, *QUOTE_ORDER, *QUOTE_PRICES, *extra)
+    # Times count from the quote's own clock, as the end of the last possible day would overflow.
+    stands_until = F.least("closes_in", F.col("next_ns") - F.col("ts_ns"))
+    return (
+        _scan_backwards(own, next_ns=(F.min, F.col("ts_ns")))
+        .select("*", F.inline(_sessions_ahead()))
+        .withColumn("elapsed", stands_until - F.greatest("opens_in", F.lit(0)))
+        .where("elapsed > 0")
+    )
+
+
 def _sessions_ahead() -> Column:
     """The three sessions of a row's day, with the nanoseconds from its clock to their two ends."""
     day = F.col("day")

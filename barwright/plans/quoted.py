@@ -30,9 +30,17 @@ def signed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quoted_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each real symbol's time-weighted spread and depth per session."""
-    raw = RawTables(spark, data_dir)
-    is_test = is_test_at(raw.conventions.rules, "ticker", "ts_ns")
-    return quotes.quoted_liquidity(_quotes(raw).where(~is_test))
+    return quotes.quoted_liquidity(_real_quotes(RawTables(spark, data_dir)))
+
+
+def venue_quote_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue's share of regular hours at each real symbol's best bid and best offer."""
+    return quotes.venue_quote_leadership(_real_quotes(RawTables(spark, data_dir)))
+
+
+def locked_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which a real symbol's best bid was at or above its best offer."""
+    return quotes.locked_markets(_real_quotes(RawTables(spark, data_dir)))
 
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +57,7 @@ def unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quotes(raw: RawTables) -> DataFrame:
     return quotes.timed_quotes(raw.read("raw_quotes"))
+
+
+def _real_quotes(raw: RawTables) -> DataFrame:
+    return _quotes(raw).where(~is_test_at(raw.conventions.rules, "ticker", "ts_ns"))

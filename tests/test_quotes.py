@@ -68,6 +68,43 @@ def test_the_quote_signs_a_trade_and_else_the_last_change_of_price(spark):
     ]
 
 
+def test_a_venue_leads_while_its_usable_quote_stands_in_regular_hours(spark):
+    def posted(number, time, bid, venue, size):
+        sides = {"bid_exchange": venue, "bid_size": size, "ask_exchange": None, "ask_size": None}
+        return quote(number, f"2024-01-02 {time}", bid, 11.0, **sides)
+
+    market = [
+        posted(1, "08:00", 9.0, 1, 100),
+        posted(2, "10:30", 9.0, 3, 900),
+        posted(3, "10:30", 9.0, 2, 500),
+        posted(4, "11:30", 12.0, 3, 900),
+        posted(5, "14:00", 9.0, 1, 400),
+        posted(6, "17:00", 9.0, 3, 900),
+    ]
+    hour = HOUR * NANOS_PER_SECOND
+    assert sorted(quotes.venue_quote_leadership(timed(spark, market)).collect()) == [
+        ("AAA", "ask", None, 3, 4 * hour, 0.0, 1.0),
+        ("AAA", "bid", 1, 2, 3 * hour, 300.0, 0.75),
+        ("AAA", "bid", 2, 1, hour, 500.0, 0.25),
+    ]
+
+
+def test_a_locked_market_lasts_until_another_quote_or_the_end_of_its_day(spark, many_slices):
+    bids = [9.0, 10.0, 10.5, 10.0, float("nan"), 10.0]
+    market = [
+        quote(number, f"2024-01-02 10:0{number}", bid, 10.0, bid_exchange=number)
+        for number, bid in enumerate(bids)
+    ]
+    market.append(quote(9, "2024-01-03 10:00", 9.0, 0.0))
+    runs = quotes.locked_markets(timed(spark, market)).selectExpr(
+        "bid_exchange", "kind", "quotes", "max_cross", "end_ns - start_ns"
+    )
+    assert sorted(runs.collect()) == [
+        (1, "crossed", 3, 0.5, 180 * NANOS_PER_SECOND),
+        (5, "locked", 1, 0.0, None),
+    ]
+
+
 def test_a_quote_counts_in_every_session_for_the_time_that_really_passes(spark):
     # The clocks go forward an hour on this night.
     market = [
