@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import lookup_join
-from barwright.session import checkpointed
+from barwright.session import materialized
 
 # Keeps a day whose prices are all equal from losing them to a rounding error.
 _SLACK = 1e-6
@@ -36,8 +36,10 @@ def clipped_vwap(trades: DataFrame, sigmas: float = 3.0) -> DataFrame:
     has_outliers = _is_outlier("low") | _is_outlier("high")
     settled = []
     for rounds in itertools.count():
-        rungs = checkpointed(rungs)
-        days = checkpointed(_summaries(rungs, sigmas))
+        # A checkpoint would hand on Spark's estimate of its size, which each pass's join squares,
+        # until that number alone fills the driver. A table's size is taken from its files.
+        rungs = materialized(rungs, "rungs")
+        days = materialized(_summaries(rungs, sigmas), "clipped-days")
         settled.append(days.where(~has_outliers).withColumn("rounds", F.lit(rounds)))
         unsettled = days.where(has_outliers).select(*_GROUP, "all_trades", "mean", "reach")
         if unsettled.isEmpty():

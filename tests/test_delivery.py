@@ -1,6 +1,7 @@
 """Reports on the feeds and on trading costs, on cases that are worked out by hand."""
 
 import math
+import re
 from datetime import date
 
 import pytest
@@ -89,6 +90,20 @@ def test_clipping_repeats_until_nothing_is_stray_and_survives_an_overflow(spark)
     ]
 
 
+def test_the_passes_of_clipping_do_not_inflate_the_planned_sizes(spark, monkeypatch, capsys):
+    def explained_join(rungs, *rest, **options):
+        rungs.explain("cost")
+        return join(rungs, *rest, **options)
+
+    join = clipping.lookup_join
+    monkeypatch.setattr(clipping, "lookup_join", explained_join)
+    tape = [report(price=price) for price in [10.0] * 20 + [1e3, 1e5, 1e7, 1e9, 1e11]]
+    clipped = clipping.clipped_vwap(trades(spark, tape))
+    assert values(clipped, "rounds", "kept_trades", "removed_trades") == [(5, 20, 5)]
+    units = re.findall(r"sizeInBytes=[0-9.]+ ?([^,)]+)", capsys.readouterr().out)
+    assert len(units) >= 5 and set(units) <= {"B", "KiB"}
+
+
 def test_a_correction_is_linked_to_the_reports_of_its_own_venue(spark):
     tape = [report(), report(price=9.0, nanos=5, correction=12), report(price=1.0, exchange=4)]
     links = quality.correction_links(stored_trades(reports(spark, tape), Conventions()))
