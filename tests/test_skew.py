@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwright.analytics import peers, trends
+from barwright.operators import slices
 from barwright.operators.components import component_roots
 from barwright.operators.joins import bloom_filtered, salted_join
 from barwright.operators.levels import MINUTE_BARS
@@ -46,6 +47,16 @@ def test_sliced_scans_equal_plain_windows(spark, many_slices):
     assert_same_rows(sliced, expected)
 
 
+def test_a_longer_scan_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 200, raising=False)
+    rows = spark.range(8000).selectExpr("if(id % 10 = 0, 0, id % 500) AS key", "id AS value")
+    scanned = scan_in_order(rows, ["key"], ["value"])
+    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("position"), F.max("position"))
+    sizes, positions = zip(*values(tasks, "count(position)", "max(position)"))
+    assert (sum(sizes), max(positions)) == (8000, 799)
+    assert max(sizes) < 1000
+
+
 def test_components_follow_long_chains_and_wide_hubs(spark):
     chain = Random(1).sample(range(300), 300)
     hub = [(2000, spoke) for spoke in range(1000, 1500)]
