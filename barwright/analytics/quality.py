@@ -11,7 +11,7 @@ from barwright.functions.market_time import trading_session
 from barwright.functions.trade_ids import numeric_id, trade_id
 from barwright.operators.bars import TRADE_ORDER
 from barwright.operators.joins import bloom_filtered
-from barwright.operators.slices import scan_in_order
+from barwright.operators.slices import census, scan_in_order, spread
 from barwright.operators.trades import (
     bar_exclusions,
     is_eligible,
@@ -70,11 +70,20 @@ def condition_usage(trades: DataFrame, conventions: Conventions) -> DataFrame:
 
 
 def distinct_reports(reports: DataFrame, conventions: Conventions) -> DataFrame:
-    """Each valid report once, as delivered, with its first file and its number of `copies`."""
+    """Each valid report once, as delivered, with its first file and its number of `copies`.
+
+    Most reports are single, so merging them before the shuffle would sort whole input partitions
+    for nothing. Only a crowd of copies is first dealt out evenly and merged in parts.
+    """
+    # The clock leads because it alone settles nearly every comparison of the sort.
+    identity = ["sip_timestamp", "sequence_number", "ticker"]
+    count, is_crowded = census(reports, identity)
+    keys = [F.monotonically_increasing_id()] if is_crowded else identity
     return (
-        reports.where(is_valid(conventions))
-        .groupBy(*TRADE_FEED.columns)
+        spread(reports.where(is_valid(conventions)), count, keys)
+        .groupBy(*identity, *(name for name in TRADE_FEED.columns if name not in identity))
         .agg(F.min("file_name").alias("file_name"), F.count("*").alias("copies"))
+        .select(*TRADE_FEED.columns, "file_name", "copies")
     )
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barwright.analytics import peers, trends
+from barwright.analytics import peers, quality, trends
+from barwright.feeds import Conventions
 from barwright.operators import slices
 from barwright.operators.components import component_roots
 from barwright.operators.joins import bloom_filtered, salted_join
@@ -16,7 +17,7 @@ from barwright.operators.levels import MINUTE_BARS
 from barwright.operators.slices import SLICE, even_slices, scan_in_order
 from barwright.plans.registry import JOBS
 from barwright.session import local_frame, overridden
-from tests.builders import moment, snapshot, snapshots, values
+from tests.builders import moment, report, reports, snapshot, snapshots, values
 from tests.comparison import assert_same_rows
 
 
@@ -57,6 +58,20 @@ def test_a_longer_scan_takes_more_tasks_instead_of_larger_ones(spark, monkeypatc
     assert max(sizes) < 1000
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_reports_are_dealt_out_before_they_are_sorted(spark, monkeypatch, capsys, copies):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 100, raising=False)
+    tape = [report(sequence_number=number) for number in range(1, 400)]
+    tape += [report(sequence_number=None, file_name=f"{n:03}.csv.gz") for n in range(copies)]
+    distinct = quality.distinct_reports(reports(spark, tape), Conventions())
+    stages = plan_of(distinct, capsys).split("Exchange")
+    assert "Sort" not in stages[-1] and len(stages) == (2 if copies == 2 else 3)
+    assert values(distinct, "copies", "file_name") == [
+        *[(1, "2024-01-02.csv.gz")] * 399,
+        (copies, "000.csv.gz"),
+    ]
+
+
 def test_components_follow_long_chains_and_wide_hubs(spark):
     chain = Random(1).sample(range(300), 300)
     hub = [(2000, spoke) for spoke in range(1000, 1500)]
