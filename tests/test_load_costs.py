@@ -1,9 +1,52 @@
 """What loads, repairs and readings move, and how much of it meets in one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from barwright.feeds import TRADE_FEED
+from barwright.operators import slices
 from barwright.warehouse import store as store_module
-from tests.builders import values
+from barwright.warehouse.loads import load_rows
+from barwright.warehouse.store import Store
+from tests.builders import report, reports, values
+from tests.comparison import assert_holds
+
+TAPE = [
+    report(f"2024-01-0{day} {hour}:{minute}:0{second}", 10.0 + second + day, ticker=ticker)
+    for ticker in ("AAA", "BBB")
+    for day in (2, 3)
+    for hour in (10, 11)
+    for minute in (10, 29, 30)
+    for second in (1, 1, 2)
+]
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """For each table of trades or bars, the rows of its latest write, once they have been run."""
+    write, seen = Store.write, {}
+
+    def watched_write(store, table, rows, *rest):
+        if "ts" in table.columns:
+            seen[table.name] = rows
+            rows.collect()
+        return write(store, table, rows, *rest)
+
+    monkeypatch.setattr(Store, "write", watched_write)
+    return seen
+
+
+def shuffles_of(frame, capsys):
+    """The exchanges that a frame has run, without those that adaptive execution dropped."""
+    frame.explain()
+    exchanges, dropped_at = [], None
+    for line in capsys.readouterr().out.splitlines():
+        if dropped_at is not None and len(line) - len(line.lstrip(" :+-")) >= dropped_at:
+            continue
+        dropped_at = line.index("==") if "== Initial Plan ==" in line else None
+        if "Exchange" in line:
+            exchanges.append(line.partition("Exchange ")[2].partition("(")[0])
+    return exchanges
 
 
 def test_an_update_caches_its_input_in_bounded_pieces(spark, warehouse, tmp_path, monkeypatch):
@@ -16,3 +59,21 @@ def test_an_update_caches_its_input_in_bounded_pieces(spark, warehouse, tmp_path
         cached = update.cache(reader.read.parquet(str(tmp_path / "numbers")))
         assert values(cached.groupBy(F.spark_partition_id()).count(), "count") == [100] * 12
     assert reader.conf.get("spark.sql.files.maxPartitionBytes") == "1GB"
+
+
+def test_the_intraday_levels_share_one_shuffle(spark, warehouse, writes, capsys):
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE))
+    assert shuffles_of(writes["agg30m"], capsys) == ["rangepartitioning"]
+    assert_holds(warehouse, TAPE)
+
+
+@pytest.mark.parametrize("copies", [0, 100])
+def test_a_load_in_many_tasks_stores_one_state_per_bar(spark, warehouse, monkeypatch, copies):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 20)
+    repeated_hour = [report(f"2024-11-03 01:30{offset}") for offset in ("-04:00", "-05:00")]
+    tape = [*TAPE, *repeated_hour, report(sip_timestamp=None), *TAPE[:1] * copies]
+    load_rows(warehouse, TRADE_FEED, reports(spark, tape))
+    assert_holds(warehouse, tape)
+    for level in warehouse.levels[:3]:
+        keys = values(warehouse.states(level), "ticker", "ts")
+        assert len(keys) == len(set(keys))
