@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.feeds import TRADE_FEED
+from barwright.feeds import TRADE_FEED, Conventions
+from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
 from barwright.warehouse import store as store_module
 from barwright.warehouse.loads import load_rows
+from barwright.warehouse.maintenance import purge_test_symbols
 from barwright.warehouse.store import Store
 from tests.builders import report, reports, values
 from tests.comparison import assert_holds
@@ -77,3 +79,12 @@ def test_a_load_in_many_tasks_stores_one_state_per_bar(spark, warehouse, monkeyp
     for level in warehouse.levels[:3]:
         keys = values(warehouse.states(level), "ticker", "ts")
         assert len(keys) == len(set(keys))
+
+
+def test_a_purge_does_not_shuffle_the_trades_that_stay(spark, warehouse, writes, capsys):
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE))
+    warehouse.conventions = Conventions((SymbolRule("BBB"),))
+    purge_test_symbols(warehouse)
+    assert shuffles_of(writes["trades"], capsys) == []
+    assert shuffles_of(writes["agg30m"], capsys) == ["rangepartitioning"]
+    assert_holds(warehouse, TAPE)
