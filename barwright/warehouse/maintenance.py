@@ -57,7 +57,8 @@ def compact_table(store: Store, table: Table, min_batches: int = 2) -> None:
         if scattered:
             rows = update.read(table, table.holding(scattered))
             merged = table.merge(rows) if table.merge else rows
-            update.replace(table, merged, table.holding(scattered))
+            update.retire(table, table.holding(scattered))
+            update.append(table, merged, merged=table.merge is not None)
 
 
 def compact_level(warehouse: Warehouse, level: Level, min_batches: int = 2) -> None:

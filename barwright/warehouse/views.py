@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from barwright.functions.market_time import MARKET_ZONE, in_market_zone
 from barwright.functions.parsing import code_list_text
 from barwright.functions.symbol_rules import register_sql_function
-from barwright.operators.bars import BAR_KEY, finish, merge_states
+from barwright.operators.bars import finish
 from barwright.operators.levels import Level
 from barwright.operators.trades import is_eligible
 from barwright.warehouse.catalog import Warehouse
@@ -106,7 +106,7 @@ def _view(warehouse: Warehouse, table: Table, level: Level | None) -> DataFrame:
     if level is None:
         return warehouse.store.read(table, version=warehouse.version)
     partition = [table.period] if table.period else []
-    return finish(merge_states(warehouse.states(level), [*BAR_KEY, *partition]), extra=partition)
+    return finish(warehouse.merged_states(level), extra=partition)
 
 
 def _range_function(table: Table) -> str:

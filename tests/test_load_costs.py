@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from barwright.feeds import TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
+from barwright.operators.levels import MINUTE_BARS
 from barwright.warehouse import store as store_module
 from barwright.warehouse.loads import load_rows
 from barwright.warehouse.maintenance import purge_test_symbols
 from barwright.warehouse.store import Store
+from barwright.warehouse.tables import bar_table
 from tests.builders import report, reports, values
 from tests.comparison import assert_holds
 
@@ -88,3 +90,17 @@ def test_a_purge_does_not_shuffle_the_trades_that_stay(spark, warehouse, writes,
     assert shuffles_of(writes["trades"], capsys) == []
     assert shuffles_of(writes["agg30m"], capsys) == ["rangepartitioning"]
     assert_holds(warehouse, TAPE)
+
+
+def test_bars_are_merged_on_reading_only_where_they_may_be_split(spark, warehouse, capsys):
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE))
+    assert shuffles_of(warehouse.all_bars(), capsys) == []
+
+    late = report("2024-01-02 10:10", 1.0, file_name="2024-01-04.csv.gz")
+    load_rows(warehouse, TRADE_FEED, reports(spark, [late]))
+    assert_holds(warehouse, [*TAPE, late])
+
+    counts, states = values(warehouse.bars(MINUTE_BARS), "count"), warehouse.states(MINUTE_BARS)
+    with warehouse.store.update() as update:
+        update.replace(bar_table(MINUTE_BARS), states.union(states))
+    assert values(warehouse.bars(MINUTE_BARS), "count") == [2 * count for count in counts]
