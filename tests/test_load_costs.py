@@ -8,7 +8,7 @@ from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
 from barwright.operators.levels import MINUTE_BARS
 from barwright.warehouse import store as store_module
-from barwright.warehouse.loads import load_rows
+from barwright.warehouse.loads import LoadOptions, load_rows
 from barwright.warehouse.maintenance import purge_test_symbols
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import bar_table
@@ -104,3 +104,11 @@ def test_bars_are_merged_on_reading_only_where_they_may_be_split(spark, warehous
     with warehouse.store.update() as update:
         update.replace(bar_table(MINUTE_BARS), states.union(states))
     assert values(warehouse.bars(MINUTE_BARS), "count") == [2 * count for count in counts]
+
+
+def test_a_reload_leaves_the_untouched_days_out_of_its_shuffle(spark, warehouse, writes, capsys):
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE[:-1]))
+    resent = [row for row in TAPE if row["file_name"] == TAPE[-1]["file_name"]]
+    load_rows(warehouse, TRADE_FEED, reports(spark, resent), LoadOptions(reload=True))
+    assert shuffles_of(writes["agg1m"], capsys) == ["rangepartitioning"]
+    assert_holds(warehouse, TAPE)
