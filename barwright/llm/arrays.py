@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -33,12 +35,28 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has at most `BATCH_BYTES` of `text`, plus one document."""
+    """Cut batches so that each has at most `BATCH_BYTES` of `text`, plus one document.
+
+    Freed memory is released before the first and after the last.
+    """
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         starts = run_starts(bounds_of(sizes)[:-1] // BATCH_BYTES)
         for start, stop in pairwise([*starts, len(sizes)]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    Spark reuses a Python worker for the tasks of all operators. Arrow's allocator and the C heap,
+    which NumPy and the tokenizer use, would each keep the most that any of those has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import BATCH_BYTES, run_starts
+from barwright.llm.arrays import BATCH_BYTES, release_memory, run_starts
 from barwright.llm.parcels import (
     MAX_FAN_OUT,
     PARCELS,
@@ -83,15 +83,17 @@ class ChunkedCorpus:
             answers = records_of(_TOTAL, sender=here, receiver=tallies["sender"], count=totals)
             return shuffle.pack(answers, here)
 
-        counters = shuffle.send(self._chunks.applyInArrow(tally, PARCELS), _TALLY)
-        return shuffle.send(counters.applyInArrow(sum_up, PARCELS), _TOTAL)
+        tallied = self._chunks.applyInArrow(lambda rows: _tidied(tally(rows)), PARCELS)
+        counters = shuffle.send(tallied, _TALLY)
+        summed = counters.applyInArrow(lambda parcels: _tidied(sum_up(parcels)), PARCELS)
+        return shuffle.send(summed, _TOTAL)
 
     def deliver(
         self, parcels: GroupedData, function: Callable[[Chunk, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply `function` to each chunk and the parcels sent to it, which may be none."""
         return self._chunks.cogroup(parcels).applyInArrow(
-            lambda rows, received: function(_chunk_of(rows), received), schema
+            lambda rows, received: _tidied(function(_chunk_of(rows), received)), schema
         )
 
 
@@ -106,6 +108,12 @@ def counts_of(keys: np.ndarray, parcels: pa.Table, shuffle: ParcelShuffle) -> np
     return unpack(parcels, _TOTAL)["count"][in_sent_order]
 
 
+def _tidied(result: pa.Table) -> pa.Table:
+    """Pass a group's result on, once the memory that was needed to make it is released."""
+    release_memory()
+    return result
+
+
 def _chunk_of(rows: pa.Table) -> Chunk:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "descending")])
     rows = rows.take(run_starts(rows["doc_id"].to_numpy()))
