@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.feeds import TEST_SYMBOL, TRADE_FEED, Conventions, Feed
@@ -29,6 +29,14 @@ from barwright.warehouse.tables import LOAD_LOG, MALFORMED_RECORDS, QUARANTINE,
 # A load that has not ended after this long is taken to have died.
 _LONGEST_LOAD = timedelta(hours=3)
 
+# Without a shuffle, each task that holds a piece of a file writes a Parquet file for its day. That
+# suits readers if the pieces are at most so many and, apart from the two ends, about so long.
+_MOST_PIECES = 16
+_ROWS_PER_PIECE = 100_000
+
+_EPOCH = date(1970, 1, 1)
+_FATES = ("invalid_rows", "test_rows", "stored_rows")
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -107,7 +115,8 @@ def load_records(
         done = set() if options.reload else files.keys() & loaded_names(update, feed)
         records = update.cache(screened(records.where(~F.col("file_name").isin(done)), conventions))
         by_name = {name: FileLoad(name, files[name]) for name in files.keys() - done}
-        by_name.update((load.file_name, load) for load in _tally(records, feed))
+        tallies = _tally(records, feed)
+        by_name.update((tally.file_name, _load_of(tally)) for tally in tallies)
         loads = [by_name[name] for name in sorted(by_name)]
         accepted = [load.file_name for load in loads if not load.problem]
 
@@ -117,7 +126,7 @@ def load_records(
         if any(load.invalid_rows for load in loads):
             update.append(QUARANTINE[feed.name], _invalid(records))
         if accepted and feed is TRADE_FEED:
-            _store_trades(update, conventions, records, accepted, options)
+            _store_trades(update, conventions, records, accepted, tallies, options)
         elif accepted:
             adopt_conventions(update, conventions)
             update.append(TICKERS, accepted_snapshots(records))
@@ -174,6 +183,7 @@ def _store_trades(
     conventions: Conventions,
     reports: DataFrame,
     names: list[str],
+    tallies: Sequence[Row],
     options: LoadOptions,
 ) -> None:
     """A day's official file supersedes the live trades of that day, and on a reload itself."""
@@ -187,7 +197,28 @@ def _store_trades(
         quarantine = QUARANTINE[TRADE_FEED.name]
         update.replace(quarantine, update.read(quarantine).where(~same_file.eqNullSafe(True)))
     trades = as_trades(reports.where("reason IS NULL"))
-    change_trades(update, conventions, trades, superseded, TRADES.holding(days))
+    in_place = _own_days(tallies)
+    change_trades(
+        update, conventions, trades, superseded, TRADES.holding(days), _is_on(in_place)
+    )
+
+
+def _own_days(tallies: Sequence[Row]) -> dict[str, date]:
+    """The day with the most trades of each file whose rows already lie together in a few tasks."""
+    return {
+        tally.file_name: tally.busiest.day
+        for tally in tallies
+        if tally.stored_rows and not tally.problem
+        if tally.busiest.pieces <= min(_MOST_PIECES, 2 + tally.busiest.rows // _ROWS_PER_PIECE)
+    }
+
+
+def _is_on(days: Mapping[str, date]) -> Column | bool:
+    """Whether a trade lies on the day that is given for its file."""
+    if not days:
+        return False
+    wanted = [f"{(day - _EPOCH).days} {name}" for name, day in days.items()]
+    return F.concat_ws(" ", F.unix_date("day"), "file_name").isin(wanted)
 
 
 def _quarantine_malformed(update: Update, records: DataFrame) -> None:
@@ -201,29 +232,38 @@ def _invalid(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason") != TEST_SYMBOL)
 
 
-def _tally(records: DataFrame, feed: Feed) -> list[FileLoad]:
-    """Count each file's screened records by what is going to happen to them."""
+def _tally(records: DataFrame, feed: Feed) -> list[Row]:
+    """Count each file's screened records by what is going to happen to them.
+
+    `busiest` is the `day` with the most stored `rows`, and in how many tasks' `pieces` they lie.
+    """
     day = report_day() if feed is TRADE_FEED else F.col("ts")
-    fates = ("invalid_rows", "test_rows", "stored_rows")
     fate = (
         F.when(F.isnull("reason"), "stored_rows")
         .when(F.col("reason") == TEST_SYMBOL, "test_rows")
         .otherwise("invalid_rows")
     )
-    tallies = (
-        records.groupBy("file_name", "problem", fate.alias("fate"), day.alias("day"))
+    return (
+        records.withColumn("task", F.spark_partition_id())
+        .groupBy("file_name", "problem", fate.alias("fate"), day.alias("day"), "task")
         .count()
+        .repartition("file_name")
+        .groupBy("file_name", "problem", "fate", "day")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("pieces"))
         .groupBy("file_name")
         .agg(
             F.min("problem").alias("problem"),
-            F.expr("sum(count) FILTER (WHERE problem IS NOT NULL) AS malformed"),
+            F.expr("sum(rows) FILTER (WHERE problem IS NOT NULL) AS malformed"),
             F.expr("sort_array(collect_set(day) FILTER (WHERE fate = 'stored_rows')) AS days"),
-            *(F.expr(f"sum(if(fate = '{name}', count, 0)) AS {name}") for name in fates),
+            F.expr("max(struct(rows, day, pieces)) FILTER (WHERE fate = 'stored_rows') AS busiest"),
+            *(F.expr(f"sum(if(fate = '{name}', rows, 0)) AS {name}") for name in _FATES),
         )
+        .collect()
     )
-    return [
-        FileLoad(tally.file_name, f"malformed records: {tally.malformed}, such as {tally.problem}")
-        if tally.problem
-        else FileLoad(tally.file_name, days=tally.days, **{name: tally[name] for name in fates})
-        for tally in tallies.collect()
-    ]
+
+
+def _load_of(tally: Row) -> FileLoad:
+    if tally.problem:
+        problem = f"malformed records: {tally.malformed}, such as {tally.problem}"
+        return FileLoad(tally.file_name, problem)
+    return FileLoad(tally.file_name, days=tally.days, **{name: tally[name] for name in _FATES})

@@ -8,11 +8,12 @@ from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
 from barwright.operators.levels import MINUTE_BARS
 from barwright.warehouse import store as store_module
+from barwright.warehouse.ingest import ingest_folder
 from barwright.warehouse.loads import LoadOptions, load_rows
 from barwright.warehouse.maintenance import purge_test_symbols
 from barwright.warehouse.store import Store
-from barwright.warehouse.tables import bar_table
-from tests.builders import report, reports, values
+from barwright.warehouse.tables import TRADES, bar_table
+from tests.builders import report, reports, values, write_daily_files
 from tests.comparison import assert_holds
 
 TAPE = [
@@ -40,6 +41,21 @@ def writes(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def shuffled_trades(monkeypatch):
+    """For each shuffle of trades into the table, the number of rows that each task receives."""
+    shuffled, sizes = store_module._shuffled, []
+
+    def watched_shuffle(table, *rest):
+        rows = shuffled(table, *rest)
+        if table is TRADES:
+            sizes.append(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return rows
+
+    monkeypatch.setattr(store_module, "_shuffled", watched_shuffle)
+    return sizes
+
+
 def shuffles_of(frame, capsys):
     """The exchanges that a frame has run, without those that adaptive execution dropped."""
     frame.explain()
@@ -112,3 +128,10 @@ def test_a_reload_leaves_the_untouched_days_out_of_its_shuffle(spark, warehouse,
     load_rows(warehouse, TRADE_FEED, reports(spark, resent), LoadOptions(reload=True))
     assert shuffles_of(writes["agg1m"], capsys) == ["rangepartitioning"]
     assert_holds(warehouse, TAPE)
+
+
+def test_only_the_late_trades_of_a_file_are_shuffled(warehouse, shuffled_trades, tmp_path):
+    tape = [*TAPE, report("2024-01-02 10:10", 1.0, file_name="2024-01-03.csv.gz")]
+    ingest_folder(warehouse, TRADE_FEED, write_daily_files(tmp_path / "in", tape))
+    assert shuffled_trades == [[1]]
+    assert_holds(warehouse, tape)
