@@ -197,21 +197,27 @@ def _scan_alike(spark: SparkSession, feed: Feed, files: Sequence[CsvFile]) -> Da
 
 def _read_text(spark: SparkSession, files: Sequence[CsvFile], fields: Sequence[str]) -> DataFrame:
     """Split records into fields, keeping whole in `unsplit_record` those of another length."""
-    records = (
-        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "unsplit_record")))
-        .options(**_CSV_OPTIONS)
-        .csv([literal_path(file.source) for file in files])
-        .select("*", "_metadata.file_path", "_metadata.file_name")
-    )
-    sizes = [file.size_bytes for file in files]
+
+    def records_of(chosen: Sequence[CsvFile]) -> DataFrame:
+        return (
+            spark.read.schema(", ".join(f"{name} string" for name in (*fields, "unsplit_record")))
+            .options(**_CSV_OPTIONS)
+            .csv([literal_path(file.source) for file in chosen])
+            .select("*", "_metadata.file_path", "_metadata.file_name")
+        )
+
     cores = spark.sparkContext.defaultParallelism
     # Middling files are not worth a shuffle if there are enough of them to keep every core busy.
-    fair_share = min(sum(sizes) / cores, 8 * PACKED_BYTES_PER_TASK)
-    if max(sizes) <= max(fair_share, PACKED_BYTES_PER_TASK):
-        return records
-    tasks = max(sum(sizes) // PACKED_BYTES_PER_TASK, cores)
+    fair_share = min(sum(file.size_bytes for file in files) / cores, 8 * PACKED_BYTES_PER_TASK)
+    limit = max(fair_share, PACKED_BYTES_PER_TASK)
+    whole = [file for file in files if file.size_bytes <= limit]
+    large = [file for file in files if file.size_bytes > limit]
+    if not large:
+        return records_of(whole)
+    tasks = max(sum(file.size_bytes for file in large) // PACKED_BYTES_PER_TASK, cores)
     # A record's number is the same when a task is retried, and dealing by it needs no sort.
-    return records.repartition(tasks, F.monotonically_increasing_id())
+    dealt = records_of(large).repartition(tasks, F.monotonically_increasing_id())
+    return records_of(whole).union(dealt) if whole else dealt
 
 
 def _as_listed(column: str, of_copies: Mapping[str, str]) -> Column:

@@ -110,3 +110,13 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     records = scanned(spark, write_daily_files(tmp_path, rows))
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
     assert values(records, "sequence_number") == list(range(500))
+
+
+def test_small_files_beside_a_large_one_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_scan, "PACKED_BYTES_PER_TASK", 1000)
+    rows = [report(sequence_number=number) for number in range(2000)]
+    rows += [report("2024-01-03 09:30", sequence_number=number) for number in range(2000, 2040)]
+    records = scanned(spark, write_daily_files(tmp_path, rows))
+    tasks = values(records.selectExpr("file_name", "spark_partition_id()").distinct(), "file_name")
+    assert tasks.count("2024-01-02.csv.gz") > 1 and tasks.count("2024-01-03.csv.gz") == 1
+    assert values(records, "sequence_number") == list(range(2040))
