@@ -198,8 +198,10 @@ def _store_trades(
         update.replace(quarantine, update.read(quarantine).where(~same_file.eqNullSafe(True)))
     trades = as_trades(reports.where("reason IS NULL"))
     in_place = _own_days(tallies)
+    shuffled = sum(tally.stored_rows for tally in tallies if not tally.problem)
+    shuffled -= sum(tally.busiest.rows for tally in tallies if tally.file_name in in_place)
     change_trades(
-        update, conventions, trades, superseded, TRADES.holding(days), _is_on(in_place)
+        update, conventions, trades, superseded, TRADES.holding(days), _is_on(in_place), shuffled
     )
 
 

@@ -135,3 +135,13 @@ def test_only_the_late_trades_of_a_file_are_shuffled(warehouse, shuffled_trades,
     ingest_folder(warehouse, TRADE_FEED, write_daily_files(tmp_path / "in", tape))
     assert shuffled_trades == [[1]]
     assert_holds(warehouse, tape)
+
+
+def test_scattered_files_take_more_tasks_instead_of_larger_ones(
+    spark, warehouse, shuffled_trades, monkeypatch
+):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 6)
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE).repartition(8, "sip_timestamp"))
+    (sizes,) = shuffled_trades
+    assert sum(sizes) == len(TAPE) and max(sizes) <= 8
+    assert_holds(warehouse, TAPE)
