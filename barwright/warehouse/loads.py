@@ -140,8 +140,10 @@ def load_live(update: Update, conventions: Conventions, messages: DataFrame) ->
     """Store live messages as trades that no file has delivered yet."""
     unfiled = messages.withColumn("file_name", F.lit(None).cast("string"))
     reports = update.cache(screened_reports(unfiled, conventions))
-    change_trades(update, conventions, add=as_trades(reports.where("reason IS NULL")))
-    if not _invalid(reports).isEmpty():
+    by_reason = dict(reports.groupBy("reason").count().collect())
+    trades = as_trades(reports.where("reason IS NULL"))
+    change_trades(update, conventions, add=trades, shuffled_rows=by_reason.get(None, 0))
+    if by_reason.keys() - {None, TEST_SYMBOL}:
         update.append(QUARANTINE[TRADE_FEED.name], _invalid(reports))
 
 

@@ -9,7 +9,7 @@ from barwright.operators import slices
 from barwright.operators.levels import MINUTE_BARS
 from barwright.warehouse import store as store_module
 from barwright.warehouse.ingest import ingest_folder
-from barwright.warehouse.loads import LoadOptions, load_rows
+from barwright.warehouse.loads import LoadOptions, load_live, load_rows
 from barwright.warehouse.maintenance import purge_test_symbols
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import TRADES, bar_table
@@ -145,3 +145,13 @@ def test_scattered_files_take_more_tasks_instead_of_larger_ones(
     (sizes,) = shuffled_trades
     assert sum(sizes) == len(TAPE) and max(sizes) <= 8
     assert_holds(warehouse, TAPE)
+
+
+def test_a_live_backlog_takes_more_tasks_instead_of_larger_ones(
+    spark, warehouse, shuffled_trades, monkeypatch
+):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 6)
+    with warehouse.store.update() as update:
+        load_live(update, warehouse.conventions, reports(spark, TAPE))
+    (sizes,) = shuffled_trades
+    assert sum(sizes) == warehouse.trades().count() == len(TAPE) and max(sizes) <= 8
