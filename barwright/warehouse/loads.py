@@ -129,7 +129,8 @@ def load_records(
             _store_trades(update, conventions, records, accepted, tallies, options)
         elif accepted:
             adopt_conventions(update, conventions)
-            update.append(TICKERS, accepted_snapshots(records))
+            stored = sum(load.stored_rows for load in loads)
+            update.append(TICKERS, accepted_snapshots(records), shuffled_rows=stored)
         if loads:
             update.append(LOAD_LOG, log_entries(warehouse.spark, feed, loads))
         update.allow_gathering()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.feeds import TRADE_FEED, Conventions
+from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
 from barwright.operators.levels import MINUTE_BARS
@@ -13,7 +13,7 @@ from barwright.warehouse.loads import LoadOptions, load_live, load_rows
 from barwright.warehouse.maintenance import purge_test_symbols
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import TRADES, bar_table
-from tests.builders import report, reports, values, write_daily_files
+from tests.builders import raw_table, report, reports, snapshot, values, write_daily_files
 from tests.comparison import assert_holds
 
 TAPE = [
@@ -155,3 +155,11 @@ def test_a_live_backlog_takes_more_tasks_instead_of_larger_ones(
         load_live(update, warehouse.conventions, reports(spark, TAPE))
     (sizes,) = shuffled_trades
     assert sum(sizes) == warehouse.trades().count() == len(TAPE) and max(sizes) <= 8
+
+
+def test_more_snapshots_make_more_files_instead_of_larger_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 5)
+    rows = [snapshot(f"S{number}", "2024-01-02") for number in range(80)]
+    load_rows(warehouse, TICKER_FEED, raw_table(spark, "raw_tickers", rows))
+    sizes = values(warehouse.stored_snapshots().groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 80 and max(sizes) <= 6
