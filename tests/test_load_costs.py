@@ -163,3 +163,13 @@ def test_more_snapshots_make_more_files_instead_of_larger_ones(spark, warehouse,
     load_rows(warehouse, TICKER_FEED, raw_table(spark, "raw_tickers", rows))
     sizes = values(warehouse.stored_snapshots().groupBy(F.input_file_name()).count(), "count")
     assert sum(sizes) == 80 and max(sizes) <= 6
+
+
+def test_neither_a_load_nor_a_reload_shuffles_files_that_lie_together(
+    spark, warehouse, shuffled_trades
+):
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE[:-1]).coalesce(2))
+    resent = reports(spark, [row for row in TAPE if row["file_name"] == TAPE[-1]["file_name"]])
+    load_rows(warehouse, TRADE_FEED, resent.coalesce(2), LoadOptions(reload=True))
+    assert shuffled_trades == [[], []]
+    assert_holds(warehouse, TAPE)
