@@ -192,6 +192,7 @@ def _store_trades(
     """A day's official file supersedes the live trades of that day, and on a reload itself."""
     days = set() if options.keep_live else {date_of_name(name) for name in names} - {None}
     superseded = F.col("file_name").isNull() & F.col("day").isin(days)
+    resent = _late_days(tallies) if options.reload else ()
     if options.reload:
         same_file = F.col("file_name").isin(names)
         earlier = _finished_loads(update, TRADE_FEED).where(same_file)
@@ -203,9 +204,14 @@ def _store_trades(
     in_place = _own_days(tallies)
     shuffled = sum(tally.stored_rows for tally in tallies if not tally.problem)
     shuffled -= sum(tally.busiest.rows for tally in tallies if tally.file_name in in_place)
-    change_trades(
-        update, conventions, trades, superseded, TRADES.holding(days), _is_on(in_place), shuffled
-    )
+    sought, in_ranges = TRADES.holding(days), _is_on(in_place)
+    change_trades(update, conventions, trades, superseded, sought, in_ranges, shuffled, resent)
+
+
+def _late_days(tallies: Sequence[Row]) -> set[date]:
+    """The days on which the files have trades, but none of them most of its own."""
+    stored = [tally for tally in tallies if tally.stored_rows and not tally.problem]
+    return {day for tally in stored for day in tally.days} - {tally.busiest.day for tally in stored}
 
 
 def _own_days(tallies: Sequence[Row]) -> dict[str, date]:

@@ -1,12 +1,14 @@
 """What loads, repairs and readings move, and how much of it meets in one task."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
-from barwright.operators.levels import MINUTE_BARS
+from barwright.operators.levels import MINUTE_BARS, STANDARD_LEVELS
 from barwright.warehouse import store as store_module
 from barwright.warehouse.ingest import ingest_folder
 from barwright.warehouse.loads import LoadOptions, load_live, load_rows
@@ -25,6 +27,11 @@ TAPE = [
     for second in (1, 1, 2)
 ]
 
+RESENT = "2024-02-01.csv.gz"
+ON_TIME = [report(f"2024-02-01 10:0{minute}") for minute in range(6)]
+LATE = report("2024-01-02 10:10:01", 99.0, file_name=RESENT)
+OTHER_LATE = report("2024-01-03 10:10:01", 1.0, file_name=RESENT)
+
 
 @pytest.fixture
 def writes(monkeypatch):
@@ -173,3 +180,39 @@ def test_neither_a_load_nor_a_reload_shuffles_files_that_lie_together(
     load_rows(warehouse, TRADE_FEED, resent.coalesce(2), LoadOptions(reload=True))
     assert shuffled_trades == [[], []]
     assert_holds(warehouse, TAPE)
+
+
+def reload_late_trades(spark, warehouse, late):
+    """Resend a file with these late trades, and return the finest level's retired partitions."""
+    load_rows(warehouse, TRADE_FEED, reports(spark, [*TAPE, *ON_TIME[1:], LATE, LATE, OTHER_LATE]))
+    table = bar_table(warehouse.levels[0])
+    before = dict(zip(warehouse.version.folders_of(table), warehouse.version.periods_of(table)))
+    load_rows(warehouse, TRADE_FEED, reports(spark, [*ON_TIME, *late]), LoadOptions(reload=True))
+    assert_holds(warehouse, [*TAPE, *ON_TIME, *late])
+    return {before[folder] for folder in before.keys() - warehouse.version.folders_of(table)}
+
+
+def test_a_reload_keeps_the_bars_of_days_that_lose_no_trade(spark, warehouse):
+    late = [LATE, LATE, LATE, {**LATE, "price": 0.5}, OTHER_LATE, {**OTHER_LATE, "correction": 1}]
+    assert reload_late_trades(spark, warehouse, late) == {date(2024, 2, 1)}
+
+
+@pytest.mark.parametrize("change", [{"price": 98.0}, {"correction": 1}])
+def test_a_reload_rebuilds_only_the_day_whose_late_trade_has_changed(spark, warehouse, change):
+    late = [LATE, {**LATE, **change}, OTHER_LATE, OTHER_LATE]
+    assert reload_late_trades(spark, warehouse, late) == {date(2024, 1, 2), date(2024, 2, 1)}
+
+
+def test_a_rebuilt_month_counts_the_resent_trades_of_its_other_days_once(spark, warehouse):
+    warehouse.set_up(STANDARD_LEVELS[2:])
+    retired = reload_late_trades(spark, warehouse, [LATE, OTHER_LATE, OTHER_LATE])
+    assert retired == {date(2024, 1, 1), date(2024, 2, 1)}
+
+
+def test_only_every_other_intraday_level_is_cached(spark, warehouse, writes, capsys):
+    load_rows(warehouse, TRADE_FEED, reports(spark, TAPE))
+    merges_anew = []
+    for level in warehouse.levels[:3]:
+        writes[level.name].explain()
+        merges_anew.append("Aggregate" in capsys.readouterr().out.partition("InMemoryTableScan")[0])
+    assert merges_anew == [False, True, False]
