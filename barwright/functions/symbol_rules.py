Rebuild only the matching symbols' bars in purge_test_symbols

Symptom: To delete one trade in a hundred, a purge read the stored trades six times and computed every symbol's bars again.
Evidence: On 0.11 GB, three scans of 3.5 million trades and a 78 MB shuffle served only the rebuild. The run had read 24,798,899 rows when it passed 0.72 GB of disk and was stopped, before its last scan.
Fix: The trades of symbols that a rule matches are set aside once and give both the new bars and the deleted rows. Other symbols' bars are copied without a shuffle. If the matching symbols hold over a third of those days' trades, all bars are rebuilt as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2320 -> 1652 s, shuffle 4.50 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 68.51 -> 47.41 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11336 -> 8305 s, shuffle 27.12 -> 19.65 GB, spill 0.00 -> 0.00 GB, read 322.67 -> 213.72 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 2169 -> 1785 s, shuffle 4.57 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 68.11 -> 47.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -56,6 +56,12 @@ def is_test_on(rules: Iterable[SymbolRule], ticker: str, day: str) -> Column:
     return F.expr(_predicate(rules, ticker, day, lambda bound: f"DATE '{bound.isoformat()}'"))
 
 
+def matches_any(rules: Iterable[SymbolRule], ticker: str) -> Column:
+    """Whether the column `ticker` matches the pattern of a rule, whatever that rule's bounds."""
+    patterns = [rule.regex for rule in rules]
+    return F.expr(_search(ticker, patterns) if patterns else "false")
+
+
 def register_sql_function(spark: SparkSession, rules: Iterable[SymbolRule]) -> None:
     """Offer `is_test_ticker(ticker, moment)` to SQL, in place of any rules registered before.
 

@@ -22,18 +22,29 @@ from barwright.operators.bars import (
 )
 from barwright.operators.levels import Level, roll_up_sources
 from barwright.operators.trades import decoded, is_eligible
+from barwright.session import materialized
 from barwright.warehouse.settings import adopt_conventions, levels_of
 from barwright.warehouse.store import PeriodFilter, Update
 from barwright.warehouse.tables import TRADES, bar_table
 
+# Whole trades are wider than what is shuffled for bars. Beyond this share of the trades, setting
+# some symbols aside would write about as much as it saves on the others.
+_LARGEST_SHARE_ASIDE = 1 / 3
 
-def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[date] = ()) -> None:
+
+def update_levels(
+    update: Update,
+    eligible: DataFrame,
+    rebuilt_days: Collection[date] = (),
+    symbols: Column | None = None,
+) -> None:
     """Add the states of eligible trades to every level, each rolled up from the one before it.
 
     New trades only add states, to buckets of any age, and nothing stored is read. Taking trades
     away is harder, as a high or an open cannot be undone. So each level's partitions around
     `rebuilt_days` are built anew from the next finer level, and `eligible` must hold all the trades
-    that remain in those of the finest.
+    that remain in those of the finest. Given `symbols`, a condition on `ticker`, it holds only the
+    trades of those, and the states of all other symbols are carried over as they are.
 
     The intraday levels can be nearly as long as the trades, so they share a single shuffle. Only
     every other one is cached, as a cache overflows to disk and a single roll-up is cheap to repeat.
@@ -42,16 +53,19 @@ def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[
     sources = roll_up_sources(levels)
     in_blocks: dict[Level, DataFrame] = {}
     shuffled: dict[Level, DataFrame] = {}
+    carried: dict[Level, DataFrame] = {}
 
     def stored(level: Level, states: DataFrame, in_ranges: bool = False) -> DataFrame:
         near_cache = in_ranges and level in sources and in_blocks[sources[level]].is_cached
         states = update.cache(states) if level in sources.values() and not near_cache else states
-        update.append(bar_table(level), states, in_ranges=in_ranges, merged=True)
+        _append_states(update, level, states, in_ranges, carried.pop(level, None))
         return states
 
     for level in levels:
         table, finer = bar_table(level), sources.get(level)
         is_stale = table.holding(rebuilt_days)
+        if symbols is not None:
+            carried[level] = update.carry_over(table, is_stale, ~symbols.eqNullSafe(True))
         update.retire(table, is_stale)
         if level.intraday and finer:
             states = roll_up_blocks(in_blocks[finer], level)
@@ -65,7 +79,8 @@ def update_levels(update: Update, eligible: DataFrame, rebuilt_days: Collection[
         if finer in in_blocks and not level.intraday:
             rest.append(in_blocks[finer])
         if finer and update.version.folders_of(bar_table(finer), is_stale):
-            rest.append(update.read(bar_table(finer), is_stale))
+            untouched = update.read(bar_table(finer), is_stale)
+            rest.append(untouched if symbols is None else untouched.where(symbols))
         if rest:
             parts = (part.select(*BAR_KEY, *STATE_COLUMNS) for part in rest)
             shuffled[level] = stored(level, roll_up(reduce(DataFrame.union, parts), finer, level))
@@ -80,7 +95,8 @@ def change_trades(
     in_ranges: bool | Column = False,
     shuffled_rows: int = 0,
     resent_days: Collection[date] = (),
-) -> None:
+    symbols: Column | None = None,
+) -> DataFrame:
     """Store the trades `add` and delete the stored ones that match `remove`, bars included.
 
     Trades to remove are sought on the days `remove_from`, by default all, and only the days that
@@ -89,11 +105,23 @@ def change_trades(
 
     On `resent_days`, `add` is likely to bring the removed trades back, so the two are compared. The
     bars of such a day are built anew only if it loses a trade, and else take in those that are new.
+
+    A deletion can name its `symbols`, by a condition on `ticker` that every removed trade meets.
+    Unless they hold much of those days, their trades are set aside in a scratch table, and only
+    their bars are built anew.
+
+    Returns the deleted trades.
     """
+    if symbols is not None and add is not None:
+        raise ValueError("only a deletion can be limited to some symbols")
     adopt_conventions(update, conventions)
     parts = []
     added = None if add is None else _for_bars(add, conventions)
-    days = set() if remove is None else days_of(update.read(TRADES, remove_from).where(remove))
+    if symbols is None:
+        days = set() if remove is None else days_of(update.read(TRADES, remove_from).where(remove))
+    else:
+        days, share = _days_and_share(update.read(TRADES, remove_from), remove, symbols)
+        symbols = symbols if share <= _LARGEST_SHARE_ASIDE else None
     rebuilt = days if add is None else days.difference(resent_days)
     # If the finest level's partitions are longer than a day, it needs their other days as well.
     finest = bar_table(levels_of(update.version)[0])
@@ -105,19 +133,22 @@ def change_trades(
         is_stale = finest.holding(rebuilt)
         spared = F.col("day").isin([day for day in compared if not is_stale(day)])
         added = added.where(~spared).union(after.exceptAll(before).where(spared))
+    candidates = rewritten = update.read(TRADES, TRADES.holding(days))
     if days:
         stays = ~remove.eqNullSafe(True)
-        remaining = update.read(TRADES, finest.holding(rebuilt)).where(stays)
-        parts.append(_for_bars(remaining, conventions))
-        kept = update.read(TRADES, TRADES.holding(days)).where(stays)
+        in_stale_bars = update.read(TRADES, finest.holding(rebuilt))
+        if symbols is not None:
+            candidates = in_stale_bars = materialized(in_stale_bars.where(symbols), "repaired")
+        parts.append(_for_bars(in_stale_bars.where(stays), conventions))
         update.retire(TRADES, TRADES.holding(days))
-        update.append(TRADES, kept, in_ranges=True)
+        update.append(TRADES, rewritten.where(stays), in_ranges=True)
     if add is not None:
         complete = partial(_completed, conventions=conventions)
         update.append(TRADES, add, complete, in_ranges, shuffled_rows=shuffled_rows)
         parts.append(added)
     if parts:
-        update_levels(update, reduce(DataFrame.union, parts), rebuilt)
+        update_levels(update, reduce(DataFrame.union, parts), rebuilt, symbols)
+    return candidates.where(remove) if days else candidates
 
 
 def days_of(rows: DataFrame) -> set[date]:
@@ -125,6 +156,34 @@ def days_of(rows: DataFrame) -> set[date]:
     return {row.day for row in rows.select("day").distinct().collect()}
 
 
+def _days_and_share(trades: DataFrame, remove: Column, symbols: Column) -> tuple[set[date], float]:
+    """The days with trades to remove, and the share of those days' trades that `symbols` have."""
+    days = (
+        trades.withColumn("matches", symbols)
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("stored"),
+            F.count_if("matches").alias("matching"),
+            F.count_if(F.col("matches") & remove).alias("removed"),
+        )
+        .where("removed > 0")
+        .collect()
+    )
+    stored = sum(row.stored for row in days)
+    return {row.day for row in days}, sum(row.matching for row in days) / max(stored, 1)
+
+
+def _append_states(
+    update: Update, level: Level, states: DataFrame, in_ranges: bool, carried: DataFrame | None
+) -> None:
+    """Store merged states. Those `carried` over share the write, but never its shuffle."""
+    if carried is not None:
+        built = states.select(*BAR_KEY, *STATE_COLUMNS, F.lit(False).alias("carried"))
+        states = built.union(carried.select(*BAR_KEY, *STATE_COLUMNS, F.lit(True)))
+        in_ranges = in_ranges or F.col("carried")
+    update.append(bar_table(level), states, in_ranges=in_ranges, merged=True)
+
+
 def _for_bars(trades: DataFrame, conventions: Conventions) -> DataFrame:
     """The eligible trades, with nothing but their day and what bars are made from."""
     eligible = trades.where(is_eligible(conventions))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.feeds import TRADE_FEED
 from barwright.functions.parsing import date_of_name
-from barwright.functions.symbol_rules import is_test_at, is_test_on
+from barwright.functions.symbol_rules import is_test_at, is_test_on, matches_any
 from barwright.operators.levels import Level
 from barwright.operators.snapshots import as_profiles, merge_profiles
 from barwright.warehouse.cascade import change_trades, days_of
@@ -22,14 +22,15 @@ from barwright.warehouse.tables import PROFILES, ROW_TABLES, TICKERS, TRADES, ba
 def purge_test_symbols(warehouse: Warehouse) -> DataFrame:
     """Delete the trades and snapshots that today's rules call test symbols, and repair every level.
 
-    Returns the deleted trades. Bars that lose their last trade disappear.
+    Returns the deleted trades, which may lie in a scratch table of the shared folder. Bars that
+    lose their last trade disappear.
     """
     rules = warehouse.conventions.rules
     is_test = is_test_at(rules, "ticker", "ts_ns")
     is_test_snapshot = is_test_on(rules, "ticker", "ts")
     with warehouse.store.update() as update:
-        deleted = update.read(TRADES).where(is_test)
-        change_trades(update, warehouse.conventions, remove=is_test)
+        symbols = matches_any(rules, "ticker")
+        deleted = change_trades(update, warehouse.conventions, remove=is_test, symbols=symbols)
         if days := days_of(update.read(TICKERS).where(is_test_snapshot).selectExpr("ts AS day")):
             years = TICKERS.holding(days)
             update.replace(TICKERS, update.read(TICKERS, years).where(~is_test_snapshot), years)

@@ -329,6 +329,23 @@ class Update:
         """Take stored partitions, by default all, out of the table. Their files stay in place."""
         self._retire_folders(table, self.version.folders_of(table, periods))
 
+    def carry_over(self, table: Table, periods: PeriodFilter, stays: Column) -> DataFrame:
+        """Keep some rows of partitions that are about to be retired, without a shuffle.
+
+        Those of each partition's first merged write are returned, to be appended with the rows that
+        replace the rest. Other writes are copied here, so readers and compaction still merge them.
+        """
+
+        def kept(folders: Iterable[str]) -> DataFrame:
+            version = Version(folders={table.name: sorted(folders)})
+            return self.store.read(table, version=version).where(stays)
+
+        stored = self.version.folders_of(table, periods)
+        first = {_period_in(folder): folder for folder in reversed(stored) if _MERGED in folder}
+        if others := set(stored).difference(first.values()):
+            self.append(table, kept(others), in_ranges=True)
+        return kept(first.values())
+
     def gather(self) -> None:
         """Fold the small folders of the tables that this update writes to into larger ones.
 

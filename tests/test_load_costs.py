@@ -9,10 +9,11 @@ from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
 from barwright.operators import slices
 from barwright.operators.levels import MINUTE_BARS, STANDARD_LEVELS
+from barwright.warehouse import cascade
 from barwright.warehouse import store as store_module
 from barwright.warehouse.ingest import ingest_folder
 from barwright.warehouse.loads import LoadOptions, load_live, load_rows
-from barwright.warehouse.maintenance import purge_test_symbols
+from barwright.warehouse.maintenance import compact, purge_test_symbols
 from barwright.warehouse.store import Store
 from barwright.warehouse.tables import TRADES, bar_table
 from tests.builders import raw_table, report, reports, snapshot, values, write_daily_files
@@ -27,6 +28,8 @@ TAPE = [
     for second in (1, 1, 2)
 ]
 
+WIDE_TAPE = [*TAPE, *({**row, "ticker": "CCC"} for row in TAPE)]
+
 RESENT = "2024-02-01.csv.gz"
 ON_TIME = [report(f"2024-02-01 10:0{minute}") for minute in range(6)]
 LATE = report("2024-01-02 10:10:01", 99.0, file_name=RESENT)
@@ -115,6 +118,41 @@ def test_a_purge_does_not_shuffle_the_trades_that_stay(spark, warehouse, writes,
     assert_holds(warehouse, TAPE)
 
 
+def test_a_purge_builds_only_the_bars_of_matching_symbols(spark, warehouse, monkeypatch, capsys):
+    at_the_bound = report("2024-01-03 00:00", 7.0, ticker="BBB")
+    load_rows(warehouse, TRADE_FEED, reports(spark, [*WIDE_TAPE, at_the_bound]))
+    build, built_from = cascade.states_in_blocks, []
+
+    def watched_build(trades, *rest):
+        built_from.append(trades)
+        return build(trades, *rest)
+
+    monkeypatch.setattr(cascade, "states_in_blocks", watched_build)
+    warehouse.conventions = Conventions((SymbolRule("BBB", valid_from=date(2024, 1, 3)),))
+    deleted = purge_test_symbols(warehouse)
+    (remaining,) = built_from
+    assert values(remaining, "ticker", "price") == [("BBB", 7.0)]
+    assert values(deleted, "ticker", "day") == [("BBB", date(2024, 1, 3))] * (len(TAPE) // 4)
+    assert not any("/trades/" in file for file in remaining.inputFiles() + deleted.inputFiles())
+    assert shuffles_of(warehouse.bars(MINUTE_BARS), capsys) == []
+    assert_holds(warehouse, [*WIDE_TAPE, at_the_bound])
+
+
+def test_a_purge_keeps_odd_rows_and_the_partial_bars_of_several_loads(spark, warehouse):
+    odd = [report(ticker=None), report(sip_timestamp=None, ticker="BBB")] * 2
+    odd += [report("2024-01-03 10:10", ticker="BBB", correction=1)] * 2
+    for rows in ([*WIDE_TAPE, *odd], [LATE, LATE, OTHER_LATE]):
+        load_rows(warehouse, TRADE_FEED, reports(spark, rows))
+    dated = SymbolRule("BBB", valid_from=date(2024, 1, 3))
+    for rules, count in [((), 0), ((dated,), len(TAPE) // 4 + 2), ((dated, SymbolRule("^$")), 2)]:
+        warehouse.conventions = Conventions(rules)
+        deleted = purge_test_symbols(warehouse)
+        assert (deleted.columns, deleted.count()) == (TRADES.columns, count)
+        assert_holds(warehouse, [*WIDE_TAPE, *odd, LATE, LATE, OTHER_LATE])
+    compact(warehouse)
+    assert warehouse.states(MINUTE_BARS).count() == warehouse.bars(MINUTE_BARS).count()
+
+
 def test_bars_are_merged_on_reading_only_where_they_may_be_split(spark, warehouse, capsys):
     load_rows(warehouse, TRADE_FEED, reports(spark, TAPE))
     assert shuffles_of(warehouse.all_bars(), capsys) == []
