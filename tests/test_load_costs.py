@@ -254,3 +254,21 @@ def test_only_every_other_intraday_level_is_cached(spark, warehouse, writes, cap
         writes[level.name].explain()
         merges_anew.append("Aggregate" in capsys.readouterr().out.partition("InMemoryTableScan")[0])
     assert merges_anew == [False, True, False]
+
+
+def test_no_write_begins_on_a_cache_that_another_has_yet_to_fill(spark, warehouse, monkeypatch):
+    write, ended, ended_before = Store.write, [], {}
+
+    def watched_write(store, table, *rest):
+        ended_before[table.name] = set(ended)
+        folders = write(store, table, *rest)
+        ended.append(table.name)
+        return folders
+
+    monkeypatch.setattr(Store, "write", watched_write)
+    tape = [*TAPE, *[report(ticker=None), report(sip_timestamp=None), report(size=None)] * 2]
+    load_rows(warehouse, TRADE_FEED, reports(spark, tape))
+    cached_sources = ["agg1s", "agg1s", "agg30m", "agg1d", "agg1mo"]
+    for level, source in zip(warehouse.levels[1:], cached_sources, strict=True):
+        assert source in ended_before[level.name]
+    assert_holds(warehouse, tape)
