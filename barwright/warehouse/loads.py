@@ -14,9 +14,18 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.feeds import TEST_SYMBOL, TRADE_FEED, Conventions, Feed
+from barwright.functions.market_time import instant_of
 from barwright.functions.parsing import date_of_name
+from barwright.operators.bars import block_key
+from barwright.operators.slices import census_bucket
 from barwright.operators.snapshots import accepted_snapshots, screened_snapshots
-from barwright.operators.trades import as_trades, report_day, screened_reports
+from barwright.operators.trades import (
+    as_trades,
+    is_eligible,
+    report_day,
+    screened_reports,
+    with_defaults,
+)
 from barwright.session import collect_small, local_frame
 from barwright.sources.csv_scan import malformed
 from barwright.sources.manifest import MAX_LISTED_FILES
@@ -115,7 +124,7 @@ def load_records(
         done = set() if options.reload else files.keys() & loaded_names(update, feed)
         records = update.cache(screened(records.where(~F.col("file_name").isin(done)), conventions))
         by_name = {name: FileLoad(name, files[name]) for name in files.keys() - done}
-        tallies = _tally(records, feed)
+        tallies, bucket_sizes = _tally(records, feed, conventions)
         by_name.update((tally.file_name, _load_of(tally)) for tally in tallies)
         loads = [by_name[name] for name in sorted(by_name)]
         accepted = [load.file_name for load in loads if not load.problem]
@@ -126,7 +135,7 @@ def load_records(
         if any(load.invalid_rows for load in loads):
             update.append(QUARANTINE[feed.name], _invalid(records))
         if accepted and feed is TRADE_FEED:
-            _store_trades(update, conventions, records, accepted, tallies, options)
+            _store_trades(update, conventions, records, accepted, tallies, bucket_sizes, options)
         elif accepted:
             adopt_conventions(update, conventions)
             stored = sum(load.stored_rows for load in loads)
@@ -141,10 +150,12 @@ def load_live(update: Update, conventions: Conventions, messages: DataFrame) ->
     """Store live messages as trades that no file has delivered yet."""
     unfiled = messages.withColumn("file_name", F.lit(None).cast("string"))
     reports = update.cache(screened_reports(unfiled, conventions))
-    by_reason = dict(reports.groupBy("reason").count().collect())
+    counts = _with_bucket(reports, conventions).groupBy("reason", "bucket").count().collect()
+    stored = sum(count for reason, _, count in counts if reason is None)
+    bucket_sizes = [count for _, bucket, count in counts if bucket is not None]
     trades = as_trades(reports.where("reason IS NULL"))
-    change_trades(update, conventions, add=trades, shuffled_rows=by_reason.get(None, 0))
-    if by_reason.keys() - {None, TEST_SYMBOL}:
+    change_trades(update, conventions, add=trades, shuffled_rows=stored, bucket_sizes=bucket_sizes)
+    if {row.reason for row in counts} - {None, TEST_SYMBOL}:
         update.append(QUARANTINE[TRADE_FEED.name], _invalid(reports))
 
 
@@ -187,6 +198,7 @@ def _store_trades(
     reports: DataFrame,
     names: list[str],
     tallies: Sequence[Row],
+    bucket_sizes: Sequence[int],
     options: LoadOptions,
 ) -> None:
     """A day's official file supersedes the live trades of that day, and on a reload itself."""
@@ -204,8 +216,17 @@ def _store_trades(
     in_place = _own_days(tallies)
     shuffled = sum(tally.stored_rows for tally in tallies if not tally.problem)
     shuffled -= sum(tally.busiest.rows for tally in tallies if tally.file_name in in_place)
-    sought, in_ranges = TRADES.holding(days), _is_on(in_place)
-    change_trades(update, conventions, trades, superseded, sought, in_ranges, shuffled, resent)
+    change_trades(
+        update,
+        conventions,
+        add=trades,
+        remove=superseded,
+        remove_from=TRADES.holding(days),
+        in_ranges=_is_on(in_place),
+        shuffled_rows=shuffled,
+        resent_days=resent,
+        bucket_sizes=bucket_sizes,
+    )
 
 
 def _late_days(tallies: Sequence[Row]) -> set[date]:
@@ -243,26 +264,43 @@ def _invalid(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason") != TEST_SYMBOL)
 
 
-def _tally(records: DataFrame, feed: Feed) -> list[Row]:
+def _with_bucket(screened: DataFrame, conventions: Conventions) -> DataFrame:
+    """Add the census `bucket` of each report's block, or null if it is not going to enter a bar."""
+    bucket = census_bucket(block_key(instant_of(F.col("sip_timestamp"))))
+    enters_bars = F.isnull("reason") & is_eligible(conventions)
+    return with_defaults(screened).withColumn("bucket", F.when(enters_bars, bucket))
+
+
+def _tally(records: DataFrame, feed: Feed, conventions: Conventions) -> tuple[list[Row], list[int]]:
     """Count each file's screened records by what is going to happen to them.
 
     `busiest` is the `day` with the most stored `rows`, and in how many tasks' `pieces` they lie.
+
+    The same pass finds the bucket sizes by which the shuffle of the bars is planned. They include
+    the sound records of a file that fails, so they can be too high but never too low.
     """
-    day = report_day() if feed is TRADE_FEED else F.col("ts")
+    piece = ["file_name", "problem", "fate", "day", "task"]
+    if feed is TRADE_FEED:
+        records = _with_bucket(records, conventions).withColumn("day", report_day())
+        groupings = [piece, ["bucket"]]
+    else:
+        records = records.withColumns({"bucket": F.lit(None).cast("bigint"), "day": F.col("ts")})
+        groupings = [piece]
     fate = (
         F.when(F.isnull("reason"), "stored_rows")
         .when(F.col("reason") == TEST_SYMBOL, "test_rows")
         .otherwise("invalid_rows")
     )
-    return (
-        records.withColumn("task", F.spark_partition_id())
-        .groupBy("file_name", "problem", fate.alias("fate"), day.alias("day"), "task")
+    counts = (
+        records.withColumns({"fate": fate, "task": F.spark_partition_id()})
+        .groupingSets(groupings, *piece, "bucket")
         .count()
-        .repartition("file_name")
-        .groupBy("file_name", "problem", "fate", "day")
+        .repartition("file_name", "bucket")
+        .groupBy("file_name", "bucket", "problem", "fate", "day")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("pieces"))
-        .groupBy("file_name")
+        .groupBy("file_name", "bucket")
         .agg(
+            F.sum("rows").alias("records"),
             F.min("problem").alias("problem"),
             F.expr("sum(rows) FILTER (WHERE problem IS NOT NULL) AS malformed"),
             F.expr("sort_array(collect_set(day) FILTER (WHERE fate = 'stored_rows')) AS days"),
@@ -271,6 +309,8 @@ def _tally(records: DataFrame, feed: Feed) -> list[Row]:
         )
         .collect()
     )
+    tallies = [row for row in counts if row.file_name is not None]
+    return tallies, [row.records for row in counts if row.bucket is not None]
 
 
 def _load_of(tally: Row) -> FileLoad:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.feeds import TICKER_FEED, TRADE_FEED, Conventions
 from barwright.functions.symbol_rules import SymbolRule
-from barwright.operators import slices
+from barwright.operators import bars, slices
 from barwright.operators.levels import MINUTE_BARS, STANDARD_LEVELS
 from barwright.warehouse import cascade
 from barwright.warehouse import store as store_module
@@ -272,3 +272,28 @@ def test_no_write_begins_on_a_cache_that_another_has_yet_to_fill(spark, warehous
     for level, source in zip(warehouse.levels[1:], cached_sources, strict=True):
         assert source in ended_before[level.name]
     assert_holds(warehouse, tape)
+
+
+@pytest.mark.parametrize("live", [False, True])
+@pytest.mark.parametrize("copies", [0, 100])
+def test_a_load_finds_a_crowded_hour_without_another_pass(
+    spark, warehouse, monkeypatch, live, copies
+):
+    found = []
+
+    def census_without_rows(rows, *rest):
+        found.append(slices.census(rows.limit(0), *rest))
+        return found[-1]
+
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(bars, "census", census_without_rows)
+    eligible = [*TAPE, report(ticker=None), report(sip_timestamp=None), *TAPE[:1] * copies]
+    others = [report(correction=1), report(price=None), report(ticker="ZVZZT"), report(tape=None)]
+    tape = [*eligible, *others * 30]
+    if live:
+        with warehouse.store.update() as update:
+            load_live(update, warehouse.conventions, reports(spark, tape))
+    else:
+        load_rows(warehouse, TRADE_FEED, reports(spark, tape))
+    assert found == [(len(eligible), copies > 0)]
+    assert_holds(warehouse, tape)
